@@ -1,0 +1,41 @@
+"""Unique names for repeated column headers: ``a, a, b, a`` becomes ``a, a.1, b, a.2``.
+
+A suffix that the header already uses is skipped, so ``a, a, a.1`` becomes ``a, a.2, a.1``. Names
+generated for different texts cannot collide, because a name splits at its last dot in one way only.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from itertools import count
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def unique_names(header: Sequence[str], fold: Callable[[str], str] = str) -> list[str]:
+    """Unique names for one header. Names count as equal if ``fold`` makes them so."""
+    taken = {fold(text) for text in header}
+    seen = set()
+    names = []
+    for text in header:
+        name = text
+        if fold(text) in seen:
+            name = next(f"{text}.{n}" for n in count(1) if fold(f"{text}.{n}") not in taken)
+            taken.add(fold(name))
+        seen.add(fold(text))
+        names.append(name)
+    return names
+
+
+def unique_header(header: Column) -> Column:
+    """Unique names for a column of headers, each an array of non-null texts."""
+
+    def name(text: Column, index: Column) -> Column:
+        repeats = index - F.size(F.array_remove(F.slice(header, 1, index), text))
+        numbered = F.transform(
+            F.sequence(F.lit(1), F.size(header)), lambda n: F.concat_ws(".", text, n.cast("string"))
+        )
+        return F.when(repeats == 0, text).otherwise(F.array_except(numbered, header)[repeats - 1])
+
+    return F.transform(header, name)
