@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name in a form that Spark takes literally, even if it holds dots or spaces."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(value: ColumnOrName) -> Column:
-    """The given column, or the column of exactly that name, even if the name holds dots."""
-    if isinstance(value, str):
-        return F.col("`" + value.replace("`", "``") + "`")
-    return value
+    """The given column, or the column of exactly that name."""
+    return F.col(quoted(value)) if isinstance(value, str) else value
 
 
 def or_blank(text: ColumnOrName) -> Column:

@@ -33,29 +33,48 @@ TEMPORAL_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 _TOKEN = re.compile("(yyyy|MM?|dd?|HH?|mm?)")
 _FIELDS = {"y": F.year, "M": F.month, "d": F.dayofmonth, "H": F.hour, "m": F.minute}
-_DIGITS_BY_WIDTH = {1: "[0-9]{1,2}", 2: "[0-9]{2}", 4: "(?!0000)[0-9]{4}"}
+_DIGITS_BY_WIDTH = {1: r"\d\d?", 2: r"\d\d", 4: r"(?!0000)\d\d\d\d"}
 
 
-def _parse(text: ColumnOrName, layout: str, iso_template: str, data_type: str) -> Column:
-    """Rearrange text that is written exactly in ``layout`` into ISO order, and cast it."""
+def _pattern(layout: str) -> str:
+    """A regular expression for exactly this layout, with one group per field."""
     parts = (
-        f"(?<{part[0]}>{_DIGITS_BY_WIDTH[len(part)]})" if _TOKEN.match(part) else re.escape(part)
+        f"({_DIGITS_BY_WIDTH[len(part)]})" if _TOKEN.match(part) else re.escape(part)
         for part in _TOKEN.split(layout)
     )
-    pattern = r"\A" + "".join(parts) + r"\z"
-    text = column(text)
-    iso_text = F.regexp_replace(text, pattern, iso_template)
-    return F.when(text.rlike(pattern), iso_text.try_cast(data_type))
+    return r"\A" + "".join(parts) + r"\z"
+
+
+def _rearranged(text: Column, layout: str, template: str) -> Column:
+    """Text in ``layout`` with its fields put into a template such as ``{y}-{M}-{d}``."""
+    groups = {token[0]: f"${n}" for n, token in enumerate(_TOKEN.findall(layout), start=1)}
+    return F.regexp_replace(text, _pattern(layout), template.format(**groups))
+
+
+def _iso_date_text(text: Column, layout: str) -> Column:
+    """Every scan of the leads runs this, and cutting at a separator beats a second match."""
+    _, first, separator, second, _, third, _ = _TOKEN.split(layout)
+    if not separator or layout != separator.join([first, second, third]):
+        return _rearranged(text, layout, "{y}-{M}-{d}")
+    fields = {
+        first[0]: F.substring_index(text, separator, 1),
+        second[0]: F.substring_index(F.substring_index(text, separator, 2), separator, -1),
+        third[0]: F.substring_index(text, separator, -1),
+    }
+    return F.concat_ws("-", fields["y"], fields["M"], fields["d"])
 
 
 def parse_date(text: ColumnOrName, layout: str = TYPED_DATE) -> Column:
     """The date, if the text is a real date written exactly in ``layout``; otherwise null."""
-    return _parse(text, layout, "${y}-${M}-${d}", "date")
+    text = column(text)
+    return F.when(text.rlike(_pattern(layout)), _iso_date_text(text, layout).try_cast("date"))
 
 
 def parse_datetime(text: ColumnOrName, layout: str = TYPED_DATETIME) -> Column:
     """The local time, if the text is a real one written exactly in ``layout``; otherwise null."""
-    return _parse(text, layout, "${y}-${M}-${d} ${H}:${m}", "timestamp_ntz")
+    text = column(text)
+    iso_text = _rearranged(text, layout, "{y}-{M}-{d} {H}:{m}")
+    return F.when(text.rlike(_pattern(layout)), iso_text.try_cast("timestamp_ntz"))
 
 
 def serial_date(days: Column) -> Column:

@@ -67,8 +67,9 @@ def spelling(name: ColumnOrName) -> Column:
 
 def tidy_note(note: ColumnOrName) -> Column:
     """A note in lower case with single spaces between words; null if nothing is left."""
-    spaced = F.regexp_replace(F.lower(column(note)), f"[{WHITE_SPACE}]+", " ")
-    return F.when(column(note).rlike(f"[^{WHITE_SPACE}]"), F.trim(spaced))
+    # A lone space is right as it is, and not matching it saves most of the replacements.
+    spaced = F.regexp_replace(F.lower(column(note)), r"(?U)\s(?:\s+|(?<! ))", " ")
+    return F.when(column(note).rlike(r"(?U)\S"), F.trim(spaced))
 
 
 def plain_id(result_id: ColumnOrName) -> Column:

@@ -58,7 +58,7 @@ def two_way_effects(outcomes: DataFrame, penalty: float) -> DataFrame:
         )
     )
     solved = conjugate_gradients(equations, "recruiter", absorbed_by_agents, PRECISION * penalty)
-    recruiters = join_aggregate(solved, pairs, ["recruiter"], lead_count=F.sum(leads))
+    recruiters = join_aggregate(solved, pairs, ["recruiter"], [F.sum(leads).alias("lead_count")])
     agents = agent_effects(
         join_splittable(pairs, solved, ["recruiter"]), excess - leads * F.col("solution")
     )
@@ -88,5 +88,5 @@ def recruiter_agent_effects(
     tables = open_tables(spark, source)
     decided = recruited_leads(tables["leads"], settings.rules).where(was_decided())
     outcomes = decided.select("recruiter", "last_call_pk", was_dropped().cast("int").alias("y"))
-    called = filter_required(join_last_call(outcomes, tables["calls"]), ["agent_pk"])
-    return two_way_effects(called, penalty)
+    called = join_last_call(outcomes, tables["calls"], salt_from=tables["leads"])
+    return two_way_effects(filter_required(called, ["agent_pk"]), penalty)

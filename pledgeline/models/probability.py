@@ -94,6 +94,7 @@ def predict_probability(
     encoded = prepared.fillna("unknown", list(categories))
     for group in groups:
         encoded = _with_group_odds(encoded, examples, group, prior)
+    encoded = materialize(encoded, "encoded-features")
     hasher = FeatureHasher(
         inputCols=[*groups, *categories], outputCol="features", numFeatures=_COEFFICIENTS
     )

@@ -70,7 +70,8 @@ def call_reach_model(
         read_amount("amount_raw").alias("amount"),
         F.when(reached, F.col("last_call_pk")).alias("deciding_call_pk"),
     )
-    calls = join_splittable(attempt_sequence(tables["calls"]), leads, ["lead_pk"])
+    attempts = attempt_sequence(tables["calls"])
+    calls = join_splittable(attempts, leads, ["lead_pk"], salt_from=tables["calls"])
     label = holds(F.col("call_pk") == F.col("deciding_call_pk")).cast("int")
     return predict_probability(
         calls.withColumn("label", label),

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from pledgeline.functions.columns import ColumnOrName, column
+from pledgeline.functions.columns import ColumnOrName, column, quoted
 from pledgeline.functions.dates import local_time
 
 
@@ -22,9 +22,7 @@ def filter_scope(rows: DataFrame, name: str, value: object) -> DataFrame:
 
 def filter_required(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep rows in which none of the columns is null. Empty text counts as a value."""
-    for name in names:
-        rows = rows.where(column(name).isNotNull())
-    return rows
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
 
 
 def filter_lookback_days(

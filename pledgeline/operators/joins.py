@@ -1,7 +1,18 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-No join here carries a broadcast hint. Spark broadcasts a side when its estimated or measured size
-is below the session's threshold; beyond that, it shuffles and splits the skewed partitions.
+No join here carries a broadcast hint. Spark broadcasts a side whose estimated or measured size is
+below the session's threshold. Beyond that the join is shuffled, and hot keys are spread as follows:
+
+* Adaptive execution cuts up any partition that is large in bytes. It does so only if both sides
+  come straight from a shuffle and no later step relies on the join's partitioning, so a lookup that
+  was just aggregated by the join key silently turns it off. These joins have an extra key column,
+  which gives them shuffles of their own that can always be cut up.
+* Keys that are hot in ``salt_from``, the stored table that the left side comes from, are salted
+  and dealt out over all partitions. That also catches a mass of identical rows, which compress too
+  well to look large, and it needs no adaptive execution. It costs one pass over that table's key
+  columns, which is skipped if the other side will be broadcast.
+
+The columns of the left side keep their order, and null keys match nothing.
 """
 
 from __future__ import annotations
@@ -11,61 +22,87 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgeline.functions.columns import column
+from pledgeline.functions.columns import quoted
 from pledgeline.operators.aggregates import distinct_keys, max_per_group
 from pledgeline.operators.filters import filter_required
+from pledgeline.operators.skew import hot_key_hashes, key_hash, will_be_broadcast
 
-_KEY_HASH = "_key_hash"
+_SALT = "_salt"
+_MAX_SALTS = 2_048
+
+
+def _salts(rows: DataFrame, keys: Sequence[str], hot: list[int]) -> tuple[Column, Column]:
+    """The extra join key of the rows and of the lookup.
+
+    A hot row is salted by the task that reads it, which a retry repeats exactly, and its lookup
+    rows are copied to every salt. Any other row uses the hash of its key, which changes no match.
+    """
+    own_hash = key_hash(keys)
+    if not hot:
+        return own_hash, own_hash
+    count = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    is_hot = own_hash.isin(hot)
+    every_salt = F.sequence(F.lit(0), F.lit(count - 1).cast("bigint"))
+    return (
+        F.when(is_hot, F.spark_partition_id() % count).otherwise(own_hash),
+        F.explode(F.when(is_hot, every_salt).otherwise(F.array(own_hash))),
+    )
 
 
 def join_splittable(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join on equally named keys such that a hot key of ``rows`` is split over many tasks.
-
-    Adaptive execution splits a skewed join partition only if both sides come straight from a
-    shuffle and no later step relies on the join's partitioning. A lookup that was just aggregated
-    by the join key, or a grouping by that key afterwards, silently turns the split off. Joining
-    on the key's hash as well changes no match, but gives the join shuffles of its own, so that it
-    can always be split.
+    """An inner, left, semi or anti join that can split a hot key of ``rows`` over many tasks.
 
-    The columns of ``rows`` keep their order, and null keys match nothing.
+    The keys have the same names and types on both sides.
     """
     for key in keys:
-        left, right = rows.schema[key].dataType, lookup.schema[key].dataType
+        left, right = (side.schema[key].dataType.simpleString() for side in (rows, lookup))
         if left != right:
-            raise TypeError(
-                f"Join key {key} is {left.simpleString()} on one side "
-                f"and {right.simpleString()} on the other"
-            )
-    key_hash = F.hash(*map(column, keys))
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(
-        lookup.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how
+            raise TypeError(f"Join key {key} is {left} on one side and {right} on the other")
+    needs_salt = salt_from is not None and not will_be_broadcast(lookup)
+    hot = hot_key_hashes(salt_from, keys) if needs_salt else []
+    row_salt, lookup_salt = _salts(rows, keys, hot)
+    joined = rows.withColumn(_SALT, row_salt).join(
+        lookup.withColumn(_SALT, lookup_salt), [*keys, _SALT], how
     )
     added = [] if how in ("semi", "anti") else [n for n in lookup.columns if n not in keys]
-    return joined.select(*map(column, [*rows.columns, *added]))
+    return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
 
 
-def enrich_left(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def enrich_left(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_from: DataFrame | None = None
+) -> DataFrame:
     """Add the lookup's other columns. No match gives nulls; several matches give several rows."""
-    return join_splittable(rows, lookup, keys, "left")
+    return join_splittable(rows, lookup, keys, "left", salt_from)
 
 
-def enrich_replace(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def enrich_replace(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_from: DataFrame | None = None
+) -> DataFrame:
     """Like ``enrich_left``, but a column that both sides have is replaced where it stands."""
     incoming = [name for name in lookup.columns if name not in keys]
     order = [*rows.columns, *(name for name in incoming if name not in rows.columns)]
-    return enrich_left(rows.drop(*incoming), lookup, keys).select(*map(column, order))
+    enriched = enrich_left(rows.drop(*incoming), lookup, keys, salt_from)
+    return enriched.selectExpr(*map(quoted, order))
 
 
-def existing_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+def existing_rows(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], salt_from: DataFrame | None = None
+) -> DataFrame:
     """The source rows whose key occurs in the target, however often."""
-    return join_splittable(source, distinct_keys(target, keys), keys, "semi")
+    return join_splittable(source, distinct_keys(target, keys), keys, "semi", salt_from)
 
 
-def new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+def new_rows(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], salt_from: DataFrame | None = None
+) -> DataFrame:
     """The source rows whose key does not occur in the target."""
-    return join_splittable(source, distinct_keys(target, keys), keys, "anti")
+    return join_splittable(source, distinct_keys(target, keys), keys, "anti", salt_from)
 
 
 def join_dimensions(facts: DataFrame, **dimensions: DataFrame) -> DataFrame:
@@ -73,8 +110,8 @@ def join_dimensions(facts: DataFrame, **dimensions: DataFrame) -> DataFrame:
 
     ``join_dimensions(orders, branch_id=branches)`` joins ``orders.branch_id`` to ``branches.id``.
     """
-    for foreign_key, dimension in dimensions.items():
-        facts = join_splittable(facts, dimension.withColumnRenamed("id", foreign_key), [foreign_key])
+    for key, dimension in dimensions.items():
+        facts = join_splittable(facts, dimension.withColumnRenamed("id", key), [key])
     return facts
 
 
@@ -86,11 +123,14 @@ def join_scoped_lookup(
 
 
 def join_aggregate(
-    rows: DataFrame, details: DataFrame, keys: Sequence[str], **aggregates: Column
+    rows: DataFrame,
+    details: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    salt_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add aggregates of each row's details, computed before the join; null without details."""
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return enrich_left(rows, details.groupBy(*keys).agg(*named), keys)
+    return enrich_left(rows, details.groupBy(*keys).agg(*aggregates), keys, salt_from)
 
 
 def latest_per_group(rows: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
@@ -100,11 +140,19 @@ def latest_per_group(rows: DataFrame, keys: Sequence[str], moment: str) -> DataF
     one task; joining to the maximum leaves them spread out.
     """
     dated = filter_required(rows, [*keys, moment])
-    return join_splittable(dated, max_per_group(dated, keys, moment), [*keys, moment], "semi")
+    latest = max_per_group(dated, keys, moment)
+    return join_splittable(dated, latest, [*keys, moment], "semi", salt_from=dated)
 
 
 def join_latest_per_group(
     rows: DataFrame, details: DataFrame, keys: Sequence[str], moment: str
 ) -> DataFrame:
-    """Pair each row with all of its latest details; nulls without any."""
-    return enrich_left(rows, latest_per_group(details, keys, moment), keys)
+    """Pair each row with all of its latest details; nulls without any.
+
+    Here it is the details that may be hot, so they take the side of the join that can be split,
+    and the rows without details are added separately.
+    """
+    dated = filter_required(details, [*keys, moment])
+    timed = join_aggregate(rows, dated, keys, [F.max(moment).alias(moment)])
+    paired = join_splittable(dated, timed, [*keys, moment], salt_from=dated)
+    return timed.where(F.col(moment).isNull()).unionByName(paired, allowMissingColumns=True)

@@ -8,15 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pledgeline.functions.columns import ColumnOrName, column, holds, or_zero
+from pledgeline.functions.columns import ColumnOrName, column, or_zero
+from pledgeline.operators.skew import split_hot_groups
 from pledgeline.scratch import materialize
 
-# Session setting: the number of rows above which a group is spread over several tasks.
-HOT_GROUP_ROWS_SETTING = "spark.pledgeline.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 50_000
-
-_MAX_LISTED_HOT_KEYS = 1_000
-_PROBES_PER_HOT_GROUP = 100
 _SLICE = "_slice"
 _INDEX = "_index"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -59,28 +54,6 @@ def assign_row_positions(
     return sliced.withColumn(name, position).drop(_SLICE, _INDEX)
 
 
-def split_hot_groups(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """Divide rows into groups that fit a task, and hot groups (``None`` if there are none).
-
-    Group sizes are estimated from a sample of the key column. The estimate only chooses a route:
-    every row ends up in exactly one of the two parts, together with the rest of its group. If
-    there are too many hot keys to list, all rows take the route for hot groups.
-    """
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    fraction = min(1.0, _PROBES_PER_HOT_GROUP / limit)
-    probes = rows.select(column(key).alias("key")).sample(fraction, seed=0)
-    large = probes.groupBy("key").count().where(F.col("count") > limit * fraction)
-    hot_keys = [row.key for row in large.take(_MAX_LISTED_HOT_KEYS + 1)]
-    if not hot_keys:
-        return rows, None
-    if len(hot_keys) > _MAX_LISTED_HOT_KEYS:
-        return rows.limit(0), rows
-    is_hot = holds(column(key).isin([value for value in hot_keys if value is not None]))
-    if None in hot_keys:
-        is_hot = is_hot | column(key).isNull()
-    return rows.where(~is_hot), rows.where(is_hot)
-
-
 def running_totals(
     rows: DataFrame,
     key: str,

@@ -46,19 +46,24 @@ def next_position(target: DataFrame) -> int:
 
 def locate_updates(updates: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Each update with the address of every target row that has its key."""
-    return join_splittable(target.select(POSITION, column(key)), updates, [key])
+    return join_splittable(target.select(POSITION, column(key)), updates, [key], salt_from=target)
 
 
-def update_matched(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+def update_matched(
+    target: DataFrame, updates: DataFrame, key: str, window: Column | None = None
+) -> DataFrame:
     """Overwrite the target rows that have an update, and add ``merge_action``.
 
     ``updates`` holds at most one row per key. Blanks and nulls overwrite like any other value.
-    Columns that the updates lack are left alone, and updates that match no row are ignored.
+    Columns that the updates lack are left alone, and updates that match no row are ignored. Rows
+    outside ``window`` are kept as they are; they bypass the join and are never shuffled.
     """
     names = [name for name in target.columns if name in updates.columns]
     values = F.struct(*map(column, names))
     update = F.col("_update")
-    joined = enrich_left(target, updates.select(column(key), values.alias("_update")), [key])
+    packed = updates.select(column(key), values.alias("_update"))
+    in_window = F.lit(True) if window is None else holds(window)
+    joined = enrich_left(target.where(in_window), packed, [key], salt_from=target)
 
     def merged(name: str) -> Column:
         if name not in names:
@@ -66,7 +71,8 @@ def update_matched(target: DataFrame, updates: DataFrame, key: str) -> DataFrame
         return F.when(update.isNull(), column(name)).otherwise(update[name]).alias(name)
 
     action = F.when(update.isNull(), KEPT).when(update == values, UNCHANGED).otherwise(UPDATED)
-    return joined.select(*map(merged, target.columns), action.alias(ACTION))
+    outside = target.where(~in_window).withColumn(ACTION, F.lit(KEPT))
+    return outside.union(joined.select(*map(merged, target.columns), action))
 
 
 def changed_cells(
@@ -76,8 +82,8 @@ def changed_cells(
 
     Adds ``column_name``, ``old_text`` and ``new_text``; ``updates`` holds at most one row per key.
     """
-    texts = F.array(*map(column, names))
-    paired = join_splittable(target, updates.select(column(key), texts.alias("_new")), [key])
+    packed = updates.select(column(key), F.array(*map(column, names)).alias("_new"))
+    paired = join_splittable(target, packed, [key], salt_from=target)
     cells = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -115,22 +121,19 @@ def upsert_windowed(
 ) -> DataFrame:
     """The target after an upsert of ``source``, with ``merge_action`` on every row.
 
-    Only target rows that satisfy ``window`` (all rows, without one) can be overwritten; the rest
-    bypass the join and are never shuffled. Source rows that overwrite nothing are appended in key
-    order, from the address ``append_from`` or else after the last one. Nothing is deleted.
+    Only target rows that satisfy ``window`` (all rows, without one) can be overwritten. Source rows
+    that overwrite nothing are appended in key order, from the address ``append_from`` or else
+    after the last one. Nothing is deleted.
 
     ``source`` holds at most one row per key. It is read more than once, so materialize it first
     if it is costly to compute.
     """
-    in_window = F.lit(True) if window is None else holds(window)
-    inside = target.where(in_window)
-    outside = target.where(~in_window).withColumn(ACTION, F.lit(KEPT))
+    inside = target if window is None else target.where(window)
     source = source.drop(POSITION)
     start = next_position(target) if append_from is None else append_from
     appended = assign_row_positions(new_rows(source, inside, [key]), [column(key)], start, POSITION)
     return append_aligned(
-        outside.union(update_matched(inside, source, key)),
-        appended.withColumn(ACTION, F.lit(APPENDED)),
+        update_matched(target, source, key, window), appended.withColumn(ACTION, F.lit(APPENDED))
     )
 
 

@@ -14,8 +14,9 @@ from pledgeline.functions.outcomes import is_reached, was_dropped, was_reached
 from pledgeline.operators.aggregates import count_having, distinct_keys, top_per_group
 from pledgeline.operators.filters import filter_not_future, filter_required
 from pledgeline.operators.joins import join_aggregate, join_splittable
-from pledgeline.operators.ordering import assign_row_positions, running_totals, split_hot_groups
+from pledgeline.operators.ordering import assign_row_positions, running_totals
 from pledgeline.operators.quantiles import exact_quantiles
+from pledgeline.operators.skew import split_hot_groups
 from pledgeline.plans.dialer import (
     RECORDING_KEY,
     agent_name,
@@ -152,7 +153,7 @@ def call_hour_reach(
 def calls_since_import(calls: DataFrame, leads: DataFrame) -> DataFrame:
     """Calls at or after their lead's ``imported_at``, with the lead's ``age`` then, in seconds."""
     return (
-        join_splittable(calls, leads.select("lead_pk", "imported_at"), ["lead_pk"])
+        join_splittable(calls, leads.select("lead_pk", "imported_at"), ["lead_pk"], salt_from=calls)
         .where(F.col("finished_at") >= F.col("imported_at"))
         .withColumn("age", seconds_between("imported_at", "finished_at"))
     )
@@ -200,7 +201,7 @@ def open_lead_queue(
         open_leads,
         campaign_codes(tables, settings.campaign_id),
         ["last_result_code"],
-        callback=F.bool_or(F.trim("export_code") == rules.callback_status),
+        [F.bool_or(F.trim("export_code") == rules.callback_status).alias("callback")],
     )
     history = (
         tables["calls"]
@@ -258,7 +259,7 @@ def agent_scorecard(
     )
     reached = with_outcomes(tables["leads"], settings.rules).where(was_reached())
     credit = (
-        join_last_call(reached, tables["calls"])
+        join_last_call(reached, tables["calls"], tables["leads"])
         .groupBy("agent_pk")
         .agg(F.count("*").alias("reached_count"), F.count_if(was_dropped()).alias("dropped_count"))
     )
@@ -285,7 +286,7 @@ def amount_revisions(
     original, revised = F.col("original"), F.col("revised")
     minimum = settings.rules.minimum_amount
     return (
-        join_last_call(filter_required(amounts, ["revised", "original"]), tables["calls"])
+        join_last_call(filter_required(amounts, ["revised", "original"]), tables["calls"], amounts)
         .groupBy("agent_pk")
         .agg(
             F.count("*").alias("revised_count"),

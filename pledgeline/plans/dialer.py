@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pledgeline.functions.dates import parse_date
@@ -71,18 +71,18 @@ def campaign_codes(tables: Tables, campaign_id: int) -> DataFrame:
     return codes.select(F.col("result_code").alias("last_result_code"), "export_code", "caption")
 
 
-def join_last_call(leads: DataFrame, calls: DataFrame) -> DataFrame:
+def join_last_call(leads: DataFrame, calls: DataFrame, salt_from: DataFrame) -> DataFrame:
     """Add the call that each lead's stored pointer names, whether or not it is the latest.
 
     The call's own ``lead_pk``, which may be another lead's, is added as ``called_lead_pk``.
     """
     named = calls.withColumnsRenamed({"call_pk": "last_call_pk", "lead_pk": "called_lead_pk"})
-    return enrich_left(leads, named, ["last_call_pk"])
+    return enrich_left(leads, named, ["last_call_pk"], salt_from)
 
 
 def join_last_event(leads: DataFrame, calls: DataFrame, agents: DataFrame) -> DataFrame:
     """Add each lead's last call and the agent who made it; nulls where either is missing."""
-    return enrich_left(join_last_call(leads, calls), agents, ["agent_pk"])
+    return enrich_left(join_last_call(leads, calls, leads), agents, ["agent_pk"], salt_from=calls)
 
 
 def repeat_call_counts(calls: DataFrame) -> DataFrame:
@@ -101,8 +101,8 @@ def lead_outcomes(
 def lead_last_call(spark: SparkSession, source: Source) -> DataFrame:
     """Give every lead the time and agent of its last call, and its number of calls (at least 1)."""
     tables = open_tables(spark, source)
-    counted = tables["leads"].join(repeat_call_counts(tables["calls"]), "lead_pk", "left")
-    return join_last_event(counted, tables["calls"], tables["agents"]).select(
+    called = join_last_event(tables["leads"], tables["calls"], tables["agents"])
+    return called.join(repeat_call_counts(tables["calls"]), "lead_pk", "left").select(
         "lead_pk",
         F.col("finished_at").alias("last_called_at"),
         agent_name(),
@@ -133,18 +133,22 @@ def within_run(leads: DataFrame, settings: RunSettings) -> DataFrame:
 def _last_call_details(leads: DataFrame, tables: Tables) -> DataFrame:
     """The calls that ``leads`` point at, with their agents and the names of their last recordings.
 
-    Calls and recordings are cut down to the named calls first, so each is shuffled at most once
-    at full size, and the leads' wide rows take no part in these joins.
+    Calls and recordings are cut down to the named calls first, and the leads' wide rows take no
+    part in these joins. Copies of a recording are counted before the latest ones are picked, so
+    that the pick only ever sees a call's distinct names.
     """
     named = distinct_keys(leads.withColumnRenamed("last_call_pk", "call_pk"), ["call_pk"])
     calls = tables["calls"].drop("lead_pk").join(named, "call_pk", "semi")
-    recordings = join_splittable(tables["recordings"], named, ["call_pk"], "semi")
-    takes = count_having(
-        latest_per_group(recordings, RECORDING_KEY, "ended_at"),
-        [*RECORDING_KEY, "file_name"],
-        name="recording_copies",
+    recordings = filter_required(tables["recordings"], [*RECORDING_KEY, "ended_at"])
+    recordings = join_splittable(recordings, named, ["call_pk"], "semi", salt_from=recordings)
+    recency = F.rank().over(Window.partitionBy(*RECORDING_KEY).orderBy(F.desc("ended_at")))
+    takes = (
+        count_having(recordings, recordings.columns, name="recording_copies")
+        .withColumn("recency", recency)
+        .where(F.col("recency") == 1)
     )
-    return enrich_left(enrich_left(calls, tables["agents"], ["agent_pk"]), takes, RECORDING_KEY)
+    recorded = calls.join(takes, list(RECORDING_KEY), "left")
+    return enrich_left(recorded, tables["agents"], ["agent_pk"], salt_from=tables["calls"])
 
 
 def lead_details(
@@ -165,11 +169,9 @@ def lead_details(
     if call_counts is None:
         call_counts = repeat_call_counts(tables["calls"])
     coded = join_splittable(eligible, distinct_codes, ["last_result_code"])
-    paired = join_last_call(
-        coded.join(call_counts, "lead_pk", "left"), _last_call_details(eligible, tables)
-    )
+    called = join_last_call(coded, _last_call_details(eligible, tables), salt_from=leads)
     copies = F.col("code_copies") * F.coalesce("recording_copies", F.lit(1))
-    return paired.select(
+    return called.join(call_counts, "lead_pk", "left").select(
         *EXTRACT_GRAIN,
         "recruited_on",
         "imported_at",

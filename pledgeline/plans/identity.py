@@ -9,7 +9,7 @@ from pledgeline.functions.text import plain_id, spelling
 from pledgeline.operators.aggregates import count_having
 from pledgeline.operators.components import connected_components
 from pledgeline.operators.filters import filter_required
-from pledgeline.operators.joins import enrich_left, join_aggregate, join_splittable
+from pledgeline.operators.joins import join_aggregate, join_splittable
 from pledgeline.operators.neighbours import best_within_one_edit
 from pledgeline.operators.ordering import assign_row_positions
 from pledgeline.operators.projection import project_rename
@@ -26,22 +26,28 @@ def duplicate_lead_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     leads = tables["leads"].select("lead_pk", "last_call_pk", plain_id("result_id").alias("plain"))
+    first_pk = F.min("lead_pk").alias("first_pk")
     grouped = materialize(
-        join_aggregate(leads, leads, ["plain"], first_pk=F.min("lead_pk")).select(
+        join_aggregate(leads, leads, ["plain"], [first_pk], salt_from=leads).select(
             "lead_pk", "last_call_pk", F.coalesce("first_pk", "lead_pk").alias("node")
         ),
         "id-groups",
     )
-    foreign = join_last_call(grouped, tables["calls"]).where(
+    foreign = join_last_call(grouped, tables["calls"], salt_from=grouped).where(
         F.col("called_lead_pk") != F.col("lead_pk")
     )
     owners = project_rename(grouped, {"lead_pk": "called_lead_pk", "node": "called_node"})
     links = join_splittable(foreign, owners, ["called_lead_pk"])
     components = connected_components(links, "node", "called_node")
-    clustered = enrich_left(grouped, components, ["node"]).select(
-        "lead_pk", F.coalesce("component", "node").alias("cluster_pk")
+    groups = (
+        count_having(grouped, ["node"], name="leads")
+        .join(components, "node", "left")
+        .withColumn("cluster_pk", F.coalesce("component", "node"))
+    )
+    sized = join_aggregate(groups, groups, ["cluster_pk"], [F.sum("leads").alias("cluster_size")])
+    return join_splittable(grouped, sized, ["node"], salt_from=grouped).select(
+        "lead_pk", "cluster_pk", "cluster_size"
     )
-    return join_aggregate(clustered, clustered, ["cluster_pk"], cluster_size=F.count("*"))
 
 
 def recruiter_spelling_matches(spark: SparkSession, source: Source) -> DataFrame:

@@ -246,7 +246,8 @@ def stale_last_call_pointers(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.col("called_lead_pk") == F.col("lead_pk"), "older")
         .otherwise("foreign")
     )
-    return join_last_call(stale, calls.withColumn("call_exists", F.lit(True))).select(
+    existing_calls = calls.withColumn("call_exists", F.lit(True))
+    return join_last_call(stale, existing_calls, salt_from=tables["leads"]).select(
         "lead_pk",
         "last_call_pk",
         F.col("latest.call_pk").alias("latest_call_pk"),
@@ -281,6 +282,6 @@ def recording_link_audit(
         .when(named_day != F.col("ended_at").cast("date"), "other_day")
         .otherwise("ok")
     )
-    return join_last_call(reached, calls).select(
+    return join_last_call(reached, calls, salt_from=tables["leads"]).select(
         "lead_pk", "recording_name", finding.alias("finding")
     )

@@ -121,7 +121,8 @@ def sheet_missed_closures(
     No regular sync will touch these rows again; ``report_backfill_merge`` repairs them.
     """
     tables = open_tables(spark, source)
-    stranded = _stored_sheet(spark, tables, sheet_path).where(
+    sheet = _stored_sheet(spark, tables, sheet_path)
+    stranded = sheet.where(
         (F.col("dropped") == STILL_OPEN)
         & (F.col(KEY) != "")
         & ~sheet_window(settings.first_window_day)
@@ -133,6 +134,7 @@ def sheet_missed_closures(
         stranded.select(POSITION, KEY),
         closed.select(KEY, "lead_pk", "reached", "dropped", "amount"),
         [KEY],
+        salt_from=sheet,
     )
 
 

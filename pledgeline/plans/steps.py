@@ -155,15 +155,17 @@ def leads_with_last_call(spark: SparkSession, source: Source) -> DataFrame:
 def leads_with_call_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Each lead with its true number of calls; null if it has never been rung."""
     tables = open_tables(spark, source)
-    leads = tables["leads"].select("lead_pk")
-    return joins.join_aggregate(leads, tables["calls"], ["lead_pk"], call_count=F.count("*"))
+    leads, total = tables["leads"].select("lead_pk"), F.count("*").alias("call_count")
+    return joins.join_aggregate(leads, tables["calls"], ["lead_pk"], [total])
 
 
 def calls_with_latest_recordings(spark: SparkSession, source: Source) -> DataFrame:
     """Each call with all of its latest recordings."""
     tables = open_tables(spark, source)
     calls = tables["calls"].select(*dialer.RECORDING_KEY)
-    return joins.join_latest_per_group(calls, tables["recordings"], dialer.RECORDING_KEY, "ended_at")
+    return joins.join_latest_per_group(
+        calls, tables["recordings"], dialer.RECORDING_KEY, "ended_at"
+    )
 
 
 def leads_with_order_statuses(
@@ -172,7 +174,8 @@ def leads_with_order_statuses(
     """Each lead with every distinct status label among its id's orders."""
     tables = open_tables(spark, source)
     statuses = orders.crm_status_lookup(spark, tables, settings.whole_history).distinct()
-    return joins.enrich_left(tables["leads"].select("lead_pk", KEY), statuses, [KEY])
+    leads = tables["leads"].select("lead_pk", KEY)
+    return joins.enrich_left(leads, statuses, [KEY], salt_from=leads)
 
 
 def sheet_with_current_branches(
@@ -181,7 +184,8 @@ def sheet_with_current_branches(
     """The stored sheet with each branch cell replaced by what the order database says now."""
     tables = open_tables(spark, source)
     branches = orders.order_summary(tables, settings.whole_history).select(KEY, "branch")
-    return joins.enrich_replace(tables["report_sheet"], branches, [KEY])
+    sheet = tables["report_sheet"]
+    return joins.enrich_replace(sheet, branches, [KEY], salt_from=sheet)
 
 
 def orders_beside_dimensions(spark: SparkSession, source: Source) -> DataFrame:

@@ -37,7 +37,7 @@ def _with_layout(rows: DataFrame, grids: DataFrame) -> DataFrame:
     layouts = _headers(grids).select(
         "sheet_name", "header_line", F.size("header").alias("width"), places.alias("places")
     )
-    return join_splittable(rows, layouts, ["sheet_name"])
+    return join_splittable(rows, layouts, ["sheet_name"], salt_from=grids)
 
 
 def _cell(name: str) -> Column:
@@ -71,7 +71,7 @@ def worksheet_unique_headers(spark: SparkSession, source: Source) -> DataFrame:
     )
     columns = headers.select("sheet_name", F.posexplode(named).alias("place", "named"))
     filled = (
-        join_splittable(grids, headers.select("sheet_name", "header_line"), ["sheet_name"])
+        join_splittable(grids, headers.drop("header"), ["sheet_name"], salt_from=grids)
         .where(_is_data())
         .select("sheet_name", F.posexplode("cells").alias("place", "cell"))
         .where(F.col("cell") != "")

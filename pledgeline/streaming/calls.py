@@ -7,7 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pledgeline.operators.aggregates import top_per_group
+from pledgeline.functions.columns import holds
+from pledgeline.operators.aggregates import count_having, top_per_group
 from pledgeline.operators.filters import filter_required
 from pledgeline.operators.joins import existing_rows
 from pledgeline.settings import DEFAULT_RUN, OutcomeRules, RunSettings
@@ -81,7 +82,8 @@ class CallVolume(StreamJob):
     """Calls and active agents per dialer queue, in sliding windows.
 
     Distinct agents do not add up over batches, so the calls are tallied per step of the window
-    and agent. A batch counts again only the windows that it adds to.
+    and agent. A batch counts again only the windows that it adds to, in each of which an agent
+    counts at their first tally.
     """
 
     def __init__(
@@ -116,30 +118,35 @@ class CallVolume(StreamJob):
             step.start.alias("step_start"), "project_pk", "agent_pk"
         )
 
-    def _per_window(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every window it lies in. As a struct, the key matches null queues."""
-        window = F.window("step_start", _duration(self._length), _duration(self._step))
-        return rows.withColumn("window_start", window.start).withColumn(
-            "key", F.struct("window_start", "project_pk")
-        )
+    def _shifted(self, steps: DataFrame, offsets: range) -> DataFrame:
+        """The distinct step starts that lie the given numbers of steps from any of ``steps``."""
+        starts = F.array(*(F.col("step_start") + F.lit(self._step * n) for n in offsets))
+        return steps.select(F.explode(starts).alias("step_start")).distinct()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.tallies.append(batch.groupBy(*batch.columns).agg(F.count("*").alias("calls")), batch_id)
-        steps = self.tallies.read_batch(batch_id).select("step_start", "project_pk").distinct()
-        start, reach = F.col("step_start"), F.lit(self._length)
-        nearby = steps.select(F.explode(F.array(start - reach, start + reach)).alias("step_start"))
-        tallies = self.tallies.read(self.tallies.shards_of(nearby), before=batch_id + 1)
-        unstaffed = F.when(F.col("agent_pk").isNull(), F.col("calls")).otherwise(0)
+        self.tallies.append(count_having(batch, batch.columns, name="calls"), batch_id)
+        added = self.tallies.read_batch(batch_id).select("step_start").distinct()
+        span = self._length // self._step
+        changed = self._shifted(added, range(1 - span, 1)).toDF("window_start")
+        needed = self._shifted(added, range(1 - span, span))
+        tallies = self.tallies.read(self.tallies.shards_of(needed), before=batch_id + 1)
+
+        same_agent = Window.partitionBy("project_pk", "agent_pk").orderBy("step_start")
+        window = F.window("step_start", _duration(self._length), _duration(self._step))
+        staffed = F.col("agent_pk").isNotNull()
+        seen_earlier = holds(F.col("previous_step") >= F.col("window_start"))
         counted = (
-            existing_rows(self._per_window(tallies), self._per_window(steps), ["key"])
+            existing_rows(tallies, needed, ["step_start"])
+            .withColumn("previous_step", F.lag("step_start").over(same_agent))
+            .withColumn("window_start", window.start)
             .groupBy("window_start", "project_pk")
             .agg(
                 F.sum("calls").alias("call_count"),
-                F.sum(unstaffed).alias("unstaffed_count"),
-                F.count_distinct("agent_pk").alias("agent_count"),
+                F.sum(F.when(staffed, 0).otherwise(F.col("calls"))).alias("unstaffed_count"),
+                F.count_if(staffed & ~seen_earlier).alias("agent_count"),
             )
         )
-        self.windows.upsert(counted, batch_id)
+        self.windows.upsert(counted.join(changed, "window_start", "semi"), batch_id)
 
     def read(self) -> DataFrame:
         return self.windows.read()

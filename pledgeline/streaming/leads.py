@@ -102,7 +102,7 @@ class UncalledLeads(StreamJob):
         """The leads that have a timely call among ``calls``."""
         due_at = F.col("due_at")
         timely = F.col("finished_at").between(due_at - F.lit(FIRST_CALL_DEADLINE), due_at)
-        called = join_splittable(calls, leads, ["lead_pk"]).where(timely)
+        called = join_splittable(calls, leads, ["lead_pk"], salt_from=calls).where(timely)
         return called.select(*leads.columns).distinct()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -89,7 +89,7 @@ class RecordingMatches(StreamJob):
 
     def _pair(self, recordings: DataFrame, calls: DataFrame) -> DataFrame:
         distance = F.abs(F.col("ended_at") - F.col("finished_at"))
-        return join_splittable(recordings, calls, RECORDING_KEY).where(
+        return join_splittable(recordings, calls, RECORDING_KEY, salt_from=recordings).where(
             distance <= F.lit(self._tolerance)
         )
 

@@ -16,7 +16,7 @@ from pledgeline.plans.report import lead_report, one_row_per_id, report_from_det
 from pledgeline.plans.sync import merge_report
 from pledgeline.scratch import materialize
 from pledgeline.settings import DEFAULT_RUN, RunSettings
-from pledgeline.sinks.sheets import open_sheet
+from pledgeline.sinks.sheets import KEY, open_sheet
 from pledgeline.sources.tables import Source, Tables, open_tables
 from pledgeline.streaming.arrivals import replay_rows
 from pledgeline.streaming.job import StreamJob
@@ -45,7 +45,7 @@ class IncrementalSync(StreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Rows outside the window could never be found again, and would be appended every time."""
         run = self._settings
-        identified = filter_required(rows, ["result_id"])
+        identified = filter_required(rows, [KEY])
         return filter_lookback_instant(identified, "recruited_on", run.as_of, run.days_back)
 
     def report_for(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -83,7 +83,7 @@ class LeadSync(IncrementalSync):
         details = BatchTable(self.spark, f"{self.path}/details", arrived.schema.toDDL())
         details.append(arrived, batch_id)
         so_far = details.read(before=batch_id + 1)
-        affected = existing_rows(so_far, details.read_batch(batch_id), ["result_id"])
+        affected = existing_rows(so_far, details.read_batch(batch_id), [KEY], salt_from=so_far)
         return report_from_details(affected, self._orders, self._settings)
 
 

@@ -15,8 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pledgeline.operators.skew import HOT_KEY_ROWS_SETTING
 from pledgeline.sources.schemas import SCHEMAS
 
+# Nothing is broadcast or merged into one partition, a dozen rows make a key hot, and the session's
+# zone has a summer time.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.session.timeZone": "Europe/Amsterdam",
+    HOT_KEY_ROWS_SETTING: 12,
+}
+
 DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
