@@ -60,6 +60,8 @@ def join_splittable(
 
     The keys have the same names and types on both sides.
     """
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"A {how} join cannot be split, as it keeps unmatched lookup rows")
     for key in keys:
         left, right = (side.schema[key].dataType.simpleString() for side in (rows, lookup))
         if left != right:

@@ -31,8 +31,9 @@ ID_FIELDS = {
     "sheet": "report_sheet.result_id",
 }
 
-# A HyperLogLog sketch of 2^15 registers has a standard error of about 0.6%.
-_HLL_BITS = 15
+# HyperLogLog sketches of 2^14 and 2^16 registers have standard errors of about 0.8% and 0.4%.
+_DAILY_SKETCH_BITS = 14
+_ID_SKETCH_BITS = 16
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
 # A frequent-items sketch of this size miscounts by less than 0.05% of the rows.
@@ -66,7 +67,7 @@ def approx_rolling_leads_called(spark: SparkSession, source: Source) -> DataFram
     """
     calls = filter_required(open_tables(spark, source)["calls"], ["lead_pk", "finished_at"])
     daily = calls.groupBy("project_pk", F.col("finished_at").cast("date").alias("day")).agg(
-        F.count("*").alias("calls"), F.hll_sketch_agg("lead_pk", _HLL_BITS).alias("leads")
+        F.count("*").alias("calls"), F.hll_sketch_agg("lead_pk", _DAILY_SKETCH_BITS).alias("leads")
     )
     is_own_day = F.col("day") == F.col("call_day")
     return (
@@ -125,7 +126,8 @@ def approx_catch_all_values(
 def approx_id_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many ids the dialer, the order database and the sheet have in common."""
     ids = _field_values(open_tables(spark, source), ID_FIELDS, "system").where(F.col("value") != "")
-    sketches = ids.groupBy("system", "lane").agg(F.hll_sketch_agg("value", _HLL_BITS).alias("ids"))
+    sketch = F.hll_sketch_agg("value", _ID_SKETCH_BITS)
+    sketches = ids.groupBy("system", "lane").agg(sketch.alias("ids"))
 
     def size_of(*systems: str) -> Column:
         chosen = F.when(F.col("system").isin(*systems), F.col("ids"))

@@ -95,6 +95,22 @@ def report_sync(
     return sheet.read()
 
 
+def audit_run(sheet: StoredSheet, settings: RunSettings, audit_path: str) -> DataFrame:
+    """Add a finished sync's row to the audit table, unless it is there, and return that row.
+
+    The row is counted from what the run published, so it is the same if the run is retried after
+    publishing.
+    """
+    audit = VersionedTable(sheet.table.spark, audit_path)
+    run_id = sync_run_id(settings)
+    if audit.find(run_id) is None:
+        window = sheet_window(settings.first_window_day)
+        summary = sync_summary(sheet.after_merge(run_id), KEY, window, len(REPORT_COLUMNS))
+        row = summary.select(local_time(settings.as_of).alias("as_of"), "*")
+        audit.append(run_id, audit.stage(row))
+    return audit.read_write(audit.find(run_id).write)
+
+
 def sync_audit_summary(
     spark: SparkSession,
     source: Source,
@@ -103,22 +119,11 @@ def sync_audit_summary(
     sheet_path: str | None = None,
     output_path: str | None = None,
 ) -> DataFrame:
-    """Sync the sheet and add a row on the ids, rows and cells involved to an audit table.
-
-    The row is counted from what the run published, so it is the same if the run is retried after
-    publishing, and it is added only once. Returns this run's row.
-    """
+    """Sync the sheet, and account for the run's ids, rows and cells in an audit table."""
     tables = open_tables(spark, source)
     sheet = open_sheet(tables, sheet_path)
-    audit = VersionedTable(spark, output_path or scratch_path(spark, "audit"))
-    run_id = sync_run_id(settings)
     sync_sheet(tables, sheet, settings)
-    if audit.find(run_id) is None:
-        window = sheet_window(settings.first_window_day)
-        summary = sync_summary(sheet.after_merge(run_id), KEY, window, len(REPORT_COLUMNS))
-        row = summary.select(local_time(settings.as_of).alias("as_of"), "*")
-        audit.append(run_id, audit.stage(row))
-    return audit.read_write(audit.find(run_id).write)
+    return audit_run(sheet, settings, output_path or scratch_path(spark, "audit"))
 
 
 def report_backfill_merge(

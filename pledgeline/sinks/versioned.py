@@ -19,12 +19,15 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pledgeline.functions.columns import column
 from pledgeline.sources import files
 from pledgeline.sources.literals import literal_table
 
+_WRITE_LANES = 16
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the table after this one had opened it."""
@@ -136,8 +139,7 @@ class VersionedTable:
         """Write rows to a new folder that no reader sees yet."""
         root = f"write=v{len(self.history) + 1:08d}-{uuid.uuid4().hex}"
         if partition_by:
-            # Gathers a small partition into few files, yet splits a hot one over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
+            rows = _grouped_for_writing(rows, partition_by)
         writer = rows.write.partitionBy(*partition_by)
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
@@ -176,6 +178,12 @@ class VersionedTable:
         return commit
 
 
+def _grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Send each partition to a few tasks, so that it gets few files, and a large one to many."""
+    lanes = rows.withColumn("_lane", F.spark_partition_id() % _WRITE_LANES)
+    return lanes.hint("rebalance", *partition_by, "_lane").drop("_lane")
+
+
 def _within(folders: list[str], partitions: Collection | None) -> list[str]:
     if partitions is None:
         return folders

@@ -10,11 +10,12 @@ from pledgeline.functions.columns import column, or_blank
 from pledgeline.functions.headers import unique_names
 from pledgeline.operators.ordering import assign_row_positions
 
-# Quotes are doubled rather than escaped by a backslash, and padding is part of a cell.
+# Quotes are doubled, no other character has a special meaning, and padding is part of a cell.
 _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -45,15 +46,12 @@ def scan_header_table(spark: SparkSession, path: str, positions: str | None = No
     the first one's fails the read. If the files have no column named ``positions``, it is added
     and numbers the rows from 2 by file name and line.
     """
-
-    def reader():
-        return spark.read.options(**_DIALECT, multiLine=True, lineSep=line_ending)
-
-    line_ending = _line_ending(spark, path)
-    header = [text or "" for text in reader().csv(path).first()]
+    options = {**_DIALECT, "multiLine": True, "lineSep": _line_ending(spark, path)}
+    header = [text or "" for text in spark.read.csv(path, **options).first()]
     names = unique_names(header, fold=str.lower)
     schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    raw = reader().csv(path, schema, header=True, enforceSchema=names != header or "" in header)
+    by_position = names != header or "" in header
+    raw = spark.read.csv(path, schema, header=True, enforceSchema=by_position, **options)
     cells = [or_blank(name).alias(name) for name in names]
     if positions is None or positions in names:
         return raw.select(*cells)

@@ -6,16 +6,20 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pledgeline.operators.skew import HOT_KEY_ROWS_SETTING
+from pledgeline.sources import files
 from pledgeline.sources.schemas import SCHEMAS
 
 # Nothing is broadcast or merged into one partition, a dozen rows make a key hot, and the session's
@@ -128,6 +132,37 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(result.collect(), expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Stop the job just before, or just after, its n-th commit to any table."""
+    create_text, calls = files.create_text, count(1)
+
+    def commit(*args) -> None:
+        is_last = next(calls) == number
+        if after or not is_last:
+            create_text(*args)
+        if is_last:
+            raise Stopped("stopped on purpose")
+
+    with patch.object(files, "create_text", commit), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Session settings for the length of a block."""

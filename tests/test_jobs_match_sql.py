@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -23,7 +24,7 @@ from pledgeline.plans import (
     worksheets_sql,
 )
 from pledgeline.streaming import results_sql
-from tests.support import AS_IF_LARGE, assert_matches_sql, configured
+from tests.support import AS_IF_LARGE, assert_matches_sql, configured, plan_of
 
 SQL_MODULES = (
     calls_sql,
@@ -48,13 +49,17 @@ STATEMENTS = {
     if isinstance(statement := getattr(module, name.upper(), None), str)
 }
 
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
+
 SETTINGS_BY_TABLES = {"awkward": AS_IF_LARGE, "sample": {}, "empty": {}}
 
 
 def compare(spark: SparkSession, job: str, folder: str, settings: dict) -> None:
     session = spark.newSession()
     with configured(session, settings):
-        assert_matches_sql(JOBS[job](session, folder), folder, STATEMENTS[job])
+        result = JOBS[job](session, folder)
+        assert_matches_sql(result, folder, STATEMENTS[job])
+        assert not UNSCALABLE.findall(plan_of(result))
 
 
 @pytest.fixture(scope="module")
