@@ -55,6 +55,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         sheet.sheet_date_repair,
         sheet.sheet_compaction,
         sheet.sheet_missed_closures,
+        sheet.sheet_orphan_rows,
         sheet.sheet_status_pivot,
         sheet.sheet_csv_round_trip,
         worksheets.worksheet_import,
@@ -69,6 +70,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         quality.dialer_crm_reconciliation,
         quality.result_id_conflicts,
         quality.stale_last_call_pointers,
+        quality.inflated_call_counts,
         quality.recording_link_audit,
         identity.duplicate_lead_clusters,
         identity.recruiter_spelling_matches,

@@ -74,7 +74,7 @@ def tidy_note(note: ColumnOrName) -> Column:
 
 def plain_id(result_id: ColumnOrName) -> Column:
     """An id without padding and leading zeros; null if nothing is left."""
-    return unless_empty(F.ltrim(F.trim(column(result_id)), F.lit("0")))
+    return unless_empty(F.regexp_replace(F.trim(column(result_id)), r"\A0+", ""))
 
 
 def value_shape(text: ColumnOrName) -> Column:

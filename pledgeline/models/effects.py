@@ -39,8 +39,8 @@ def two_way_effects(outcomes: DataFrame, penalty: float) -> DataFrame:
     excess = F.col("y") - mean * leads
 
     def agent_effects(rows: DataFrame, unexplained: Column) -> DataFrame:
-        effect = F.sum(unexplained) / (F.sum(leads) + penalty)
-        return rows.groupBy("agent_pk").agg(F.sum(leads).alias("lead_count"), effect.alias("effect"))
+        effect = (F.sum(unexplained) / (F.sum(leads) + penalty)).alias("effect")
+        return rows.groupBy("agent_pk").agg(F.sum(leads).alias("lead_count"), effect)
 
     def absorbed_by_agents(vector: DataFrame) -> DataFrame:
         spread = join_splittable(pairs, vector, ["recruiter"])

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pledgeline.functions.dates import month_start, parse_date
 from pledgeline.functions.text import spelling, tidy_note
 from pledgeline.models.probability import first_scored_day
-from pledgeline.operators.filters import filter_required
 from pledgeline.operators.joins import enrich_left, join_splittable
 from pledgeline.scratch import materialize
 from pledgeline.settings import DEFAULT_RUN, RunSettings

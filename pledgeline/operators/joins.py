@@ -10,7 +10,7 @@ below the session's threshold. Beyond that the join is shuffled, and hot keys ar
 * Keys that are hot in ``salt_from``, the stored table that the left side comes from, are salted
   and dealt out over all partitions. That also catches a mass of identical rows, which compress too
   well to look large, and it needs no adaptive execution. It costs one pass over that table's key
-  columns, which is skipped if the other side will be broadcast.
+  columns, which is skipped if either side is small enough to broadcast.
 
 The columns of the left side keep their order, and null keys match nothing.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pledgeline.functions.columns import quoted
 from pledgeline.operators.aggregates import distinct_keys, max_per_group
 from pledgeline.operators.filters import filter_required
-from pledgeline.operators.skew import hot_key_hashes, key_hash, will_be_broadcast
+from pledgeline.operators.skew import hot_key_hashes, is_small, key_hash
 
 _SALT = "_salt"
 _MAX_SALTS = 2_048
@@ -66,7 +66,7 @@ def join_splittable(
         left, right = (side.schema[key].dataType.simpleString() for side in (rows, lookup))
         if left != right:
             raise TypeError(f"Join key {key} is {left} on one side and {right} on the other")
-    needs_salt = salt_from is not None and not will_be_broadcast(lookup)
+    needs_salt = salt_from is not None and not is_small(salt_from) and not is_small(lookup)
     hot = hot_key_hashes(salt_from, keys) if needs_salt else []
     row_salt, lookup_salt = _salts(rows, keys, hot)
     joined = rows.withColumn(_SALT, row_salt).join(

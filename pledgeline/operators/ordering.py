@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgeline.functions.columns import ColumnOrName, column, or_zero
+from pledgeline.operators.joins import join_aggregate
 from pledgeline.operators.skew import split_hot_groups
 from pledgeline.scratch import materialize
 
@@ -54,6 +55,17 @@ def assign_row_positions(
     return sliced.withColumn(name, position).drop(_SLICE, _INDEX)
 
 
+def rank_descending(rows: DataFrame, value: Column, key: str, name: str) -> DataFrame:
+    """Rank all rows from 1 by falling ``value``. Ties share a rank and leave gaps; nulls get none.
+
+    The rows' unique ``key`` only serves to spread ties over several tasks.
+    """
+    order = [F.desc_nulls_last("_value"), key]
+    numbered = assign_row_positions(rows.withColumn("_value", value), order, 1, "_place")
+    ranked = join_aggregate(numbered, numbered, ["_value"], [F.min("_place").alias(name)], numbered)
+    return ranked.drop("_value", "_place")
+
+
 def running_totals(
     rows: DataFrame,
     key: str,

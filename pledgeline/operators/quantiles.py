@@ -1,4 +1,4 @@
-"""Exact quantiles and ranks from histograms, for groups of any size.
+"""Exact quantiles from histograms, for groups of any size.
 
 Spark's exact ``percentile`` holds all distinct values of a group in one task's memory. Here equal
 values are counted first, and the counts are accumulated in two levels: within blocks of
@@ -13,35 +13,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgeline.functions.columns import or_zero
-from pledgeline.operators.joins import enrich_left
 
 # Integers that agree but for their lowest bits form a block of at most 65,536 distinct values.
 _BLOCK_BITS = 16
 
 
-def _accumulate(histogram: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
-    """Add the rows ``_below`` each value and the key's ``_size`` to ``_value`` and ``_rows``.
-
-    ``block`` is a non-decreasing function of ``_value``.
-    """
-    blocked = histogram.where(F.col("_value").isNotNull()).withColumn("_block", block)
+def _accumulate(histogram: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Add the number of rows ``_below`` each non-null value, and the ``_size`` of its group."""
+    blocked = histogram.withColumn("_block", F.shiftright(value, _BLOCK_BITS)).dropna(subset=value)
     block_key = [*keys, "_block"]
 
     def rows_before(partition: Sequence[str], order: str) -> Column:
         window = Window.partitionBy(*partition).orderBy(order)
-        return or_zero(F.sum("_rows").over(window.rowsBetween(Window.unboundedPreceding, -1)))
+        return or_zero(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
     blocks = (
         blocked.groupBy(*block_key)
-        .agg(F.sum("_rows").alias("_rows"))
+        .agg(F.sum(weight).alias(weight))
         .select(
             *block_key,
             rows_before(keys, "_block").alias("_block_start"),
-            F.sum("_rows").over(Window.partitionBy(*keys)).alias("_size"),
+            F.sum(weight).over(Window.partitionBy(*keys)).alias("_size"),
         )
     )
     return blocked.join(blocks, block_key).withColumn(
-        "_below", F.col("_block_start") + rows_before(block_key, "_value")
+        "_below", F.col("_block_start") + rows_before(block_key, value)
     )
 
 
@@ -58,14 +54,11 @@ def exact_quantiles(
     is read twice. A quantile lies at position ``p * (n - 1)`` among the sorted non-null values,
     interpolated linearly. Keys without values give no row.
     """
-    counted = histogram.select(
-        *keys, F.col(value).cast("bigint").alias("_value"), F.col(weight).alias("_rows")
-    )
     below = F.col("_below")
 
     def value_at(position: Column) -> Column:
-        covers = (below <= position) & (position < below + F.col("_rows"))
-        return F.max(F.when(covers, F.col("_value"))).cast("double")
+        covers = (below <= position) & (position < below + F.col(weight))
+        return F.max(F.when(covers, F.col(value))).cast("double")
 
     def quantile(probability: float) -> Column:
         position = (F.col("_size") - 1) * float(probability)
@@ -73,19 +66,7 @@ def exact_quantiles(
         return low + (high - low) * F.max(position - F.floor(position))
 
     return (
-        _accumulate(counted, keys, F.shiftright("_value", _BLOCK_BITS))
+        _accumulate(histogram, keys, value, weight)
         .groupBy(*keys)
         .agg(*(quantile(p).alias(name) for name, p in probabilities.items()))
     )
-
-
-def rank_by_share(rows: DataFrame, share: Column, name: str) -> DataFrame:
-    """Rank all rows by a share between 0 and 1, highest first, from 1.
-
-    Ties share a rank and leave gaps. Rows with a null share get no rank.
-    """
-    falling = rows.withColumn("_value", 0.0 - share)
-    histogram = falling.groupBy("_value").agg(F.count("*").alias("_rows"))
-    block = F.floor(F.col("_value") * (1 << _BLOCK_BITS))
-    ranks = _accumulate(histogram, [], block).select("_value", (F.col("_below") + 1).alias(name))
-    return enrich_left(falling, ranks, ["_value"]).drop("_value")

@@ -36,7 +36,7 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return sorted(row.key for row in hottest.take(MAX_LISTED_KEYS))
 
 
-def will_be_broadcast(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size of ``rows`` is within the broadcast threshold."""
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

@@ -113,9 +113,7 @@ def call_attempt_yield(
         )
     )
     is_final = F.col("attempt_no") == F.col("attempts")
-    # At most last_attempt rows are left by now.
-    so_far = Window.orderBy("attempt_no")
-    return (
+    yields = (
         leads_by_attempts.withColumn("attempt_no", F.explode(F.sequence(F.lit(1), "attempts")))
         .groupBy("attempt_no")
         .agg(
@@ -123,7 +121,16 @@ def call_attempt_yield(
             F.sum(F.when(is_final, F.col("reached")).otherwise(0)).alias("leads_reached"),
         )
         .withColumn("reach_rate", F.col("leads_reached") / F.col("leads_tried"))
-        .withColumn("cumulative_reach", 1 - F.product(1 - F.col("reach_rate")).over(so_far))
+    )
+    return (
+        yields.withColumn("up_to", F.explode(F.sequence("attempt_no", F.lit(last_attempt))))
+        .groupBy("up_to")
+        .agg(
+            F.max(F.struct(*yields.columns)).alias("last"),
+            (1 - F.product(1 - F.col("reach_rate"))).alias("cumulative_reach"),
+        )
+        .where(F.col("last.attempt_no") == F.col("up_to"))
+        .select("last.*", "cumulative_reach")
     )
 
 
@@ -144,10 +151,14 @@ def call_hour_reach(
         .agg(F.count("*").alias("call_count"), F.count("last_call_pk").alias("success_count"))
         .withColumn("success_rate", F.col("success_count") / F.col("call_count"))
     )
-    # A week has 168 hours, so that is all this window ever holds.
-    week = Window.partitionBy()
-    overall_rate = F.sum("success_count").over(week) / F.sum("call_count").over(week)
-    return hours.withColumn("lift", F.try_divide("success_rate", overall_rate))
+    # A week has 168 hours, so that is all this list ever holds.
+    week = hours.agg(
+        F.collect_list(F.struct(*hours.columns)).alias("hours"),
+        (F.sum("success_count") / F.sum("call_count")).alias("overall_rate"),
+    )
+    return week.select(F.inline("hours"), "overall_rate").select(
+        *hours.columns, F.try_divide("success_rate", "overall_rate").alias("lift")
+    )
 
 
 def calls_since_import(calls: DataFrame, leads: DataFrame) -> DataFrame:
@@ -163,9 +174,8 @@ def time_to_first_call(spark: SparkSession, source: Source) -> DataFrame:
     """Per import week, how many seconds new leads wait for their first call."""
     tables = open_tables(spark, source)
     leads = filter_required(tables["leads"], ["imported_at"])
-    first_calls = (
-        calls_since_import(tables["calls"], leads).groupBy("lead_pk").agg(F.min("age").alias("wait"))
-    )
+    calls = calls_since_import(tables["calls"], leads)
+    first_calls = calls.groupBy("lead_pk").agg(F.min("age").alias("wait"))
     waits = materialize(
         leads.join(first_calls, "lead_pk", "left")
         .groupBy(week_start("imported_at").alias("import_week"), "wait")
@@ -245,10 +255,10 @@ def agent_scorecard(
 ) -> DataFrame:
     """Each agent's workload, recording coverage, and the outcomes of the leads they rang last."""
     tables = open_tables(spark, source)
-    recorded = distinct_keys(tables["recordings"], RECORDING_KEY).withColumn("recorded", F.lit(True))
+    recorded = distinct_keys(tables["recordings"], RECORDING_KEY)
     workload = (
         tables["calls"]
-        .join(recorded, list(RECORDING_KEY), "left")
+        .join(recorded.withColumn("recorded", F.lit(True)), list(RECORDING_KEY), "left")
         .groupBy("agent_pk")
         .agg(
             F.count("*").alias("call_count"),
@@ -276,7 +286,7 @@ def agent_scorecard(
 def amount_revisions(
     spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:
-    """Per agent, how pledges were raised or lowered by phone and how many fell below the minimum."""
+    """Per agent, the pledges raised or lowered by phone, and those that fell below the minimum."""
     tables = open_tables(spark, source)
     amounts = tables["leads"].select(
         "last_call_pk",

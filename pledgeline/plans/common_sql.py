@@ -31,7 +31,7 @@ def stripped(text: str) -> str:
 def exact_time(text: str, pattern: str, layout: str) -> str:
     """The time, if the text matches the pattern in full and names a real one from the year 1 on."""
     parsed = f"try_strptime({text}, '{layout}')"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND year({parsed}) > 0 THEN {parsed} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND year({parsed}) > 0, {parsed}, NULL)"
 
 
 def typed_date(text: str, separator: str = "-") -> str:

@@ -130,6 +130,12 @@ def within_run(leads: DataFrame, settings: RunSettings) -> DataFrame:
     return filter_lookback_instant(imported, "recruited_on", settings.as_of, settings.days_back)
 
 
+def eligible_leads(leads: DataFrame, settings: RunSettings) -> DataFrame:
+    """The run's leads that have an id and an eligibility marker, with their ``recruited_on``."""
+    dated = leads.withColumn("recruited_on", parse_date("recruited_on_raw"))
+    return within_run(filter_required(dated, ["result_id", "eligibility_marker"]), settings)
+
+
 def _last_call_details(leads: DataFrame, tables: Tables) -> DataFrame:
     """The calls that ``leads`` point at, with their agents and the names of their last recordings.
 
@@ -162,8 +168,7 @@ def lead_details(
     A repeated result code or recording row counts a lead's calls once more. Repeats are not
     joined one by one, but carried as factors of ``call_count``.
     """
-    dated = leads.withColumn("recruited_on", parse_date("recruited_on_raw"))
-    eligible = within_run(filter_required(dated, ["result_id", "eligibility_marker"]), settings)
+    eligible = eligible_leads(leads, settings)
     codes = campaign_codes(tables, settings.campaign_id)
     distinct_codes = count_having(codes, codes.columns, name="code_copies")
     if call_counts is None:

@@ -135,14 +135,14 @@ def approx_id_overlap(spark: SparkSession, source: Source) -> DataFrame:
 
     def overlap(left: str, right: str) -> Column:
         left_ids, right_ids, union_ids = size_of(left), size_of(right), size_of(left, right)
-        shared = F.least(F.greatest(left_ids + right_ids - union_ids, F.lit(0)), left_ids, right_ids)
+        counted_twice = F.greatest(left_ids + right_ids - union_ids, F.lit(0))
         return F.struct(
             F.lit(left).alias("left_system"),
             F.lit(right).alias("right_system"),
             left_ids.alias("left_ids"),
             right_ids.alias("right_ids"),
             union_ids.alias("union_ids"),
-            shared.alias("shared_ids"),
+            F.least(counted_twice, left_ids, right_ids).alias("shared_ids"),
         )
 
     pairs = F.array(*(overlap(*pair) for pair in combinations(sorted(ID_FIELDS), 2)))

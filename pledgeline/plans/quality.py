@@ -25,6 +25,7 @@ from pledgeline.operators.filters import filter_required
 from pledgeline.operators.joins import enrich_left
 from pledgeline.plans.dialer import RECORDING_KEY, campaign_codes, join_last_call, newest_leads
 from pledgeline.plans.orders import client_orders
+from pledgeline.plans.report import lead_report
 from pledgeline.scratch import scratch_path
 from pledgeline.settings import DEFAULT_RUN, RunSettings
 from pledgeline.sinks.versioned import publish
@@ -201,7 +202,7 @@ def dialer_crm_reconciliation(
 def result_id_conflicts(
     spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:
-    """List ids that repeat in the dialer, the orders or the sheet, and whether the copies differ."""
+    """List ids that repeat in the dialer, the orders or the sheet, and how the copies differ."""
     tables = open_tables(spark, source)
     orders = client_orders(tables["crm_orders"], tables["client_projects"], settings.client_id)
 
@@ -256,6 +257,32 @@ def stale_last_call_pointers(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def inflated_call_counts(
+    spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_RUN
+) -> DataFrame:
+    """Find report rows that show more calls than were ever made to the leads with their id.
+
+    The report counts a lead's calls once more for each repeated recording or result code row.
+    ``crosses_limit`` marks the ids that reach the limit of attempts through that alone.
+    """
+    tables = open_tables(spark, source)
+    made = (
+        tables["leads"]
+        .join(tables["calls"].groupBy("lead_pk").count(), "lead_pk")
+        .groupBy("result_id")
+        .agg(F.sum("count").alias("calls_made"))
+    )
+    shown, real = F.col("call_count"), F.col("calls_made")
+    limit = settings.rules.attempt_limit
+    crosses_limit = (shown >= limit) & (real < limit)
+    return (
+        lead_report(spark, tables, settings)
+        .join(made, "result_id")
+        .where(shown > real)
+        .select("result_id", "status", shown, real, crosses_limit.alias("crosses_limit"))
+    )
+
+
 def recording_link_audit(
     spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:

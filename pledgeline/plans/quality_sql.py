@@ -12,6 +12,7 @@ from pledgeline.plans.common_sql import (
 )
 from pledgeline.plans.dialer_sql import LAST_TAKES, LEADS_WITH_OUTCOMES, NEWEST_LEADS
 from pledgeline.plans.orders_sql import CLIENT_ORDERS
+from pledgeline.plans.report_sql import LEAD_REPORT
 
 _CAMPAIGN_CODES = "SELECT result_code FROM result_codes WHERE campaign_id = 18"
 
@@ -124,6 +125,15 @@ LEFT JOIN calls named ON named.call_pk = l.last_call_pk
 WHERE last_call_pk IS DISTINCT FROM latest.call_pk
 """
 
+INFLATED_CALL_COUNTS = f"""
+SELECT result_id, status, call_count, calls_made,
+       call_count >= 6 AND calls_made < 6 AS crosses_limit
+FROM ({LEAD_REPORT})
+JOIN (SELECT result_id, count(*) AS calls_made FROM leads JOIN calls USING (lead_pk) GROUP BY 1)
+     USING (result_id)
+WHERE call_count > calls_made
+"""
+
 _NAMED_DAY = exact_time("split_part(recording_name, '-', 1)", "[0-9]{8}", "%Y%m%d")
 
 RECORDING_LINK_AUDIT = f"""

@@ -20,8 +20,9 @@ from pledgeline.functions.text import spelling, tidy_note
 from pledgeline.operators.aggregates import count_having, top_per_group
 from pledgeline.operators.filters import filter_required
 from pledgeline.operators.joins import join_splittable
+from pledgeline.operators.ordering import rank_descending
 from pledgeline.operators.projection import add_calendar_columns
-from pledgeline.operators.quantiles import exact_quantiles, rank_by_share
+from pledgeline.operators.quantiles import exact_quantiles
 from pledgeline.plans.dialer import with_outcomes
 from pledgeline.plans.report import lead_report
 from pledgeline.scratch import materialize
@@ -62,7 +63,7 @@ def recruiter_totals(leads: DataFrame, rules: OutcomeRules) -> tuple[DataFrame,
 def weekly_branch_funnel(
     spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:
-    """Follow each branch's weekly recruits from sign-up to approval, with the money that remains."""
+    """Follow each branch's weekly recruits from sign-up to approval, and the money that stays."""
     approved = F.col("crm_status") == ORDER_STATUS_LABELS[ORDER_APPROVED]
     return (
         lead_report(spark, source, settings.whole_history)
@@ -111,11 +112,9 @@ def recruiter_scorecard(
     """Rank recruiters with at least ``min_decided`` decided donors by the share that drops out."""
     counts, medians = recruiter_totals(open_tables(spark, source)["leads"], settings.rules)
     rankable = F.col("dropped_count") + F.col("kept_count") >= min_decided
-    rated = counts.withColumn("dropout_rate", _dropout_rate())
-    ranked = rank_by_share(rated, F.when(rankable, F.col("dropout_rate")), "dropout_rank")
-    return ranked.join(medians, "recruiter", "left").select(
-        *rated.columns, "median_amount", "dropout_rank"
-    )
+    rated = counts.withColumn("dropout_rate", _dropout_rate()).join(medians, "recruiter", "left")
+    rate = F.when(rankable, F.col("dropout_rate"))
+    return rank_descending(rated, rate, key="recruiter", name="dropout_rank")
 
 
 def recruiter_rolling_dropout(
@@ -139,16 +138,20 @@ def recruiter_rolling_dropout(
         "recruiter-days",
     )
     rate = F.try_divide("dropped_count", "decided_count")
-
-    def moving_totals(days: DataFrame, *keys: str) -> DataFrame:
-        by_day = Window.partitionBy(*keys).orderBy(F.unix_date("recruited_on"))
-        period = by_day.rangeBetween(1 - period_days, Window.currentRow)
-        return days.withColumns({name: F.sum(name).over(period) for name in counts})
-
-    everyone = daily.groupBy("recruited_on").agg(*(F.sum(name).alias(name) for name in counts))
-    overall = moving_totals(everyone).select("recruited_on", rate.alias("overall_rate"))
-    own = moving_totals(daily, "recruiter").withColumn("dropout_rate", rate)
-    return join_splittable(own, overall, ["recruited_on"])
+    by_day = Window.partitionBy("recruiter").orderBy(F.unix_date("recruited_on"))
+    period = by_day.rangeBetween(1 - period_days, Window.currentRow)
+    own = daily.withColumns({name: F.sum(name).over(period) for name in counts})
+
+    totals = [F.sum(name).alias(name) for name in counts]
+    overall = (
+        daily.groupBy("recruited_on")
+        .agg(*totals)
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(period_days - 1))))
+        .groupBy(F.date_add("recruited_on", "days_later").alias("recruited_on"))
+        .agg(*totals)
+        .select("recruited_on", rate.alias("overall_rate"))
+    )
+    return join_splittable(own.withColumn("dropout_rate", rate), overall, ["recruited_on"])
 
 
 def top_drop_reasons(

@@ -16,11 +16,19 @@ from pledgeline.functions.dates import (
     parse_serial_date,
 )
 from pledgeline.functions.outcomes import STILL_OPEN
-from pledgeline.operators.joins import join_splittable
+from pledgeline.functions.text import plain_id
+from pledgeline.operators.aggregates import distinct_keys
+from pledgeline.operators.joins import (
+    enrich_left,
+    existing_rows,
+    join_aggregate,
+    join_splittable,
+    new_rows,
+)
 from pledgeline.operators.ordering import assign_row_positions
 from pledgeline.operators.projection import add_calendar_columns, cast_columns
 from pledgeline.operators.upsert import FIRST_POSITION, POSITION
-from pledgeline.plans.dialer import newest_leads
+from pledgeline.plans.dialer import campaign_codes, eligible_leads, newest_leads
 from pledgeline.scratch import scratch_path
 from pledgeline.settings import DEFAULT_RUN, RunSettings
 from pledgeline.sinks.sheets import KEY, open_sheet, sheet_window
@@ -40,7 +48,7 @@ def sheet_window_read(
     *,
     sheet_path: str | None = None,
 ) -> DataFrame:
-    """The sheet's recent rows with their addresses, a tidy recruitment date and a typed call time."""
+    """The sheet's recent rows with addresses, a tidy recruitment date and a typed call time."""
     sheet = open_sheet(open_tables(spark, source), sheet_path)
     return sheet.read_window(settings.first_window_day).withColumns(
         {
@@ -138,6 +146,42 @@ def sheet_missed_closures(
     )
 
 
+def sheet_orphan_rows(
+    spark: SparkSession,
+    source: Source,
+    settings: RunSettings = DEFAULT_RUN,
+    *,
+    sheet_path: str | None = None,
+) -> DataFrame:
+    """Recent rows that a sync passes over because the report lacks their id, and why it does.
+
+    The ``cause`` is ``screened_out`` if a lead has the id but is not in the report, ``altered_id``
+    if the report has it but for padding, leading zeros or a final ``.0`` (see ``suggested_id``),
+    and otherwise ``no_lead``.
+    """
+    tables = open_tables(spark, source)
+    codes = campaign_codes(tables, settings.campaign_id)
+    reported = existing_rows(eligible_leads(tables["leads"], settings), codes, ["last_result_code"])
+    window_rows = open_sheet(tables, sheet_path).read_window(settings.first_window_day)
+    bare_id = plain_id(F.regexp_replace(KEY, r"\.0 *\z", "")).alias("bare_id")
+    orphans = new_rows(window_rows.select(POSITION, KEY, bare_id), reported, [KEY], window_rows)
+
+    known = distinct_keys(tables["leads"], [KEY]).withColumn("has_lead", F.lit(True))
+    explained = join_aggregate(
+        enrich_left(orphans, known, [KEY], salt_from=window_rows),
+        reported.select(KEY, bare_id),
+        ["bare_id"],
+        [F.min(KEY).alias("similar_id")],
+    )
+    cause = (
+        F.when(F.col("has_lead"), "screened_out")
+        .when(F.col("similar_id").isNotNull(), "altered_id")
+        .otherwise("no_lead")
+    )
+    suggestion = F.when(F.col("has_lead").isNull(), F.col("similar_id"))
+    return explained.select(POSITION, KEY, cause.alias("cause"), suggestion.alias("suggested_id"))
+
+
 def sheet_status_pivot(
     spark: SparkSession,
     source: Source,
@@ -171,7 +215,7 @@ def sheet_status_pivot(
 
 def export_sheet(sheet: DataFrame, path: str, display_headers: bool = False) -> None:
     """Write the sheet to a new folder of CSV files, optionally under its readers' headings."""
-    write_header_table(sheet.withColumnsRenamed(DISPLAY_HEADERS) if display_headers else sheet, path)
+    write_header_table(sheet.withColumnsRenamed(DISPLAY_HEADERS if display_headers else {}), path)
 
 
 def import_sheet(spark: SparkSession, path: str) -> DataFrame:

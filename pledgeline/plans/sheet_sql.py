@@ -14,6 +14,7 @@ from pledgeline.plans.common_sql import (
     unpadded,
 )
 from pledgeline.plans.dialer_sql import NEWEST_LEADS
+from pledgeline.plans.report_sql import LEAD_REPORT
 from pledgeline.plans.sync_sql import WINDOW_ROWS, in_window
 from pledgeline.sources.schemas import REPORT_COLUMNS, SHEET_CELLS
 
@@ -59,6 +60,23 @@ JOIN ({NEWEST_LEADS}) l USING (result_id)
 WHERE sys_status <> 1
 """
 
+_WITHOUT_FRACTION = unpadded("regexp_replace(result_id, '[.]0 *$', '')")
+_BARE_ID = f"nullif(ltrim({_WITHOUT_FRACTION}, '0'), '')"
+
+SHEET_ORPHAN_ROWS = f"""
+WITH reported AS MATERIALIZED (SELECT result_id, {_BARE_ID} AS bare FROM ({LEAD_REPORT})),
+     orphans AS (
+         SELECT row_pos, result_id,
+                EXISTS (SELECT 1 FROM leads WHERE leads.result_id = w.result_id) AS has_lead,
+                (SELECT min(result_id) FROM reported WHERE reported.bare = w.bare) AS similar_id
+         FROM (SELECT *, {_BARE_ID} AS bare FROM ({WINDOW_ROWS})) w
+         WHERE result_id NOT IN (SELECT result_id FROM reported))
+SELECT row_pos, result_id,
+       if(has_lead, 'screened_out', if(similar_id IS NULL, 'no_lead', 'altered_id')) AS cause,
+       if(has_lead, NULL, similar_id) AS suggested_id
+FROM orphans
+"""
+
 SHEET_STATUS_PIVOT = f"""
 SELECT {first_of_month(typed_date("recruited_on"))} AS recruited_month, recruiter,
        count(*) FILTER (status = '100') AS confirmed,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeline.functions import dates, outcomes, text
+from pledgeline.functions import dates, text
 from pledgeline.functions.amounts import parse_amount
 from pledgeline.operators import aggregates, filters, joins, ordering, projection, upsert
 from pledgeline.operators.upsert import POSITION
@@ -60,16 +60,16 @@ def recent_orders(
     spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:
     """The orders within the lookback, which for orders includes the whole boundary day."""
-    all_orders = open_tables(spark, source)["crm_orders"]
-    return filters.filter_lookback_days(all_orders, "ordered_at", settings.as_of, settings.days_back)
+    rows = open_tables(spark, source)["crm_orders"]
+    return filters.filter_lookback_days(rows, "ordered_at", settings.as_of, settings.days_back)
 
 
 def recently_recruited_leads(
     spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:
     """The leads within the lookback, which for leads is counted from the run's time of day."""
-    leads = _recruitment_dates(spark, source)
-    return filters.filter_lookback_instant(leads, "recruited_on", settings.as_of, settings.days_back)
+    rows = _recruitment_dates(spark, source)
+    return filters.filter_lookback_instant(rows, "recruited_on", settings.as_of, settings.days_back)
 
 
 def imported_leads(
@@ -124,7 +124,7 @@ def overridden_statuses(
 
 
 def orders_with_dimensions(spark: SparkSession, source: Source) -> DataFrame:
-    """The orders whose branch, project, client and status all exist, with branch name and client."""
+    """The orders whose branch, project, client and status all exist, with their attributes."""
     tables = open_tables(spark, source)
     return joins.join_dimensions(
         tables["crm_orders"],
@@ -328,7 +328,9 @@ def _window_rows(spark: SparkSession, source: Source, settings: RunSettings) ->
     return open_tables(spark, source)["report_sheet"].where(sheet_window(settings.first_window_day))
 
 
-def window_ids(spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+def window_ids(
+    spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_RUN
+) -> DataFrame:
     """The ids that a sync can find in the sheet."""
     return aggregates.distinct_keys(_window_rows(spark, source, settings), [KEY])
 

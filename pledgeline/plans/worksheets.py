@@ -111,10 +111,9 @@ def worksheet_consolidation(
 
 def refresh_grids(grids: DataFrame, report: DataFrame, settings: RunSettings) -> DataFrame:
     """Write a rendered report's values into the recent worksheet rows that carry its ids."""
-    rows = _with_layout(grids, grids).withColumn("recruited_on", _cell("recruited_on"))
-    refreshable = _is_data() & sheet_window(settings.first_window_day)
-    keyed = rows.withColumn(KEY, F.when(refreshable, _cell(KEY)))
-    matched = enrich_left(keyed, report.select(KEY, F.array(*REPORT_COLUMNS).alias("texts")), [KEY])
+    rows = _with_layout(grids, grids).withColumns({n: _cell(n) for n in (KEY, "recruited_on")})
+    is_recent = _is_data() & sheet_window(settings.first_window_day) & F.col(KEY).isNotNull()
+    texts = report.select(KEY, F.array(*REPORT_COLUMNS).alias("texts"))
 
     def new_text(old_text: Column, place: Column) -> Column:
         report_column = F.array_position("places", place).cast("int") - 1
@@ -122,12 +121,13 @@ def refresh_grids(grids: DataFrame, report: DataFrame, settings: RunSettings) ->
 
     padded = F.concat("cells", F.array_repeat(F.lit(""), F.col("width") - F.size("cells")))
     refreshed = F.col("texts").isNotNull()
-    return matched.select(
+    recent = enrich_left(rows.where(is_recent), texts, [KEY]).select(
         "sheet_name",
         "line_no",
         F.when(refreshed, F.transform(padded, new_text)).otherwise(F.col("cells")).alias("cells"),
         refreshed.alias("refreshed"),
     )
+    return recent.union(rows.where(~is_recent).select(*grids.columns, F.lit(False)))
 
 
 def worksheet_refresh(

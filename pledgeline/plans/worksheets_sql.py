@@ -27,7 +27,8 @@ WITH lines AS ({_LINES}),
                 unnest(list_transform(header, lambda text: coalesce(text, ''))) AS header_text
          FROM lines WHERE row_pos = 1),
      counted AS (
-         SELECT *, row_number() OVER (PARTITION BY sheet_name, header_text ORDER BY col_index) AS nth
+         SELECT *,
+                row_number() OVER (PARTITION BY sheet_name, header_text ORDER BY col_index) AS nth
          FROM header_cells)
 SELECT sheet_name, col_index, header_text,
        if(nth = 1, header_text,
@@ -48,6 +49,8 @@ FROM (SELECT * FROM ({WORKSHEET_IMPORT})
       QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY sheet_name, row_pos DESC) = 1)
 """
 
+_REPORT_CELLS = each("WHEN n = list_position(header, '{0}') THEN r.{0}", REPORT_COLUMNS, " ")
+
 WORKSHEET_REFRESH = f"""
 WITH lines AS (
     SELECT *, cells[list_position(header, 'recruited_on')] AS recruited_on,
@@ -57,7 +60,7 @@ WITH lines AS (
 SELECT sheet_name, line_no,
        if(r.result_id IS NULL, l.cells, list_transform(
            range(1, greatest(len(l.cells), len(header)) + 1),
-           lambda n: CASE {each("WHEN n = list_position(header, '{0}') THEN r.{0}", REPORT_COLUMNS, " ")}
+           lambda n: CASE {_REPORT_CELLS}
                           WHEN n > len(l.cells) THEN '' ELSE l.cells[n] END)) AS cells,
        r.result_id IS NOT NULL AS refreshed
 FROM lines l LEFT JOIN ({RENDERED_REPORT}) r ON r.result_id = l.id

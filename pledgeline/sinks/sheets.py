@@ -177,7 +177,7 @@ class MonthlySheet(StoredSheet):
 
 
 def _moves_by_month(window_rows: DataFrame, report: DataFrame) -> DataFrame:
-    """For each month that a sync touches: the rows updated into it, appended to it and leaving it."""
+    """Per month that a sync touches: the rows updated into it, appended to it and leaving it."""
     stored = window_rows.groupBy(KEY, sheet_month().alias("old")).count()
     flows = (
         enrich_left(report.select(KEY, sheet_month().alias("new")), stored, [KEY])

@@ -1,7 +1,9 @@
 """Jobs that keep tables up to date as rows arrive.
 
 Calls are logged and recordings uploaded days late, and no row may be dropped for that. These jobs
-therefore use no watermark: a late row corrects the stored result.
+therefore use no watermark: a late row corrects the stored result. Without a watermark Spark's state
+store could never forget anything, so their state lives in tables instead. That also leaves adaptive
+execution on, which Spark turns off for stateful operators.
 
 Each job is a class that takes any streaming DataFrame of its source's schema. Beside it stands a
 function that replays a stored table through the job, to fill its tables from history.

@@ -189,8 +189,9 @@ class AgentSessions(StreamJob):
             F.count("*").alias("call_count"),
         )
         agents = batch.groupBy("agent_pk").agg(F.min("finished_at").alias("earliest"))
+        shards = self.sessions.shards_of(batch)
         reopened = (
-            self.sessions.lookup(agents.select("agent_pk"), self.sessions.shards_of(batch), batch_id)
+            self.sessions.lookup(agents.select("agent_pk"), shards, batch_id)
             .join(agents, "agent_pk")
             .where(F.col("last_call_at") + gap >= F.col("earliest"))
             .drop("earliest")
@@ -221,7 +222,7 @@ def stream_call_counts(
     *,
     output_path: str | None = None,
 ) -> DataFrame:
-    """Stream the calls into each lead's call count, latest call and time of its last allowed try."""
+    """Stream the calls into each lead's call count, latest call and last allowed attempt."""
     job = CallCounts(spark, output_path, settings.rules)
     return job.catch_up(job.replay(open_tables(spark, source), "calls"))
 

@@ -23,8 +23,6 @@ class StreamJob(ABC):
     when it is repeated from any point. Without a ``path`` the job works in a scratch folder.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
         self.path = str(path or scratch_path(spark, "stream")).rstrip("/")
@@ -48,8 +46,7 @@ class StreamJob(ABC):
         """
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.path}/progress")
             .trigger(**(trigger or {"availableNow": True}))
             .start()

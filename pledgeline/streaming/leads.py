@@ -22,7 +22,7 @@ ACCEPTED = "accepted"
 
 
 class LeadIntake(StreamJob):
-    """Lands each arriving lead once: typed if it is sound, else raw in quarantine with a verdict."""
+    """Lands each arriving lead once: typed if sound, else raw in quarantine with a verdict."""
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         super().__init__(spark, path)

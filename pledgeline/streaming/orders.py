@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgeline.operators.aggregates import dedupe_by_key
 from pledgeline.operators.filters import filter_required
 from pledgeline.operators.joins import enrich_left
 from pledgeline.plans.orders import branch_names, client_orders, order_status_label
@@ -17,45 +18,39 @@ from pledgeline.streaming.tables import KeyedTable
 class LatestOrders(StreamJob):
     """One row per donor, from their latest order.
 
-    A streaming maximum holds each donor's latest order in Spark's state store, so an older order
-    that arrives late cannot win, and a batch never has to read the stored table. The state grows
-    with the number of donors; the recommended session keeps it on disk, in RocksDB.
+    Which row stands is decided by the orders' own times rather than by their arrival. An older
+    order that comes late therefore cannot win, and a batch never has to read the stored table.
     """
 
-    output_mode = "update"
-
     def __init__(
         self, tables: Tables, path: str | None = None, settings: RunSettings = DEFAULT_RUN
     ) -> None:
         super().__init__(tables.spark, path)
         self._tables = tables
         self._client_id = settings.client_id
+        self._latest_first = [
+            F.desc_nulls_last(name) for name in ("ordered_at", "order_status_id", "branch_id")
+        ]
         self.donors = KeyedTable(
             self.spark,
             f"{self.path}/donors",
-            "result_id string, ordered_at timestamp_ntz, crm_status string, branch string",
+            "result_id string, ordered_at timestamp_ntz, crm_status string, branch string, "
+            "order_status_id bigint, branch_id bigint",
             key=["result_id"],
+            precedence=self._latest_first,
         )
 
     def prepare(self, orders: DataFrame) -> DataFrame:
         complete = filter_required(orders, ["external_id", "ordered_at"])
-        return (
-            client_orders(complete, self._tables["client_projects"], self._client_id)
-            .groupBy("result_id")
-            .agg(F.max(F.struct("ordered_at", "order_status_id", "branch_id")).alias("latest"))
-            .select("result_id", "latest.*")
-        )
+        return client_orders(complete, self._tables["client_projects"], self._client_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.donors.has_batch(batch_id):
-            # Spark saves its state as the batch is read, so a repeated batch must be read too.
-            batch.write.format("noop").mode("append").save()
-            return
-        named = enrich_left(batch, branch_names(self._tables), ["branch_id"])
+        latest = dedupe_by_key(batch, ["result_id"], self._latest_first)
+        named = enrich_left(latest, branch_names(self._tables), ["branch_id"])
         self.donors.upsert(named.withColumn("crm_status", order_status_label()), batch_id)
 
     def read(self) -> DataFrame:
-        return self.donors.read()
+        return self.donors.read().drop("order_status_id", "branch_id")
 
 
 def stream_crm_status_upsert(

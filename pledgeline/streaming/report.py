@@ -120,5 +120,5 @@ def incremental_sync(
     """Stream the finished report into the stored sheet in parts, and return its final cells."""
     tables = open_tables(spark, source)
     job = IncrementalSync(tables, output_path, settings, sheet_path)
-    report = replay_rows(lead_report(spark, tables, settings), f"{job.path}/replay/report")
-    return job.catch_up(report).drop(POSITION)
+    report = materialize(lead_report(spark, tables, settings), "report")
+    return job.catch_up(replay_rows(report, f"{job.path}/replay/report")).drop(POSITION)

@@ -106,7 +106,8 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table with one row per key: the one that the latest batch wrote for it.
 
-    The shard must follow from the key.
+    With a ``precedence``, the first row in that order stands instead, whenever it was written. The
+    shard must follow from the key.
     """
 
     def __init__(
@@ -116,13 +117,15 @@ class KeyedTable(BatchTable):
         schema: str,
         key: Sequence[str],
         shard: Column | None = None,
+        precedence: Sequence[Column] = (),
     ) -> None:
         super().__init__(spark, path, f"{schema}, {_REMOVED} boolean", shard)
         self.columns.remove(_REMOVED)
         self._key = key
+        self._order = [*precedence, F.desc(_BATCH), _REMOVED]
 
     def _condense(self, log: DataFrame) -> DataFrame:
-        latest = dedupe_by_key(log, self._key, [F.desc(_BATCH), _REMOVED])
+        latest = dedupe_by_key(log, self._key, self._order)
         return latest.where(~F.col(_REMOVED))
 
     def lookup(self, keys: DataFrame, shards: Collection[int], before: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Small source tables that are as awkward as the schemas allow.
 
 All names, notes and corrupted values here are made up for the tests. Values are drawn from short
-lists, so that ties, repeats and matches are frequent, and one key holds about a third of each table.
+lists, so that ties, repeats and matches are frequent. One key holds about a third of each table.
 """
 
 from __future__ import annotations
@@ -95,7 +95,10 @@ RESULT_CODES = [
     (19, "555", "TB", "Other campaign"),
     (None, "555", "TB", "No campaign"),
 ]
-BRANCHES = [None, "", " ", "North", " North\t", f"{NBSP}South\x1c", f"{ZERO_WIDTH}East", WIDE_A, FACE]
+BRANCHES = [
+    *[None, "", " ", "North", " North\t"],
+    *[f"{NBSP}South\x1c", f"{ZERO_WIDTH}East", WIDE_A, FACE],
+]
 
 
 class _Draw(random.Random):
@@ -136,10 +139,10 @@ def _numbered(rows: list[dict], key: str, first: int, step: int = 1) -> list[dic
 
 
 def _grids(draw: _Draw) -> list[dict]:
-    odd_headings = [None, "", "", "a", "a", "a", "a.1", "a.1", ".1", "Result_id", "status", "amount"]
+    odd_names = [None, "", "", "a", "a", "a", "a.1", "a.1", ".1", "Result_id", "status", "amount"]
     rows = []
     for name, lines in {"big": 90, "B": 20, "": 20, WIDE_A: 20, FACE: 20, "bare": 0}.items():
-        header = ["result_id", "recruited_on", *draw.sample([*SHEET_CELLS, *odd_headings], 22)]
+        header = ["result_id", "recruited_on", *draw.sample([*SHEET_CELLS, *odd_names], 22)]
         draw.shuffle(header)
         line_no = draw.randint(-3, 3)
         rows.append({"sheet_name": name, "line_no": line_no, "cells": header})

@@ -21,6 +21,7 @@ from pledgeline.sources.csv import scan_header_table, write_header_table
 from pledgeline.sources.schemas import SCHEMAS
 from pledgeline.sources.statements import scan_parameterized_query
 from pledgeline.sources.tables import Tables
+from tests.awkward import FACE
 from tests.support import assert_matches_sql, assert_same_rows, frame, tuples
 
 TRICKY = ['"', ",", "\\", "\n", "\r", " ", "#", "x", "\x00", "\N{ZERO WIDTH NO-BREAK SPACE}"]
@@ -79,14 +80,15 @@ def test_bound_values_are_data_and_never_sql(spark, awkward):
 @pytest.fixture
 def database(spark) -> str:
     """The address of a new database inside the test's own JVM."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    no_log_file = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", no_log_file)
     return f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true"
 
 
 ORDERS = [
     (-(2**62), "", date(1900, 1, 1), datetime(1900, 1, 1)),
     (None, None, None, None),
-    *[(5, " é\N{SLIGHTLY SMILING FACE} ", date(2025, 3, 30), datetime(2025, 3, 30, 2, 30, 0, 1))] * 2,
+    *[(5, f" é{FACE} ", date(2025, 3, 30), datetime(2025, 3, 30, 2, 30, 0, 1))] * 2,
     *[(n, str(n), date(2025, 1, n), datetime(2025, 1, n)) for n in range(1, 21)],
     (2**62, "NULL", date.max, datetime(9999, 12, 31)),
 ]
@@ -94,7 +96,8 @@ ORDERS = [
 
 @pytest.fixture
 def orders(spark, database) -> jdbc.JdbcTable:
-    frame(spark, "N bigint, TXT string, D date, T timestamp_ntz", ORDERS).write.jdbc(database, "orders")
+    rows = frame(spark, "N bigint, TXT string, D date, T timestamp_ntz", ORDERS)
+    rows.write.jdbc(database, "orders")
     return jdbc.JdbcTable(database, "orders", range_column="N", ranges=4)
 
 
@@ -116,8 +119,10 @@ def test_parallel_ranges_lose_and_double_nothing(spark, orders, name, bounds):
 
 
 def test_ranges_never_outnumber_the_values_between_the_bounds():
-    assert jdbc.range_predicates("n", 1, 3, 50) == ["n < 1 OR n IS NULL", "n >= 1 AND n < 2", "n >= 2"]
-    assert jdbc.range_predicates("n", None, None, 8) == jdbc.range_predicates("n", 4, 4, 8) == ["1 = 1"]
+    three = ["n < 1 OR n IS NULL", "n >= 1 AND n < 2", "n >= 2"]
+    assert jdbc.range_predicates("n", 1, 3, 50) == three
+    assert jdbc.range_predicates("n", 4, 4, 8) == ["1 = 1"]
+    assert jdbc.range_predicates("n", None, None, 8) == ["1 = 1"]
 
 
 def test_an_incomplete_snapshot_fails_and_is_not_published(spark, orders, tmp_path, monkeypatch):

@@ -22,7 +22,7 @@ def folder(request: pytest.FixtureRequest) -> str:
 
 def values_of(folder: str, field: str) -> dict[str, int]:
     table, name = field.split(".")
-    sql = f"SELECT CAST({name} AS VARCHAR), count(*) FROM {table} WHERE {name} IS NOT NULL GROUP BY 1"
+    sql = f"SELECT {name}::VARCHAR, count(*) FROM {table} WHERE {name} IS NOT NULL GROUP BY 1"
     return dict(run_sql(folder, sql))
 
 
@@ -47,7 +47,8 @@ def test_leads_called_per_day_and_period(spark, folder):
 
 def test_age_quantiles_are_ages_of_about_the_right_rank(spark, folder):
     sql = f"""
-    SELECT project_pk, {monday("finished_at")}, list(age ORDER BY age) FROM ({CALL_AGES}) GROUP BY 1, 2
+    SELECT project_pk, {monday("finished_at")}, list(age ORDER BY age)
+    FROM ({CALL_AGES}) GROUP BY 1, 2
     """
     exact = {row[:2]: row[2] for row in run_sql(folder, sql)}
     rows = estimates.approx_lead_age_quantiles(spark, folder).collect()
@@ -77,7 +78,8 @@ def test_catch_all_values_are_found_and_rare_ones_are_not(spark, folder):
 
 
 def test_id_overlap(spark, folder):
-    ids = {name: set(values_of(folder, field)) - {""} for name, field in estimates.ID_FIELDS.items()}
+    fields = estimates.ID_FIELDS
+    ids = {system: set(values_of(folder, field)) - {""} for system, field in fields.items()}
     rows = estimates.approx_id_overlap(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == list(combinations(sorted(ids), 2))
     for row in rows:

@@ -95,7 +95,8 @@ def test_strict_amounts_fail_on_junk_only(spark):
 
 
 def test_dates_must_be_real_and_in_the_exact_layout(spark):
-    good = [("01-02-2025", date(2025, 2, 1)), ("1-2-2025", date(2025, 2, 1)), ("1-1-0001", date.min)]
+    day = date(2025, 2, 1)
+    good = [("01-02-2025", day), ("1-2-2025", day), ("1-1-0001", date.min)]
     bad = ["31-02-2025", "n/a", "1-2-25", "001-2-2025", " 1-2-2025", "1-2-2025\n", "1-1-0000", None]
     check(spark, "v string", dates.parse_date("v"), good + [(value, None) for value in bad])
     compact = [("20250201", date(2025, 2, 1)), ("2025021", None), ("20250230", None)]

@@ -63,7 +63,7 @@ def compare(spark: SparkSession, job: str, folder: str, settings: dict) -> None:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
+def comparisons(request, spark) -> Iterator[dict[tuple, Future]]:
     """The selected comparisons, run side by side because each leaves most cores idle."""
     cases = [
         (item.callspec.params["job"], item.callspec.params["tables"])

@@ -55,7 +55,8 @@ def baseline(folder: str, sql: str, summarise) -> dict[int, tuple]:
             by_group[group].append(label)
     overall = summarise([label for labels in by_group.values() for label in labels])
     guesses = {group: summarise(labels) for group, labels in by_group.items() if group is not None}
-    return {key: (label, guesses.get(group, overall)) for key, scored, group, label in rows if scored}
+    held_out = [row for row in rows if row[1]]
+    return {key: (label, guesses.get(group, overall)) for key, _, group, label in held_out}
 
 
 def commonest(codes: list[str]) -> str:
@@ -122,7 +123,8 @@ def test_outcomes_of_scored_leads_do_not_move_predictions(spark, awkward, job, s
     code = F.col("last_result_code")
     swapped = F.when(code == "202", "208").when(code == "100", "200").otherwise(code)
     is_scored = parse_date("recruited_on_raw") >= F.lit(FIRST_SCORED_DAY)
-    leads = tables["leads"].withColumn("last_result_code", F.when(is_scored, swapped).otherwise(code))
+    new_code = F.when(is_scored, swapped).otherwise(code)
+    leads = tables["leads"].withColumn("last_result_code", new_code)
     after = tuples(job(spark, tables.replacing(leads=leads)))
     assert [row[1] for row in after] != [row[1] for row in before]
     assert [row[-1] for row in after] == pytest.approx([row[-1] for row in before], abs=1e-9)
@@ -177,7 +179,8 @@ def test_effects_equal_the_dense_ridge_solution(spark, request, tables):
     x, mean = design.to_numpy(), leads.y.mean()
     effects = np.linalg.solve(x.T @ x + 20 * np.eye(x.shape[1]), x.T @ (leads.y - mean))
 
-    rows = {f"{r.person_role}:{r.person}": r for r in recruiter_agent_effects(spark, folder).collect()}
+    result = recruiter_agent_effects(spark, folder).collect()
+    rows = {f"{row.person_role}:{row.person}": row for row in result}
     assert {name: row.lead_count for name, row in rows.items()} == design.sum().to_dict()
     assert {name: row.adjusted_rate for name, row in rows.items()} == pytest.approx(
         dict(zip(design.columns, mean + effects)), abs=1e-10
@@ -220,7 +223,8 @@ def test_forecast_is_closer_than_the_mean_of_the_last_four_weekdays(spark, sampl
     rows = tuples(call_volume_forecast(spark, sample))
     queues = {queue for queue, day in counts if day < first_day}
     days = [first_day + timedelta(days=n) for n in range(14)]
-    assert_same_rows([row[:3] for row in rows], [(q, d, counts[q, d]) for q in queues for d in days])
+    real = [(queue, day, counts[queue, day]) for queue in queues for day in days]
+    assert_same_rows([row[:3] for row in rows], real)
 
     def usual(queue: int, day: date) -> float:
         same_weekday = first_day + timedelta(days=day.weekday())

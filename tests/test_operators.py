@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pledgeline.operators import components, filters, joins, ordering, projection, skew, upsert
 from pledgeline.operators.aggregates import dedupe_by_key
 from pledgeline.operators.neighbours import best_within_one_edit
-from pledgeline.operators.quantiles import exact_quantiles, rank_by_share
+from pledgeline.operators.quantiles import exact_quantiles
 from pledgeline.settings import OutcomeRules
 from tests.support import assert_same_rows, frame, tuples
 
@@ -103,8 +103,8 @@ def test_existing_and_new_rows_divide_the_source(spark, skewed):
 
 def test_a_replaced_column_keeps_its_place(spark):
     rows = frame(spark, "branch string, key int, n int", [("old", 1, 1), ("old", 2, 2)])
-    result = joins.enrich_replace(rows, frame(spark, "key int, branch string", [(1, "new")]), ["key"])
-    assert tuples(result) == [(None, 2, 2), ("new", 1, 1)]
+    lookup = frame(spark, "key int, branch string", [(1, "new")])
+    assert tuples(joins.enrich_replace(rows, lookup, ["key"])) == [(None, 2, 2), ("new", 1, 1)]
 
 
 def test_latest_per_group_keeps_ties_and_repeats(skewed):
@@ -154,7 +154,7 @@ def test_exact_quantiles_equal_numpys(spark):
     draw = random.Random(0)
     groups = {
         "wide": [draw.randrange(-(2**31), 2**31) for _ in range(101)],
-        "around block edges": [draw.randrange(-2, 3) * 2**16 + draw.randrange(-2, 2) for _ in range(90)],
+        "block edges": [draw.randrange(-2, 3) * 2**16 + draw.randrange(-2, 2) for _ in range(90)],
         "pair": [1, 2],
         "single": [5],
     }
@@ -170,7 +170,8 @@ def test_exact_quantiles_equal_numpys(spark):
 
 def test_ranks_share_ties_and_leave_gaps(spark):
     shares = [1.0, 0.5, 0.5, 0.5 + 1e-9, 0.0, 0.0, None]
-    ranked = rank_by_share(frame(spark, "n int, share double", enumerate(shares)), F.col("share"), "r")
+    rows = frame(spark, "n int, share double", enumerate(shares))
+    ranked = ordering.rank_descending(rows, F.col("share"), key="n", name="r")
     assert [row.r for row in ranked.orderBy("n").collect()] == [1, 3, 3, 2, 5, 5, None]
 
 

@@ -83,7 +83,8 @@ def test_shuffled_arrivals_with_a_stop_halfway_through_a_batch(
     result = run()
     assert_matches_sql(result.drop("row_pos"), awkward, statement)
     if kind is LeadSync:
-        assert_matches_sql(result.select("row_pos"), awkward, f"SELECT row_pos FROM ({REPORT_SYNC})")
+        addresses = f"SELECT row_pos FROM ({REPORT_SYNC})"
+        assert_matches_sql(result.select("row_pos"), awkward, addresses)
 
 
 def test_a_late_call_joins_two_sessions(spark, tmp_path):

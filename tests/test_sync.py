@@ -61,7 +61,7 @@ def test_a_sync_that_stops_before_or_after_publishing(spark, awkward, tables, pa
     stored_audit = VersionedTable(spark, f"{path}-audit").read()
     assert_matches_sql(stored_audit, awkward, sync_sql.SYNC_AUDIT_SUMMARY)
     (facts,), row = ledger(spark, path), audit.first()
-    assert (facts["updated_cells"], facts["appended_rows"]) == (row.updated_cells, row.appended_rows)
+    assert all(facts[name] == row[name] for name in ("updated_cells", "appended_rows"))
     assert row.updated_cells > 0 and row.appended_rows > row.reappended_rows > 0
 
 
