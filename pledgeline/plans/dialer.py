@@ -20,7 +20,12 @@ from pledgeline.operators.filters import (
     filter_required,
     filter_scope,
 )
-from pledgeline.operators.joins import enrich_left, join_splittable, latest_per_group
+from pledgeline.operators.joins import (
+    enrich_left,
+    join_aggregate,
+    join_splittable,
+    latest_per_group,
+)
 from pledgeline.settings import DEFAULT_RUN, OutcomeRules, RunSettings
 from pledgeline.sources.tables import Source, Tables, open_tables
 
@@ -136,34 +141,67 @@ def eligible_leads(leads: DataFrame, settings: RunSettings) -> DataFrame:
     return within_run(filter_required(dated, ["result_id", "eligibility_marker"]), settings)
 
 
-def _last_call_details(leads: DataFrame, tables: Tables) -> DataFrame:
-    """The calls that ``leads`` point at, with their agents and the names of their last recordings.
+def _latest_takes(recordings: DataFrame, named_calls: DataFrame) -> DataFrame:
+    """The distinct names of the named calls' latest recordings, with their ``recording_copies``.
 
-    Calls and recordings are cut down to the named calls first, and the leads' wide rows take no
-    part in these joins. Copies of a recording are counted before the latest ones are picked, so
-    that the pick only ever sees a call's distinct names.
+    Copies are counted first, and Spark drops the older takes of a call before shuffling for the
+    rank. The window therefore sees little more than a call's distinct latest names.
     """
-    named = distinct_keys(leads.withColumnRenamed("last_call_pk", "call_pk"), ["call_pk"])
-    calls = tables["calls"].drop("lead_pk").join(named, "call_pk", "semi")
-    recordings = filter_required(tables["recordings"], [*RECORDING_KEY, "ended_at"])
-    recordings = join_splittable(recordings, named, ["call_pk"], "semi", salt_from=recordings)
+    dated = filter_required(recordings, [*RECORDING_KEY, "ended_at"])
+    wanted = join_splittable(dated, named_calls, ["call_pk"], "semi", salt_from=dated)
     recency = F.rank().over(Window.partitionBy(*RECORDING_KEY).orderBy(F.desc("ended_at")))
-    takes = (
-        count_having(recordings, recordings.columns, name="recording_copies")
+    return (
+        count_having(wanted, wanted.columns, name="recording_copies")
         .withColumn("recency", recency)
         .where(F.col("recency") == 1)
     )
-    recorded = calls.join(takes, list(RECORDING_KEY), "left")
+
+
+def _reportable_takes(takes: DataFrame) -> DataFrame:
+    """Leave out the tied names that can never be the one which the report shows.
+
+    Names that belong to one call alone and have equally many copies give rows that differ only in
+    their link, and the smallest link wins. Choosing it here keeps a call's many leads from being
+    paired with its many names. A name that other calls share can merge their rows, so it stays.
+    """
+    all_copies = F.sum("recording_copies").alias("all_copies")
+    is_shared = ~F.col("all_copies").eqNullSafe(F.col("recording_copies"))
+    marked = join_aggregate(takes, takes, ["file_name"], [all_copies]).withColumn(
+        "shared_name", F.when(is_shared, F.struct("file_name"))
+    )
+    link = recording_url(F.trim("file_name"), base_url="")
+    return dedupe_by_key(marked, [*RECORDING_KEY, "recording_copies", "shared_name"], [link])
+
+
+def _last_call_details(leads: DataFrame, tables: Tables, every_take: bool) -> DataFrame:
+    """The calls that ``leads`` point at, with their agents and the names of their last recordings.
+
+    Calls and recordings are cut down to the named calls first, and the leads' wide rows take no
+    part in these joins.
+    """
+    named = distinct_keys(leads.withColumnRenamed("last_call_pk", "call_pk"), ["call_pk"])
+    takes = _latest_takes(tables["recordings"], named)
+    recorded = (
+        tables["calls"]
+        .join(named, "call_pk", "semi")
+        .join(takes if every_take else _reportable_takes(takes), list(RECORDING_KEY), "left")
+    )
     return enrich_left(recorded, tables["agents"], ["agent_pk"], salt_from=tables["calls"])
 
 
 def lead_details(
-    leads: DataFrame, tables: Tables, settings: RunSettings, call_counts: DataFrame | None = None
+    leads: DataFrame,
+    tables: Tables,
+    settings: RunSettings,
+    *,
+    every_take: bool = False,
+    call_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Pair the run's eligible leads with their result codes, last call, agent and recordings.
 
-    This is the costly half of the report, and it treats each lead on its own. Its rows can
-    therefore be shared by several runs, or built up batch by batch.
+    This is the costly half of the report. Its rows serve the report on any part of the leads, so
+    several runs can share them. With ``every_take`` all tied recordings are kept, as the extract
+    needs; only then may the rows of separate batches of leads be put together.
 
     A repeated result code or recording row counts a lead's calls once more. Repeats are not
     joined one by one, but carried as factors of ``call_count``.
@@ -174,7 +212,8 @@ def lead_details(
     if call_counts is None:
         call_counts = repeat_call_counts(tables["calls"])
     coded = join_splittable(eligible, distinct_codes, ["last_result_code"])
-    called = join_last_call(coded, _last_call_details(eligible, tables), salt_from=leads)
+    last_calls = _last_call_details(eligible, tables, every_take)
+    called = join_last_call(coded, last_calls, salt_from=leads)
     copies = F.col("code_copies") * F.coalesce("recording_copies", F.lit(1))
     return called.join(call_counts, "lead_pk", "left").select(
         *EXTRACT_GRAIN,
@@ -214,4 +253,5 @@ def lead_extract(
     This is the dialer's half of the report, before orders are added; ids may still repeat.
     """
     tables = open_tables(spark, source)
-    return extract_from_details(lead_details(tables["leads"], tables, settings), settings.rules)
+    details = lead_details(tables["leads"], tables, settings, every_take=True)
+    return extract_from_details(details, settings.rules)

@@ -98,7 +98,7 @@ def compact_rows(sheet: DataFrame) -> DataFrame:
         .agg(last_row, *last_notes)
         .select("_last.*", *(or_blank(name).alias(name) for name in own_columns))
     )
-    without_id = sheet.where(~has_id & (F.concat(*map(column, cells)) != ""))
+    without_id = sheet.where(~has_id & (F.concat_ws("", *map(column, cells)) != ""))
     kept = merged.unionByName(without_id).withColumnRenamed(POSITION, "old_row_pos")
     numbered = assign_row_positions(kept, ["old_row_pos"], FIRST_POSITION, POSITION)
     return numbered.select(POSITION, "old_row_pos", *map(column, cells))

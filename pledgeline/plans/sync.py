@@ -146,12 +146,16 @@ def report_backfill_merge(
 def catch_up(tables: Tables, sheet: StoredSheet, backlog: Sequence[RunSettings]) -> None:
     """Work off runs that differ only in ``as_of``, oldest first, skipping those in the ledger.
 
-    Calls and recordings, the bulk of the data, are read once for the span of all open runs.
+    The runs are entered as part of their backlog. A regular sync that has overtaken them does not
+    count, since they would overwrite its rows with older ones. Calls and recordings, the bulk of
+    the data, are read once for the span of all open runs.
     """
-    pending = sorted(
-        (run for run in backlog if not sheet.has_finished(sync_run_id(run))),
-        key=lambda run: run.as_of,
-    )
+    in_order = sorted(backlog, key=lambda run: run.as_of)
+
+    def run_id(run: RunSettings) -> str:
+        return f"{sync_run_id(run)} in the backlog since {in_order[0].as_of.isoformat()}"
+
+    pending = [run for run in in_order if not sheet.has_finished(run_id(run))]
     if not pending:
         return
     span = pending[-1]
@@ -163,8 +167,8 @@ def catch_up(tables: Tables, sheet: StoredSheet, backlog: Sequence[RunSettings])
         return report_from_details(within_run(details, run), order_summary(tables, run), run)
 
     for run in pending:
-        if merge_report(sheet, partial(build_report, run), run, sync_run_id(run)) is None:
-            sheet.table.append(sync_run_id(run), None, write_counts(0, 0))
+        if merge_report(sheet, partial(build_report, run), run, run_id(run)) is None:
+            sheet.table.append(run_id(run), None, write_counts(0, 0))
 
 
 def report_sync_catch_up(

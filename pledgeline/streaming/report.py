@@ -67,6 +67,8 @@ class LeadSync(IncrementalSync):
     once and kept, and a batch reports afresh on just the ids that it brings.
     """
 
+    _details: BatchTable | None = None
+
     @cached_property
     def _call_counts(self) -> DataFrame:
         return materialize(repeat_call_counts(self._tables["calls"]), "call-counts")
@@ -79,11 +81,14 @@ class LeadSync(IncrementalSync):
         return leads
 
     def report_for(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = lead_details(batch, self._tables, self._settings, self._call_counts)
-        details = BatchTable(self.spark, f"{self.path}/details", arrived.schema.toDDL())
-        details.append(arrived, batch_id)
-        so_far = details.read(before=batch_id + 1)
-        affected = existing_rows(so_far, details.read_batch(batch_id), [KEY], salt_from=so_far)
+        arrived = lead_details(
+            batch, self._tables, self._settings, every_take=True, call_counts=self._call_counts
+        )
+        if self._details is None:
+            self._details = BatchTable(self.spark, f"{self.path}/details", arrived.schema.toDDL())
+        self._details.append(arrived, batch_id)
+        so_far, added = self._details.read(before=batch_id + 1), self._details.read_batch(batch_id)
+        affected = existing_rows(so_far, added, [KEY], salt_from=so_far)
         return report_from_details(affected, self._orders, self._settings)
 
 

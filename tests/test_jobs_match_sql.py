@@ -24,7 +24,7 @@ from pledgeline.plans import (
     worksheets_sql,
 )
 from pledgeline.streaming import results_sql
-from tests.support import AS_IF_LARGE, assert_matches_sql, configured, plan_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, configured, plan_of, run_sql
 
 SQL_MODULES = (
     calls_sql,
@@ -49,7 +49,10 @@ STATEMENTS = {
     if isinstance(statement := getattr(module, name.upper(), None), str)
 }
 
-UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
+# Joins without keys, Python per row, and windows without a partition.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\((?:specified|\S+ [AD]E?SC)"
+)
 
 SETTINGS_BY_TABLES = {"awkward": AS_IF_LARGE, "sample": {}, "empty": {}}
 
@@ -86,6 +89,10 @@ def test_job_gives_the_rows_of_its_statement(comparisons, job, tables):
     comparisons[job, tables].result()
 
 
+def test_every_statement_finds_rows_in_the_awkward_tables(awkward):
+    assert [job for job, statement in STATEMENTS.items() if not run_sql(awkward, statement)] == []
+
+
 def test_only_estimates_and_models_have_no_statement():
     inexact = {job.__name__ for topic in ("Estimates", "Models") for job in JOBS_BY_TOPIC[topic]}
     assert set(JOBS) - set(STATEMENTS) == inexact

@@ -51,7 +51,13 @@ def test_the_reports_filters_and_columns_reach_the_scans(spark, sample):
     assert sum("note:string" in scan for scan in scans(plan, "leads")) == 1
     assert "EqualTo(campaign_id,18)" in scans(plan, "result_codes")[0]
     assert any("ReadSchema: struct<lead_pk:bigint>" in scan for scan in scans(plan, "calls"))
-    assert len(scans(plan, "recordings")) == 1
+
+
+def test_the_report_reads_the_recordings_once(spark, sample):
+    report = lead_report(spark, sample)
+    report.collect()
+    executed = report._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^]]*ended_at", executed)) == 1
 
 
 def test_bound_values_reach_the_scan(spark, sample):
@@ -63,7 +69,7 @@ def test_the_report_forces_no_broadcast_and_limits_groups_before_shuffling(spark
     with configured(spark, NO_BROADCAST):
         plan = plan_of(lead_report(spark, sample))
     assert "Broadcast" not in plan
-    assert plan.count(", 1, Partial") == len(re.findall(r"\(\d+\) Window\n", plan)) == 2
+    assert plan.count(", 1, Partial") == len(re.findall(r"\(\d+\) Window\n", plan)) == 4
 
 
 def test_classifying_leads_needs_no_shuffle(spark, sample):

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
+from pledgeline.plans.dialer import lead_details
 from pledgeline.plans.quality import QuarantineError, lead_screening
 from pledgeline.plans.report import lead_report, report_full_rebuild
-from pledgeline.plans.report_sql import report_of
+from pledgeline.plans.report_sql import LEAD_REPORT, report_of
+from pledgeline.plans.sync import report_sync, report_sync_catch_up
 from pledgeline.settings import DEFAULT_RUN, OutcomeRules, RunSettings
 from pledgeline.sinks.versioned import VersionedTable
+from pledgeline.sources.tables import Tables
 from tests.support import assert_matches_sql, stopping_at_commit, tuples, write_tables
 
 CALLED_AT = datetime(2025, 1, 3, 9, 5, 59)
@@ -91,6 +95,36 @@ def test_a_repeated_recording_counts_the_calls_twice(spark, tmp_path):
     assert (row["call_count"], row["status"]) == (6, "999")
 
 
+def test_many_leads_of_one_call_are_not_paired_with_its_many_tied_recordings(spark, tmp_path):
+    leads = [{**LEAD, "lead_pk": n, "result_id": str(n)} for n in range(100)]
+    takes = [{**TAKE, "file_name": f"2025{n}-{n}"} for n in (*range(200), 7, 8)]
+    folder = write_tables(tmp_path, {**TABLES, "leads": leads, "recordings": takes})
+    tables = Tables.from_folder(spark, folder)
+    assert lead_details(tables["leads"], tables, DEFAULT_RUN).count() == 2 * len(leads)
+    assert_matches_sql(lead_report(spark, tables), folder, LEAD_REPORT)
+
+
+def test_cloned_leads_whose_calls_were_logged_twice_and_share_some_names(spark, tmp_path):
+    draw = random.Random(0)
+    leads, calls, takes = [], [], []
+    for key in range(600):
+        donor = key // 3
+        leads.append({**LEAD, "lead_pk": key, "result_id": str(donor), "last_call_pk": key * 2})
+        calls += [{**TABLES["calls"][0], "call_pk": key * 2 + n, "lead_pk": key} for n in (0, 1)]
+        names = draw.choices([None, *(f"{donor}-{n}" for n in range(7))], k=draw.randrange(6))
+        takes += [{**TAKE, "call_pk": key * 2, "file_name": name} for name in names]
+    folder = write_tables(tmp_path, {**TABLES, "leads": leads, "calls": calls, "recordings": takes})
+    assert_matches_sql(lead_report(spark, folder), folder, LEAD_REPORT)
+
+
+def test_catching_up_behind_a_regular_sync_ends_with_the_newest_values(spark, tmp_path):
+    reimport = {**LEAD, "lead_pk": 2, "recruiter": "Abe", "imported_at": datetime(2025, 1, 19)}
+    source = write_tables(tmp_path, {**TABLES, "leads": [LEAD, reimport]})
+    sheet_path = f"{tmp_path}/sheet"
+    synced = tuples(report_sync(spark, source, sheet_path=sheet_path))
+    assert tuples(report_sync_catch_up(spark, source, runs=2, sheet_path=sheet_path)) == synced
+
+
 def test_an_unregistered_client_has_no_orders(spark, tmp_path):
     row = only_row(spark, tmp_path, crm_clients=[{"id": 12}])
     assert (row["branch"], row["crm_status"]) == (None, None)
