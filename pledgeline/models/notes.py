@@ -24,6 +24,8 @@ _CLAUSE_BREAK = r"(?U)[.,;:!?()\r\n]|\b(?:and|but|en|maar)\b"
 _TERM_SLOTS = 1 << 14
 # Two words form a phrase if they stand together in this share of the rarer one's uses.
 _MIN_COHESION = 0.3
+# A longer clause makes no readable name for a theme, and goes by one of its phrases instead.
+_MAX_LABEL_WORDS = 12
 
 
 def _words(text: Column) -> Column:
@@ -124,9 +126,12 @@ def discover_themes(notes: DataFrame, min_mentions: int) -> DataFrame:
     the clause in which it occurs most, so phrases from the same stock remark share one. A phrase
     that has no typical clause is a theme of its own.
     """
+    pairs = _word_pairs(F.col("content"))
+    is_short = F.size("words") <= _MAX_LABEL_WORDS
+    wording = F.when(is_short, F.concat_ws(" ", "words")).otherwise(F.array_min(pairs))
     clauses = materialize(
         _with_content_words(_with_clauses(notes).groupBy("clause").count())
-        .groupBy(F.concat_ws(" ", "words").alias("wording"), "content")
+        .groupBy(wording.alias("wording"), "content")
         .agg(F.sum("count").alias("uses")),
         "clauses",
     )
@@ -135,11 +140,8 @@ def discover_themes(notes: DataFrame, min_mentions: int) -> DataFrame:
         .groupBy("word")
         .agg(F.sum("uses").alias("word_uses"))
     )
-    # A wording that is used only once cannot be typical, and need not travel with each phrase.
-    repeated_wording = F.when(F.col("uses") > 1, F.col("wording")).alias("wording")
     phrases = (
-        clauses.select("uses", "content", repeated_wording)
-        .withColumn("phrase", F.explode(F.array_distinct(_word_pairs(F.col("content")))))
+        clauses.withColumn("phrase", F.explode(F.array_distinct(pairs)))
         .groupBy("phrase")
         .agg(F.sum("uses").alias("mentions"), F.max(F.struct("uses", "wording")).alias("typical"))
         .where(F.col("mentions") >= min_mentions)

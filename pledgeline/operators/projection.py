@@ -16,8 +16,8 @@ from pledgeline.functions.dates import (
     format_datetime,
     parse_mixed_date,
 )
-from pledgeline.functions.headers import unique_names
 from pledgeline.functions.outcomes import decode_codes
+from pledgeline.operators.headers import unique_names
 from pledgeline.settings import OutcomeRules
 
 

@@ -259,13 +259,16 @@ def agent_scorecard(
     workload = (
         tables["calls"]
         .join(recorded.withColumn("recorded", F.lit(True)), list(RECORDING_KEY), "left")
+        .groupBy("agent_pk", F.col("finished_at").cast("date").alias("day"))
+        .agg(F.count("recorded").alias("recorded"))
         .groupBy("agent_pk")
-        .agg(
-            F.count("*").alias("call_count"),
-            F.count_distinct("lead_pk").alias("leads_called"),
-            F.count_distinct(F.col("finished_at").cast("date")).alias("active_days"),
-            F.count("recorded").alias("recorded_calls"),
-        )
+        .agg(F.count("day").alias("active_days"), F.sum("recorded").alias("recorded_calls"))
+    )
+    # Counted apart from the days, since two distinct counts in one pass would triple the rows.
+    contacts = (
+        tables["calls"]
+        .groupBy("agent_pk")
+        .agg(F.count("*").alias("call_count"), F.count_distinct("lead_pk").alias("leads_called"))
     )
     reached = with_outcomes(tables["leads"], settings.rules).where(was_reached())
     credit = (
@@ -276,6 +279,7 @@ def agent_scorecard(
     return (
         tables["agents"]
         .select("agent_pk", agent_name())
+        .join(contacts, "agent_pk", "left")
         .join(workload, "agent_pk", "left")
         .join(credit, "agent_pk", "left")
         .fillna(0)

@@ -21,7 +21,7 @@ from pledgeline.functions.outcomes import (
 )
 from pledgeline.functions.text import recording_day_text, value_shape
 from pledgeline.operators.aggregates import dedupe_by_key, distinct_keys
-from pledgeline.operators.filters import filter_required
+from pledgeline.operators.filters import filter_required, filter_scope
 from pledgeline.operators.joins import enrich_left
 from pledgeline.plans.dialer import RECORDING_KEY, campaign_codes, join_last_call, newest_leads
 from pledgeline.plans.orders import client_orders
@@ -29,21 +29,19 @@ from pledgeline.plans.report import lead_report
 from pledgeline.scratch import scratch_path
 from pledgeline.settings import DEFAULT_RUN, RunSettings
 from pledgeline.sinks.versioned import publish
-from pledgeline.sources.literals import literal_table
-from pledgeline.sources.tables import Source, open_tables
+from pledgeline.sources.tables import Source, Tables, open_tables
 
-# Every reference that the report follows, and the column it points at.
+# Every key that the report looks up, with the columns that point at it.
 LINKS = {
-    "leads.last_call_pk": "calls.call_pk",
-    "leads.last_result_code": "result_codes.result_code",
-    "calls.lead_pk": "leads.lead_pk",
-    "calls.agent_pk": "agents.agent_pk",
-    "recordings.call_pk": "calls.call_pk",
-    "crm_orders.branch_id": "branches.id",
-    "crm_orders.client_project_id": "client_projects.id",
-    "crm_orders.order_status_id": "order_statuses.id",
-    "client_projects.client_id": "crm_clients.id",
-    "report_sheet.result_id": "leads.result_id",
+    "calls.call_pk": ["leads.last_call_pk", "recordings.call_pk"],
+    "result_codes.result_code": ["leads.last_result_code"],
+    "leads.lead_pk": ["calls.lead_pk"],
+    "leads.result_id": ["report_sheet.result_id"],
+    "agents.agent_pk": ["calls.agent_pk"],
+    "branches.id": ["crm_orders.branch_id"],
+    "client_projects.id": ["crm_orders.client_project_id"],
+    "order_statuses.id": ["crm_orders.order_status_id"],
+    "crm_clients.id": ["client_projects.client_id"],
 }
 
 TYPED_FIELDS = ("result_id", "recruited_on_raw", "amount_raw", "amount_override_raw")
@@ -105,50 +103,49 @@ def lead_screening(
     return screened.select("lead_pk", "verdict", "bad_amount")
 
 
-def source_integrity_audit(
-    spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_RUN
-) -> DataFrame:
-    """Count null and dangling references along every link that the report joins on.
+def _audit_links(tables: Tables, target: str, links: list[str]) -> DataFrame:
+    """One row of counts for each ``table.column`` that points at ``target``.
 
-    References and their targets are stacked and counted per value in a single aggregation. There
-    is no join, so hot and repeated values collapse before anything is shuffled.
+    The key and its references are stacked and counted per value. There is no join, so hot and
+    repeated values collapse before anything is shuffled, and the key is shuffled only once.
     """
-    tables = open_tables(spark, source)
-    own_codes = tables["result_codes"].where(F.col("campaign_id") == settings.campaign_id)
-    tables = tables.replacing(result_codes=own_codes)
 
-    def values(link_no: int, qualified_name: str, is_target: bool) -> DataFrame:
-        table, name = qualified_name.split(".")
-        is_text = dict(tables[table].dtypes)[name] == "string"
-        return tables[table].select(
-            F.lit(link_no).alias("link_no"),
-            (F.lit(None) if is_text else F.col(name)).cast("bigint").alias("number"),
-            (F.col(name) if is_text else F.lit(None)).cast("string").alias("text"),
-            F.lit(is_target).alias("is_target"),
-        )
+    def values(origin: int, field: str) -> DataFrame:
+        table, name = field.split(".")
+        return tables[table].select(F.col(name).alias("value"), F.lit(origin).alias("origin"))
 
-    stacked = reduce(
-        DataFrame.union,
-        (
-            values(link_no, name, is_target)
-            for link_no, link in enumerate(LINKS.items())
-            for name, is_target in zip(link, (False, True))
-        ),
-    )
-    per_value = stacked.groupBy("link_no", "number", "text").agg(
-        F.count_if(~F.col("is_target")).alias("rows"), F.max("is_target").alias("exists")
+    fields = [target, *links]
+    rows_by_origin = F.array(*(F.count_if(F.col("origin") == n) for n in range(len(fields))))
+    per_value = (
+        reduce(DataFrame.union, (values(origin, field) for origin, field in enumerate(fields)))
+        .groupBy("value")
+        .agg(rows_by_origin.alias("rows"))
     )
-    is_null = F.col("number").isNull() & F.col("text").isNull()
-    is_orphan = ~is_null & ~F.col("exists")
-    per_link = per_value.groupBy("link_no").agg(
-        F.sum("rows").alias("total_rows"),
-        F.sum(F.when(is_null, F.col("rows"))).alias("null_rows"),
-        F.sum(F.when(is_orphan, F.col("rows"))).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_values"),
-    )
-    names = [{"link_no": link_no, "link_name": name} for link_no, name in enumerate(LINKS)]
-    all_links = literal_table(spark, names, "link_no int, link_name string")
-    return all_links.join(per_link, "link_no", "left").drop("link_no").fillna(0)
+    is_null = F.col("value").isNull()
+    is_orphan = ~is_null & (F.col("rows")[0] == 0)
+
+    def counts(origin: int, link: str) -> Column:
+        rows = F.col("rows")[origin]
+        return F.struct(
+            F.lit(link).alias("link_name"),
+            or_zero(F.sum(rows)).alias("total_rows"),
+            or_zero(F.sum(F.when(is_null, rows))).alias("null_rows"),
+            or_zero(F.sum(F.when(is_orphan, rows))).alias("orphan_rows"),
+            F.count_if(is_orphan & (rows > 0)).alias("orphan_values"),
+        )
+
+    per_link = F.array(*(counts(origin, link) for origin, link in enumerate(links, start=1)))
+    return per_value.agg(per_link.alias("links")).select(F.inline("links"))
+
+
+def source_integrity_audit(
+    spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_RUN
+) -> DataFrame:
+    """Count null and dangling references along every link that the report joins on."""
+    tables = open_tables(spark, source)
+    own_codes = filter_scope(tables["result_codes"], "campaign_id", settings.campaign_id)
+    tables = tables.replacing(result_codes=own_codes)
+    return reduce(DataFrame.union, (_audit_links(tables, *entry) for entry in LINKS.items()))
 
 
 def lead_field_profile(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeline.functions.columns import or_blank, or_zero
-from pledgeline.functions.headers import unique_header
-from pledgeline.operators.aggregates import dedupe_by_key
+from pledgeline.functions.columns import or_blank
+from pledgeline.operators.aggregates import count_having, dedupe_by_key
+from pledgeline.operators.headers import name_header_cells
 from pledgeline.operators.joins import enrich_left, join_splittable, new_rows
 from pledgeline.operators.ordering import assign_row_positions, number_within_groups
 from pledgeline.operators.upsert import POSITION, align_columns
@@ -65,25 +65,19 @@ def worksheet_import(spark: SparkSession, source: Source) -> DataFrame:
 def worksheet_unique_headers(spark: SparkSession, source: Source) -> DataFrame:
     """Give every header cell a name that is unique in its worksheet, and count the data below."""
     grids = open_tables(spark, source)["sheet_grids"]
-    headers = _headers(grids).withColumn("header", F.transform("header", or_blank))
-    named = F.arrays_zip(
-        F.col("header").alias("header_text"), unique_header(F.col("header")).alias("column_name")
-    )
-    columns = headers.select("sheet_name", F.posexplode(named).alias("place", "named"))
-    filled = (
-        join_splittable(grids, headers.drop("header"), ["sheet_name"], salt_from=grids)
-        .where(_is_data())
-        .select("sheet_name", F.posexplode("cells").alias("place", "cell"))
-        .where(F.col("cell") != "")
-        .groupBy("sheet_name", "place")
-        .count()
-    )
-    return columns.join(filled, ["sheet_name", "place"], "left").select(
-        "sheet_name",
-        (F.col("place") + 1).alias("col_index"),
-        "named.*",
-        or_zero("count").alias("filled_cells"),
-    )
+    headers = _headers(grids)
+    position = ["sheet_name", "col_index"]
+
+    def single_cells(lines: DataFrame, cells: str, name: str) -> DataFrame:
+        return lines.select("sheet_name", F.posexplode(cells)).select(
+            "sheet_name", (F.col("pos") + 1).alias("col_index"), or_blank("col").alias(name)
+        )
+
+    named = name_header_cells(single_cells(headers, "header", "header_text"), "sheet_name")
+    lines = join_splittable(grids, headers.drop("header"), ["sheet_name"], salt_from=grids)
+    filled = single_cells(lines.where(_is_data()), "cells", "text").where(F.col("text") != "")
+    counts = count_having(filled, position, name="filled_cells")
+    return named.join(counts, position, "left").fillna(0)
 
 
 def worksheet_consolidation(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pledgeline.functions.columns import column, or_blank
-from pledgeline.functions.headers import unique_names
+from pledgeline.operators.headers import unique_names
 from pledgeline.operators.ordering import assign_row_positions
 
 # Quotes are doubled, no other character has a special meaning, and padding is part of a cell.

@@ -6,13 +6,11 @@ import sys
 from datetime import date, datetime, timedelta
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pledgeline.functions import amounts, dates, headers, outcomes, text
+from pledgeline.functions import amounts, dates, outcomes, text
 from pledgeline.settings import OutcomeRules, RunSettings
 from tests.support import configured, frame
 
@@ -172,22 +170,6 @@ def test_notes_are_routed_by_code(spark):
     check(spark, "n string, c string", routed, cases)
 
 
-def test_unique_names():
-    assert headers.unique_names(["a", "a", "b", "a"]) == ["a", "a.1", "b", "a.2"]
-    assert headers.unique_names(["a", "a", "a.1"]) == ["a", "a.2", "a.1"]
-    assert headers.unique_names(["", "", "A", "a"], fold=str.lower) == ["", ".1", "A", "a.1"]
-
-
-HEADER = st.lists(st.sampled_from(["", "a", "A", "a.1", "a.2", "a.1.1", ".1", "a.01"]), max_size=12)
-
-
-@given(st.lists(HEADER, min_size=30, max_size=30))
-def test_both_ways_of_naming_headers_agree_and_never_collide(spark, examples):
-    cases = [(header, headers.unique_names(header)) for header in examples]
-    assert all(len(set(names)) == len(header) for header, names in cases)
-    check(spark, "v array<string>", headers.unique_header(F.col("v")), cases)
-
-
 def test_the_window_starts_on_the_boundary_day_only_at_midnight():
     assert RunSettings(datetime(2025, 8, 29, 0, 0, 1)).first_window_day == date(2025, 8, 2)
     assert RunSettings(datetime(2025, 8, 29)).first_window_day == date(2025, 8, 1)

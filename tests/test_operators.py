@@ -14,7 +14,16 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pledgeline.operators import components, filters, joins, ordering, projection, skew, upsert
+from pledgeline.operators import (
+    components,
+    filters,
+    headers,
+    joins,
+    ordering,
+    projection,
+    skew,
+    upsert,
+)
 from pledgeline.operators.aggregates import dedupe_by_key
 from pledgeline.operators.neighbours import best_within_one_edit
 from pledgeline.operators.quantiles import exact_quantiles
@@ -78,6 +87,27 @@ def test_calendar_columns_from_text_and_from_an_absent_column(spark):
     assert projection.add_calendar_columns(rows, "absent").first()[1:] == (None,) * 4
 
 
+def test_unique_names():
+    assert headers.unique_names(["a", "a", "b", "a"]) == ["a", "a.1", "b", "a.2"]
+    assert headers.unique_names(["a", "a", "a.1"]) == ["a", "a.2", "a.1"]
+    assert headers.unique_names(["", "", "A", "a"], fold=str.lower) == ["", ".1", "A", "a.1"]
+
+
+HEADER = st.lists(st.sampled_from(["", "a", "A", "a.1", "a.2", "a.1.1", ".1", "a.01"]), max_size=12)
+
+
+@given(st.lists(HEADER, min_size=30, max_size=30))
+def test_both_ways_of_naming_headers_agree_and_never_collide(spark, examples):
+    cells, expected = [], []
+    for key, header in enumerate(examples):
+        names = headers.unique_names(header)
+        assert len(set(names)) == len(header)
+        cells += [(key, text, index) for index, text in enumerate(header)]
+        expected += [(key, text, index, names[index]) for index, text in enumerate(header)]
+    rows = frame(spark, "key int, header_text string, col_index int", cells)
+    assert_same_rows(headers.name_header_cells(rows, "key").collect(), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     labels = [(0, "hot"), (0, "twice"), (None, "null"), (7, "plain"), (99, "unused")]
