@@ -4,25 +4,37 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pledgeline.sinks.versioned import VersionedTable
 from pledgeline.sources.schemas import SCHEMAS
-from pledgeline.sources.tables import Tables
+from pledgeline.sources.tables import Tables, require_columns
 
 REPLAY_BATCHES = 3
 FILES_PER_BATCH = 1_000
+# By default Spark silently skips a file whose timestamp is a week older than the newest one seen.
+_ANY_AGE = "36500d"
 
 
 def _file_stream(spark: SparkSession, folder: str, schema: T.StructType, files: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(str(folder))
+    reader = spark.readStream.options(maxFilesPerTrigger=files, maxFileAge=_ANY_AGE)
+    return reader.schema(schema).parquet(str(folder))
 
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the schema of ``table``."""
+    """The Parquet files that land in ``folder``, as a stream with the schema of ``table``.
+
+    If the folder holds files already, they are checked for missing columns first.
+    """
+    try:
+        require_columns(table, spark.read.parquet(str(folder)).columns)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     return _file_stream(spark, folder, SCHEMAS[table], files_per_batch)
 
 

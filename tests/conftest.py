@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -66,3 +67,11 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def database(spark: SparkSession) -> str:
+    """The address of a new database inside the test's own JVM."""
+    no_log_file = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", no_log_file)
+    return f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true"

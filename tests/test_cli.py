@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from csv import DictWriter
 
 import pytest
 
@@ -12,7 +13,10 @@ from pledgeline.plans.orders_sql import statuses_since
 from pledgeline.plans.sheet import import_sheet
 from pledgeline.plans.sync_sql import REPORT_SYNC, SYNC_AUDIT_SUMMARY
 from pledgeline.sinks.versioned import VersionedTable
-from tests.support import assert_matches_sql
+from pledgeline.sources.schemas import DISPLAY_HEADERS
+from pledgeline.sources.tables import Tables
+from tests.support import assert_matches_sql, tuples, write_tables
+from tests.test_report import TABLES as ONE_DONOR
 
 
 def test_sync_then_history_and_export(spark, awkward, tmp_path, capsys):
@@ -29,6 +33,27 @@ def test_sync_then_history_and_export(spark, awkward, tmp_path, capsys):
     assert_matches_sql(import_sheet(spark, csv), awkward, REPORT_SYNC)
 
 
+def test_taking_over_a_spreadsheet_and_syncing_it_from_databases(spark, database, tmp_path):
+    files = Tables.from_folder(spark, write_tables(tmp_path / "files", ONE_DONOR))
+    for name in ONE_DONOR:
+        files[name].write.jdbc(database, name)
+    databases, saved = tmp_path / "databases.json", tmp_path / "saved.csv"
+    databases.write_text(json.dumps({name: {"url": database, "table": name} for name in ONE_DONOR}))
+    with saved.open("w", newline="") as file:
+        writer = DictWriter(file, ["Called back?", *reversed(DISPLAY_HEADERS.values())])
+        writer.writeheader()
+        writer.writerow({"Result ID": "76", "Status": "100"})
+        writer.writerow({"Result ID": "77", "Werfdatum": "30-12-2024", "Called back?": "yes"})
+
+    sources = ["--databases", str(databases), "--initial-csv", str(saved)]
+    main(["sync", *sources, "--as-of", "2025-01-20T12:00", "--sheet", f"{tmp_path}/sheet"])
+    sheet = VersionedTable(spark, f"{tmp_path}/sheet").read()
+    assert tuples(sheet.select("row_pos", "result_id", "status", "Called back?")) == [
+        (2, "76", "100", ""),
+        (3, "77", "GG", "yes"),
+    ]
+
+
 def test_running_a_job_by_name(spark, awkward, tmp_path):
     saved = str(tmp_path / "result")
     main(["run", "crm_status_lookup", "--source", awkward, "--days-back", "all", "--save", saved])

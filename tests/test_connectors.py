@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import uuid
 from dataclasses import replace
 from datetime import date, datetime
 from itertools import product
@@ -77,14 +76,6 @@ def test_bound_values_are_data_and_never_sql(spark, awkward):
     assert tuples(scan_parameterized_query(tables, statement, {"name": "' OR ''='"})) == []
 
 
-@pytest.fixture
-def database(spark) -> str:
-    """The address of a new database inside the test's own JVM."""
-    no_log_file = "java.io.OutputStream.nullOutputStream"
-    spark._jvm.System.setProperty("derby.stream.error.method", no_log_file)
-    return f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true"
-
-
 ORDERS = [
     (-(2**62), "", date(1900, 1, 1), datetime(1900, 1, 1)),
     (None, None, None, None),

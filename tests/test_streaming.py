@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pledgeline.plans.sync_sql import REPORT_SYNC
 from pledgeline.sinks.versioned import VersionedTable
-from pledgeline.sources.tables import Tables
+from pledgeline.sources.tables import MissingColumnError, Tables
 from pledgeline.streaming import results_sql as sql
 from pledgeline.streaming.arrivals import read_arrivals
 from pledgeline.streaming.calls import AgentSessions, CallCounts, CallVolume, stream_call_counts
@@ -47,9 +48,12 @@ class Inbox:
         for name in names:
             (folder / name).mkdir()
 
-    def deliver(self, name: str, rows: list[dict]) -> None:
-        folder = self._folder / name
-        write_table(folder / f"{len(list(folder.iterdir()))}.parquet", name, rows)
+    def deliver(self, name: str, rows: list[dict], modified_at: int | None = None) -> None:
+        folder, draft = self._folder / name, self._folder / "draft.parquet"
+        write_table(draft, name, rows)
+        if modified_at is not None:
+            os.utime(draft, (modified_at, modified_at))
+        draft.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     def streams(self) -> list:
         return [read_arrivals(self._spark, self._folder / name, name, 1) for name in self._names]
@@ -108,6 +112,26 @@ def test_a_timely_call_that_is_logged_late_withdraws_the_alert(spark, tmp_path):
     assert tuples(job.catch_up(*inbox.streams())) == [(2, "7", due)]
 
 
+def test_a_file_that_lands_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "calls"), CallCounts(spark, tmp_path / "job")
+    inbox.deliver("calls", [{"call_pk": 1, "lead_pk": 1}])
+    query = job.start(*inbox.streams(), processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        inbox.deliver("calls", [{"call_pk": 2, "lead_pk": 1}], modified_at=1)
+        inbox.deliver("calls", [{"call_pk": 3, "lead_pk": 1}])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.read().first().call_count == 3
+
+
+def test_arrivals_that_lack_a_column_are_refused(spark, tmp_path):
+    write_table(tmp_path / "0.parquet", "recordings", [])
+    with pytest.raises(MissingColumnError, match="finished_at"):
+        read_arrivals(spark, tmp_path, "calls")
+
+
 def test_a_replayed_or_empty_batch_leaves_the_sheet_alone(spark, awkward, tmp_path):
     tables = Tables.from_folder(spark, awkward)
     job = LeadSync(tables, tmp_path)
