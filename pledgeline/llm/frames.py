@@ -13,7 +13,7 @@ from pledgeline.operators.ordering import assign_row_positions
 
 # Session setting: the most rows of a few numbers each that are sent to every executor.
 BROADCAST_ROWS_SETTING = "spark.pledgeline.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_few(lookup: DataFrame, rows: int) -> DataFrame:
@@ -25,6 +25,14 @@ def broadcast_if_few(lookup: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(lookup) if rows <= bound else lookup
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many leading underscores as it takes to differ from every column's."""
+    taken = {existing.lower() for existing in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def element(values: Sequence[int] | np.ndarray, index: Column) -> Column:
     """The number at ``index``, from 0, of a short list."""
     return F.get(F.lit(np.asarray(values, dtype=np.int64)), index)

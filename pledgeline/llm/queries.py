@@ -5,14 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgeline.llm.contamination import find_contamination
 from pledgeline.llm.credentials import DETECTORS, scan_credentials
+from pledgeline.llm.examples import in_fold
+from pledgeline.llm.near_duplicates import jaccard_classes
 from pledgeline.llm.packing import pack_into_batches
+from pledgeline.llm.quality import fit_quality, score_quality
 from pledgeline.llm.search import quantize, top_k_search
 from pledgeline.llm.sharding import assign_shards
 from pledgeline.llm.tokens import token_count
+from pledgeline.llm.toxicity import fit_toxicity, score_toxicity
+from pledgeline.llm.urls import ALLOW, BLOCK, judge_urls, looks_like_junk
 from pledgeline.llm.warc import describe_payloads, read_archive, write_archive
 from pledgeline.scratch import scratch_path
 
+# The score from which a classifier predicts label 1.
+DECISION_SCORE = 0.3
+URL_RULES = {
+    "com/": ALLOW,
+    "example.com/en/": BLOCK,
+    "www.example.com/en/": ALLOW,
+    "net/es/": BLOCK,
+    "net/fr/": BLOCK,
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
@@ -30,7 +46,8 @@ def length_bucket_batches(
     spark: SparkSession, folder: str, vocabulary: str | None = None
 ) -> DataFrame:
     """The bucket, batch and slot of every training sequence of every document."""
-    return pack_into_batches(read_table(spark, folder, "documents"), token_count("text", vocabulary))
+    docs = read_table(spark, folder, "documents")
+    return pack_into_batches(docs, token_count("text", vocabulary))
 
 
 def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +69,39 @@ def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _prediction(score: str, held_out: Column) -> list[Column]:
+    predicted = (F.col(score) >= DECISION_SCORE).cast("int")
+    return [F.col("doc_id"), held_out.alias("held_out"), F.col(score), predicted.alias("predicted")]
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality. A fifth of the labels is held out, to measure the classifier on."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
+    model = fit_quality(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, model).select(*_prediction("score", held_out))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document: whether it holds benchmark items, which ones, and the largest overlap."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's URL: by the rules, or by the junk under its path template."""
+    return judge_urls(read_table(spark, folder, "pages"), looks_like_junk("html"), URL_RULES)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, at Jaccard index 0.8 on five-word shingles."""
+    return jaccard_classes(read_table(spark, folder, "documents"))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest fixed-point inner product."""
     vectors = read_table(spark, folder, "embeddings").select(
@@ -60,6 +110,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k_search(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity. A quarter of the labels is held out, to measure the network on."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(4, 2)
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(*_prediction("toxicity.score", held_out))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes, with equal texts in the same shard."""
     return assign_shards(read_table(spark, folder, "documents"), shards=24).select(

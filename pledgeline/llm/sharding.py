@@ -61,9 +61,8 @@ def schedule_groups(groups: DataFrame, shards: int) -> DataFrame:
     )
     numbered = number_within_groups(groups, "weight", ["group"], "place")
     shard = F.size(F.filter("last_places", lambda last: last < F.col("place")))
-    return join_splittable(numbered, materialize(plan, "quotas"), ["weight"], "inner", groups).select(
-        *groups.columns, shard.alias("shard")
-    )
+    planned = join_splittable(numbered, materialize(plan, "quotas"), ["weight"], salt_from=groups)
+    return planned.select(*groups.columns, shard.alias("shard"))
 
 
 def assign_shards(

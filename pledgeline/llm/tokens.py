@@ -52,8 +52,8 @@ def token_count(text: ColumnOrName, vocabulary: str | None = None) -> Column:
 
         def count(whole: str) -> int:
             first, *words = _WORD_START.split(whole)
-            counts = [remembered(w) if len(w) < _REMEMBERED_LENGTH else count_word(w) for w in words]
-            return len(encode(first)) + sum(counts)
+            rest = [remembered(w) if len(w) < _REMEMBERED_LENGTH else count_word(w) for w in words]
+            return len(encode(first)) + sum(rest)
 
         for texts in chunks:
             yield pa.array(map(count, texts), pa.int64())
