@@ -23,7 +23,7 @@ from pledgeline.llm.examples import labelled_texts
 from pledgeline.llm.latent import SparseMatrix
 from pledgeline.llm.recurrent import Adam, ForwardPass, Weights, initial_weights, sigmoid
 from pledgeline.llm.tasks import map_texts
-from pledgeline.llm.words import Windows, Words, positions_within, span_hashes, split_words
+from pledgeline.llm.words import Windows, Words, mix, positions_within, span_hashes, split_words
 from pledgeline.scratch import materialize
 
 WINDOW_WORDS, WINDOW_STRIDE = 32, 24
