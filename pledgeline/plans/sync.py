@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgeline.functions.dates import local_time
+from pledgeline.operators.joins import join_splittable
 from pledgeline.operators.ordering import assign_row_positions
 from pledgeline.operators.projection import unpivot_cells
 from pledgeline.operators.upsert import POSITION, changed_cells, locate_updates, sync_summary
@@ -40,6 +41,9 @@ from pledgeline.sources.tables import Source, Tables, open_tables
 
 logger = logging.getLogger(__name__)
 
+# The audit table gets a folder per run, and is rewritten as one when it has this many.
+_AUDIT_FOLDERS = 64
+
 
 def sync_run_id(settings: RunSettings) -> str:
     """The name of a sync in the sheet's ledger."""
@@ -104,6 +108,8 @@ def audit_run(sheet: StoredSheet, settings: RunSettings, audit_path: str) -> Dat
     audit = VersionedTable(sheet.table.spark, audit_path)
     run_id = sync_run_id(settings)
     if audit.find(run_id) is None:
+        if len(audit.folders()) >= _AUDIT_FOLDERS:
+            audit.replace(f"merge before {run_id}", audit.stage(audit.read().hint("rebalance")))
         window = sheet_window(settings.first_window_day)
         summary = sync_summary(sheet.after_merge(run_id), KEY, window, len(REPORT_COLUMNS))
         row = summary.select(local_time(settings.as_of).alias("as_of"), "*")
@@ -135,12 +141,15 @@ def report_backfill_merge(
 ) -> DataFrame:
     """Merge the whole-history report into the sheet by id alone, repairing old and misdated rows.
 
-    Returns the merged sheet with each row's ``merge_action``.
+    Returns the merged sheet with each row's ``merge_action``. Every run compares with the sheet as
+    it stands, so a repeat finds nothing to update or append and says so.
     """
     tables = open_tables(spark, source)
     sheet = open_sheet(tables, sheet_path)
-    sync_sheet(tables, sheet, settings.whole_history)
-    return sheet.after_merge(sync_run_id(settings.whole_history))
+    history = settings.whole_history
+    run_id = f"backfill {history.run_id} of version {sheet.table.version}"
+    merge_report(sheet, partial(lead_report, spark, tables, history), history, run_id)
+    return sheet.after_merge(run_id)
 
 
 def catch_up(tables: Tables, sheet: StoredSheet, backlog: Sequence[RunSettings]) -> None:
@@ -206,7 +215,7 @@ def report_sync_by_month(
     sheet = MonthlySheet(tables, sheet_path)
     sheet.import_if_new()
     commit = sync_sheet(tables, sheet, settings)
-    after = sheet.table.version_of(commit) if commit else None
+    after = commit.version if commit else None
     before = after - 1 if commit else None
     sizes = [
         sheet.table.read(version=version).groupBy(MONTH).agg(F.count("*").alias(name))
@@ -244,12 +253,14 @@ def sheet_cell_patch(
     """Write a run's updates as a numbered table of cell writes, for targets updated cell by cell.
 
     Cells are numbered by id, address and column. Every row gives the same number of cells, so
-    only the rows are sorted and the cells' numbers follow from theirs.
+    only ids and addresses are sorted, and the cells' numbers follow from theirs.
     """
     window_rows, report = _window_and_report(open_tables(spark, source), settings, sheet_path)
-    updates = locate_updates(report, window_rows, KEY)
-    numbered = assign_row_positions(updates, [KEY, POSITION], start=0, name="update_no")
-    patch = unpivot_cells(numbered, ["update_no", KEY, POSITION], REPORT_COLUMNS).select(
+    report = materialize(report, "report")
+    addresses = locate_updates(report.select(KEY), window_rows, KEY)
+    numbered = assign_row_positions(addresses, [KEY, POSITION], start=0, name="update_no")
+    updates = join_splittable(numbered, report, [KEY], salt_from=window_rows)
+    patch = unpivot_cells(updates, ["update_no", KEY, POSITION], REPORT_COLUMNS).select(
         (F.col("update_no") * len(REPORT_COLUMNS) + F.col("col_index")).alias("patch_seq"),
         KEY,
         POSITION,

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_WRITE_LANES = 16
+_PARTITIONS_PER_NARROW_FILE = 8
 
 
 @cache
@@ -36,7 +40,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pledgeline-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Send each partition to a few tasks, so that it gets few files, and a large one to many."""
+    if not partition_by:
+        return rows
+    lanes = rows.withColumn("_lane", F.spark_partition_id() % _WRITE_LANES)
+    return lanes.hint("rebalance", *partition_by, "_lane").drop("_lane")
+
+
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, store them as Parquet and return the stored table.
 
     This cuts the lineage, freezes anything that depends on partitioning, and gives the optimizer
@@ -44,5 +56,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    grouped_for_writing(rows, partition_by).write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_narrow(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` for rows of a few numbers each, such as keys, links and sketches.
+
+    Shuffle partitions are sized for the wide rows of the sources, and would each give a tiny file.
+    Here several of them share a task and a file, though never so many that a core stands idle.
+    """
+    spark = rows.sparkSession
+    files = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_NARROW_FILE
+    return materialize(rows.coalesce(max(files, spark.sparkContext.defaultParallelism)), purpose)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import hashlib
+import json
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, time, timedelta
 
 
@@ -81,11 +83,16 @@ class RunSettings:
 
     @property
     def run_id(self) -> str:
-        """Names the run in a table's history, so that a retry is recognised."""
+        """Names the run in a table's history, so that a retry is recognised.
+
+        Every setting is part of the name: a run with other rules or links is not a retry.
+        """
+        others = json.dumps([self.recording_base_url, asdict(self.rules)], sort_keys=True)
+        digest = hashlib.sha256(others.encode()).hexdigest()[:12]
         days = "all" if self.days_back is None else self.days_back
         return (
             f"{self.as_of.isoformat()} days={days} "
-            f"client={self.client_id} campaign={self.campaign_id}"
+            f"client={self.client_id} campaign={self.campaign_id} rules={digest}"
         )
 
 

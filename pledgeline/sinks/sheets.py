@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pledgeline.functions.columns import holds
@@ -13,12 +12,11 @@ from pledgeline.functions.dates import format_datetime, parse_date
 from pledgeline.operators.joins import enrich_left
 from pledgeline.operators.upsert import (
     ACTION,
-    APPENDED,
     KEPT,
-    UNCHANGED,
-    UPDATED,
     next_position,
     upsert_windowed,
+    was_appended,
+    was_overwritten,
 )
 from pledgeline.scratch import scratch_path
 from pledgeline.sinks.versioned import Commit, VersionedTable, Write, partition_value
@@ -70,19 +68,20 @@ class StoredSheet:
         if write is not None and tuple(write.partition_by) != self.partition_by:
             raise ValueError(f"The sheet at {path} is stored in another layout")
 
-    def read(self) -> DataFrame:
-        """The sheet as last published."""
-        if self.table.last_write() is None:
+    def read(self, version: int | None = None) -> DataFrame:
+        """The sheet as last published, or as it was after ``version`` commits."""
+        if self.table.last_write(version) is None:
             return self._tables["report_sheet"]
-        return self.table.read().drop(*self.partition_by)
+        return self.table.read(version=version).drop(*self.partition_by)
 
     def read_window(self, first_day: date | None) -> DataFrame:
         """The rows that a sync whose window starts on ``first_day`` can overwrite."""
         return self.read().where(sheet_window(first_day))
 
     def next_position(self) -> int:
-        """The address that the next appended row gets."""
-        return next_position(self.read())
+        """The address that the next appended row gets. The ledger tracks it, to spare a scan."""
+        facts = self.table.last_change().facts
+        return facts["next_position"] if "next_position" in facts else next_position(self.read())
 
     def has_finished(self, run_id: str) -> bool:
         """Whether the ledger holds this run."""
@@ -100,14 +99,22 @@ class StoredSheet:
         untouched = self.table.read_untouched(commit).drop(*self.partition_by)
         return self.written_by(run_id).unionByName(untouched.withColumn(ACTION, F.lit(KEPT)))
 
+    def _stage(self, rows: DataFrame, notes: tuple[str, ...]) -> Write:
+        filed = rows.withColumn(MONTH, sheet_month()) if self.partition_by else rows
+        return self.table.stage(filed, self.partition_by, notes)
+
     def replace(self, run_id: str, rows: DataFrame, notes: tuple[str, ...] = ()) -> Commit:
         """Publish ``rows`` as the whole sheet."""
-        return self.table.replace(run_id, self.table.stage(rows, notes=notes))
+        write = self._stage(rows, notes)
+        position = next_position(self.table.read_write(write))
+        return self.table.replace(run_id, write, {"next_position": position})
 
     def append(self, run_id: str, rows: DataFrame, notes: tuple[str, ...] = ()) -> Commit:
         """Publish further rows, which have their addresses already, without rewriting the rest."""
         self.import_if_new()
-        return self.table.append(run_id, self.table.stage(rows, notes=notes))
+        write = self._stage(rows, notes)
+        position = max(self.next_position(), next_position(self.table.read_write(write)))
+        return self.table.append(run_id, write, {"next_position": position})
 
     def import_if_new(self) -> None:
         """Make the source's sheet the first version, unless something has been published."""
@@ -119,10 +126,15 @@ class StoredSheet:
 
         Updates and appends are published together, and their numbers go into the ledger.
         """
-        merged = upsert_windowed(self.read(), report, KEY, sheet_window(first_day))
-        write = self.table.stage(merged, notes=[ACTION])
-        actions = Counter(dict(self.table.read_write(write).groupBy(ACTION).count().collect()))
-        facts = write_counts(actions[UPDATED] + actions[UNCHANGED], actions[APPENDED])
+        start, seen = self.next_position(), Observation()
+        merged = upsert_windowed(self.read(), report, KEY, sheet_window(first_day), start).observe(
+            seen,
+            F.count_if(was_overwritten()).alias("updated"),
+            F.count_if(was_appended()).alias("appended"),
+        )
+        write = self._stage(merged, (ACTION,))
+        updated, appended = seen.get["updated"], seen.get["appended"]
+        facts = {**write_counts(updated, appended), "next_position": start + appended}
         return self.table.replace(run_id, write, facts)
 
 
@@ -134,16 +146,6 @@ class MonthlySheet(StoredSheet):
 
     partition_by = (MONTH,)
 
-    def _stage(self, rows: DataFrame, notes: tuple[str, ...] = ()) -> Write:
-        return self.table.stage(rows.withColumn(MONTH, sheet_month()), self.partition_by, notes)
-
-    def next_position(self) -> int:
-        """The ledger tracks this, so that no run has to scan every month for it."""
-        for commit in reversed(self.table.history):
-            if commit.write is not None:
-                return commit.facts["next_position"]
-        return super().next_position()
-
     def read_window(self, first_day: date | None) -> DataFrame:
         if first_day is None or self.table.last_write() is None:
             return super().read_window(first_day)
@@ -151,17 +153,6 @@ class MonthlySheet(StoredSheet):
         recent = [month for month in months if month >= first_day.isoformat()[:7]]
         return self.table.read(recent).drop(MONTH).where(sheet_window(first_day))
 
-    def replace(self, run_id: str, rows: DataFrame, notes: tuple[str, ...] = ()) -> Commit:
-        write = self._stage(rows, notes)
-        position = next_position(self.table.read_write(write))
-        return self.table.replace(run_id, write, {"next_position": position})
-
-    def append(self, run_id: str, rows: DataFrame, notes: tuple[str, ...] = ()) -> Commit:
-        self.import_if_new()
-        write = self._stage(rows, notes)
-        position = max(self.next_position(), next_position(self.table.read_write(write)))
-        return self.table.append(run_id, write, {"next_position": position})
-
     def upsert(self, run_id: str, report: DataFrame, first_day: date | None) -> Commit:
         self.import_if_new()
         by_month = _moves_by_month(self.read_window(first_day), report)

@@ -2,32 +2,34 @@
 
 Overwriting a folder in place loses the old table if the job stops halfway, and cannot be done while
 the job reads that folder. Instead, each write goes to a folder of its own, and a small commit file
-then says which folders it adds and which it retires::
+then says which folders make up the table::
 
     <table>/data/write=v00000001-<random>/[<partition>=<value>/...]*.parquet
     <table>/commits/00000001.json
+    <table>/runs/<digest of a run's id>/00000001
 
 Readers see only committed folders. A commit carries the id of its run, so the history doubles as a
-ledger of finished runs. Nothing is ever deleted, which keeps earlier versions readable.
+ledger of finished runs. Reading the table or finding a run takes two commit files at most, however
+long that history is. Nothing is ever deleted, which keeps earlier versions readable.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pledgeline.functions.columns import column
+from pledgeline.scratch import grouped_for_writing
 from pledgeline.sources import files
 from pledgeline.sources.literals import literal_table
 
-_WRITE_LANES = 16
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the table after this one had opened it."""
@@ -49,17 +51,23 @@ class Write:
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished run. It has no ``write`` if it had nothing to do."""
+    """One finished run, and the table's ``folders`` after it.
+
+    It has no ``write`` if it had nothing to do; ``written_at`` is the latest version that had one.
+    """
 
     run_id: str
+    version: int = 0
     write: Write | None = None
+    written_at: int = 0
+    folders: list[str] = field(default_factory=list)
     retired: list[str] = field(default_factory=list)
     facts: dict = field(default_factory=dict)
 
 
-def partition_value(folder: str) -> str:
-    """The value of the first partition column in the name of a written folder."""
-    return folder.split("/")[1].partition("=")[2]
+def partition_value(folder: str, level: int = 0) -> str:
+    """The value of a partition column, by default the first, in the name of a written folder."""
+    return folder.split("/")[level + 1].partition("=")[2]
 
 
 class VersionedTable:
@@ -70,32 +78,59 @@ class VersionedTable:
         self.path = str(path).rstrip("/")
         self._data = f"{self.path}/data"
         self._commits = f"{self.path}/commits"
-        self.history = [self._load(name) for name in files.list_names(spark, self._commits)]
+        self._latest = self._load(self._count_commits())
+
+    @property
+    def version(self) -> int:
+        """The number of commits."""
+        return self._latest.version
+
+    @property
+    def history(self) -> list[Commit]:
+        """All commits in order. This reads every commit file."""
+        return [self._at(version) for version in range(1, self.version + 1)]
+
+    def _count_commits(self) -> int:
+        """Versions have no gaps, so the last is found by bisection instead of listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, f"{self._commits}/{version:08d}.json")
 
-    def _load(self, name: str) -> Commit:
-        entry = json.loads(files.read_text(self.spark, f"{self._commits}/{name}"))
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 16
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    def _load(self, version: int) -> Commit:
+        if version == 0:
+            return Commit("no run yet")
+        entry = json.loads(files.read_text(self.spark, f"{self._commits}/{version:08d}.json"))
         return Commit(**{**entry, "write": entry["write"] and Write(**entry["write"])})
 
+    def _at(self, version: int | None) -> Commit:
+        return self._latest if version in (None, self.version) else self._load(version)
+
+    def _attempts(self, run_id: str) -> str:
+        """The folder in which a run notes each version that it is about to commit."""
+        return f"{self.path}/runs/{hashlib.sha256(run_id.encode()).hexdigest()}"
+
     def find(self, run_id: str) -> Commit | None:
-        """The commit of a run, if that run has finished."""
-        return next((commit for commit in reversed(self.history) if commit.run_id == run_id), None)
+        """The latest commit of a run, if that run has finished."""
+        tried = map(int, reversed(files.list_names(self.spark, self._attempts(run_id))))
+        commits = (self._at(version) for version in tried if version <= self.version)
+        return next((commit for commit in commits if commit.run_id == run_id), None)
 
-    def version_of(self, commit: Commit) -> int:
-        """The number of commits up to and including this one."""
-        return self.history.index(commit) + 1
+    def last_change(self, version: int | None = None) -> Commit:
+        """The latest commit with a write among the first ``version``; a blank one if none has."""
+        return self._at(self._at(version).written_at)
 
     def last_write(self, version: int | None = None) -> Write | None:
         """The latest write among the first ``version`` commits; ``None`` for an unwritten table."""
-        writes = (commit.write for commit in reversed(self.history[:version]) if commit.write)
-        return next(writes, None)
+        return self.last_change(version).write
 
     def folders(self, version: int | None = None) -> list[str]:
         """The folders that make up the table after ``version`` commits, by default after all."""
-        live: set[str] = set()
-        for commit in self.history[:version]:
-            live.difference_update(commit.retired)
-            live.update(commit.write.folders if commit.write else ())
-        return sorted(live)
+        return self._at(version).folders
 
     def paths(self) -> list[str]:
         """Where the table's current files lie, for readers other than this class."""
@@ -107,10 +142,15 @@ class VersionedTable:
 
     def read(self, partitions: Collection | None = None, version: int | None = None) -> DataFrame:
         """The table, or only some values of its first partition column, or an earlier version."""
-        write = self.last_write(version)
-        if write is None:
+        commit = self.last_change(version)
+        if (write := commit.write) is None:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        return self._scan(write, _within(self.folders(version), partitions)).drop(*write.notes)
+        return self._scan(write, _within(commit.folders, partitions)).drop(*write.notes)
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's current folders."""
+        write = self.last_write()
+        return self._scan(write, folders).drop(*write.notes)
 
     def read_write(self, write: Write) -> DataFrame:
         """The rows of one write, with its note columns."""
@@ -118,7 +158,7 @@ class VersionedTable:
 
     def read_untouched(self, commit: Commit) -> DataFrame:
         """The rows that a commit with a write left in their folders."""
-        folders = set(self.folders(self.version_of(commit))) - set(commit.write.folders)
+        folders = set(commit.folders) - set(commit.write.folders)
         return self._scan(commit.write, sorted(folders)).drop(*commit.write.notes)
 
     def _scan(self, write: Write, folders: Sequence[str]) -> DataFrame:
@@ -137,10 +177,8 @@ class VersionedTable:
         rows_per_file: int | None = None,
     ) -> Write:
         """Write rows to a new folder that no reader sees yet."""
-        root = f"write=v{len(self.history) + 1:08d}-{uuid.uuid4().hex}"
-        if partition_by:
-            rows = _grouped_for_writing(rows, partition_by)
-        writer = rows.write.partitionBy(*partition_by)
+        root = f"write=v{self.version + 1:08d}-{uuid.uuid4().hex}"
+        writer = grouped_for_writing(rows, partition_by).write.partitionBy(*partition_by)
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(f"{self._data}/{root}")
@@ -155,7 +193,7 @@ class VersionedTable:
 
     def append(self, run_id: str, write: Write | None, facts: Mapping | None = None) -> Commit:
         """Publish a staged write next to what the table holds."""
-        return self._commit(Commit(run_id, write, [], dict(facts or {})))
+        return self.commit(run_id, write, [], facts)
 
     def replace(
         self,
@@ -165,25 +203,28 @@ class VersionedTable:
         partitions: Collection | None = None,
     ) -> Commit:
         """Publish a staged write in place of the whole table, or of the given partitions."""
-        retired = _within(self.folders(), partitions)
-        return self._commit(Commit(run_id, write, retired, dict(facts or {})))
+        return self.commit(run_id, write, _within(self.folders(), partitions), facts)
 
-    def _commit(self, commit: Commit) -> Commit:
-        name = f"{len(self.history) + 1:08d}.json"
+    def commit(
+        self, run_id: str, write: Write | None, retired: Sequence[str], facts: Mapping | None = None
+    ) -> Commit:
+        """Publish a staged write in place of the ``retired`` folders."""
+        version = self.version + 1
+        folders = set(self.folders()).difference(retired).union(write.folders if write else ())
+        written_at = version if write else self._latest.written_at
+        commit = Commit(
+            run_id, version, write, written_at, sorted(folders), list(retired), dict(facts or {})
+        )
+        name, entry = f"{version:08d}", json.dumps(asdict(commit))
+        files.touch(self.spark, f"{self._attempts(run_id)}/{name}")
         try:
-            files.create_text(self.spark, self._commits, name, json.dumps(asdict(commit)))
+            files.create_text(self.spark, self._commits, f"{name}.json", entry)
         except FileExistsError as taken:
-            raise ConcurrentWriteError(f"{self.path} changed during run {commit.run_id}") from taken
-        self.history.append(commit)
+            raise ConcurrentWriteError(f"{self.path} changed during run {run_id}") from taken
+        self._latest = commit
         return commit
 
 
-def _grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Send each partition to a few tasks, so that it gets few files, and a large one to many."""
-    lanes = rows.withColumn("_lane", F.spark_partition_id() % _WRITE_LANES)
-    return lanes.hint("rebalance", *partition_by, "_lane").drop("_lane")
-
-
 def _within(folders: list[str], partitions: Collection | None) -> list[str]:
     if partitions is None:
         return folders

@@ -13,6 +13,18 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is a file already."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When a file or folder last changed, in milliseconds."""
     file_system, location = _locate(spark, path)

@@ -54,6 +54,8 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Tables of the usual kind."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -138,6 +138,30 @@ def plan_of(rows: DataFrame) -> str:
     return explain(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def counted_work(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: the ``jobs`` that it ran, and the rows it ``read`` and had ``written``."""
+    context = spark.sparkContext._jsc.sc()
+    scheduler, store = context.dagScheduler(), context.statusStore()
+    work, first_job = Counter(), scheduler.numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, scheduler.numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    work["jobs"] = len(jobs)
+    for stage_id in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        stage = store.lastStageAttempt(stage_id)
+        work.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
+def execute(spark: SparkSession, database: str, *statements: str) -> None:
+    """Run statements in a database inside the test's own JVM."""
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database)
+    for statement in statements:
+        connection.createStatement().execute(statement)
+    connection.close()
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,9 +14,10 @@ from pyspark.sql import functions as F
 
 from pledgeline import scratch
 from pledgeline.sinks.versioned import ConcurrentWriteError, VersionedTable, publish
+from pledgeline.sources import files
 from pledgeline.sources.schemas import SCHEMAS
 from pledgeline.sources.tables import MissingColumnError, Tables
-from tests.support import frame, tuples, write_tables
+from tests.support import frame, stopping_at_commit, tuples, write_tables
 
 
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
@@ -88,3 +91,31 @@ def test_partitions_are_replaced_or_emptied_and_old_versions_stay_readable(spark
     assert tuples(table.read(version=1)) == first
     assert [Path(path).name for path in table.retired_paths()] == ["part=02", "part=03"]
     assert all(Path(path).is_dir() for path in table.paths() + table.retired_paths())
+
+
+def test_a_long_history_is_not_read_to_open_a_table_or_find_a_run(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    table.replace("first", table.stage(spark.range(2)))
+    table.append("idle", None)
+    idle = json.loads((tmp_path / "commits/00000002.json").read_text())
+    for version in range(3, 2_001):
+        entry = json.dumps(idle | {"version": version})
+        (tmp_path / f"commits/{version:08d}.json").write_text(entry)
+
+    with (
+        patch.object(files, "read_text", wraps=files.read_text) as reads,
+        patch.object(files, "exists", wraps=files.exists) as probes,
+    ):
+        reopened = VersionedTable(spark, tmp_path)
+        assert (reopened.version, tuples(reopened.read())) == (2_000, [(0,), (1,)])
+        assert (reopened.find("first").version, reopened.find("unknown")) == (1, None)
+    assert reads.call_count == 3
+    assert probes.call_count < 20
+
+
+def test_a_run_that_stopped_before_its_commit_has_not_finished(spark, tmp_path):
+    with stopping_at_commit(1):
+        publish(spark.range(1), tmp_path, "stopped")
+    assert VersionedTable(spark, tmp_path).find("stopped") is None
+    publish(spark.range(2), tmp_path, "another")
+    assert VersionedTable(spark, tmp_path).find("stopped") is None

@@ -106,9 +106,31 @@ def test_applying_the_patch_gives_the_synced_sheet_without_its_appends(spark, aw
 
 
 def test_a_second_backfill_updates_and_appends_nothing(spark, tables, path):
-    sync.report_backfill_merge(spark, tables, sheet_path=path)
-    again = sync.report_backfill_merge(spark, tables, MINUTE_LATER, sheet_path=path)
+    first, again = (sync.report_backfill_merge(spark, tables, sheet_path=path) for _ in range(2))
+    assert {row.merge_action for row in first.collect()} >= {"updated", "appended"}
     assert {row.merge_action for row in again.collect()} == {"kept", "unchanged"}
+    assert tuples(again.drop("merge_action")) == tuples(first.drop("merge_action"))
+
+
+def test_corrected_settings_are_a_new_run_and_a_retry_is_not(spark, tables, path):
+    moved = replace(DEFAULT_RUN, recording_base_url="https://moved.example/")
+    stricter = replace(DEFAULT_RUN, rules=replace(DEFAULT_RUN.rules, attempt_limit=3))
+    assert len({run.run_id for run in (DEFAULT_RUN, moved, stricter)}) == 3
+
+    runs = (DEFAULT_RUN, moved, moved)
+    first, corrected, retried = (sync.report_sync(spark, tables, r, sheet_path=path) for r in runs)
+    assert not corrected.where(F.col("recording_url").startswith("https://moved")).isEmpty()
+    assert corrected.count() == first.count()
+    assert tuples(retried) == tuples(corrected)
+    assert len(ledger(spark, path)) == 2
+
+
+def test_the_audit_table_keeps_every_run_when_its_folders_merge(spark, tables, path, monkeypatch):
+    monkeypatch.setattr(sync, "_AUDIT_FOLDERS", 2)
+    for days in (1, 2, 3):
+        sync.audit_run(open_sheet(tables), replace(DEFAULT_RUN, days_back=days), path)
+    audit = VersionedTable(spark, path)
+    assert (audit.read().count(), len(audit.folders())) == (3, 2)
 
 
 def test_catching_up_resumes_with_the_first_unfinished_run(spark, awkward, tables, path):
