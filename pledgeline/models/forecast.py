@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgeline.functions.columns import or_zero
 from pledgeline.operators.filters import filter_required
 from pledgeline.scratch import materialize
 from pledgeline.settings import DEFAULT_RUN, RunSettings
 from pledgeline.sources.tables import Source, open_tables
 
-_TRAINING_WEEKS = 4
+# Each week counts for this share of the week after it.
+_WEEKLY_DECAY = 0.5
 # Only this part of the recent weekly growth is expected to continue.
 _TREND_DAMPING = 0.5
 # Week-on-week ratios are steadied by this many calls, since quiet days vary wildly.
@@ -22,59 +23,66 @@ _RATIO_CALLS = 20
 _PATTERN_CALLS = 50
 
 
-def _weekly_growth(totals: list[int]) -> float:
+def _weight(offset: Column) -> Column:
+    """What a day counts for: 1 in the week before the forecast, and less with each earlier one."""
+    return F.pow(F.lit(_WEEKLY_DECAY), -F.floor(offset / 7) - 1)
+
+
+def _weekly_growth(totals: DataFrame) -> float:
     """The typical ratio of a day's calls to those a week earlier. A median ignores holidays."""
-    return median(
-        (later + _RATIO_CALLS) / (earlier + _RATIO_CALLS)
-        for earlier, later in zip(totals, totals[7:])
-    )
+    offset, calls = F.col("offset"), F.col("calls")
+    week_later = totals.select((offset + 7).alias("offset"), calls.alias("earlier"))
+    ratio = (calls + _RATIO_CALLS) / (F.col("earlier") + _RATIO_CALLS)
+    median = F.percentile(ratio, 0.5, F.ceil(_weight(offset) * 1e9))
+    return totals.join(week_later, "offset").agg(median).first()[0] or 1.0
 
 
 def forecast_daily_calls(calls: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Forecast each queue's calls on ``days`` days from ``first_day``, from earlier days alone.
+    """Forecast each queue's calls on ``days`` days from ``first_day``, from all earlier days.
 
-    A forecast is the queue's recent weekly volume, times its share for the weekday, times a
-    damped trend that all queues have in common. Only the totals of the training days are
-    collected.
+    A forecast is the queue's weekly volume, times its share for the weekday, times a damped trend
+    that all queues have in common. All three weigh recent weeks most.
     """
-    training_days = range(-7 * _TRAINING_WEEKS, 0)
     offset = F.col("offset")
     daily = materialize(
         filter_required(calls, ["project_pk", "finished_at"])
         .withColumn("offset", F.date_diff(F.col("finished_at").cast("date"), F.lit(first_day)))
         .groupBy("project_pk", "offset")
-        .count(),
+        .agg(F.count("*").alias("calls")),
         "daily-calls",
     )
-    is_recent = offset.between(training_days[0], training_days[-1])
-    by_offset = dict(daily.where(is_recent).groupBy("offset").sum("count").collect())
-    totals = [by_offset.get(day, 0) for day in training_days]
-    common_pattern = F.lit([sum(totals[day::7]) / max(sum(totals), 1) for day in range(7)])
+    is_past, weekday = offset < 0, F.pmod(offset, F.lit(7))
+
+    def total(value: Column, condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, value)))
 
-    def calls_on(*offsets: int) -> Column:
-        return F.sum(F.when(offset.isin(*offsets), F.col("count")).otherwise(0))
+    weighted = F.col("calls") * _weight(offset)
+    by_weekday = F.array(*(total(weighted, is_past & (weekday == day)) for day in range(7)))
+    pattern = daily.agg(by_weekday).first()[0]
+    common_shares = F.lit([part / (sum(pattern) or 1) for part in pattern])
+    growth = _weekly_growth(daily.where(is_past).groupBy(offset).agg(F.sum("calls").alias("calls")))
 
     queues = (
         daily.groupBy("project_pk")
         .agg(
             F.min(offset).alias("first_offset"),
-            calls_on(*training_days).alias("recent"),
-            F.array(*(calls_on(*training_days[day::7]) for day in range(7))).alias("by_weekday"),
-            F.array(*(calls_on(day) for day in range(days))).alias("actual"),
+            total(weighted, is_past).alias("volume"),
+            by_weekday.alias("by_weekday"),
+            F.array(*(total(F.col("calls"), offset == day) for day in range(days))).alias("actual"),
         )
         .where(F.col("first_offset") < 0)
     )
-    weekday = offset % 7
-    share = (F.col("by_weekday")[weekday] + _PATTERN_CALLS * common_pattern[weekday]) / (
-        F.col("recent") + _PATTERN_CALLS
+    share = (F.col("by_weekday")[weekday] + _PATTERN_CALLS * common_shares[weekday]) / (
+        F.col("volume") + _PATTERN_CALLS
     )
-    weeks_ahead = (_TRAINING_WEEKS + 1) / 2 + F.floor(offset / 7)
-    trend = F.pow(F.lit(_weekly_growth(totals)), _TREND_DAMPING * weeks_ahead)
+    # The weights of the weeks since a queue's first call form a geometric series.
+    weeks = (1 - _WEEKLY_DECAY * _weight(F.col("first_offset"))) / (1 - _WEEKLY_DECAY)
+    trend = F.pow(F.lit(growth), _TREND_DAMPING * (weeks + F.floor(offset / 7)))
     return queues.select("*", F.posexplode("actual").alias("offset", "actual_calls")).select(
         "project_pk",
         F.date_add(F.lit(first_day), offset).alias("call_day"),
         "actual_calls",
-        (F.col("recent") / _TRAINING_WEEKS * share * trend).alias("forecast_calls"),
+        (F.col("volume") / weeks * share * trend).alias("forecast_calls"),
     )
 
 

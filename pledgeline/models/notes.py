@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pledgeline.functions.dates import month_start, parse_date
 from pledgeline.functions.text import spelling, tidy_note
-from pledgeline.models.probability import first_scored_day
+from pledgeline.models.probability import first_scored_day, fit_to_tolerance
 from pledgeline.operators.joins import enrich_left, join_splittable
 from pledgeline.scratch import materialize
 from pledgeline.settings import DEFAULT_RUN, RunSettings
@@ -24,8 +24,8 @@ _CLAUSE_BREAK = r"(?U)[.,;:!?()\r\n]|\b(?:and|but|en|maar)\b"
 _TERM_SLOTS = 1 << 14
 # Two words form a phrase if they stand together in this share of the rarer one's uses.
 _MIN_COHESION = 0.3
-# A longer clause makes no readable name for a theme, and goes by one of its phrases instead.
-_MAX_LABEL_WORDS = 12
+# A clause mentions a theme only if it has this share of the theme's content words.
+_MIN_COVERAGE = 0.75
 
 
 def _words(text: Column) -> Column:
@@ -88,10 +88,9 @@ def drop_reason_classifier(
             weightCol="count",
             regParam=5 / sum(leads_per_code.values()),
             standardization=False,
-            maxIter=40,
             tol=1e-4,
         )
-        model = learner.fit(_with_term_vector(examples.withColumn("label", label)))
+        model = fit_to_tolerance(learner, _with_term_vector(examples.withColumn("label", label)))
         scored = model.transform(_with_term_vector(scored))
         scored = scored.withColumn("chances", vector_to_array("probability"))
     confidence = F.array_max("chances")
@@ -119,46 +118,82 @@ def _with_content_words(clauses: DataFrame) -> DataFrame:
     return remover.transform(clauses.withColumn("words", _words(F.col("clause"))))
 
 
-def discover_themes(notes: DataFrame, min_mentions: int) -> DataFrame:
-    """The recurring two-word phrases in a ``note`` column, each with the ``theme`` it belongs to.
+def _phrases(clauses: DataFrame, *keep: str) -> DataFrame:
+    """One row per clause and distinct pair of neighbouring content words."""
+    pairs = F.array_distinct(_word_pairs(F.col("content")))
+    return clauses.select(*keep, F.explode(pairs).alias("phrase"))
+
+
+def _discover_themes(wordings: DataFrame, min_mentions: int) -> DataFrame:
+    """The recurring two-word phrases, each with the ``theme_key`` of the theme it belongs to.
 
     A phrase is a pair of content words that often stand together and seldom apart. Its theme is
-    the clause in which it occurs most, so phrases from the same stock remark share one. A phrase
-    that has no typical clause is a theme of its own.
+    the wording in which it occurs most, so phrases from the same stock remark share one. A phrase
+    that has no typical wording is a theme of its ``own``.
     """
-    pairs = _word_pairs(F.col("content"))
-    is_short = F.size("words") <= _MAX_LABEL_WORDS
-    wording = F.when(is_short, F.concat_ws(" ", "words")).otherwise(F.array_min(pairs))
-    clauses = materialize(
-        _with_content_words(_with_clauses(notes).groupBy("clause").count())
-        .groupBy(wording.alias("wording"), "content")
-        .agg(F.sum("count").alias("uses")),
-        "clauses",
-    )
     word_uses = (
-        clauses.select(F.explode(F.array_distinct("content")).alias("word"), "uses")
+        wordings.select(F.explode(F.array_distinct("content")).alias("word"), "uses")
         .groupBy("word")
         .agg(F.sum("uses").alias("word_uses"))
     )
-    phrases = (
-        clauses.withColumn("phrase", F.explode(F.array_distinct(pairs)))
+    by_word = (
+        _phrases(wordings, "key", "uses")
         .groupBy("phrase")
-        .agg(F.sum("uses").alias("mentions"), F.max(F.struct("uses", "wording")).alias("typical"))
+        .agg(F.sum("uses").alias("mentions"), F.max(F.struct("uses", "key")).alias("typical"))
         .where(F.col("mentions") >= min_mentions)
+        .withColumn("word", F.explode(F.split("phrase", " ")))
     )
-    is_typical = F.col("typical.uses") * 4 >= F.col("mentions")
-    theme = F.coalesce(F.when(is_typical, F.col("typical.wording")), "phrase").alias("theme")
-    by_word = phrases.select("phrase", theme, "mentions").withColumn(
-        "word", F.explode(F.split("phrase", " "))
-    )
+    own = F.col("typical.uses") * 4 < F.col("mentions")
+    theme_key = F.when(own, F.md5("phrase")).otherwise(F.col("typical.key"))
     return (
         join_splittable(by_word, word_uses, ["word"])
         .where(F.col("mentions") >= F.col("word_uses") * _MIN_COHESION)
-        .select("phrase", "theme")
+        .select("phrase", theme_key.alias("theme_key"), own.alias("own"))
         .distinct()
     )
 
 
+def _best_themes(wordings: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Each wording's ``key`` with the one ``theme`` that it covers best, if it covers any.
+
+    A shared phrase only proposes a theme. Different remarks often end alike, so the wording must
+    also have most of the theme's other words.
+    """
+    themes = (
+        wordings.select(F.col("key").alias("theme_key"), "wording", "content")
+        .join(phrases, "theme_key", "semi")
+        .union(phrases.where("own").select("theme_key", "phrase", F.split("phrase", " ")))
+        .select("theme_key", "wording", F.array_distinct("content").alias("wanted"))
+    )
+    used = _phrases(wordings, "key")
+    proposed = join_splittable(used, phrases, ["phrase"], salt_from=used)
+    proposed = materialize(proposed.select("key", "theme_key").distinct(), "proposed-themes")
+    shared = F.size(F.array_intersect("content", "wanted"))
+    coverage = shared / F.size("wanted")
+    return (
+        join_splittable(proposed, themes, ["theme_key"], salt_from=proposed)
+        .join(wordings.select("key", "content"), "key")
+        .where(coverage >= _MIN_COVERAGE)
+        .groupBy("key")
+        .agg(F.max(F.struct(coverage, shared, "wording"))["wording"].alias("theme"))
+    )
+
+
+def clause_themes(clauses: DataFrame, min_mentions: int) -> DataFrame:
+    """Each distinct ``clause`` that mentions a recurring ``theme``, with that theme."""
+    distinct = materialize(
+        _with_content_words(clauses.groupBy("clause").count())
+        .select("clause", "count", F.concat_ws(" ", "words").alias("wording"), "content")
+        .withColumn("key", F.md5("wording")),
+        "distinct-clauses",
+    )
+    uses = F.sum("count").alias("uses")
+    wordings = materialize(distinct.groupBy("key", "wording", "content").agg(uses), "wordings")
+    phrases = materialize(_discover_themes(wordings, min_mentions), "phrases")
+    themed = join_splittable(distinct, _best_themes(wordings, phrases), ["key"], salt_from=distinct)
+    return themed.select("clause", "theme")
+
+
 def _themes_beyond_codes(tagged: DataFrame) -> DataFrame:
     """Each theme with its ``usual_code`` and size, unless that code says the same as the theme.
 
@@ -211,12 +246,10 @@ def note_themes(spark: SparkSession, source: Source, min_mentions: int = 5) -> D
             "note",
         )
     )
-    phrases = _with_content_words(_with_clauses(notes.select("lead_pk", "note"))).select(
-        "lead_pk", F.explode(_word_pairs(F.col("content"))).alias("phrase")
-    )
+    clauses = materialize(_with_clauses(notes.select("lead_pk", "note")), "clauses")
     # A lead's themes are bounded by the length of its own note.
     themes_per_lead = (
-        join_splittable(phrases, discover_themes(notes.select("note"), min_mentions), ["phrase"])
+        join_splittable(clauses, clause_themes(clauses, min_mentions), ["clause"], "inner", clauses)
         .groupBy("lead_pk")
         .agg(F.sort_array(F.collect_set("theme")).alias("themes"))
     )

@@ -6,12 +6,13 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pledgeline.models.solver import NotConvergedError
 from pledgeline.operators.joins import enrich_left
 from pledgeline.scratch import materialize
 from pledgeline.settings import RunSettings
@@ -32,12 +33,22 @@ def first_scored_day(settings: RunSettings) -> date:
     return settings.first_window_day
 
 
+def fit_to_tolerance(
+    learner: LogisticRegression, examples: DataFrame, max_steps: int = 2_000
+) -> LogisticRegressionModel:
+    """Fit until the learner's tolerance is met. Running out of steps fails the job."""
+    model = learner.setMaxIter(max_steps).fit(examples)
+    if model.summary.totalIterations >= max_steps:
+        raise NotConvergedError(f"The loss is still falling after {max_steps} steps")
+    return model
+
+
 def magnitude(value: Column, steps_per_doubling: int = 1) -> Column:
     """A coarse size class of a number, as a category that outliers cannot distort."""
     return F.signum(value) * F.floor(F.log2(F.abs(value.cast("double")) + 1) * steps_per_doubling)
 
 
-def _with_group_odds(rows: DataFrame, examples: DataFrame, group: str, prior: float) -> DataFrame:
+def _with_group_odds(rows: DataFrame, stored: DataFrame, group: str, prior: float) -> DataFrame:
     """Replace a column of many values, such as the recruiter, by that group's log odds ratio.
 
     A row's odds come from the other folds only. Its own label would otherwise leak into them, and
@@ -45,7 +56,8 @@ def _with_group_odds(rows: DataFrame, examples: DataFrame, group: str, prior: fl
     """
     rate = (F.sum("hits") + prior * _PRIOR_ROWS) / (F.sum("rows") + _PRIOR_ROWS)
     odds = (
-        examples.groupBy(group, F.col("fold").alias("own_fold"))
+        stored.where(F.col("fold") != _SCORING_FOLD)
+        .groupBy(group, F.col("fold").alias("own_fold"))
         .agg(F.count("*").alias("rows"), F.sum("label").alias("hits"))
         .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(_SCORING_FOLD))))
         .where(F.col("fold") != F.col("own_fold"))
@@ -53,7 +65,7 @@ def _with_group_odds(rows: DataFrame, examples: DataFrame, group: str, prior: fl
         .agg((F.log(rate / (1 - rate)) - math.log(prior / (1 - prior))).alias("odds"))
     )
     return (
-        enrich_left(rows, odds, [group, "fold"])
+        enrich_left(rows, odds, [group, "fold"], salt_from=stored)
         .withColumn(group, F.coalesce("odds", F.lit(0.0)))
         .drop("odds")
     )
@@ -93,13 +105,13 @@ def predict_probability(
 
     encoded = prepared.fillna("unknown", list(categories))
     for group in groups:
-        encoded = _with_group_odds(encoded, examples, group, prior)
+        encoded = _with_group_odds(encoded, prepared, group, prior)
     encoded = materialize(encoded, "encoded-features")
     hasher = FeatureHasher(
         inputCols=[*groups, *categories], outputCol="features", numFeatures=_COEFFICIENTS
     )
     # The penalty stands for a fixed prior on each coefficient, so it fades as the data grows.
-    learner = LogisticRegression(regParam=5 / size, standardization=False, maxIter=40, tol=1e-5)
-    model = learner.fit(hasher.transform(encoded.where(is_example)))
+    learner = LogisticRegression(regParam=5 / size, standardization=False, tol=1e-5)
+    model = fit_to_tolerance(learner, hasher.transform(encoded.where(is_example)))
     scored = model.transform(hasher.transform(encoded.where(~is_example)))
     return scored.select(key, "label", vector_to_array("probability")[1].alias(name))

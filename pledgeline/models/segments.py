@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgeline.functions.outcomes import decode_codes
+from pledgeline.models.solver import NotConvergedError
 from pledgeline.plans.recruitment import recruiter_totals
 from pledgeline.scratch import materialize
 from pledgeline.settings import DEFAULT_RUN, RunSettings
@@ -15,20 +18,30 @@ from pledgeline.sources.tables import Source, open_tables
 
 PROFILE = ("reached_share", "dropped_share", "median_amount")
 
-_MAX_STARTS = 5
+logger = logging.getLogger(__name__)
+
+_MAX_STARTS = 10
+_MAX_STEPS = 2_000
 # A grouping that leaves more than this share of the spread within its segments is tried afresh.
 _ACCEPTABLE_SPREAD = 0.55
 
 
 def _fit(points: DataFrame, segments: int, total_spread: float) -> KMeansModel:
-    """K-means can settle on a poor grouping, so start again until one is good; keep the best."""
-    best = None
+    """K-means can settle on a poor grouping, so start again until one is good.
+
+    Some profiles allow no good grouping at all. The best one is then returned with a warning.
+    """
+    models = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
-        if best.summary.trainingCost <= _ACCEPTABLE_SPREAD * total_spread:
-            break
+        model = KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, tol=1e-3).fit(points)
+        if model.summary.numIter >= _MAX_STEPS:
+            raise NotConvergedError(f"The segments are still moving after {_MAX_STEPS} steps")
+        if model.summary.trainingCost <= _ACCEPTABLE_SPREAD * total_spread:
+            return model
+        models.append(model)
+    best = min(models, key=lambda tried: tried.summary.trainingCost)
+    left = best.summary.trainingCost / total_spread
+    logger.warning("The best %d segments leave %.0f%% of the spread", segments, 100 * left)
     return best
 
 

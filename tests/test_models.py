@@ -4,24 +4,29 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import product
 from statistics import fmean
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from pledgeline.functions.dates import local_time, parse_date
 from pledgeline.models.effects import recruiter_agent_effects
-from pledgeline.models.forecast import call_volume_forecast
+from pledgeline.models.forecast import call_volume_forecast, forecast_daily_calls
 from pledgeline.models.notes import drop_reason_classifier, note_themes
+from pledgeline.models.probability import fit_to_tolerance
 from pledgeline.models.risk import call_reach_model, dropout_risk_model
-from pledgeline.models.segments import PROFILE, recruiter_segments
+from pledgeline.models.segments import PROFILE, assign_segments, recruiter_segments
+from pledgeline.models.solver import NotConvergedError
 from pledgeline.plans.common_sql import REACHED_CODES, STOP_CODES
 from pledgeline.plans.dialer_sql import LEADS_WITH_OUTCOMES
 from pledgeline.plans.recruitment_sql import RECRUITED_LEADS, RECRUITER_SCORECARD, TIDY_NOTE
 from pledgeline.sources.tables import Tables
-from tests.support import assert_same_rows, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, frame, run_sql, tuples, write_tables
 
 FIRST_SCORED_DAY = date(2024, 12, 24)
 EARLIER, RECENT = "1-11-2024", "1-1-2025"
@@ -245,6 +250,33 @@ def test_forecast_ignores_the_days_it_covers(spark, awkward):
     assert all(0 <= forecast < float("inf") for _, _, forecast in full)
 
 
+def test_calls_of_long_ago_still_count_in_the_forecast(spark):
+    def mondays(calls_long_ago: int) -> float:
+        weeks = [*range(1, 9)] * 100 + [9] * calls_long_ago
+        times = [(1, datetime(2025, 1, 6) - timedelta(weeks=week)) for week in weeks]
+        calls = frame(spark, "project_pk bigint, finished_at timestamp_ntz", times)
+        return forecast_daily_calls(calls, date(2025, 1, 6), 1).first().forecast_calls
+
+    assert mondays(100) == pytest.approx(100)
+    assert 105 < mondays(1_000) < 150
+
+
+def test_a_fit_that_runs_out_of_steps_fails(spark):
+    rows = frame(spark, "x double, label double", [(n, n % 3 and 1.0) for n in range(30)])
+    examples = rows.withColumn("features", array_to_vector(F.array("x", F.col("x") % 3)))
+    learner = LogisticRegression(regParam=0.01)
+    assert 2 < fit_to_tolerance(learner, examples).summary.totalIterations < 100
+    with pytest.raises(NotConvergedError):
+        fit_to_tolerance(learner, examples, max_steps=2)
+
+
+def test_profiles_that_allow_no_tight_segments_are_reported(spark, caplog, monkeypatch):
+    monkeypatch.setattr("pledgeline.models.segments._MAX_STARTS", 2)
+    corners = frame(spark, " double, ".join(PROFILE) + " double", product((0.0, 1.0), repeat=3))
+    assert assign_segments(corners, segments=2).count() == 8
+    assert "of the spread" in caplog.text
+
+
 def test_themes_group_wordings_and_leave_out_what_a_code_already_says(spark, tmp_path):
     # These notes are made up for the test.
     notes = [
@@ -271,6 +303,22 @@ def test_themes_group_wordings_and_leave_out_what_a_code_already_says(spark, tmp
     )
 
 
+def theme_sizes(spark, folder, *notes: str) -> dict[str, int]:
+    """The leads per theme, where ten leads with different result codes have each note."""
+    leads = [lead(n, RECENT, str(n), note=note) for n, note in enumerate(notes * 10)]
+    themes = note_themes(spark, write_tables(folder, {"leads": leads}))
+    return dict(themes.select("theme", "lead_count").collect())
+
+
+def test_complaints_that_end_alike_are_not_credited_to_each_other(spark, tmp_path):
+    # These notes are made up for the test.
+    rude = "recruiter was very rude at the door so donor already asked twice"
+    stolen = "bank card got stolen during holiday so the donor already asked twice"
+    assert theme_sizes(spark, tmp_path / "short", rude, stolen) == {rude: 10, stolen: 10}
+    longer = (f"{rude} today", f"{stolen} today")
+    assert theme_sizes(spark, tmp_path / "long", *longer) == dict.fromkeys(longer, 10)
+
+
 def test_theme_shares_are_consistent_on_awkward_notes(spark, awkward):
     rows = note_themes(spark, awkward).collect()
     assert rows and len({row[:3] for row in rows}) == len(rows)
