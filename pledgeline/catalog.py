@@ -11,6 +11,7 @@ from pledgeline.models import effects, forecast, notes, risk, segments
 from pledgeline.plans import (
     calls,
     dialer,
+    edits,
     estimates,
     identity,
     orders,
@@ -18,6 +19,7 @@ from pledgeline.plans import (
     recruitment,
     report,
     sheet,
+    staging,
     steps,
     sync,
     worksheets,
@@ -40,6 +42,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         dialer.latest_recordings,
         orders.crm_status_lookup,
         orders.crm_branch_lookup,
+        staging.window_extract,
     ],
     "Sync": [
         sync.report_sync,
@@ -49,6 +52,8 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         sync.sync_audit_summary,
         sync.sheet_change_log,
         sync.sheet_cell_patch,
+        edits.sheet_version_diff,
+        edits.sheet_edit_merge,
     ],
     "Sheet and worksheets": [
         sheet.sheet_window_read,
@@ -62,6 +67,7 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
         worksheets.worksheet_unique_headers,
         worksheets.worksheet_consolidation,
         worksheets.worksheet_refresh,
+        worksheets.worksheet_sync,
     ],
     "Data quality": [
         quality.lead_screening,
@@ -129,4 +135,19 @@ JOBS_BY_TOPIC: dict[str, list[Job]] = {
     ],
 }
 
+# The jobs that need no more of the databases than the report of their own run does.
+WITHIN_RUN: set[Job] = {
+    report.lead_report,
+    dialer.lead_extract,
+    orders.crm_status_lookup,
+    orders.crm_branch_lookup,
+    staging.window_extract,
+    sync.report_sync,
+    sync.report_sync_by_month,
+    sync.sync_audit_summary,
+    sync.sheet_change_log,
+    sync.sheet_cell_patch,
+    edits.sheet_edit_merge,
+}
+
 JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_TOPIC.values() for job in jobs}

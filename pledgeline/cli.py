@@ -8,53 +8,66 @@ import json
 import logging
 import os
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from string import Template
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeline.catalog import JOBS, JOBS_BY_TOPIC
+from pledgeline.catalog import JOBS, JOBS_BY_TOPIC, WITHIN_RUN
 from pledgeline.plans.sheet import export_sheet, import_sheet
 from pledgeline.plans.sync import audit_run, sync_sheet
 from pledgeline.session import build_session
 from pledgeline.settings import DEFAULT_RUN, RunSettings
 from pledgeline.sinks.sheets import open_sheet, write_counts
 from pledgeline.sinks.versioned import VersionedTable
-from pledgeline.sources.jdbc import JdbcTable, database_tables
+from pledgeline.sources.jdbc import Bound, JdbcTable, database_tables
 from pledgeline.sources.literals import literal_table
 from pledgeline.sources.schemas import SCHEMAS
 from pledgeline.sources.tables import Tables
+from pledgeline.sources.window import window_tables
 
 
 def _days(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+def _bound(value: float | str) -> Bound:
+    """JSON has no dates or times, so it gives them as ISO text."""
+    if not isinstance(value, str):
+        return value
+    is_date = len(value) <= len(date.max.isoformat())
+    return date.fromisoformat(value) if is_date else datetime.fromisoformat(value)
+
+
 def read_database_file(path: str) -> dict[str, JdbcTable]:
     """``JdbcTable`` fields by table name, from JSON. Options may name ``${VARIABLES}``."""
     tables = {}
     for name, fields in json.loads(Path(path).read_text(encoding="utf-8")).items():
         options = fields.pop("options", {})
         filled = {key: Template(value).substitute(os.environ) for key, value in options.items()}
-        tables[name] = JdbcTable(**fields, options=filled)
+        bounds = tuple(map(_bound, fields.pop("bounds", None) or ())) or None
+        tables[name] = JdbcTable(**fields, bounds=bounds, options=filled)
     return tables
 
 
-def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
+def _tables(spark: SparkSession, args: argparse.Namespace, run: RunSettings | None) -> Tables:
+    """The sources. Given a ``run``, databases send only the rows that its report needs."""
     if args.source:
         tables = Tables.from_folder(spark, args.source)
     else:
-        blank_sheet = literal_table(spark, [], SCHEMAS["report_sheet"])
-        tables = database_tables(spark, read_database_file(args.databases))
-        tables = tables.replacing(report_sheet=blank_sheet)
-    if not args.initial_csv:
-        return tables
-    sheet = import_sheet(spark, args.initial_csv)
-    if "manual_note" not in sheet.columns:
-        sheet = sheet.withColumn("manual_note", F.lit(""))
-    return tables.replacing(report_sheet=sheet)
+        sources = read_database_file(args.databases)
+        tables = window_tables(spark, sources, run) if run else database_tables(spark, sources)
+        tables = tables.replacing(report_sheet=literal_table(spark, [], SCHEMAS["report_sheet"]))
+    saved = {"report_sheet": args.initial_csv, "report_sheet_edited": args.edited_csv}
+    sheets = {name: _saved_sheet(spark, path) for name, path in saved.items() if path}
+    return tables.replacing(**sheets) if sheets else tables
+
+
+def _saved_sheet(spark: SparkSession, path: str) -> DataFrame:
+    sheet = import_sheet(spark, path)
+    return sheet if "manual_note" in sheet.columns else sheet.withColumn("manual_note", F.lit(""))
 
 
 def _settings(args: argparse.Namespace) -> RunSettings:
@@ -68,7 +81,8 @@ def _settings(args: argparse.Namespace) -> RunSettings:
 
 
 def _sync(args: argparse.Namespace) -> None:
-    tables, settings = _tables(build_session(args.master), args), _settings(args)
+    settings = _settings(args)
+    tables = _tables(build_session(args.master), args, settings)
     sheet = open_sheet(tables, args.sheet, by_month=args.by_month)
     commit = sync_sheet(tables, sheet, settings)
     if args.audit:
@@ -80,14 +94,20 @@ def _sync(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    given = {"sheet_path": args.sheet, "output_path": args.output, "strict": args.strict}
+    given = {
+        "sheet_path": args.sheet,
+        "output_path": args.output,
+        "strict": args.strict,
+        "versions": args.versions,
+    }
     options = {name: value for name, value in given.items() if value}
     if unknown := sorted(set(options) - set(accepted)):
         raise SystemExit(f"{args.job} does not take {' or '.join(unknown)}")
     if "settings" in accepted:
         options["settings"] = _settings(args)
     spark = build_session(args.master)
-    result = job(spark, _tables(spark, args), **options)
+    run = options["settings"] if job in WITHIN_RUN else None
+    result = job(spark, _tables(spark, args, run), **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -102,8 +122,8 @@ def _export(args: argparse.Namespace) -> None:
 
 def _history(args: argparse.Namespace) -> None:
     table = VersionedTable(build_session(args.master), args.table)
-    for version, commit in enumerate(table.history, start=1):
-        print(json.dumps({"version": version, "run": commit.run_id, **commit.facts}))
+    for commit in table.history:
+        print(json.dumps({"version": commit.version, "run": commit.run_id, **commit.facts}))
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -124,6 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--databases", help="JSON file that says where each table is, for JDBC")
     add = run_options.add_argument
     add("--initial-csv", help="CSV export of the sheet to start from")
+    add("--edited-csv", help="CSV export of the readers' edited copy of that sheet")
     add("--as-of", type=datetime.fromisoformat, help="local time of the run (default: now)")
     add("--days-back", type=_days, default=DEFAULT_RUN.days_back, help="a number of days, or 'all'")
     add("--client", type=int, default=DEFAULT_RUN.client_id)
@@ -144,6 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--sheet", help="the published sheet, for jobs that read or change it")
     run.add_argument("--output", help="where the job keeps its own tables, if it has any")
     run.add_argument("--strict", action="store_true", help="fail a screening that sets leads aside")
+    run.add_argument("--versions", type=int, nargs=2, help="two versions of the sheet to compare")
     run.add_argument("--save", help="new folder for the result as Parquet (default: show its top)")
     run.set_defaults(command=_run)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgeline.operators.joins import enrich_left, join_splittable
-from pledgeline.scratch import materialize
+from pledgeline.scratch import materialize_narrow
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
         )
         .distinct()
     )
-    edges = materialize(edges, "edges")
+    edges = materialize_narrow(edges, "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = materialize_narrow(_small_star(_large_star(edges)), "edges")
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

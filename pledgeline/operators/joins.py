@@ -3,14 +3,15 @@
 No join here carries a broadcast hint. Spark broadcasts a side whose estimated or measured size is
 below the session's threshold. Beyond that the join is shuffled, and hot keys are spread as follows:
 
-* Adaptive execution cuts up any partition that is large in bytes. It does so only if both sides
-  come straight from a shuffle and no later step relies on the join's partitioning, so a lookup that
-  was just aggregated by the join key silently turns it off. These joins have an extra key column,
-  which gives them shuffles of their own that can always be cut up.
 * Keys that are hot in ``salt_from``, the stored table that the left side comes from, are salted
   and dealt out over all partitions. That also catches a mass of identical rows, which compress too
   well to look large, and it needs no adaptive execution. It costs one pass over that table's key
-  columns, which is skipped if either side is small enough to broadcast.
+  columns, which is skipped if either side is small enough to broadcast. If no key is hot, the join
+  is a plain one that reuses the partitioning of its sides.
+* Adaptive execution cuts up any partition that is large in bytes. It does so only if both sides
+  come straight from a shuffle and no later step relies on the join's partitioning, so a lookup that
+  was just aggregated by the join key silently turns it off. Salted joins, and those without a
+  ``salt_from``, have an extra key column, which gives them shuffles that can always be cut up.
 
 The columns of the left side keep their order, and null keys match nothing.
 """
@@ -68,10 +69,12 @@ def join_splittable(
             raise TypeError(f"Join key {key} is {left} on one side and {right} on the other")
     needs_salt = salt_from is not None and not is_small(salt_from) and not is_small(lookup)
     hot = hot_key_hashes(salt_from, keys) if needs_salt else []
-    row_salt, lookup_salt = _salts(rows, keys, hot)
-    joined = rows.withColumn(_SALT, row_salt).join(
-        lookup.withColumn(_SALT, lookup_salt), [*keys, _SALT], how
-    )
+    if hot or salt_from is None:
+        row_salt, lookup_salt = _salts(rows, keys, hot)
+        salted = lookup.withColumn(_SALT, lookup_salt)
+        joined = rows.withColumn(_SALT, row_salt).join(salted, [*keys, _SALT], how)
+    else:
+        joined = rows.join(lookup, list(keys), how)
     added = [] if how in ("semi", "anti") else [n for n in lookup.columns if n not in keys]
     return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
 

@@ -5,6 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pledgeline.operators.joins import join_splittable
+from pledgeline.scratch import materialize
+
+_SLOTS_PER_PART = 512
+
+
+def _possibly_near(rows: DataFrame, text: str, rank: str) -> DataFrame:
+    """The rows whose text has a half in common with another text of nearly the same length.
+
+    One edit leaves the first or the last half of the shorter text as it is, so no neighbour is
+    lost. Each text is filed both as the shorter of a pair and as the longer.
+    """
+    value = F.col(text)
+    halves = (
+        F.xxhash64(F.lit(side), shorter, cut(value, F.shiftright(shorter, 1)))
+        for shorter in (F.length(value), F.length(value) - 1)
+        for side, cut in enumerate((F.left, F.right))
+    )
+    filed = materialize(rows.select(rank, F.explode(F.array(*halves)).alias("_half")), "halves")
+    shared = filed.groupBy("_half").count().where(F.col("count") > 1)
+    return rows.join(join_splittable(filed, shared, ["_half"], "semi", filed), rank, "semi")
+
 
 def best_within_one_edit(rows: DataFrame, text: str, rank: str) -> DataFrame:
     """For distinct texts with unique ranks: each ``rank`` and the ``best_rank`` one edit away.
@@ -15,18 +37,23 @@ def best_within_one_edit(rows: DataFrame, text: str, rank: str) -> DataFrame:
     Each text is filed under its patterns: the text with a gap in place of one character, or
     between two. Two texts share a pattern exactly if they are at most one edit apart, so a minimum
     per pattern and then per text gives the answer. A pattern has at most one text per possible
-    character, and is shuffled as a digest so that long texts cost no more than short ones.
+    character, and is shuffled as a digest. Only texts that may have a neighbour get patterns, and
+    those of a long text are made by many tasks.
     """
-    value, slot = F.col(text), F.col("_slot")
+    value, slot, first = F.col(text), F.col("_slot"), F.col("_first")
     # Even slots are the gaps between characters; odd slots are the characters themselves.
-    kept_before = F.shiftright(slot, 1)
+    last_slot, kept_before = F.length(value) * 2, F.shiftright(slot, 1)
+    slots = F.sequence(first, F.least(first + _SLOTS_PER_PART - 1, last_slot))
     rest = F.substr(value, kept_before + slot % 2 + 1)
     pattern = F.concat(kept_before.cast("string"), F.lit(":"), F.left(value, kept_before), rest)
-    filed = rows.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.length(value) * 2))).select(
-        rank, F.unhex(F.sha2(pattern, 256)).alias("_pattern")
-    )
     return (
-        filed.withColumn("best_rank", F.min(rank).over(Window.partitionBy("_pattern")))
+        _possibly_near(rows, text, rank)
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), last_slot, F.lit(_SLOTS_PER_PART))))
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rank, first)
+        .withColumn("_slot", F.explode(slots))
+        .select(rank, F.unhex(F.sha2(pattern, 256)).alias("_pattern"))
+        .select(rank, F.min(rank).over(Window.partitionBy("_pattern")).alias("best_rank"))
+        .union(rows.select(rank, rank))
         .groupBy(rank)
         .agg(F.min("best_rank").alias("best_rank"))
     )

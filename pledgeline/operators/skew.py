@@ -6,7 +6,9 @@ spread over tasks; every row is processed, and the result is the same whatever i
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,24 +22,46 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_LISTED_KEYS = 500
 _PROBES_PER_HOT_KEY = 100
 
+logger = logging.getLogger(__name__)
+_probed: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     """One number for a key of any columns, null ones included."""
     return F.xxhash64(*map(column, keys))
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``key_hash`` of the hot keys, or of the hottest ``MAX_LISTED_KEYS`` of them."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+def _probe(rows: DataFrame, keys: Sequence[str], limit: int) -> list[int]:
     fraction = min(1.0, _PROBES_PER_HOT_KEY / limit)
     probes = rows.select(*map(column, keys)).sample(fraction, seed=0)
     sizes = probes.groupBy(key_hash(keys).alias("key")).count()
     hottest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return sorted(row.key for row in hottest.take(MAX_LISTED_KEYS))
+    hot = sorted(row.key for row in hottest.take(MAX_LISTED_KEYS))
+    if len(hot) == MAX_LISTED_KEYS:
+        logger.info("Joins on %s salt %d keys; adaptive execution splits any more", keys, len(hot))
+    return hot
+
+
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``key_hash`` of the hot keys, or of the hottest ``MAX_LISTED_KEYS`` of them.
+
+    An opened table is probed once per key, however many joins ask.
+    """
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    known, question = _probed.setdefault(rows, {}), (limit, *keys)
+    if question not in known:
+        known[question] = _probe(rows, keys, limit)
+    return known[question]
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of ``rows`` is within the broadcast threshold."""
+    """Whether Spark's estimate of the size of ``rows`` is within the broadcast threshold.
+
+    This only saves a probe. PySpark shows the estimate through the JVM alone, so where that is out
+    of reach every table counts as large.
+    """
+    if not hasattr(rows, "_jdf"):
+        return False
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return size <= settings.autoBroadcastJoinThreshold()

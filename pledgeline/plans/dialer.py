@@ -20,12 +20,7 @@ from pledgeline.operators.filters import (
     filter_required,
     filter_scope,
 )
-from pledgeline.operators.joins import (
-    enrich_left,
-    join_aggregate,
-    join_splittable,
-    latest_per_group,
-)
+from pledgeline.operators.joins import enrich_left, join_splittable, latest_per_group
 from pledgeline.settings import DEFAULT_RUN, OutcomeRules, RunSettings
 from pledgeline.sources.tables import Source, Tables, open_tables
 
@@ -90,9 +85,9 @@ def join_last_event(leads: DataFrame, calls: DataFrame, agents: DataFrame) -> Da
     return enrich_left(join_last_call(leads, calls, leads), agents, ["agent_pk"], salt_from=calls)
 
 
-def repeat_call_counts(calls: DataFrame) -> DataFrame:
+def repeat_call_counts(tables: Tables) -> DataFrame:
     """The all-time ``call_count`` of leads rung more than once; the report shows 1 for the rest."""
-    return count_having(calls, ["lead_pk"], more_than=1, name="call_count")
+    return tables.call_counts().where(F.col("call_count") > 1)
 
 
 def lead_outcomes(
@@ -107,7 +102,7 @@ def lead_last_call(spark: SparkSession, source: Source) -> DataFrame:
     """Give every lead the time and agent of its last call, and its number of calls (at least 1)."""
     tables = open_tables(spark, source)
     called = join_last_event(tables["leads"], tables["calls"], tables["agents"])
-    return called.join(repeat_call_counts(tables["calls"]), "lead_pk", "left").select(
+    return called.join(repeat_call_counts(tables), "lead_pk", "left").select(
         "lead_pk",
         F.col("finished_at").alias("last_called_at"),
         agent_name(),
@@ -141,19 +136,22 @@ def eligible_leads(leads: DataFrame, settings: RunSettings) -> DataFrame:
     return within_run(filter_required(dated, ["result_id", "eligibility_marker"]), settings)
 
 
-def _latest_takes(recordings: DataFrame, named_calls: DataFrame) -> DataFrame:
-    """The distinct names of the named calls' latest recordings, with their ``recording_copies``.
+def _latest_takes(recordings: DataFrame, named_calls: DataFrame | None) -> DataFrame:
+    """The distinct names of the latest recordings of all calls, or of the named ones.
 
-    Copies are counted first, and Spark drops the older takes of a call before shuffling for the
-    rank. The window therefore sees little more than a call's distinct latest names.
+    Each has its ``recording_copies``, and whether it is ``tied`` with another name. Copies are
+    counted first, and Spark drops the older takes of a call before shuffling for the rank. The
+    window therefore sees little more than a call's distinct latest names.
     """
     dated = filter_required(recordings, [*RECORDING_KEY, "ended_at"])
-    wanted = join_splittable(dated, named_calls, ["call_pk"], "semi", salt_from=dated)
-    recency = F.rank().over(Window.partitionBy(*RECORDING_KEY).orderBy(F.desc("ended_at")))
+    if named_calls is not None:
+        dated = join_splittable(dated, named_calls, ["call_pk"], "semi", salt_from=recordings)
+    same_call = Window.partitionBy(*RECORDING_KEY)
     return (
-        count_having(wanted, wanted.columns, name="recording_copies")
-        .withColumn("recency", recency)
+        count_having(dated, dated.columns, name="recording_copies")
+        .withColumn("recency", F.rank().over(same_call.orderBy(F.desc("ended_at"))))
         .where(F.col("recency") == 1)
+        .withColumn("tied", F.count("*").over(same_call) > 1)
     )
 
 
@@ -162,30 +160,37 @@ def _reportable_takes(takes: DataFrame) -> DataFrame:
 
     Names that belong to one call alone and have equally many copies give rows that differ only in
     their link, and the smallest link wins. Choosing it here keeps a call's many leads from being
-    paired with its many names. A name that other calls share can merge their rows, so it stays.
+    paired with its many names. A name that other calls share can merge their rows, so it stays;
+    such names collapse in the count, and only tied ones go on to be compared.
     """
-    all_copies = F.sum("recording_copies").alias("all_copies")
-    is_shared = ~F.col("all_copies").eqNullSafe(F.col("recording_copies"))
-    marked = join_aggregate(takes, takes, ["file_name"], [all_copies]).withColumn(
-        "shared_name", F.when(is_shared, F.struct("file_name"))
-    )
+    rivals = [*RECORDING_KEY, "recording_copies"]
     link = recording_url(F.trim("file_name"), base_url="")
-    return dedupe_by_key(marked, [*RECORDING_KEY, "recording_copies", "shared_name"], [link])
+    beaten = (
+        takes.groupBy("file_name")
+        .agg(F.count("*").alias("calls"), *(F.max(name).alias(name) for name in [*rivals, "tied"]))
+        .where((F.col("calls") == 1) & F.col("tied"))
+        .withColumn("place", F.rank().over(Window.partitionBy(*rivals).orderBy(link, "file_name")))
+        .where(F.col("place") > 1)
+    )
+    take = [*RECORDING_KEY, "file_name"]
+    return takes.join(beaten.select(*take), take, "anti")
 
 
-def _last_call_details(leads: DataFrame, tables: Tables, every_take: bool) -> DataFrame:
-    """The calls that ``leads`` point at, with their agents and the names of their last recordings.
+def call_details(
+    tables: Tables, leads: DataFrame | None = None, every_take: bool = False
+) -> DataFrame:
+    """All calls, or those that ``leads`` point at, with their agents and last recordings' names.
 
     Calls and recordings are cut down to the named calls first, and the leads' wide rows take no
-    part in these joins.
+    part in these joins. Only with ``every_take`` are all tied recordings kept.
     """
-    named = distinct_keys(leads.withColumnRenamed("last_call_pk", "call_pk"), ["call_pk"])
+    calls, named = tables["calls"], None
+    if leads is not None:
+        named = distinct_keys(leads.withColumnRenamed("last_call_pk", "call_pk"), ["call_pk"])
+        calls = calls.join(named, "call_pk", "semi")
     takes = _latest_takes(tables["recordings"], named)
-    recorded = (
-        tables["calls"]
-        .join(named, "call_pk", "semi")
-        .join(takes if every_take else _reportable_takes(takes), list(RECORDING_KEY), "left")
-    )
+    kept = takes if every_take else _reportable_takes(takes)
+    recorded = calls.join(kept.drop("recency", "tied"), list(RECORDING_KEY), "left")
     return enrich_left(recorded, tables["agents"], ["agent_pk"], salt_from=tables["calls"])
 
 
@@ -195,13 +200,15 @@ def lead_details(
     settings: RunSettings,
     *,
     every_take: bool = False,
+    last_calls: DataFrame | None = None,
     call_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Pair the run's eligible leads with their result codes, last call, agent and recordings.
 
     This is the costly half of the report. Its rows serve the report on any part of the leads, so
     several runs can share them. With ``every_take`` all tied recordings are kept, as the extract
-    needs; only then may the rows of separate batches of leads be put together.
+    needs. The rows of separate batches of leads may be put together if their ``last_calls`` come
+    from the ``call_details`` of all calls.
 
     A repeated result code or recording row counts a lead's calls once more. Repeats are not
     joined one by one, but carried as factors of ``call_count``.
@@ -209,10 +216,11 @@ def lead_details(
     eligible = eligible_leads(leads, settings)
     codes = campaign_codes(tables, settings.campaign_id)
     distinct_codes = count_having(codes, codes.columns, name="code_copies")
+    if last_calls is None:
+        last_calls = call_details(tables, eligible, every_take)
     if call_counts is None:
-        call_counts = repeat_call_counts(tables["calls"])
+        call_counts = repeat_call_counts(tables)
     coded = join_splittable(eligible, distinct_codes, ["last_result_code"])
-    last_calls = _last_call_details(eligible, tables, every_take)
     called = join_last_call(coded, last_calls, salt_from=leads)
     copies = F.col("code_copies") * F.coalesce("recording_copies", F.lit(1))
     return called.join(call_counts, "lead_pk", "left").select(

@@ -33,11 +33,11 @@ def duplicate_lead_clusters(spark: SparkSession, source: Source) -> DataFrame:
         ),
         "id-groups",
     )
-    foreign = join_last_call(grouped, tables["calls"], salt_from=grouped).where(
-        F.col("called_lead_pk") != F.col("lead_pk")
-    )
+    called = join_last_call(grouped, tables["calls"], salt_from=grouped)
+    is_foreign = F.col("called_lead_pk") != F.col("lead_pk")
+    foreign = materialize(called.where(is_foreign).select("node", "called_lead_pk"), "pointers")
     owners = project_rename(grouped, {"lead_pk": "called_lead_pk", "node": "called_node"})
-    links = join_splittable(foreign, owners, ["called_lead_pk"])
+    links = join_splittable(foreign, owners, ["called_lead_pk"], salt_from=foreign)
     components = connected_components(links, "node", "called_node")
     groups = (
         count_having(grouped, ["node"], name="leads")

@@ -63,7 +63,8 @@ def _registered_projects(tables: Tables) -> DataFrame:
     return join_dimensions(tables["client_projects"], client_id=tables["crm_clients"])
 
 
-def _recent_orders(tables: Tables, settings: RunSettings) -> DataFrame:
+def orders_of_run(tables: Tables, settings: RunSettings) -> DataFrame:
+    """The orders within the lookback that are in a project of the run's registered client."""
     recent = filter_lookback_days(
         tables["crm_orders"], "ordered_at", settings.as_of, settings.days_back
     )
@@ -75,7 +76,7 @@ def crm_status_lookup(
 ) -> DataFrame:
     """The status label of each recent order of the client, ready to be joined to leads."""
     tables = open_tables(spark, source)
-    orders = _recent_orders(tables, settings)
+    orders = orders_of_run(tables, settings)
     return join_dimensions(orders, order_status_id=tables["order_statuses"]).select(
         "result_id", order_status_label().alias("crm_status")
     )
@@ -86,7 +87,7 @@ def crm_branch_lookup(
 ) -> DataFrame:
     """The recruiting branch of each recent order of the client, ready to be joined to leads."""
     tables = open_tables(spark, source)
-    orders = join_dimensions(_recent_orders(tables, settings), branch_id=tables["branches"])
+    orders = join_dimensions(orders_of_run(tables, settings), branch_id=tables["branches"])
     return project_rename(orders, {"result_id": "result_id", "name": "branch"})
 
 
@@ -101,7 +102,7 @@ def order_summary(tables: Tables, settings: RunSettings) -> DataFrame:
     statuses = project_rename(tables["order_statuses"], {"id": "order_status_id"}).withColumn(
         "crm_status", order_status_label()
     )
-    orders = enrich_left(_recent_orders(tables, settings), branches, ["branch_id"])
+    orders = enrich_left(orders_of_run(tables, settings), branches, ["branch_id"])
     return (
         enrich_left(orders, statuses, ["order_status_id"])
         .groupBy("result_id")

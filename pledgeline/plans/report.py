@@ -54,8 +54,8 @@ def lead_report(
 ) -> DataFrame:
     """The follow-up report on recently recruited donors, from the dialer and the order database.
 
-    It is a single lazy plan. A source that cannot be read fails the job; it never passes for an
-    empty report.
+    Large tables are first probed for hot keys; the rest is one lazy plan. A source that cannot be
+    read fails the job; it never passes for an empty report.
     """
     tables = open_tables(spark, source)
     details = lead_details(tables["leads"], tables, settings)

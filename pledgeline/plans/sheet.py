@@ -112,7 +112,7 @@ def sheet_compaction(
     Returns the published rows with their former addresses.
     """
     sheet = open_sheet(open_tables(spark, source), sheet_path)
-    run_id = f"compaction of version {len(sheet.table.history)}"
+    run_id = f"compaction of version {sheet.table.version}"
     sheet.replace(run_id, compact_rows(sheet.read()), notes=("old_row_pos",))
     return sheet.written_by(run_id)
 
@@ -164,14 +164,16 @@ def sheet_orphan_rows(
     reported = existing_rows(eligible_leads(tables["leads"], settings), codes, ["last_result_code"])
     window_rows = open_sheet(tables, sheet_path).read_window(settings.first_window_day)
     bare_id = plain_id(F.regexp_replace(KEY, r"\.0 *\z", "")).alias("bare_id")
-    orphans = new_rows(window_rows.select(POSITION, KEY, bare_id), reported, [KEY], window_rows)
+    ids = window_rows.select(POSITION, KEY, bare_id)
+    orphans = new_rows(ids, reported, [KEY], salt_from=ids)
 
     known = distinct_keys(tables["leads"], [KEY]).withColumn("has_lead", F.lit(True))
     explained = join_aggregate(
-        enrich_left(orphans, known, [KEY], salt_from=window_rows),
+        enrich_left(orphans, known, [KEY], salt_from=ids),
         reported.select(KEY, bare_id),
         ["bare_id"],
         [F.min(KEY).alias("similar_id")],
+        salt_from=ids,
     )
     cause = (
         F.when(F.col("has_lead"), "screened_out")

@@ -205,7 +205,8 @@ def orders_beside_dimensions(spark: SparkSession, source: Source) -> DataFrame:
 
 def repeatedly_called_leads(spark: SparkSession, source: Source) -> DataFrame:
     """The number of calls of every ``lead_pk`` that has more than one."""
-    return dialer.repeat_call_counts(open_tables(spark, source)["calls"])
+    calls = open_tables(spark, source)["calls"]
+    return aggregates.count_having(calls, ["lead_pk"], more_than=1, name="call_count")
 
 
 def last_recording_times(spark: SparkSession, source: Source) -> DataFrame:
@@ -217,7 +218,7 @@ def last_recording_times(spark: SparkSession, source: Source) -> DataFrame:
 def calls_per_id(spark: SparkSession, source: Source) -> DataFrame:
     """The calls of all leads that share an id, counted as the report does: at least 1."""
     tables = open_tables(spark, source)
-    counted = tables["leads"].join(dialer.repeat_call_counts(tables["calls"]), "lead_pk", "left")
+    counted = tables["leads"].join(dialer.repeat_call_counts(tables), "lead_pk", "left")
     return aggregates.sum_with_default(counted, [KEY], "call_count", default=1)
 
 
@@ -225,7 +226,9 @@ def one_extract_row_per_id(
     spark: SparkSession, source: Source, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:
     """For each id in the history, the extract row that the report would prefer."""
-    extract = dialer.lead_extract(spark, source, settings.whole_history)
+    tables = open_tables(spark, source)
+    details = dialer.lead_details(tables["leads"], tables, settings.whole_history)
+    extract = dialer.extract_from_details(details, settings.rules)
     return one_row_per_id(extract.drop("recording_name"))
 
 

@@ -6,28 +6,38 @@ worksheet may hold a large share of all rows, so no step gathers a worksheet in
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgeline.functions.columns import or_blank
+from pledgeline.functions.text import spelling
 from pledgeline.operators.aggregates import count_having, dedupe_by_key
 from pledgeline.operators.headers import name_header_cells
 from pledgeline.operators.joins import enrich_left, join_splittable, new_rows
 from pledgeline.operators.ordering import assign_row_positions, number_within_groups
-from pledgeline.operators.upsert import POSITION, align_columns
+from pledgeline.operators.upsert import APPENDED, KEPT, POSITION, UPDATED, align_columns
 from pledgeline.plans.report import lead_report, render_report
-from pledgeline.scratch import scratch_path
+from pledgeline.scratch import materialize, scratch_path
 from pledgeline.settings import DEFAULT_RUN, RunSettings
 from pledgeline.sinks.sheets import KEY, open_sheet, sheet_window
-from pledgeline.sinks.versioned import publish
+from pledgeline.sinks.versioned import VersionedTable, publish
 from pledgeline.sources.schemas import REPORT_COLUMNS, SHEET_CELLS
 from pledgeline.sources.tables import Source, open_tables
 
+logger = logging.getLogger(__name__)
+
+# A worksheet takes new leads only if it can tell whose they are, and find them again later.
+_NEEDED_TO_APPEND = (KEY, "recruited_on", "recruiter")
+
 
 def _headers(grids: DataFrame) -> DataFrame:
-    """Per worksheet, the number and the cells of its first line."""
+    """Per worksheet, the number and the cells of its first line, and the number of its last."""
     return grids.groupBy("sheet_name").agg(
-        F.min("line_no").alias("header_line"), F.min_by("cells", "line_no").alias("header")
+        F.min("line_no").alias("header_line"),
+        F.min_by("cells", "line_no").alias("header"),
+        F.max("line_no").alias("last_line"),
     )
 
 
@@ -98,7 +108,7 @@ def worksheet_consolidation(
     )
     numbered = assign_row_positions(chosen, [KEY], sheet.next_position(), POSITION)
     layout = stored.withColumn("sheet_name", F.lit("")).schema
-    run_id = f"consolidation of version {len(sheet.table.history)}"
+    run_id = f"consolidation of version {sheet.table.version}"
     sheet.append(run_id, align_columns(numbered, layout), notes=("sheet_name",))
     return sheet.written_by(run_id).select(POSITION, "sheet_name", *SHEET_CELLS)
 
@@ -115,7 +125,8 @@ def refresh_grids(grids: DataFrame, report: DataFrame, settings: RunSettings) ->
 
     padded = F.concat("cells", F.array_repeat(F.lit(""), F.col("width") - F.size("cells")))
     refreshed = F.col("texts").isNotNull()
-    recent = enrich_left(rows.where(is_recent), texts, [KEY]).select(
+    window_rows = rows.where(is_recent)
+    recent = enrich_left(window_rows, texts, [KEY], salt_from=window_rows).select(
         "sheet_name",
         "line_no",
         F.when(refreshed, F.transform(padded, new_text)).otherwise(F.col("cells")).alias("cells"),
@@ -133,6 +144,91 @@ def worksheet_refresh(
 ) -> DataFrame:
     """Refresh all worksheets from one report, by header name, and store the resulting grids."""
     tables = open_tables(spark, source)
-    report = render_report(lead_report(spark, tables, settings))
+    report = materialize(render_report(lead_report(spark, tables, settings)), "report")
     grids = refresh_grids(tables["sheet_grids"], report, settings)
     return publish(grids, output_path or scratch_path(spark, "grids"), f"refresh {settings.run_id}")
+
+
+def _place_new_leads(refreshed: DataFrame, report: DataFrame) -> DataFrame:
+    """The report rows that refreshed nothing, with the ``sheet_name`` that they belong in, or null.
+
+    That is the worksheet with most rows of the lead's recruiter; among equals, the first by name.
+    """
+    rows = _with_layout(refreshed, refreshed).where(_is_data())
+    places = F.array(*(F.col("places")[SHEET_CELLS.index(name)] for name in _NEEDED_TO_APPEND))
+    tallies = (
+        rows.where(F.array_min(places) >= 0)
+        .groupBy(spelling(_cell("recruiter")).alias("spelling"), "sheet_name")
+        .count()
+    )
+    owners = dedupe_by_key(tallies, ["spelling"], [F.desc("count"), "sheet_name"]).drop("count")
+    leads = report.withColumn("spelling", spelling("recruiter"))
+    unseen = new_rows(leads, rows.where("refreshed").select(_cell(KEY).alias(KEY)), [KEY])
+    return enrich_left(unseen, owners, ["spelling"], salt_from=leads).drop("spelling")
+
+
+def _appended_lines(placed: DataFrame, headers: DataFrame) -> DataFrame:
+    """Report rows as lines below their worksheet's last, with a cell for each of its headings."""
+    texts = F.map_from_arrays(F.lit(list(REPORT_COLUMNS)), F.array(*REPORT_COLUMNS))
+    numbered = number_within_groups(placed, "sheet_name", [KEY], "nth")
+    return join_splittable(numbered, headers, ["sheet_name"], salt_from=placed).select(
+        "sheet_name",
+        (F.col("last_line") + F.col("nth")).alias("line_no"),
+        F.transform("header", lambda name: or_blank(F.try_element_at(texts, name))).alias("cells"),
+    )
+
+
+def _counts_per_worksheet(synced: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each worksheet's ``updated_rows``, ``updated_cells`` and ``appended_rows``."""
+    rows = (F.count_if(F.col("sync_action") == a).alias(f"{a}_rows") for a in (UPDATED, APPENDED))
+    named = F.size(F.array_intersect("header", F.lit(list(REPORT_COLUMNS))))
+    return (
+        synced.groupBy("sheet_name")
+        .agg(*rows)
+        .join(headers, "sheet_name")
+        .withColumn("updated_cells", F.col("updated_rows") * named)
+        .select("sheet_name", "updated_rows", "updated_cells", "appended_rows")
+    )
+
+
+def worksheet_sync(
+    spark: SparkSession,
+    source: Source,
+    settings: RunSettings = DEFAULT_RUN,
+    *,
+    output_path: str | None = None,
+) -> DataFrame:
+    """Refresh the worksheets, and append each new lead to its recruiter's under that one's header.
+
+    Three tables are kept under ``output_path``. ``grids`` holds the worksheets, at first those of
+    the source; updates and appends are published together. ``unplaced`` holds the last run's new
+    leads that no worksheet claims, and ``counts`` what each ``version`` did to each worksheet. A
+    run starts from the worksheets as they stand, so a repeat changes no cell and appends nothing.
+
+    Returns all lines of all worksheets with their ``sync_action``.
+    """
+    tables = open_tables(spark, source)
+    path = output_path or scratch_path(spark, "worksheets")
+    stored, counts = (VersionedTable(spark, f"{path}/{name}") for name in ("grids", "counts"))
+    grids = tables["sheet_grids"] if stored.last_write() is None else stored.read()
+    run_id, version = f"worksheet sync {settings.run_id}", stored.version + 1
+    report = materialize(render_report(lead_report(spark, tables, settings)), "report")
+    if report.isEmpty():
+        logger.warning("The report of run '%s' is empty; the worksheets stay as they are", run_id)
+        return grids.withColumn("sync_action", F.lit(KEPT))
+
+    refreshed = materialize(refresh_grids(grids, report, settings), "refreshed")
+    headers = materialize(_headers(grids), "headers")
+    unseen = materialize(_place_new_leads(refreshed, report), "new-leads")
+    is_placed = F.col("sheet_name").isNotNull()
+    appended = _appended_lines(unseen.where(is_placed), headers).select("*", F.lit(APPENDED))
+    action = F.when(F.col("refreshed"), UPDATED).otherwise(KEPT).alias("sync_action")
+    lines = refreshed.select(*grids.columns, action).union(appended)
+    write = stored.stage(lines, notes=["sync_action"])
+    synced = stored.read_write(write)
+
+    publish(unseen.where(~is_placed).drop("sheet_name"), f"{path}/unplaced", run_id)
+    tally = _counts_per_worksheet(synced, headers).withColumn("version", F.lit(version))
+    counts.replace(run_id, counts.stage(tally, ["version"]), partitions=[version])
+    stored.replace(run_id, write)
+    return synced

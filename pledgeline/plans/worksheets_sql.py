@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pledgeline.plans.common_sql import each
+from pledgeline.plans.common_sql import each, unpadded
 from pledgeline.plans.report_sql import RENDERED_REPORT
 from pledgeline.plans.sync_sql import in_window
 from pledgeline.sources.schemas import REPORT_COLUMNS, SHEET_CELLS
@@ -65,3 +65,27 @@ SELECT sheet_name, line_no,
        r.result_id IS NOT NULL AS refreshed
 FROM lines l LEFT JOIN ({RENDERED_REPORT}) r ON r.result_id = l.id
 """
+
+WORKSHEET_SYNC = f"""
+WITH lines AS MATERIALIZED (
+         SELECT *, row_number() OVER in_order > 1 AS is_data,
+                first_value(cells) OVER in_order AS header,
+                max(line_no) OVER (PARTITION BY sheet_name) AS last_line
+         FROM ({WORKSHEET_REFRESH})
+         WINDOW in_order AS (PARTITION BY sheet_name ORDER BY line_no)),
+     owners AS (
+         SELECT lower({unpadded("cells[list_position(header, 'recruiter')]")}) AS spelling,
+                sheet_name, header, last_line, count(*) AS own_rows
+         FROM lines
+         WHERE is_data AND list_has_all(header, ['result_id', 'recruited_on', 'recruiter'])
+         GROUP BY 1, 2, 3, 4
+         QUALIFY row_number() OVER (PARTITION BY spelling ORDER BY own_rows DESC, sheet_name) = 1)
+SELECT sheet_name, line_no, cells, if(refreshed, 'updated', 'kept') AS sync_action FROM lines
+UNION ALL
+SELECT sheet_name, last_line + row_number() OVER (PARTITION BY sheet_name ORDER BY result_id),
+       list_transform(header, lambda heading:
+           CASE heading {each("WHEN '{0}' THEN r.{0}", REPORT_COLUMNS, " ")} ELSE '' END),
+       'appended'
+FROM ({RENDERED_REPORT}) r JOIN owners ON spelling = nullif(lower({unpadded("recruiter")}), '')
+WHERE result_id NOT IN (SELECT cells[list_position(header, 'result_id')] FROM lines WHERE refreshed)
+"""

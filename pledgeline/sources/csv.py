@@ -25,6 +25,10 @@ _DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
+class HeaderMismatchError(ValueError):
+    """The files of one table have different headers."""
+
+
 def write_header_table(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files that each start with the header."""
     writer = rows.write.options(**_DIALECT).option("maxRecordsPerFile", ROWS_PER_FILE)
@@ -39,18 +43,35 @@ def _line_ending(spark: SparkSession, path: str) -> str:
     return "\r\n" if first_line.value.endswith("\r") else "\n"
 
 
+def _require_header(spark: SparkSession, path: str, header: list[str], options: dict) -> None:
+    """Fail unless every file starts with exactly ``header``."""
+    cells = [f"cell_{number}" for number in range(len(header))]
+    schema = ", ".join(f"{name} string" for name in [*cells, "misfit"])
+    lines = spark.read.csv(path, schema, columnNameOfCorruptRecord="misfit", **options)
+    agrees = (F.array(*map(or_blank, cells)) == F.lit(header)) & F.col("misfit").isNull()
+    first_lines = (
+        lines.withColumn("line", F.monotonically_increasing_id())
+        .groupBy(F.col("_metadata.file_path").alias("file_path"))
+        .agg(F.min_by(agrees, "line").alias("agrees"))
+    )
+    if other := first_lines.where(~F.col("agrees")).first():
+        raise HeaderMismatchError(f"The header of {other.file_path} is not {header}")
+
+
 def scan_header_table(spark: SparkSession, path: str, positions: str | None = None) -> DataFrame:
     """Read CSV files as text columns named by their header. A blank cell is ``''``.
 
-    Repeated headings become ``a``, ``a.1`` and so on; otherwise a file whose header differs from
-    the first one's fails the read. If the files have no column named ``positions``, it is added
-    and numbers the rows from 2 by file name and line.
+    Repeated headings become ``a``, ``a.1`` and so on. A file whose header differs from the first
+    one's fails the read. If the files have no column named ``positions``, it is added and numbers
+    the rows from 2 by file name and line.
     """
     options = {**_DIALECT, "multiLine": True, "lineSep": _line_ending(spark, path)}
     header = [text or "" for text in spark.read.csv(path, **options).first()]
     names = unique_names(header, fold=str.lower)
     schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    by_position = names != header or "" in header
+    # Spark checks headers as it reads, but only those that can serve as column names.
+    if by_position := names != header or "" in header:
+        _require_header(spark, path, header, options)
     raw = spark.read.csv(path, schema, header=True, enforceSchema=by_position, **options)
     cells = [or_blank(name).alias(name) for name in names]
     if positions is None or positions in names:

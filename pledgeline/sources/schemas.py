@@ -39,6 +39,8 @@ def _schema(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 
+_SHEET = _schema(row_pos=_KEY, **dict.fromkeys(SHEET_CELLS, _TEXT))
+
 SCHEMAS = {
     "leads": _schema(
         lead_pk=_KEY,
@@ -69,9 +71,10 @@ SCHEMAS = {
     "client_projects": _schema(id=_KEY, client_id=_KEY),
     "crm_clients": _schema(id=_KEY),
     "order_statuses": _schema(id=_KEY),
-    "report_sheet": _schema(row_pos=_KEY, **dict.fromkeys(SHEET_CELLS, _TEXT)),
+    "report_sheet": _SHEET,
+    "report_sheet_edited": _SHEET,
     "sheet_grids": _schema(sheet_name=_TEXT, line_no=_KEY, cells=T.ArrayType(_TEXT)),
 }
 
-# Readers add columns of their own to the sheet, and a sync must carry those along.
-KEEPS_FURTHER_COLUMNS = frozenset({"report_sheet"})
+# Readers rearrange the sheet and add columns of their own, and a sync must leave it that way.
+KEEPS_OWN_LAYOUT = frozenset({"report_sheet", "report_sheet_edited"})

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from pledgeline.functions.columns import column
 from pledgeline.sources.files import modified_at
-from pledgeline.sources.schemas import KEEPS_FURTHER_COLUMNS, SCHEMAS
+from pledgeline.sources.schemas import KEEPS_OWN_LAYOUT, SCHEMAS
 
 
 class MissingColumnError(ValueError):
@@ -32,10 +32,10 @@ def require_columns(table: str, present: Iterable[str]) -> None:
 def _reading_schema(table: str, stored: T.StructType) -> T.StructType:
     require_columns(table, stored.names)
     declared = SCHEMAS[table]
-    if table not in KEEPS_FURTHER_COLUMNS:
+    if table not in KEEPS_OWN_LAYOUT:
         return declared
-    further = [field for field in stored if field.name.lower() not in declared.names]
-    return T.StructType([*declared, *further])
+    by_name = {field.name: field for field in declared}
+    return T.StructType([by_name.get(field.name.lower(), field) for field in stored])
 
 
 @lru_cache(maxsize=256)
@@ -62,11 +62,16 @@ class Tables:
     """The source tables by name, as in ``tables["leads"]``. Each is opened on first use."""
 
     def __init__(
-        self, spark: SparkSession, open_table: Callable[[str], DataFrame], folder: str | None = None
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        folder: str | None = None,
+        count_calls: Callable[[], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self._open_table = open_table
         self._folder = folder
+        self._count_calls = count_calls
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -83,7 +88,17 @@ class Tables:
     def replacing(self, **frames: DataFrame) -> Tables:
         """These tables with some exchanged."""
         given = Tables.from_frames(self.spark, **frames)
-        return Tables(self.spark, lambda name: given[name] if name in frames else self[name])
+        return Tables(
+            self.spark,
+            lambda name: given[name] if name in frames else self[name],
+            count_calls=None if "calls" in frames else self._count_calls,
+        )
+
+    def call_counts(self) -> DataFrame:
+        """Each ``lead_pk`` with its all-time ``call_count``, from the source if that can count."""
+        if self._count_calls is not None:
+            return self._count_calls()
+        return self["calls"].groupBy("lead_pk").count().withColumnRenamed("count", "call_count")
 
     def path(self, name: str) -> str | None:
         """Where the table's Parquet files lie, if that is how it is stored."""

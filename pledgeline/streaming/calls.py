@@ -14,7 +14,8 @@ from pledgeline.operators.joins import existing_rows
 from pledgeline.settings import DEFAULT_RUN, OutcomeRules, RunSettings
 from pledgeline.sources.tables import Source, open_tables
 from pledgeline.streaming.job import StreamJob
-from pledgeline.streaming.tables import BatchTable, KeyedTable, key_shard, month_shard
+from pledgeline.streaming.shards import key_shard, month_shard, week_shard
+from pledgeline.streaming.tables import BatchTable, KeyedTable
 
 
 def _duration(length: timedelta) -> str:
@@ -40,7 +41,7 @@ class CallCounts(StreamJob):
             "last_called_at timestamp_ntz, limit_hit_at timestamp_ntz, "
             "earliest_times array<timestamp_ntz>",
             key=["lead_pk"],
-            shard=key_shard("lead_pk"),
+            shard=key_shard(spark, "lead_pk"),
         )
 
     def prepare(self, calls: DataFrame) -> DataFrame:
@@ -155,9 +156,11 @@ class CallVolume(StreamJob):
 class AgentSessions(StreamJob):
     """Agents' working sessions: runs of calls that are at most ``max_gap`` apart.
 
-    Calls within one slot of that length always share a session, so a batch is first reduced to
-    one span per agent and slot. However many calls an agent has, the spans to be merged with the
-    stored sessions are bounded by the time they cover.
+    Sessions are stored by agent and day and filed by week, so a batch reopens only the days that
+    its calls fall on. The parts of a session that runs past midnight are joined when it is read.
+
+    Calls within one slot of ``max_gap`` always share a session, so a batch is first reduced to one
+    span per agent and slot. However many calls an agent has, a day has a bounded number of spans.
     """
 
     def __init__(
@@ -171,48 +174,48 @@ class AgentSessions(StreamJob):
         self.sessions = KeyedTable(
             spark,
             f"{self.path}/sessions",
-            "agent_pk bigint, first_call_at timestamp_ntz, last_call_at timestamp_ntz, "
+            "agent_pk bigint, day date, first_call_at timestamp_ntz, last_call_at timestamp_ntz, "
             "call_count bigint",
-            key=["agent_pk", "first_call_at"],
-            shard=key_shard("agent_pk"),
+            key=["agent_pk", "day", "first_call_at"],
+            shard=week_shard("day"),
         )
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         needed = ["agent_pk", "finished_at"]
-        return filter_required(calls, needed).select(*needed)
+        day = F.col("finished_at").cast("date").alias("day")
+        return filter_required(calls, needed).select(*needed, day)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        gap = F.lit(self._max_gap)
-        spans = batch.groupBy("agent_pk", F.window("finished_at", _duration(self._max_gap))).agg(
-            F.min("finished_at").alias("first_call_at"),
-            F.max("finished_at").alias("last_call_at"),
-            F.count("*").alias("call_count"),
-        )
-        agents = batch.groupBy("agent_pk").agg(F.min("finished_at").alias("earliest"))
-        shards = self.sessions.shards_of(batch)
-        reopened = (
-            self.sessions.lookup(agents.select("agent_pk"), shards, batch_id)
-            .join(agents, "agent_pk")
-            .where(F.col("last_call_at") + gap >= F.col("earliest"))
-            .drop("earliest")
-        )
-        in_order = Window.partitionBy("agent_pk").orderBy("first_call_at")
+    def _join_spans(self, spans: DataFrame, *keys: str) -> DataFrame:
+        """Join the spans of each key that overlap or lie at most ``max_gap`` apart."""
+        in_order = Window.partitionBy(*keys).orderBy("first_call_at")
         busy_until = F.max("last_call_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        merged = (
-            reopened.unionByName(spans.drop("window"))
-            .withColumn("after_break", F.col("first_call_at") > busy_until + gap)
+        after_break = F.col("first_call_at") > busy_until + F.lit(self._max_gap)
+        return (
+            spans.withColumn("after_break", after_break)
             .withColumn("session_no", F.count_if("after_break").over(in_order))
-            .groupBy("agent_pk", "session_no")
+            .groupBy(*keys, "session_no")
             .agg(
                 F.min("first_call_at").alias("first_call_at"),
                 F.max("last_call_at").alias("last_call_at"),
                 F.sum("call_count").alias("call_count"),
             )
+            .drop("session_no")
         )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        workday = ["agent_pk", "day"]
+        spans = batch.groupBy(*workday, F.window("finished_at", _duration(self._max_gap))).agg(
+            F.min("finished_at").alias("first_call_at"),
+            F.max("finished_at").alias("last_call_at"),
+            F.count("*").alias("call_count"),
+        )
+        shards = self.sessions.shards_of(batch)
+        reopened = self.sessions.lookup(batch.select(*workday), shards, batch_id)
+        merged = self._join_spans(reopened.unionByName(spans.drop("window")), *workday)
         self.sessions.upsert(merged, batch_id, removed=reopened)
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        return self._join_spans(self.sessions.read(), "agent_pk")
 
 
 def stream_call_counts(

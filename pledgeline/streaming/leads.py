@@ -9,14 +9,15 @@ from pledgeline.functions.amounts import read_amount
 from pledgeline.functions.dates import local_time, parse_date
 from pledgeline.functions.outcomes import first_match
 from pledgeline.operators.filters import filter_required
-from pledgeline.operators.joins import join_splittable
+from pledgeline.operators.joins import join_splittable, new_rows
 from pledgeline.plans.calls import FIRST_CALL_DEADLINE
 from pledgeline.plans.quality import has_bad_amount, lead_faults
 from pledgeline.settings import DEFAULT_RUN, RunSettings
 from pledgeline.sources.schemas import SCHEMAS
 from pledgeline.sources.tables import Source, open_tables
 from pledgeline.streaming.job import StreamJob, interleave, rows_from
-from pledgeline.streaming.tables import BatchTable, KeyedTable, key_shard
+from pledgeline.streaming.shards import key_shard
+from pledgeline.streaming.tables import BatchTable, KeyedTable
 
 ACCEPTED = "accepted"
 
@@ -32,13 +33,13 @@ class LeadIntake(StreamJob):
             "lead_pk bigint, result_id string, recruiter string, recruited_on date, amount int, "
             "amount_override int, note string, eligibility_marker string, sys_status int, "
             "last_result_code string, last_call_pk bigint, imported_at timestamp_ntz",
-            shard=key_shard("lead_pk"),
+            shard=key_shard(spark, "lead_pk"),
         )
         self.quarantine = BatchTable(
             spark,
             f"{self.path}/quarantine",
             f"{SCHEMAS['leads'].toDDL()}, verdict string",
-            shard=key_shard("lead_pk"),
+            shard=key_shard(spark, "lead_pk"),
         )
 
     def prepare(self, leads: DataFrame) -> DataFrame:
@@ -68,9 +69,12 @@ class LeadIntake(StreamJob):
 class UncalledLeads(StreamJob):
     """Alerts for eligible leads that got no call between their import and their deadline.
 
-    An arriving lead is checked once against the calls so far, and waits in a table if none was
-    timely. A timely call takes it out again, however late that call is logged. The alerts are the
-    waiting leads whose deadline has passed, so they follow ``as_of`` without any new input.
+    An arriving lead is checked once against the calls that came before it, and waits in a table if
+    none was timely. A timely call takes it out again, however late that call is logged. The alerts
+    are the waiting leads whose deadline has passed, so they follow ``as_of`` without new input.
+
+    A call whose lead has arrived is judged at once and not stored, so those of a catch-all lead do
+    not pile up. Early calls are read only by a batch that brings a lead of their shard.
     """
 
     def __init__(
@@ -78,9 +82,10 @@ class UncalledLeads(StreamJob):
     ) -> None:
         super().__init__(spark, path)
         self._as_of = settings.as_of
-        shard = key_shard("lead_pk")
-        self.calls = BatchTable(
-            spark, f"{self.path}/calls", "lead_pk bigint, finished_at timestamp_ntz", shard
+        shard = key_shard(spark, "lead_pk")
+        self.arrived = BatchTable(spark, f"{self.path}/arrived", "lead_pk bigint", shard)
+        self.early_calls = BatchTable(
+            spark, f"{self.path}/early_calls", "lead_pk bigint, finished_at timestamp_ntz", shard
         )
         self.waiting = KeyedTable(
             spark,
@@ -91,11 +96,13 @@ class UncalledLeads(StreamJob):
         )
 
     def prepare(self, leads: DataFrame, calls: DataFrame) -> DataFrame:
-        eligible = filter_required(leads, ["result_id", "eligibility_marker", "imported_at"])
-        due_at = F.col("imported_at") + F.lit(FIRST_CALL_DEADLINE)
+        """A lead that is not eligible has no ``due_at``; it only shows that its key has come."""
+        is_eligible = F.col("result_id").isNotNull() & F.col("eligibility_marker").isNotNull()
+        due_at = F.when(is_eligible, F.col("imported_at") + F.lit(FIRST_CALL_DEADLINE))
+        call = self.early_calls.columns
         return interleave(
-            leads=eligible.select("lead_pk", "result_id", due_at.alias("due_at")),
-            calls=filter_required(calls.select(*self.calls.columns), self.calls.columns),
+            leads=leads.select("lead_pk", "result_id", due_at.alias("due_at")),
+            calls=filter_required(calls.select(*call), call),
         )
 
     def _served(self, leads: DataFrame, calls: DataFrame) -> DataFrame:
@@ -106,17 +113,20 @@ class UncalledLeads(StreamJob):
         return called.select(*leads.columns).distinct()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        shards = self.waiting.shards_of(batch)
         new_leads = rows_from(batch, "leads").select(*self.waiting.columns)
-        new_calls = rows_from(batch, "calls").select(*self.calls.columns)
-        all_calls = self.calls.read(shards, before=batch_id).union(new_calls)
-        rung_now = self.waiting.lookup(new_calls.select("lead_pk"), shards, batch_id)
+        new_calls = rows_from(batch, "calls").select(*self.early_calls.columns)
+        lead_shards, call_shards = map(self.waiting.shards_of, (new_leads, new_calls))
+        eligible = filter_required(new_leads, ["due_at"])
+        their_calls = self.early_calls.read(lead_shards, before=batch_id).union(new_calls)
+        rung_now = self.waiting.lookup(new_calls.select("lead_pk"), call_shards, batch_id)
         self.waiting.upsert(
-            new_leads.join(self._served(new_leads, all_calls), "lead_pk", "anti"),
+            eligible.join(self._served(eligible, their_calls), "lead_pk", "anti"),
             batch_id,
             removed=self._served(rung_now, new_calls),
         )
-        self.calls.append(new_calls, batch_id)
+        self.arrived.append(new_leads, batch_id)
+        known = self.arrived.read(call_shards, before=batch_id + 1)
+        self.early_calls.append(new_rows(new_calls, known, ["lead_pk"], new_calls), batch_id)
 
     def read(self) -> DataFrame:
         return self.waiting.read().where(F.col("due_at") <= local_time(self._as_of))

@@ -12,6 +12,7 @@ from pledgeline.plans.orders import branch_names, client_orders, order_status_la
 from pledgeline.settings import DEFAULT_RUN, RunSettings
 from pledgeline.sources.tables import Source, Tables, open_tables
 from pledgeline.streaming.job import StreamJob
+from pledgeline.streaming.shards import id_shard
 from pledgeline.streaming.tables import KeyedTable
 
 
@@ -37,6 +38,7 @@ class LatestOrders(StreamJob):
             "result_id string, ordered_at timestamp_ntz, crm_status string, branch string, "
             "order_status_id bigint, branch_id bigint",
             key=["result_id"],
+            shard=id_shard(self.spark, "result_id"),
             precedence=self._latest_first,
         )
 

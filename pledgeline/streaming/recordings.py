@@ -14,7 +14,8 @@ from pledgeline.plans.dialer import RECORDING_KEY
 from pledgeline.settings import DEFAULT_RUN, RunSettings
 from pledgeline.sources.tables import Source, open_tables
 from pledgeline.streaming.job import StreamJob, interleave, rows_from
-from pledgeline.streaming.tables import BatchTable, KeyedTable, key_shard
+from pledgeline.streaming.shards import key_shard
+from pledgeline.streaming.tables import BatchTable, KeyedTable
 
 _TAKE = [*RECORDING_KEY, "ended_at", "recording_name"]
 
@@ -36,7 +37,7 @@ class RecordingCatalogue(StreamJob):
             f"{self.path}/catalogue",
             "call_pk bigint, project_pk bigint, ended_at timestamp_ntz, "
             "recording_name string, recording_url string",
-            shard=key_shard("call_pk"),
+            shard=key_shard(spark, "call_pk"),
         )
 
     def prepare(self, recordings: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ class RecordingMatches(StreamJob):
     ) -> None:
         super().__init__(spark, path)
         self._tolerance = tolerance
-        shard = key_shard("call_pk")
+        shard = key_shard(spark, "call_pk")
         call = "call_pk bigint, finished_at timestamp_ntz"
         recording = "ended_at timestamp_ntz, file_name string"
         self.calls = BatchTable(spark, f"{self.path}/calls", f"{call}, project_pk bigint", shard)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pledgeline.operators.filters import filter_lookback_instant, filter_required
 from pledgeline.operators.joins import existing_rows
 from pledgeline.operators.upsert import POSITION, next_position
-from pledgeline.plans.dialer import lead_details, repeat_call_counts
+from pledgeline.plans.dialer import call_details, eligible_leads, lead_details, repeat_call_counts
 from pledgeline.plans.orders import order_summary
 from pledgeline.plans.report import lead_report, one_row_per_id, report_from_details
 from pledgeline.plans.sync import merge_report
@@ -20,6 +20,7 @@ from pledgeline.sinks.sheets import KEY, open_sheet
 from pledgeline.sources.tables import Source, Tables, open_tables
 from pledgeline.streaming.arrivals import replay_rows
 from pledgeline.streaming.job import StreamJob
+from pledgeline.streaming.shards import ShardedLookup, id_shard, key_shard
 from pledgeline.streaming.tables import BatchTable
 
 
@@ -63,33 +64,48 @@ class IncrementalSync(StreamJob):
 class LeadSync(IncrementalSync):
     """Keeps the sheet showing the report of all leads that have arrived; other tables stand still.
 
-    Leads that share an id may arrive in different batches. Each lead is joined to its call data
-    once and kept, and a batch reports afresh on just the ids that it brings.
+    What those tables say about each call, lead and id is worked out once per start and stored in
+    shards, of which a batch reads those that its leads point at. Leads that share an id may arrive
+    in different batches, so each is kept with its call data, filed by id, and a batch reports
+    afresh on just the ids that it brings.
     """
 
     _details: BatchTable | None = None
 
     @cached_property
-    def _call_counts(self) -> DataFrame:
-        return materialize(repeat_call_counts(self._tables["calls"]), "call-counts")
+    def _calls(self) -> ShardedLookup:
+        return ShardedLookup(call_details(self._tables), key_shard(self.spark, "call_pk"), "calls")
 
     @cached_property
-    def _orders(self) -> DataFrame:
-        return materialize(order_summary(self._tables, self._settings), "order-summary")
+    def _call_counts(self) -> ShardedLookup:
+        counts = repeat_call_counts(self._tables)
+        return ShardedLookup(counts, key_shard(self.spark, "lead_pk"), "call-counts")
+
+    @cached_property
+    def _orders(self) -> ShardedLookup:
+        orders = order_summary(self._tables, self._settings)
+        return ShardedLookup(orders, id_shard(self.spark, KEY), "order-summary")
 
     def prepare(self, leads: DataFrame) -> DataFrame:
         return leads
 
     def report_for(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        leads = eligible_leads(batch, self._settings)
         arrived = lead_details(
-            batch, self._tables, self._settings, every_take=True, call_counts=self._call_counts
+            batch,
+            self._tables,
+            self._settings,
+            last_calls=self._calls.around(leads.select(F.col("last_call_pk").alias("call_pk"))),
+            call_counts=self._call_counts.around(leads),
         )
         if self._details is None:
-            self._details = BatchTable(self.spark, f"{self.path}/details", arrived.schema.toDDL())
+            schema, shard = arrived.schema.toDDL(), id_shard(self.spark, KEY)
+            self._details = BatchTable(self.spark, f"{self.path}/details", schema, shard)
         self._details.append(arrived, batch_id)
-        so_far, added = self._details.read(before=batch_id + 1), self._details.read_batch(batch_id)
-        affected = existing_rows(so_far, added, [KEY], salt_from=so_far)
-        return report_from_details(affected, self._orders, self._settings)
+        added = self._details.read_batch(batch_id)
+        nearby = self._details.read(self._details.shards_of(added), before=batch_id + 1)
+        affected = existing_rows(nearby, added, [KEY], salt_from=nearby)
+        return report_from_details(affected, self._orders.around(added), self._settings)
 
 
 def stream_report_sync(

@@ -2,7 +2,9 @@
 
 A batch only ever appends files, and a table takes each batch once. Rows carry the number of their
 batch, so a batch that is repeated after a stop can read the table as it was before. Rows are filed
-in shards, and a batch reads only the shards that its own rows fall in.
+in shards, and a batch reads only the shards that its own rows fall in. A shard's folders are
+merged only with others of their tier, which have been merged equally often. A row is therefore
+rewritten once each time that the history grows by the factor ``max_folders``.
 """
 
 from __future__ import annotations
@@ -18,24 +20,13 @@ from pledgeline.operators.aggregates import dedupe_by_key
 from pledgeline.operators.joins import existing_rows
 from pledgeline.sinks.versioned import VersionedTable, partition_value
 from pledgeline.sources.literals import literal_table
+from pledgeline.streaming.shards import SHARD, keys_per_shard, shards_of
 
-SHARDS = 1_024
-_KEYS_PER_SHARD = 10_000_000
-_SHARD = "shard"
+_TIER = "tier"
 _BATCH = "batch_id"
 _REMOVED = "removed"
 
 
-def key_shard(name: str) -> Column:
-    """Shards by ranges of a key that is handed out in sequence, so recent rows lie together."""
-    return F.pmod(F.floor(F.col(name) / _KEYS_PER_SHARD), SHARDS).cast("int")
-
-
-def month_shard(name: str) -> Column:
-    """Shards by the month of a time."""
-    return F.pmod(F.year(name) * 12 + F.month(name), SHARDS)
-
-
 def _run_id(batch_id: int) -> str:
     return f"batch {batch_id}"
 
@@ -43,7 +34,7 @@ def _run_id(batch_id: int) -> str:
 class BatchTable:
     """A table that grows by the rows of each batch."""
 
-    # A shard is rewritten as one folder once it has gathered this many.
+    # This many folders of one shard and tier are merged into one folder of the next tier.
     max_folders = 16
 
     def __init__(
@@ -53,20 +44,23 @@ class BatchTable:
         self._schema = schema
         self._shard = F.lit(0) if shard is None else shard
         self.columns = T.StructType.fromDDL(schema).names
+        self._layout = {"keys_per_shard": keys_per_shard(spark)}
+        if self._table.last_change().facts not in ({}, self._layout):
+            raise ValueError(f"{path} was filed with {self._table.last_change().facts}")
 
     def shards_of(self, rows: DataFrame) -> list[int]:
-        """The shards that ``rows`` belong to, of which there are at most ``SHARDS``."""
-        return [shard for (shard,) in rows.select(self._shard).distinct().collect()]
+        """The shards that ``rows`` belong to."""
+        return shards_of(rows, self._shard)
 
     def _log(self, shards: Collection[int] | None, before: int | None) -> DataFrame:
         if self._table.last_write() is None:
-            schema = f"{self._schema}, {_BATCH} bigint, {_SHARD} int"
+            schema = f"{self._schema}, {_BATCH} bigint"
             return literal_table(self._table.spark, [], schema)
         rows = self._table.read(shards)
         return rows if before is None else rows.where(F.col(_BATCH) < before)
 
-    def _condense(self, log: DataFrame) -> DataFrame:
-        """The stored rows that still count."""
+    def _condense(self, log: DataFrame, partial_shards: Collection[int] = ()) -> DataFrame:
+        """The rows that still count. Of the ``partial_shards``, ``log`` lacks some older rows."""
         return log
 
     def read(self, shards: Collection[int] | None = None, before: int | None = None) -> DataFrame:
@@ -91,16 +85,27 @@ class BatchTable:
         filed = rows.select(
             *(F.col(f.name).cast(f.dataType) for f in T.StructType.fromDDL(self._schema)),
             F.lit(batch_id).cast("bigint").alias(_BATCH),
-            self._shard.alias(_SHARD),
+            self._shard.alias(SHARD),
+            F.lit(0).alias(_TIER),
         )
-        self._table.append(run_id, self._table.stage(filed, [_SHARD]))
+        self._table.append(run_id, self._table.stage(filed, [SHARD, _TIER]), self._layout)
 
     def _merge_crowded_shards(self, run_id: str) -> None:
-        folders = Counter(partition_value(folder) for folder in self._table.folders())
-        crowded = [int(shard) for shard, count in folders.items() if count >= self.max_folders]
-        if crowded:
-            merged = self._table.stage(self._condense(self._log(crowded, None)), [_SHARD])
-            self._table.replace(run_id, merged, partitions=crowded)
+        places = {
+            folder: (int(partition_value(folder)), int(partition_value(folder, 1)))
+            for folder in self._table.folders()
+        }
+        sizes = Counter(places.values())
+        crowded = [place for place, size in sizes.items() if size >= self.max_folders]
+        # Each crowded shard is merged up to its highest crowded tier; higher ones hold older rows.
+        if not (tops := dict(sorted(crowded))):
+            return
+        folders = [name for name, (shard, tier) in places.items() if tier <= tops.get(shard, -1)]
+        partial_shards = {shard for shard, tier in sizes if tier > tops.get(shard, tier)}
+        next_tiers = F.map_from_arrays(F.lit(list(tops)), F.lit([t + 1 for t in tops.values()]))
+        merged = self._condense(self._table.read_folders(folders), partial_shards)
+        write = self._table.stage(merged.withColumn(_TIER, next_tiers[self._shard]), [SHARD, _TIER])
+        self._table.commit(run_id, write, folders, self._layout)
 
 
 class KeyedTable(BatchTable):
@@ -124,9 +129,9 @@ class KeyedTable(BatchTable):
         self._key = key
         self._order = [*precedence, F.desc(_BATCH), _REMOVED]
 
-    def _condense(self, log: DataFrame) -> DataFrame:
+    def _condense(self, log: DataFrame, partial_shards: Collection[int] = ()) -> DataFrame:
         latest = dedupe_by_key(log, self._key, self._order)
-        return latest.where(~F.col(_REMOVED))
+        return latest.where(~F.col(_REMOVED) | self._shard.isin(*partial_shards))
 
     def lookup(self, keys: DataFrame, shards: Collection[int], before: int) -> DataFrame:
         """The rows that earlier batches left for ``keys``, which has some or all key columns."""

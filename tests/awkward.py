@@ -156,6 +156,15 @@ def _grids(draw: _Draw) -> list[dict]:
     return draw.sample(rows, len(rows))
 
 
+def _edited(draw: _Draw, sheet: list[dict]) -> list[dict]:
+    """The sheet after readers have retyped cells, and deleted, pasted and moved rows."""
+    rows = []
+    for row in sheet:
+        retyped = draw.sample(SHEET_CELLS, draw.choice([0, 0, 0, 1, 3]))
+        rows += [row | {name: draw.cell(name) for name in retyped}] * draw.choice([0, 1, 1, 1, 2])
+    return _numbered(draw.sample(rows, len(rows)), "row_pos", first=2)
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """All source tables, as lists of rows."""
     draw = _Draw(seed)
@@ -215,7 +224,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for _ in range(16)
     ]
     code_columns = ("campaign_id", "result_code", "export_code", "caption")
-    return {
+    tables = {
         "leads": _numbered(draw.with_copies(leads), "lead_pk", first=-2),
         "calls": _numbered(draw.with_copies(calls), "call_pk", first=-2),
         "recordings": draw.with_copies(recordings),
@@ -229,3 +238,4 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "report_sheet": _numbered(draw.with_copies(sheet), "row_pos", first=2, step=3),
         "sheet_grids": _grids(draw),
     }
+    return tables | {"report_sheet_edited": _edited(draw, tables["report_sheet"])}

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from csv import DictWriter
+from csv import DictWriter, reader
+from datetime import date, datetime
 
 import pytest
 
@@ -13,6 +14,7 @@ from pledgeline.plans.orders_sql import statuses_since
 from pledgeline.plans.sheet import import_sheet
 from pledgeline.plans.sync_sql import REPORT_SYNC, SYNC_AUDIT_SUMMARY
 from pledgeline.sinks.versioned import VersionedTable
+from pledgeline.sources.jdbc import range_predicates
 from pledgeline.sources.schemas import DISPLAY_HEADERS
 from pledgeline.sources.tables import Tables
 from tests.support import assert_matches_sql, tuples, write_tables
@@ -53,6 +55,10 @@ def test_taking_over_a_spreadsheet_and_syncing_it_from_databases(spark, database
         (3, "77", "GG", "yes"),
     ]
 
+    main(["export", f"{tmp_path}/sheet", f"{tmp_path}/csv", "--display-headers"])
+    with next(tmp_path.glob("csv/*.csv")).open(newline="") as file:
+        assert next(reader(file)) == ["row_pos", *writer.fieldnames, "manual_note"]
+
 
 def test_running_a_job_by_name(spark, awkward, tmp_path):
     saved = str(tmp_path / "result")
@@ -78,3 +84,19 @@ def test_database_credentials_come_from_the_environment(tmp_path, monkeypatch):
     (tmp_path / "databases.json").write_text(json.dumps({"leads": entry}))
     tables = read_database_file(str(tmp_path / "databases.json"))
     assert tables["leads"].properties["password"] == "hunter2"
+
+
+@pytest.mark.parametrize(
+    ("given", "low"),
+    [
+        ([1, 9], 1),
+        (["2025-01-01", "2025-01-09"], date(2025, 1, 1)),
+        (["2025-01-01T08:30", "2025-01-09 00:00:00"], datetime(2025, 1, 1, 8, 30)),
+    ],
+)
+def test_bounds_may_be_numbers_dates_or_times(tmp_path, given, low):
+    entry = {"url": "jdbc:x", "table": "t", "range_column": "c", "bounds": given}
+    (tmp_path / "databases.json").write_text(json.dumps({"calls": entry}))
+    bounds = read_database_file(str(tmp_path / "databases.json"))["calls"].bounds
+    assert bounds[0] == low
+    assert len(range_predicates("c", *bounds, 4)) == 4

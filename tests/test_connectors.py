@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from dataclasses import replace
 from datetime import date, datetime
+from fnmatch import fnmatch
 from itertools import product
 
 import pytest
@@ -14,14 +15,18 @@ from pyspark.sql import functions as F
 from pledgeline.plans.report import lead_report
 from pledgeline.plans.report_sql import LEAD_REPORT
 from pledgeline.plans.sheet import export_sheet, import_sheet
+from pledgeline.plans.staging import window_extract
+from pledgeline.plans.staging_sql import WINDOW_EXTRACT
+from pledgeline.settings import DEFAULT_RUN
 from pledgeline.sinks.versioned import VersionedTable
 from pledgeline.sources import jdbc
-from pledgeline.sources.csv import scan_header_table, write_header_table
+from pledgeline.sources.csv import HeaderMismatchError, scan_header_table, write_header_table
 from pledgeline.sources.schemas import SCHEMAS
 from pledgeline.sources.statements import scan_parameterized_query
 from pledgeline.sources.tables import Tables
+from pledgeline.sources.window import earlier_month_patterns, window_tables
 from tests.awkward import FACE
-from tests.support import assert_matches_sql, assert_same_rows, frame, tuples
+from tests.support import assert_matches_sql, assert_same_rows, execute, frame, tuples
 
 TRICKY = ['"', ",", "\\", "\n", "\r", " ", "#", "x", "\x00", "\N{ZERO WIDTH NO-BREAK SPACE}"]
 
@@ -61,6 +66,20 @@ def test_files_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_
         scan_header_table(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize(
+    ("header", "other"),
+    [("a,b,", "b,a,"), ("a,a,b", "a,b,a"), ("a,,b", "a,,b,,c")],
+    ids=["blank cell", "repeated cell", "further cells"],
+)
+def test_headers_that_are_no_column_names_must_agree_too(spark, tmp_path, header, other):
+    for name in ("1.csv", "2.csv"):
+        (tmp_path / name).write_text(f"{header}\n1,2,3\n")
+    assert tuples(scan_header_table(spark, str(tmp_path))) == [("1", "2", "3")] * 2
+    (tmp_path / "3.csv").write_text(f"{other}\n2,1,3\n")
+    with pytest.raises(HeaderMismatchError):
+        scan_header_table(spark, str(tmp_path))
+
+
 def test_display_headers_are_understood_on_import(spark, awkward, tmp_path):
     sheet = Tables.from_folder(spark, awkward)["report_sheet"]
     export_sheet(sheet, f"{tmp_path}/out", display_headers=True)
@@ -124,16 +143,62 @@ def test_an_incomplete_snapshot_fails_and_is_not_published(spark, orders, tmp_pa
     assert_same_rows(VersionedTable(spark, tmp_path).read().collect(), ORDERS)
 
 
-def test_the_report_from_a_database_with_other_column_names(spark, awkward, database):
-    files = Tables.from_folder(spark, awkward)
-    sources = {}
-    for name in set(SCHEMAS) - {"report_sheet", "sheet_grids"}:
+@pytest.fixture
+def sources(spark, awkward, database) -> dict[str, jdbc.JdbcTable]:
+    """The dialer and order tables in a database that has other names for their columns."""
+    files, tables = Tables.from_folder(spark, awkward), {}
+    for name in (name for name in SCHEMAS if "sheet" not in name):
         columns = {ours: f"FIELD_{n}" for n, ours in enumerate(files[name].columns)}
-        files[name].withColumnsRenamed(columns).write.jdbc(database, name)
-        sources[name] = jdbc.JdbcTable(database, name, columns=columns)
-    sources["calls"] = replace(sources["calls"], range_column="FIELD_0")
-    report = lead_report(spark, jdbc.database_tables(spark, sources))
-    assert_matches_sql(report, awkward, LEAD_REPORT)
+        files[name].withColumnsRenamed(columns).write.jdbc(database, f"raw_{name}")
+        # Spark stores text as large objects, which this database cannot compare.
+        fields = (
+            f"CAST({theirs} AS VARCHAR(9)) AS {theirs}" if "result_code" in ours else theirs
+            for ours, theirs in columns.items()
+        )
+        view = f"CREATE VIEW {name} AS SELECT {', '.join(fields)} FROM raw_{name}"
+        execute(spark, database, view)
+        tables[name] = jdbc.JdbcTable(database, name, columns=columns)
+    return tables | {"calls": replace(tables["calls"], range_column="FIELD_0")}
+
+
+def test_the_report_from_a_database_with_other_column_names(spark, awkward, sources):
+    whole = jdbc.database_tables(spark, sources)
+    assert_matches_sql(lead_report(spark, whole), awkward, LEAD_REPORT)
+    assert_matches_sql(whole["calls"], awkward, "SELECT * FROM calls")
+
+
+def test_the_databases_filter_and_count_for_one_run(spark, awkward, sources):
+    fetched = window_tables(spark, sources, DEFAULT_RUN)
+    assert_matches_sql(lead_report(spark, fetched), awkward, LEAD_REPORT)
+    assert_matches_sql(window_extract(spark, fetched), awkward, WINDOW_EXTRACT)
+
+    orders, leads = fetched["crm_orders"].collect(), fetched["leads"].collect()
+    assert min(order.ordered_at for order in orders) == datetime(2024, 12, 23)
+    assert {order.client_project_id for order in orders} == {1, 2}
+    for lead in leads:
+        assert None not in (lead.result_id, lead.eligibility_marker)
+        assert lead.imported_at < datetime(2025, 1, 21)
+        assert lead.last_result_code not in (None, "555", " 100")
+        assert lead.recruited_on_raw not in ("1-1-2021", "29-2-2024")
+    for name in ("calls", "recordings"):
+        named = {lead.last_call_pk for lead in leads}
+        assert {row.call_pk for row in fetched[name].collect()} <= named
+
+
+def test_a_failing_database_fails_the_extract(spark, sources, tmp_path):
+    broken = sources | {"calls": replace(sources["calls"], table="gone")}
+    with pytest.raises(Exception, match="(?i)gone"):
+        window_extract(spark, window_tables(spark, broken, DEFAULT_RUN), output_path=str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+
+
+@pytest.mark.parametrize("first_day", [date(2024, 12, 24), date(2025, 1, 1), date.min])
+def test_date_patterns_hold_back_exactly_the_earlier_months(first_day):
+    patterns = [p.replace("%", "*").replace("_", "?") for p in earlier_month_patterns(first_day)]
+    years = (1, 1999, 2019, 2023, 2024, 2025, 3000)
+    for year, month, width in product(years, range(1, 13), (1, 2)):
+        is_held_back = any(fnmatch(f"11-{month:0{width}}-{year:04}", p) for p in patterns)
+        assert is_held_back == ((year, month) < (first_day.year, first_day.month))
 
 
 def test_credentials_stay_out_of_messages():

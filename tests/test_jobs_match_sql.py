@@ -13,12 +13,14 @@ from pledgeline.catalog import JOBS, JOBS_BY_TOPIC
 from pledgeline.plans import (
     calls_sql,
     dialer_sql,
+    edits_sql,
     identity_sql,
     orders_sql,
     quality_sql,
     recruitment_sql,
     report_sql,
     sheet_sql,
+    staging_sql,
     steps_sql,
     sync_sql,
     worksheets_sql,
@@ -29,6 +31,7 @@ from tests.support import AS_IF_LARGE, assert_matches_sql, configured, plan_of,
 SQL_MODULES = (
     calls_sql,
     dialer_sql,
+    edits_sql,
     identity_sql,
     orders_sql,
     quality_sql,
@@ -36,6 +39,7 @@ SQL_MODULES = (
     report_sql,
     results_sql,
     sheet_sql,
+    staging_sql,
     steps_sql,
     sync_sql,
     worksheets_sql,

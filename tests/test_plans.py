@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from pledgeline.operators.joins import join_splittable, latest_per_group
 from pledgeline.operators.ordering import assign_row_positions, number_within_groups
-from pledgeline.operators.skew import HOT_KEY_ROWS_SETTING
+from pledgeline.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_hashes
 from pledgeline.plans.dialer import lead_outcomes
 from pledgeline.plans.orders import orders_by_status
 from pledgeline.plans.report import lead_report
-from tests.support import configured, plan_of
+from pledgeline.plans.sync import report_sync
+from tests.support import configured, counted_work, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -65,11 +66,30 @@ def test_bound_values_reach_the_scan(spark, sample):
     assert "GreaterThanOrEqual(ordered_at,2024-12-23T00:00)" in orders
 
 
-def test_the_report_forces_no_broadcast_and_limits_groups_before_shuffling(spark, sample):
+def test_the_report_forces_no_broadcast_and_reuses_its_partitionings(spark, sample):
     with configured(spark, NO_BROADCAST):
         plan = plan_of(lead_report(spark, sample))
     assert "Broadcast" not in plan
-    assert plan.count(", 1, Partial") == len(re.findall(r"\(\d+\) Window\n", plan)) == 4
+    assert len(re.findall(r"\(\d+\) Exchange\n", plan)) <= 32
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_report_limits_hot_groups_before_shuffling(spark, awkward):
+    plan = plan_of(lead_report(spark, awkward))
+    assert plan.count(", 1, Partial") == len(re.findall(r"AS (recency|_place)#", plan)) == 3
+
+
+def test_a_sync_starts_few_jobs(spark, sample):
+    with counted_work(spark) as work:
+        report_sync(spark, sample)
+    assert work["jobs"] <= 38
+
+
+def test_a_table_is_probed_once_per_key(spark, hot_third):
+    assert len(hot_key_hashes(hot_third, ["key"])) == 1
+    with counted_work(spark) as work:
+        join_splittable(hot_third, hot_third.groupBy("key").count(), ["key"], salt_from=hot_third)
+    assert work["jobs"] == 0
 
 
 def test_classifying_leads_needs_no_shuffle(spark, sample):

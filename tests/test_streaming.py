@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pledgeline.plans.sync_sql import REPORT_SYNC
+from pledgeline.settings import RunSettings
 from pledgeline.sinks.versioned import VersionedTable
 from pledgeline.sources.tables import MissingColumnError, Tables
 from pledgeline.streaming import results_sql as sql
@@ -20,9 +21,19 @@ from pledgeline.streaming.leads import LeadIntake, UncalledLeads
 from pledgeline.streaming.orders import LatestOrders
 from pledgeline.streaming.recordings import RecordingCatalogue, RecordingMatches
 from pledgeline.streaming.report import LeadSync
+from pledgeline.streaming.shards import KEYS_PER_SHARD_SETTING
 from pledgeline.streaming.tables import BatchTable, KeyedTable
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, frame, stopping_at_commit, tuples, write_table
+from tests.support import (
+    assert_matches_sql,
+    configured,
+    counted_work,
+    frame,
+    stopping_at_commit,
+    tuples,
+    write_table,
+    write_tables,
+)
 
 NOON = datetime(2025, 1, 10, 12)
 
@@ -34,7 +45,7 @@ JOBS = {
     RecordingCatalogue: (["recordings"], sql.STREAM_RECORDING_DEDUPE, 2),
     RecordingMatches: (["calls", "recordings"], sql.STREAM_CALL_RECORDING_MATCH, 5),
     LeadIntake: (["leads"], sql.STREAM_LEAD_INTAKE, 3),
-    UncalledLeads: (["leads", "calls"], sql.STREAM_UNCALLED_LEADS, 3),
+    UncalledLeads: (["leads", "calls"], sql.STREAM_UNCALLED_LEADS, 5),
     LatestOrders: (["crm_orders"], sql.STREAM_CRM_STATUS_UPSERT, 2),
     LeadSync: (["leads"], sql.INCREMENTAL_SYNC, 4),
 }
@@ -75,7 +86,8 @@ def test_shuffled_arrivals_with_a_stop_halfway_through_a_batch(
 
     def run():
         context = Tables.from_folder(spark, awkward) if kind in (LatestOrders, LeadSync) else spark
-        return kind(context, tmp_path / "job").catch_up(*inbox.streams())
+        with configured(spark, {KEYS_PER_SHARD_SETTING: 50}):
+            return kind(context, tmp_path / "job").catch_up(*inbox.streams())
 
     deliver(slice(0, 150))
     deliver(slice(150, 190))
@@ -169,3 +181,64 @@ def test_a_keyed_table_across_removals_and_merges(spark, tmp_path, monkeypatch):
     assert tuples(table.read(before=2)) == [(1, "a"), (2, "b")]
     assert tuples(table.read(table.shards_of(rows((3, ""))))) == [(1, "a")]
     assert len(VersionedTable(spark, tmp_path).folders()) == 3
+
+
+def test_a_removal_outlives_a_merge_that_leaves_the_removed_row_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchTable, "max_folders", 2)
+    table = KeyedTable(spark, tmp_path, "id bigint", ["id"])
+    for number in range(7):
+        removed = spark.range(1) if number == 2 else None
+        table.upsert(spark.range(number, number + 1), number, removed)
+        assert tuples(table.read()) == list(zip(range(number >= 2, number + 1)))
+    assert len(VersionedTable(spark, tmp_path).folders()) == 3
+
+
+def test_a_table_refuses_another_shard_width(spark, tmp_path):
+    BatchTable(spark, tmp_path, "id bigint").append(spark.range(1), 0)
+    with configured(spark, {KEYS_PER_SHARD_SETTING: 7}), pytest.raises(ValueError, match="filed"):
+        BatchTable(spark, tmp_path, "id bigint")
+
+
+BATCHES, BATCH_LEADS = 9, 20
+
+
+def steady_month(number: int) -> dict[str, list[dict]]:
+    """A month of new leads, each with an order and two calls, beside those of a catch-all lead."""
+    moment = datetime(2024, 1 + number, 10)
+    rows = {"leads": [], "calls": [], "recordings": [], "crm_orders": []}
+    for key in range(number * BATCH_LEADS, (number + 1) * BATCH_LEADS):
+        ids = {"lead_pk": key, "result_id": str(key), "last_call_pk": 3 * key}
+        dates = {"imported_at": moment, "recruited_on_raw": f"{moment:%d-%m-%Y}"}
+        rows["leads"].append({**ids, **dates, "eligibility_marker": "", "last_result_code": "100"})
+        rows["calls"] += [
+            {"call_pk": 3 * key + n, "lead_pk": lead, "agent_pk": key % 10, "finished_at": moment}
+            for n, lead in enumerate((key, key, 0))
+        ]
+        rows["recordings"].append({"call_pk": 3 * key, "project_pk": 1, "ended_at": moment})
+        order = {"external_id": str(key), "client_project_id": 1, "ordered_at": moment}
+        rows["crm_orders"].append(order)
+    return rows
+
+
+@pytest.mark.parametrize("kind", [LeadSync, UncalledLeads, AgentSessions, LatestOrders])
+def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(BatchTable, "max_folders", 2)
+    months = [steady_month(number) for number in range(BATCHES)]
+    sources = {name: [row for month in months for row in month[name]] for name in months[0]}
+    sources["result_codes"] = [{"campaign_id": 18, "result_code": "100"}]
+    sources["client_projects"], sources["crm_clients"] = [{"id": 1, "client_id": 11}], [{"id": 11}]
+    tables = Tables.from_folder(spark, write_tables(tmp_path / "all", sources))
+    options = {} if kind is AgentSessions else {"settings": RunSettings(NOON, days_back=None)}
+    costs = []
+    with configured(spark, {KEYS_PER_SHARD_SETTING: BATCH_LEADS}):
+        job = kind(tables if kind in (LatestOrders, LeadSync) else spark, tmp_path, **options)
+        for number, month in enumerate(months):
+            arrivals = Tables.from_folder(spark, write_tables(tmp_path / str(number), month))
+            batch = job.prepare(*(arrivals[name] for name in JOBS[kind][0]))
+            with counted_work(spark) as work:
+                if kind is LeadSync:
+                    assert job.report_for(batch, number).count() == BATCH_LEADS
+                else:
+                    job.apply(batch, number)
+            costs.append(work["read"] + work["written"])
+    assert 0 < max(costs[2:]) <= 1.2 * costs[1], costs
