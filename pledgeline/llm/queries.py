@@ -39,7 +39,7 @@ def warc_round_trip(spark: SparkSession, folder: str, archive: str | None = None
     """Archive all pages, read the bundles back and describe the payload of each record."""
     archive = archive or scratch_path(spark, "archive")
     write_archive(read_table(spark, folder, "pages"), archive)
-    return describe_payloads(read_archive(spark, archive))
+    return describe_payloads(read_archive(spark, archive)).drop("record_id")
 
 
 def length_bucket_batches(
