@@ -23,17 +23,19 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pledgeline.functions.columns import or_zero
+from pledgeline.llm.frames import join_hot_keys
 from pledgeline.llm.shingles import SKETCH_TOKENS, connect_sketches
 from pledgeline.llm.tasks import bounded_slices
-from pledgeline.operators.joins import join_splittable
-from pledgeline.scratch import materialize
+from pledgeline.scratch import materialize_narrow
 
 # The first runs are planned for paths of this length; longer ones lead to more runs.
 _USUAL_DEPTH = 3
 _COMPARED_AT_ONCE = 8_192
+_LIKENESS_PROBES = 64
 
 
 @dataclass(frozen=True)
@@ -79,23 +81,36 @@ def _children(members: DataFrame, threshold: float) -> DataFrame:
         place = F.pmod(F.xxhash64("path", sample), F.lit(SKETCH_TOKENS)).cast("int")
         return F.xxhash64("path", sample, F.get("sketch", place))
 
-    return members.select(F.explode(F.transform(samples, child)).alias("path"), "set_id")
+    return members.withColumn("path", F.explode(F.transform(samples, child)))
 
 
-def _with_likeness(members: DataFrame, salt_from: DataFrame) -> DataFrame:
-    """Add the smallest set of each bucket as ``hub``, and its sets' mean similarity.
+def _describe_large(members: DataFrame) -> DataFrame:
+    """Each bucket's smallest set, its ``hub``, and the ``likeness`` of its sets.
 
-    Tokens are reduced to random signs. Equal tokens have equal signs and others cancel out, so the
-    square of a place's mean sign estimates how often two sets agree there.
+    That is the mean number of tokens in which two of them agree, estimated from a few arbitrary
+    pairs. It only chooses between splitting a bucket and checking it whole.
     """
-    squares = (f"pow(avg(2 * (hash(sketch[{n}]) & 1) - 1), 2)" for n in range(SKETCH_TOKENS))
-    likeness = (F.expr(" + ".join(squares)) / SKETCH_TOKENS).alias("likeness")
-    buckets = members.groupBy("path").agg(F.min("set_id").alias("hub"), likeness)
-    return join_splittable(members, buckets, ["path"], salt_from=salt_from)
+    draw = F.xxhash64("path", "set_id")
+    probe = F.when(F.pmod(draw, "count") < _LIKENESS_PROBES, F.struct(draw, "sketch"))
+    sketches = F.col("probes.sketch")
 
+    def agreement(one: Column, other: Column) -> Column:
+        return F.array_size(F.array_remove(F.zip_with(one, other, lambda a, b: a == b), False))
 
-def _compare_small(members: DataFrame, agreeing: int) -> DataFrame:
-    """Spanning links between the sets whose sketches are close within a bucket."""
+    pairs = F.array_compact(F.zip_with(sketches, F.slice(sketches, 2, F.size(sketches)), agreement))
+    likeness = F.try_divide(F.aggregate(pairs, F.lit(0), lambda a, b: a + b), F.size(pairs))
+    return (
+        members.groupBy("path")
+        .agg(F.min("set_id").alias("hub"), F.sort_array(F.collect_list(probe)).alias("probes"))
+        .select("path", "hub", or_zero(likeness).alias("likeness"))
+    )
+
+
+def _compare_small(members: DataFrame, sketches: DataFrame, agreeing: int) -> DataFrame:
+    """Spanning links between the sets whose sketches are close within a bucket.
+
+    Most sets are alone in their bucket, and leave before any sketch is fetched.
+    """
 
     def compare(batches):
         for batch in batches:
@@ -107,8 +122,14 @@ def _compare_small(members: DataFrame, agreeing: int) -> DataFrame:
                 linked = np.flatnonzero(roots != np.arange(len(roots)))
                 yield pa.record_batch({"set_id": ids.take(linked), "hub": ids.take(roots[linked])})
 
-    listed = F.collect_list(F.struct("set_id", "sketch")).alias("members")
-    return members.groupBy("path").agg(listed).mapInArrow(compare, "set_id bigint, hub bigint")
+    return (
+        members.withColumn("company", F.count("*").over(Window.partitionBy("path")))
+        .where(F.col("company") > 1)
+        .join(sketches, "set_id")
+        .groupBy("path")
+        .agg(F.collect_list(F.struct("set_id", "sketch")).alias("members"))
+        .mapInArrow(compare, "set_id bigint, hub bigint")
+    )
 
 
 def candidate_links(sets: DataFrame, plan: RecallPlan, bucket_size: int) -> DataFrame:
@@ -118,23 +139,24 @@ def candidate_links(sets: DataFrame, plan: RecallPlan, bucket_size: int) -> Data
     sets of one bucket together.
     """
     sketches = sets.select("set_id", "sketch")
-    is_small = F.col("count") <= bucket_size
-    is_alike = F.col("likeness") >= plan.agreeing / SKETCH_TOKENS
+    is_alike = F.col("likeness") >= plan.agreeing
     small, links, finished, deepest = [], [], 0, _USUAL_DEPTH
     while finished < (needed := plan.runs(deepest)):
         runs = F.sequence(F.lit(finished + 1).cast("bigint"), F.lit(needed))
         splitting, finished = sketches.withColumn("path", F.explode(runs)), needed
         for depth in count(1):
             deepest = max(deepest, depth)
-            members = materialize(_children(splitting, plan.threshold), "paths")
-            shared = members.groupBy("path").count().where(F.col("count") > 1)
-            met = materialize(join_splittable(members, shared, ["path"], salt_from=members), "met")
-            small.append(met.where(is_small))
-            if (large := met.where(~is_small)).isEmpty():
+            members = _children(splitting.select("path", *sketches.columns), plan.threshold)
+            sizes = members.groupBy("path").count()
+            large = materialize_narrow(sizes.where(F.col("count") > bucket_size), "large-buckets")
+            buckets = large.count()
+            small.append(join_hot_keys(members.drop("sketch"), large, "path", buckets, "anti"))
+            if not buckets:
                 break
-            judged = materialize(_with_likeness(large.join(sketches, "set_id"), met), "large")
+            crowd = materialize_narrow(join_hot_keys(members, large, "path", buckets), "crowd")
+            described = materialize_narrow(_describe_large(crowd), "likeness")
+            judged = join_hot_keys(crowd, described, "path", buckets)
             links.append(judged.where(is_alike).select("set_id", "hub"))
-            if (splitting := judged.where(~is_alike)).isEmpty():
-                break
-    in_small = reduce(DataFrame.union, small).join(sketches, "set_id")
-    return reduce(DataFrame.union, links, _compare_small(in_small, plan.agreeing))
+            splitting = judged.where(~is_alike)
+    compared = _compare_small(reduce(DataFrame.unionByName, small), sketches, plan.agreeing)
+    return reduce(DataFrame.union, links, compared)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgeline.functions.columns import ColumnOrName
+from pledgeline.operators.joins import join_splittable
 from pledgeline.operators.ordering import assign_row_positions
 
 # Session setting: the most rows of a few numbers each that are sent to every executor.
@@ -16,13 +17,26 @@ BROADCAST_ROWS_SETTING = "spark.pledgeline.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def _are_few(lookup: DataFrame, rows: int) -> bool:
+    bound = lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
+    return rows <= int(bound)
+
+
 def broadcast_if_few(lookup: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow table of ``rows`` counted rows for broadcast, if they are within the bound.
 
     That spares the texts which it is joined to a shuffle. A larger table is joined by shuffle.
     """
-    bound = int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(lookup) if rows <= bound else lookup
+    return F.broadcast(lookup) if _are_few(lookup, rows) else lookup
+
+
+def join_hot_keys(
+    rows: DataFrame, lookup: DataFrame, key: str, lookup_rows: int, how: str = "inner"
+) -> DataFrame:
+    """Join a narrow table of hot keys: by broadcast if they are within the bound, else salted."""
+    if _are_few(lookup, lookup_rows):
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_splittable(rows, lookup, [key], how, salt_from=rows)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

@@ -21,7 +21,7 @@ from pledgeline.llm.shingles import jaccard_block, merge_roots, min_hashes, shin
 from pledgeline.llm.tasks import map_texts
 from pledgeline.operators.components import connected_components
 from pledgeline.operators.joins import join_aggregate, join_splittable
-from pledgeline.scratch import materialize
+from pledgeline.scratch import materialize_narrow
 
 # What a set weighs in a tile besides its shingles, so that the number of sets is bounded too.
 _SET_SHINGLES = 256
@@ -65,7 +65,8 @@ def _blocks(sets: DataFrame, links: DataFrame, block_shingles: int) -> DataFrame
     components = connected_components(links, "set_id", "hub")
     hubs = components.select("component", "component").distinct()
     members = components.union(hubs).toDF("set_id", "group")
-    members = materialize(members.join(sets.drop("digest", "sketch"), "set_id"), "candidates")
+    described = members.join(sets.drop("digest", "sketch"), "set_id")
+    members = materialize_narrow(described, "candidates")
     blocks = F.ceil(F.sum(F.col("size") + _SET_SHINGLES) / block_shingles)
     fewest = F.least(blocks, F.count("*")).alias("blocks")
     return join_aggregate(members, members, ["group"], [fewest], members).drop("size")
@@ -134,11 +135,11 @@ def jaccard_classes(
     """
     plan = RecallPlan(threshold, recall)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
-    documents = materialize(_sketch_documents(docs, shingle_words), "sketches")
-    sets = materialize(_distinct_sets(documents), "sets")
+    documents = materialize_narrow(_sketch_documents(docs, shingle_words), "sketches")
+    sets = materialize_narrow(_distinct_sets(documents), "sets")
     members = _blocks(sets, candidate_links(sets, plan, bucket_size), block_shingles)
-    exact = _exact_links(docs, materialize(members, "blocks"), shingle_words, threshold)
-    exact = materialize(exact, "links")
+    exact = _exact_links(docs, materialize_narrow(members, "blocks"), shingle_words, threshold)
+    exact = materialize_narrow(exact, "links")
 
     classes = connected_components(exact, "set_id", "root").withColumnRenamed("node", "set_id")
     per_set = (
@@ -162,7 +163,7 @@ def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     classes = jaccard_classes(docs, **settings).join(docs.groupBy("doc_id").count(), "doc_id")
     stays = F.col("doc_id") == F.col("class_id")
     affected = classes.where(~stays | (F.col("count") > 1)).select("doc_id", stays.alias("stays"))
-    affected = materialize(affected, "duplicates")
+    affected = materialize_narrow(affected, "duplicates")
     total, repeated = affected.agg(F.count("*"), F.count_if("stays")).first()
     kept = docs.join(broadcast_if_few(affected.select("doc_id"), total), "doc_id", "anti")
     if repeated:
