@@ -30,7 +30,7 @@ from pledgeline.functions.columns import or_zero
 from pledgeline.llm.frames import join_hot_keys
 from pledgeline.llm.shingles import SKETCH_TOKENS, connect_sketches
 from pledgeline.llm.tasks import bounded_slices
-from pledgeline.scratch import materialize_narrow
+from pledgeline.scratch import materialize
 
 # The first runs are planned for paths of this length; longer ones lead to more runs.
 _USUAL_DEPTH = 3
@@ -148,13 +148,13 @@ def candidate_links(sets: DataFrame, plan: RecallPlan, bucket_size: int) -> Data
             deepest = max(deepest, depth)
             members = _children(splitting.select("path", *sketches.columns), plan.threshold)
             sizes = members.groupBy("path").count()
-            large = materialize_narrow(sizes.where(F.col("count") > bucket_size), "large-buckets")
+            large = materialize(sizes.where(F.col("count") > bucket_size), "large-buckets")
             buckets = large.count()
             small.append(join_hot_keys(members.drop("sketch"), large, "path", buckets, "anti"))
             if not buckets:
                 break
-            crowd = materialize_narrow(join_hot_keys(members, large, "path", buckets), "crowd")
-            described = materialize_narrow(_describe_large(crowd), "likeness")
+            crowd = materialize(join_hot_keys(members, large, "path", buckets), "crowd")
+            described = materialize(_describe_large(crowd), "likeness")
             judged = join_hot_keys(crowd, described, "path", buckets)
             links.append(judged.where(is_alike).select("set_id", "hub"))
             splitting = judged.where(~is_alike)

@@ -1,14 +1,13 @@
 """The Jaccard self-join of documents on word shingles, and the removal of near duplicates.
 
 Documents with the same shingles are first reduced to one set, so any number of copies costs one
-row. The chosen-path method then gathers the sets into candidate groups. Within each group exact
-similarities are computed in tiles of bounded size, which pass on link counts and spanning links
-but never the pairs. Counting links takes time quadratic in a group's different sets.
+row. The chosen-path method then gathers the sets into candidate groups, within which similarities
+are computed exactly. Counting every link takes time quadratic in a group's different sets; removing
+duplicates needs only the classes, and skips the pairs that are known to share one.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -17,14 +16,12 @@ from pyspark.sql import functions as F
 from pledgeline.functions.columns import column, or_blank, or_zero
 from pledgeline.llm.chosen_path import RecallPlan, candidate_links
 from pledgeline.llm.frames import broadcast_if_few
-from pledgeline.llm.shingles import jaccard_block, merge_roots, min_hashes, shingle_sets
+from pledgeline.llm.shingles import min_hashes, shingle_sets
 from pledgeline.llm.tasks import map_texts
+from pledgeline.llm.tiles import Tiling
 from pledgeline.operators.components import connected_components
-from pledgeline.operators.joins import join_aggregate, join_splittable
-from pledgeline.scratch import materialize_narrow
-
-# What a set weighs in a tile besides its shingles, so that the number of sets is bounded too.
-_SET_SHINGLES = 256
+from pledgeline.operators.joins import join_splittable
+from pledgeline.scratch import materialize, materialize_narrow
 
 
 def _text_hash() -> Column:
@@ -60,57 +57,12 @@ def _distinct_sets(documents: DataFrame) -> DataFrame:
     return sets.select("digest", "copies", "first.*")
 
 
-def _blocks(sets: DataFrame, links: DataFrame, block_shingles: int) -> DataFrame:
-    """The linked sets, each in one of the ``blocks`` that its candidate ``group`` is cut into."""
+def _candidate_groups(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The linked sets, each with the ``group`` of all that it is connected to."""
     components = connected_components(links, "set_id", "hub")
     hubs = components.select("component", "component").distinct()
     members = components.union(hubs).toDF("set_id", "group")
-    described = members.join(sets.drop("digest", "sketch"), "set_id")
-    members = materialize_narrow(described, "candidates")
-    blocks = F.ceil(F.sum(F.col("size") + _SET_SHINGLES) / block_shingles)
-    fewest = F.least(blocks, F.count("*")).alias("blocks")
-    return join_aggregate(members, members, ["group"], [fewest], members).drop("size")
-
-
-def _count_tile(members: list[dict], low: int, high: int, threshold: float) -> np.ndarray:
-    """Rows of (set, smallest connected set, linked documents) between two blocks of a group."""
-    members.sort(key=lambda member: member["set_id"])
-    ids, copies, blocks = (np.array([m[n] for m in members]) for n in ("set_id", "copies", "block"))
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    sets = [np.frombuffer(member["shingles"], np.uint64) for member in members]
-    linked = (jaccard_block(sets, left, right) >= threshold) & (left[:, None] != right)
-    links = np.zeros_like(ids)
-    links[left], links[right] = linked @ copies[right], copies[left] @ linked
-    rows, columns = np.nonzero(linked)
-    roots = merge_roots(np.arange(len(ids)), left[rows], right[columns])
-    return np.column_stack([ids, ids[roots], links])[links > 0]
-
-
-def _exact_links(docs: DataFrame, members: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Per tile and set with links: ``set_id``, a ``root`` it is connected to, and its ``links``."""
-
-    def shingle_chunks(chunks):
-        for texts in chunks:
-            yield pa.array([shingles.tobytes() for shingles in shingle_sets(texts, width)])
-
-    def count_tiles(batches):
-        for batch in filter(len, batches):
-            tiles = zip(batch["members"], batch["low"].to_pylist(), batch["high"].to_pylist())
-            rows = [_count_tile(tile.as_py(), low, high, threshold) for tile, low, high in tiles]
-            yield pa.record_batch(list(np.concatenate(rows).T), ["set_id", "root", "links"])
-
-    texts = docs.select(F.col("doc_id").alias("set_id"), _text_hash(), "text")
-    member = F.struct("set_id", "copies", "block", "shingles")
-    return (
-        texts.join(broadcast_if_few(members, members.count()), ["set_id", "text_hash"])
-        .withColumn("shingles", map_texts(shingle_chunks, "text", "binary"))
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("group", "low", "high")
-        .agg(F.collect_set(member).alias("members"))
-        .mapInArrow(count_tiles, "set_id bigint, root bigint, links bigint")
-    )
+    return materialize_narrow(members.join(sets.drop("digest", "sketch"), "set_id"), "candidates")
 
 
 def jaccard_classes(
@@ -120,8 +72,9 @@ def jaccard_classes(
     recall: float = 0.999,
     bucket_size: int = 1_024,
     block_shingles: int = 250_000,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Each ``doc_id`` with its ``class_id`` and its number of links, ``n_links``.
+    """Each ``doc_id`` with its ``class_id`` and, if ``count_links``, its ``n_links``.
 
     Two documents are linked if the Jaccard index of their word shingles is at least ``threshold``.
     Every link is checked exactly, and one right at the threshold is found with a chance of at
@@ -135,22 +88,22 @@ def jaccard_classes(
     """
     plan = RecallPlan(threshold, recall)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
-    documents = materialize_narrow(_sketch_documents(docs, shingle_words), "sketches")
-    sets = materialize_narrow(_distinct_sets(documents), "sets")
-    members = _blocks(sets, candidate_links(sets, plan, bucket_size), block_shingles)
-    exact = _exact_links(docs, materialize_narrow(members, "blocks"), shingle_words, threshold)
-    exact = materialize_narrow(exact, "links")
-
-    classes = connected_components(exact, "set_id", "root").withColumnRenamed("node", "set_id")
-    per_set = (
-        sets.join(exact.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-        .join(classes, "set_id", "left")
-        .select(
-            "digest",
-            F.coalesce("component", "set_id").alias("class_id"),
-            (or_zero("links") + F.col("copies") - 1).alias("n_links"),
-        )
-    )
+    documents = materialize(_sketch_documents(docs, shingle_words), "sketches")
+    sets = materialize(_distinct_sets(documents), "sets")
+    members = _candidate_groups(sets, candidate_links(sets, plan, bucket_size))
+
+    tiling = Tiling(shingle_words, threshold, block_shingles)
+    texts = docs.select(F.col("doc_id").alias("set_id"), _text_hash(), "text")
+    results = [F.coalesce("component", "set_id").alias("class_id")]
+    if count_links:
+        links = tiling.count_links(texts, members, is_open=F.lit(True))
+        totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
+        sets = sets.join(totals, "set_id", "left")
+        results.append((or_zero("links") + F.col("copies") - 1).alias("n_links"))
+    else:
+        links = tiling.span_classes(texts, members)
+    classes = connected_components(links, "set_id", "root").withColumnRenamed("node", "set_id")
+    per_set = sets.join(classes, "set_id", "left").select("digest", *results)
     membership = documents.select("doc_id", "digest")
     return join_splittable(membership, per_set, ["digest"], salt_from=documents).drop("digest")
 
@@ -160,7 +113,8 @@ def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
 
     All columns pass through. Rows without an id belong to no class and are all kept.
     """
-    classes = jaccard_classes(docs, **settings).join(docs.groupBy("doc_id").count(), "doc_id")
+    rows_per_id = docs.groupBy("doc_id").count()
+    classes = jaccard_classes(docs, count_links=False, **settings).join(rows_per_id, "doc_id")
     stays = F.col("doc_id") == F.col("class_id")
     affected = classes.where(~stays | (F.col("count") > 1)).select("doc_id", stays.alias("stays"))
     affected = materialize_narrow(affected, "duplicates")
