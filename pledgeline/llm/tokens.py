@@ -5,10 +5,11 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
+from functools import cache, lru_cache
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column
 
@@ -22,6 +23,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WORD_START = re.compile(r" (?=\S)")
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_LENGTH = 64
+# The tokenizer's own splitter runs out of stack on a million spaces; longer parts are split here.
+_SPLITTER_LIMIT = 100_000
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -41,19 +44,25 @@ def token_count(text: ColumnOrName, vocabulary: str | None = None) -> Column:
     ranks = read_ranks(vocabulary)
 
     def count_chunks(chunks):
-        encode = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        @cache
+        def encoding(pattern: str) -> tiktoken.Encoding:
+            return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+        def count_part(part: str) -> int:
+            if len(part) < _SPLITTER_LIMIT:
+                return len(encoding(SPLIT_PATTERN).encode_ordinary(part))
+            pieces = regex.findall(SPLIT_PATTERN, part)
+            return sum(len(encoding("(?s).+").encode_ordinary(piece)) for piece in pieces)
 
         def count_word(word: str) -> int:
-            return len(encode(" " + word))
+            return count_part(" " + word)
 
         remembered = lru_cache(_REMEMBERED_WORDS)(count_word)
 
         def count(whole: str) -> int:
             first, *words = _WORD_START.split(whole)
             rest = [remembered(w) if len(w) < _REMEMBERED_LENGTH else count_word(w) for w in words]
-            return len(encode(first)) + sum(rest)
+            return count_part(first) + sum(rest)
 
         for texts in chunks:
             yield pa.array(map(count, texts), pa.int64())
