@@ -61,7 +61,7 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
 
 
 def materialize_narrow(rows: DataFrame, purpose: str) -> DataFrame:
-    """``materialize`` for rows of a few numbers each, such as keys, links and sketches.
+    """``materialize`` for rows of a few numbers each, such as keys and links.
 
     Shuffle partitions are sized for the wide rows of the sources, and would each give a tiny file.
     Here several of them share a task and a file, though never so many that a core stands idle.
