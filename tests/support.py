@@ -154,11 +154,21 @@ def counted_work(spark: SparkSession) -> Iterator[Counter]:
         work.update(read=stage.inputRecords(), written=stage.outputRecords())
 
 
-def execute(spark: SparkSession, database: str, *statements: str) -> None:
-    """Run statements in a database inside the test's own JVM."""
-    connection = spark._jvm.java.sql.DriverManager.getConnection(database)
-    for statement in statements:
-        connection.createStatement().execute(statement)
+def load_database(rows: DataFrame, database: str, table: str, names: Mapping[str, str]) -> None:
+    """Put rows, with columns renamed by ``names``, into a database inside the test's own JVM.
+
+    Spark stores text there as large objects, which cannot be compared. A view gives the result
+    codes the ordinary text type that they have in a real database.
+    """
+    stored = rows.withColumnsRenamed(names)
+    stored.write.jdbc(database, f"raw_{table}")
+    fields = (
+        f'CAST("{theirs}" AS VARCHAR(9)) AS "{theirs}"' if "result_code" in ours else f'"{theirs}"'
+        for ours, theirs in zip(rows.columns, stored.columns)
+    )
+    view = f"CREATE VIEW {table} AS SELECT {', '.join(fields)} FROM raw_{table}"
+    connection = rows.sparkSession._jvm.java.sql.DriverManager.getConnection(database)
+    connection.createStatement().execute(view)
     connection.close()
 
 

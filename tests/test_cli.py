@@ -17,7 +17,7 @@ from pledgeline.sinks.versioned import VersionedTable
 from pledgeline.sources.jdbc import range_predicates
 from pledgeline.sources.schemas import DISPLAY_HEADERS
 from pledgeline.sources.tables import Tables
-from tests.support import assert_matches_sql, tuples, write_tables
+from tests.support import assert_matches_sql, load_database, tuples, write_tables
 from tests.test_report import TABLES as ONE_DONOR
 
 
@@ -38,7 +38,7 @@ def test_sync_then_history_and_export(spark, awkward, tmp_path, capsys):
 def test_taking_over_a_spreadsheet_and_syncing_it_from_databases(spark, database, tmp_path):
     files = Tables.from_folder(spark, write_tables(tmp_path / "files", ONE_DONOR))
     for name in ONE_DONOR:
-        files[name].write.jdbc(database, name)
+        load_database(files[name], database, name, {})
     databases, saved = tmp_path / "databases.json", tmp_path / "saved.csv"
     databases.write_text(json.dumps({name: {"url": database, "table": name} for name in ONE_DONOR}))
     with saved.open("w", newline="") as file:

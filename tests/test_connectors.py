@@ -26,7 +26,7 @@ from pledgeline.sources.statements import scan_parameterized_query
 from pledgeline.sources.tables import Tables
 from pledgeline.sources.window import earlier_month_patterns, window_tables
 from tests.awkward import FACE
-from tests.support import assert_matches_sql, assert_same_rows, execute, frame, tuples
+from tests.support import assert_matches_sql, assert_same_rows, frame, load_database, tuples
 
 TRICKY = ['"', ",", "\\", "\n", "\r", " ", "#", "x", "\x00", "\N{ZERO WIDTH NO-BREAK SPACE}"]
 
@@ -149,14 +149,7 @@ def sources(spark, awkward, database) -> dict[str, jdbc.JdbcTable]:
     files, tables = Tables.from_folder(spark, awkward), {}
     for name in (name for name in SCHEMAS if "sheet" not in name):
         columns = {ours: f"FIELD_{n}" for n, ours in enumerate(files[name].columns)}
-        files[name].withColumnsRenamed(columns).write.jdbc(database, f"raw_{name}")
-        # Spark stores text as large objects, which this database cannot compare.
-        fields = (
-            f"CAST({theirs} AS VARCHAR(9)) AS {theirs}" if "result_code" in ours else theirs
-            for ours, theirs in columns.items()
-        )
-        view = f"CREATE VIEW {name} AS SELECT {', '.join(fields)} FROM raw_{name}"
-        execute(spark, database, view)
+        load_database(files[name], database, name, columns)
         tables[name] = jdbc.JdbcTable(database, name, columns=columns)
     return tables | {"calls": replace(tables["calls"], range_column="FIELD_0")}
 
