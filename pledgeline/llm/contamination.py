@@ -1,13 +1,12 @@
 """Finding benchmark items in documents by latent semantic retrieval.
 
-Documents and items are cut into overlapping passages. Three passes over all documents follow,
-none of which shuffles a text:
-
-1. Count in how many passages each term occurs.
-2. Sketch the TF-IDF matrix of all passages for a randomised SVD. The benchmark's passages together
-   weigh as much as the corpus's, and only terms of the benchmark get a column, since no other term
-   can add to a match.
-3. Compare every passage with every benchmark passage in the latent space, and check those that
+Documents and items are cut into overlapping passages. Two passes over all documents follow, neither
+of which shuffles a text:
+
+1. Count in how many passages each term occurs, and sketch the TF-IDF matrix of all passages for a
+   randomised SVD. The benchmark's passages together weigh as much as the corpus's, and only terms
+   of the benchmark get a column, since no other term can add to a match.
+2. Compare every passage with every benchmark passage in the latent space, and check those that
    come close by their longest common subsequence of words and by the item's answer.
 """
 
@@ -29,7 +28,8 @@ from pledgeline.llm.latent import (
     SparseMatrix,
     gram_product,
     inverse_frequencies,
-    randomised_svd,
+    random_probes,
+    svd_from_sketch,
     unit_rows,
 )
 from pledgeline.llm.subsequences import LeakRules, best_overlap
@@ -54,35 +54,49 @@ def _passages(words: Words) -> tuple[Windows, np.ndarray]:
     return windows, terms
 
 
-def _term_weights(docs: DataFrame) -> np.ndarray:
-    """Each term's inverse frequency among the passages of all documents."""
+class _Vocabulary:
+    """The benchmark's distinct ``terms``, each of which has a column."""
 
-    def count(texts: list[str]) -> np.ndarray:
-        _, terms = _passages(split_words(texts))
-        containing = np.bincount(terms.ravel(), minlength=_TERMS)
-        containing[0] = len(terms)
-        return containing
+    def __init__(self, terms: np.ndarray) -> None:
+        self.terms = np.unique(terms[terms > 0])
+        self._columns = np.full(_TERMS, -1, np.int32)
+        self._columns[self.terms] = np.arange(len(self.terms))
 
-    containing = sum_over_texts(docs, "text", count, (_TERMS,), np.int64)
-    weights = inverse_frequencies(containing, containing[0])
-    weights[0] = 0
-    return weights
+    def matrix(self, terms: np.ndarray, values: np.ndarray) -> SparseMatrix:
+        """A row per passage, with the ``values`` of those of its ``terms`` that have a column."""
+        columns = self._columns.take(terms)
+        cells = np.flatnonzero(columns >= 0)
+        entries = (cells // PASSAGE_WORDS, columns.take(cells), values.take(cells))
+        return SparseMatrix(*entries, (len(terms), len(self.terms)))
 
+    def tf_idf(self, terms: np.ndarray, weights: np.ndarray) -> SparseMatrix:
+        """These columns of the passages' unit vectors over all terms."""
+        return self.matrix(terms, unit_rows(weights.take(terms)))
 
-@dataclass(frozen=True)
-class _TermSpace:
-    """All terms' ``weights``, and their ``columns``: from 0 for the benchmark's terms, else -1."""
 
-    weights: np.ndarray
-    columns: np.ndarray
-    width: int
+def _sketch_corpus(
+    docs: DataFrame, vocabulary: _Vocabulary, rank: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All terms' weights, probes Q, and A'AQ for the corpus's TF-IDF matrix A scaled to norm 1.
 
-    def tf_idf(self, terms: np.ndarray) -> SparseMatrix:
-        """The benchmark's columns of the passages' unit vectors."""
-        values, columns = unit_rows(self.weights.take(terms)), self.columns.take(terms)
-        cells = np.flatnonzero(columns >= 0)
-        entries = (cells // PASSAGE_WORDS, columns.take(cells), values.take(cells))
-        return SparseMatrix(*entries, (len(terms), self.width))
+    One pass gives both, although A = BW needs the weights W: tasks multiply the unweighted B'B by
+    random directions R, and W B'B R is A'AQ for the probes Q = R / W.
+    """
+    directions = random_probes(len(vocabulary.terms), rank)
+
+    def add_passages(texts: list[str], total: np.ndarray) -> None:
+        _, terms = _passages(split_words(texts))
+        total[0] += len(terms)
+        np.add.at(total, terms[terms > 0], 1.0)
+        unweighted = vocabulary.matrix(terms, np.ones_like(terms, np.float32))
+        total[_TERMS:] += gram_product(unweighted, directions).ravel()
+
+    totals = sum_over_texts(docs, "text", add_passages, (_TERMS + directions.size,), np.float64)
+    containing, product = totals[:_TERMS], totals[_TERMS:].reshape(directions.shape)
+    weights = inverse_frequencies(containing, containing[0])
+    weights[0] = 0
+    own, squared_norm = weights[vocabulary.terms, None], containing @ np.square(weights)
+    return weights, directions / own, own * product / max(squared_norm, 1)
 
 
 @dataclass(frozen=True)
@@ -93,7 +107,8 @@ class BenchmarkIndex:
     thus suits short and long items, and those that the latent space keeps well or poorly.
     """
 
-    space: _TermSpace
+    vocabulary: _Vocabulary
+    weights: np.ndarray
     basis: np.ndarray
     probes: np.ndarray
     passages: Windows
@@ -103,7 +118,7 @@ class BenchmarkIndex:
 
     def candidates(self, terms: np.ndarray, min_cosine: float) -> Iterator[tuple[int, int]]:
         """All pairs of a document passage and a benchmark passage that come close."""
-        latent = self.space.tf_idf(terms) @ self.basis
+        latent = self.vocabulary.tf_idf(terms, self.weights) @ self.basis
         step = _BLOCK_COSINES // len(self.probes) + 1
         for start in range(0, len(latent), step):
             close = np.flatnonzero(latent[start : start + step] @ self.probes.T >= min_cosine)
@@ -144,34 +159,22 @@ class BenchmarkIndex:
         return [[(item_id, *leak) for item_id, leak in leaks.items()] for leaks in found]
 
 
-def _build_index(
-    docs: DataFrame, items: Sequence[Row], weights: np.ndarray, rank: int
-) -> BenchmarkIndex | None:
+def _build_index(docs: DataFrame, items: Sequence[Row], rank: int) -> BenchmarkIndex | None:
     words, answers = (split_words([item[name] for item in items]) for name in ("text", "answer"))
     passages, terms = _passages(words)
     if not len(passages):
         return None
-    vocabulary = np.unique(terms[terms > 0])
-    columns = np.full(_TERMS, -1, np.int32)
-    columns[vocabulary] = np.arange(len(vocabulary))
-    space = _TermSpace(weights, columns, len(vocabulary))
-    benchmark = space.tf_idf(terms)
-
-    def multiply(probes: np.ndarray) -> np.ndarray:
-        def share(texts: list[str]) -> np.ndarray:
-            matrix = space.tf_idf(_passages(split_words(texts))[1])
-            return np.append(gram_product(matrix, probes), np.float32(matrix.shape[0]))
-
-        totals = sum_over_texts(docs, "text", share, (probes.size + 1,), np.float32)
-        corpus = totals[:-1].reshape(probes.shape) / max(totals[-1], 1)
-        return corpus + gram_product(benchmark, probes) / len(passages)
-
-    _, basis = randomised_svd(multiply, space.width, rank, passes=1)
+    vocabulary = _Vocabulary(terms)
+    weights, probes, of_corpus = _sketch_corpus(docs, vocabulary, rank)
+    benchmark = vocabulary.tf_idf(terms, weights)
+    of_benchmark = gram_product(benchmark, probes) / len(passages)
+    _, basis = svd_from_sketch(probes, of_corpus + of_benchmark, rank)
     latent = benchmark @ basis
     of_copy = np.square(latent).sum(axis=1) * np.sqrt(passages.length / PASSAGE_WORDS)
     texts = words.per_text()
     return BenchmarkIndex(
-        space,
+        vocabulary,
+        weights,
         basis,
         (latent / np.maximum(of_copy, 1e-12)[:, None]).astype(np.float32),
         Windows(passages.text, passages.start - words.offsets[passages.text], passages.length),
@@ -216,7 +219,6 @@ def find_contamination(
     id are reported once, with the best overlap. Each row is judged by its text alone; a column
     called ``name`` is replaced, and all others pass through.
     """
-    weights = _term_weights(docs)
     leaks_type = from_arrow_type(_LEAKS).simpleString()
 
     def leaks_of(index: BenchmarkIndex) -> Column:
@@ -231,7 +233,7 @@ def find_contamination(
 
     found = docs.withColumn(name, F.array().cast(leaks_type))
     for items in _benchmark_parts(benchmark, answer, index_characters):
-        if index := _build_index(docs, items, weights, rank):
+        if index := _build_index(docs, items, rank):
             found = found.withColumn(name, F.concat(column(name), leaks_of(index)))
     ordered = F.sort_array(column(name))
     return found.withColumn(name, ordered).withColumn(name, _best_per_item(column(name)))

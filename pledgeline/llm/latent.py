@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _OVERSAMPLING = 8
-_GATHERED_VALUES = 200_000
+_GATHERED_VALUES = 100_000
 
 
 @dataclass(frozen=True)
@@ -64,21 +64,35 @@ def gram_product(matrix: np.ndarray | SparseMatrix, probes: np.ndarray) -> np.nd
     return matrix.transpose() @ (matrix @ probes)
 
 
-def randomised_svd(
-    multiply: Callable[[np.ndarray], np.ndarray], columns: int, rank: int, passes: int
+def random_probes(columns: int, rank: int) -> np.ndarray:
+    """Orthonormal random directions, a few more than ``rank``."""
+    drawn = np.random.default_rng(0).standard_normal((columns, rank + _OVERSAMPLING))
+    return np.ascontiguousarray(np.linalg.qr(drawn).Q, np.float32)
+
+
+def svd_from_sketch(
+    probes: np.ndarray, product: np.ndarray, rank: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values of A, and its right singular vectors as columns.
 
-    ``multiply`` gives A'AQ and is called once per pass. Every pass but the last turns random
-    probes towards the leading directions, and the last gives a Nyström approximation of A'A. A
-    matrix of lower rank gives fewer than ``rank`` vectors.
+    They are those of the Nyström approximation of A'A from its ``product`` with the ``probes``. A
+    matrix of lower rank gives fewer than ``rank`` of them.
     """
-    product = np.random.default_rng(0).standard_normal((columns, rank + _OVERSAMPLING))
-    for _ in range(passes):
-        probes = np.linalg.qr(product).Q
-        product = multiply(np.ascontiguousarray(probes, np.float32)).astype(np.float64)
-    energies, rotation = np.linalg.eigh(probes.T @ product)
+    energies, rotation = np.linalg.eigh(probes.T @ product.astype(np.float64))
     present = energies > 1e-6 * energies.max(initial=0)
     factor = product @ (rotation[:, present] / np.sqrt(energies[present]))
     vectors, values, _ = np.linalg.svd(factor, full_matrices=False)
     return values[:rank], np.ascontiguousarray(vectors[:, :rank], np.float32)
+
+
+def randomised_svd(
+    multiply: Callable[[np.ndarray], np.ndarray], columns: int, rank: int, passes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """``svd_from_sketch`` with probes that earlier passes have turned to the leading directions.
+
+    ``multiply`` gives A'AQ and is called once per pass.
+    """
+    probes = random_probes(columns, rank)
+    for _ in range(passes - 1):
+        probes = np.ascontiguousarray(np.linalg.qr(multiply(probes)).Q, np.float32)
+    return svd_from_sketch(probes, multiply(probes), rank)

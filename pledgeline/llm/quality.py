@@ -112,17 +112,19 @@ def fit_quality(
     Terms are weighted by their frequency in all documents. The latent space and the voters come
     from at most ``max_examples`` labelled ones (see ``labelled_texts``), which bounds the model.
     """
-    containing = sum_over_texts(
-        docs, "text", lambda texts: np.count_nonzero(_term_counts(texts), 0), (_TERMS,), np.int64
-    )
+
+    def count_terms(texts: list[str], total: np.ndarray) -> None:
+        total += np.count_nonzero(_term_counts(texts), axis=0)
+
+    containing = sum_over_texts(docs, "text", count_terms, (_TERMS,), np.int64)
     weights = inverse_frequencies(containing, docs.count())
     examples = labelled_texts(docs, labels, label, max_examples)
 
     def multiply(probes: np.ndarray) -> np.ndarray:
-        def share(texts: list[str]) -> np.ndarray:
-            return gram_product(_tf_idf(texts, weights), probes)
+        def add_share(texts: list[str], total: np.ndarray) -> None:
+            total += gram_product(_tf_idf(texts, weights), probes)
 
-        return sum_over_texts(examples, "text", share, probes.shape, np.float64)
+        return sum_over_texts(examples, "text", add_share, probes.shape, np.float64)
 
     _, basis = randomised_svd(multiply, _TERMS, rank, passes=2)
 

@@ -56,11 +56,11 @@ def _slices(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
 def sum_over_texts(
     rows: DataFrame,
     text: ColumnOrName,
-    measure: Callable[[list[str]], np.ndarray],
+    add: Callable[[list[str], np.ndarray], None],
     shape: tuple[int, ...],
     dtype: type,
 ) -> np.ndarray:
-    """Add up ``measure``, an array of a fixed ``shape``, over all chunks of all texts.
+    """An array of a fixed ``shape`` to which ``add`` has added every chunk of texts in place.
 
     Each task adds up its own chunks. The tasks' totals are cut into slices and merged in two
     further steps, so that a single array is collected however many tasks there are.
@@ -69,7 +69,7 @@ def sum_over_texts(
     def add_chunks(batches):
         total = np.zeros(shape, dtype)
         for texts in text_chunks(batch.column(0) for batch in batches):
-            total += measure(texts)
+            add(texts, total)
         flat = total.ravel()
         parts = {at: flat[at : at + _SLICE_VALUES] for at in range(0, flat.size, _SLICE_VALUES)}
         return _slices({start: values for start, values in parts.items() if values.any()})

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 _ASCII = 128
 
 
@@ -22,15 +23,20 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _power_tables(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two short tables for ``count`` powers: base ** n is ``coarse[n >> 10] * fine[n & 1023]``."""
+    coarse, fine = np.arange(0, count + 1, 1_024, np.uint64), np.arange(1_024, dtype=np.uint64)
+    return np.uint64(base) ** coarse, np.uint64(base) ** fine
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``values[start:end]``, in time linear in the number of values."""
-    powers, inverses = (
-        np.cumprod(np.broadcast_to(np.uint64(base), len(values) + 1))
-        for base in (_BASE, pow(_BASE, -1, 2**64))
-    )
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(powers[:-1] * values, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts])
+    sums = np.outer(*_power_tables(_BASE, len(values))).ravel()[: len(values) + 1]
+    sums[1:] *= values
+    np.cumsum(sums, out=sums)
+    coarse, fine = _power_tables(_INVERSE, len(values))
+    fine *= np.uint64(_INVERSE)
+    return mix((sums[ends] - sums[starts]) * coarse[starts >> 10] * fine[starts & 1_023])
 
 
 def positions_within(counts: np.ndarray) -> np.ndarray:
