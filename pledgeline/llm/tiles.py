@@ -72,15 +72,16 @@ class Tiling:
 
         Gives, per tile and linked ``set_id``, a ``root`` that it is connected to and its ``links``.
         """
+        width, threshold = self.shingle_words, self.threshold
 
         def shingle_chunks(chunks):
             for chunk in chunks:
-                yield pa.array([s.tobytes() for s in shingle_sets(chunk, self.shingle_words)])
+                yield pa.array([shingles.tobytes() for shingles in shingle_sets(chunk, width)])
 
         def count_tiles(batches):
             for batch in filter(len, batches):
                 tiles = zip(batch["members"], batch["low"].to_pylist(), batch["high"].to_pylist())
-                rows = [_count_tile(tile.as_py(), *ends, self.threshold) for tile, *ends in tiles]
+                rows = [_count_tile(tile.as_py(), *ends, threshold) for tile, *ends in tiles]
                 yield pa.record_batch(list(np.concatenate(rows).T), ["set_id", "root", "links"])
 
         dealt = materialize_narrow(self._deal(members, is_open), "blocks")

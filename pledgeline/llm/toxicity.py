@@ -219,13 +219,13 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 8_000,
-    rounds: int = 3,
+    cycles: int = 3,
     steps: int = 120,
 ) -> ToxicityModel:
     """Train on the ``labels`` (``doc_id`` and 0 or 1) of at most ``max_examples`` of the ``docs``.
 
     Up to half of them have each label (see ``labelled_texts``), and their texts are read whole.
-    Each of the ``rounds`` collects three windows per example at most and takes ``steps`` gradient
+    Each of the ``cycles`` collects three windows per example at most and takes ``steps`` gradient
     steps. Without a toxic example the model finds nothing toxic.
     """
     examples = labelled_texts(docs, labels, label, max_examples, balanced=True)
@@ -238,7 +238,7 @@ def fit_toxicity(
     optimiser = Adam(weights, _LEARNING_RATE, dict.fromkeys(("word", "trigram"), _VECTOR_DECAY))
 
     clean: list[tuple[str, int]] = []
-    for number in range(rounds):
+    for number in range(cycles):
         rate = model.window_scores if number else model.window_ratios
         mined = _mine_passages(examples, rate, number)
         toxic = [example for example in mined if example[1]]

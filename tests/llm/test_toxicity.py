@@ -24,7 +24,7 @@ def labelled(seed: int, count: int) -> list[tuple[str, int]]:
 def model(spark) -> ToxicityModel:
     texts, labels = zip(*labelled(0, 400), *((text, 0) for text in ODD_TEXTS), (None, 1))
     docs = documents(spark, enumerate(texts), "label")
-    return fit_toxicity(docs, frame(spark, LABELS, enumerate(labels)), rounds=2, steps=60)
+    return fit_toxicity(docs, frame(spark, LABELS, enumerate(labels)), cycles=2, steps=60)
 
 
 def verdicts(spark, model: ToxicityModel, texts) -> list:
