@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ from pledgeline.operators.joins import join_splittable
 from pledgeline.operators.ordering import number_within_groups
 from pledgeline.scratch import materialize
 
+# The plan is written out in parts of this many numbers, so it is never in memory as a whole.
+_QUOTAS_PER_PART = 1_000_000
+
 
 def shard_quotas(histogram: Iterable[tuple[int, int]], shards: int) -> Iterator[list[int]]:
     """For each (size, count) of groups, by falling size, how many of them each shard takes.
@@ -48,20 +52,24 @@ def shard_quotas(histogram: Iterable[tuple[int, int]], shards: int) -> Iterator[
         yield taken
 
 
+def _plan(groups: DataFrame, shards: int) -> DataFrame:
+    """Per ``weight``, the last of its groups, counted from 1, that each shard takes."""
+    histogram = groups.groupBy("weight").count().toArrow().sort_by([("weight", "descending")])
+    weights, counts = (values.to_numpy() for values in histogram.columns)
+    quotas = shard_quotas(zip(map(int, weights), map(int, counts)), shards)
+    parts = []
+    for some in np.array_split(weights, len(weights) * shards // _QUOTAS_PER_PART + 1):
+        places = [list(accumulate(taken)) for taken in islice(quotas, len(some))]
+        table = pa.table({"weight": some, "last_places": pa.array(places, pa.list_(pa.int64()))})
+        parts.append(materialize(groups.sparkSession.createDataFrame(table), "quotas"))
+    return reduce(DataFrame.union, parts)
+
+
 def schedule_groups(groups: DataFrame, shards: int) -> DataFrame:
     """Add a ``shard`` to a stored table of distinct ``group`` keys with a positive ``weight``."""
-    histogram = groups.groupBy("weight").count().toArrow().sort_by([("weight", "descending")])
-    runs = zip(histogram["weight"].to_pylist(), histogram["count"].to_pylist())
-    quotas = np.fromiter(shard_quotas(runs, shards), np.dtype((np.int64, (shards,))))
-    last_places = pa.ListArray.from_arrays(
-        np.arange(len(quotas) + 1) * shards, quotas.cumsum(axis=1).ravel()
-    )
-    plan = groups.sparkSession.createDataFrame(
-        pa.table({"weight": histogram["weight"], "last_places": last_places})
-    )
     numbered = number_within_groups(groups, "weight", ["group"], "place")
     shard = F.size(F.filter("last_places", lambda last: last < F.col("place")))
-    planned = join_splittable(numbered, materialize(plan, "quotas"), ["weight"], salt_from=groups)
+    planned = join_splittable(numbered, _plan(groups, shards), ["weight"], salt_from=groups)
     return planned.select(*groups.columns, shard.alias("shard"))
 
 
