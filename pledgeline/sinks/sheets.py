@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgeline.functions.columns import holds
@@ -126,14 +126,13 @@ class StoredSheet:
 
         Updates and appends are published together, and their numbers go into the ledger.
         """
-        start, seen = self.next_position(), Observation()
-        merged = upsert_windowed(self.read(), report, KEY, sheet_window(first_day), start).observe(
-            seen,
-            F.count_if(was_overwritten()).alias("updated"),
-            F.count_if(was_appended()).alias("appended"),
-        )
+        start = self.next_position()
+        merged = upsert_windowed(self.read(), report, KEY, sheet_window(first_day), start)
         write = self._stage(merged, (ACTION,))
-        updated, appended = seen.get["updated"], seen.get["appended"]
+        # An Observation would spare this scan of one column, but in Spark 4.1 it leaves the
+        # session unserializable, which fails every later MLlib job.
+        counts = map(F.count_if, (was_overwritten(), was_appended()))
+        updated, appended = self.table.read_write(write).agg(*counts).first()
         facts = {**write_counts(updated, appended), "next_position": start + appended}
         return self.table.replace(run_id, write, facts)
 

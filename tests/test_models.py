@@ -25,6 +25,7 @@ from pledgeline.models.solver import NotConvergedError
 from pledgeline.plans.common_sql import REACHED_CODES, STOP_CODES
 from pledgeline.plans.dialer_sql import LEADS_WITH_OUTCOMES
 from pledgeline.plans.recruitment_sql import RECRUITED_LEADS, RECRUITER_SCORECARD, TIDY_NOTE
+from pledgeline.plans.sync import report_sync
 from pledgeline.sources.tables import Tables
 from tests.support import assert_same_rows, frame, run_sql, tuples, write_tables
 
@@ -161,6 +162,11 @@ def test_predictions_with_nothing_or_one_outcome_to_learn_from(spark, tmp_path,
     assert tuples(drop_reason_classifier(spark, folder)) == [(9, "204", *guess)]
 
 
+def test_a_model_can_be_fitted_in_a_session_that_has_synced(spark, awkward):
+    report_sync(spark, awkward)
+    assert dropout_risk_model(spark, awkward).collect()
+
+
 def test_case_and_padding_of_a_note_do_not_matter(spark, tmp_path):
     history = [lead(1, EARLIER, "204", note="too dear"), lead(2, EARLIER, "207", note="moved")]
     notes = ["too dear", "  TOO Dear ", "!"]

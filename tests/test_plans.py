@@ -15,6 +15,8 @@ from pledgeline.plans.dialer import lead_outcomes
 from pledgeline.plans.orders import orders_by_status
 from pledgeline.plans.report import lead_report
 from pledgeline.plans.sync import report_sync
+from pledgeline.sinks.sheets import open_sheet
+from pledgeline.sources.tables import Tables
 from tests.support import configured, counted_work, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -79,10 +81,11 @@ def test_the_report_limits_hot_groups_before_shuffling(spark, awkward):
     assert plan.count(", 1, Partial") == len(re.findall(r"AS (recency|_place)#", plan)) == 3
 
 
-def test_a_sync_starts_few_jobs(spark, sample):
+def test_a_published_sheet_knows_its_next_address_without_a_scan(spark, sample, tmp_path):
+    last = report_sync(spark, sample, sheet_path=str(tmp_path)).agg(F.max("row_pos")).first()[0]
     with counted_work(spark) as work:
-        report_sync(spark, sample)
-    assert work["jobs"] <= 38
+        position = open_sheet(Tables.from_folder(spark, sample), str(tmp_path)).next_position()
+    assert (position, work["jobs"]) == (last + 1, 0)
 
 
 def test_a_table_is_probed_once_per_key(spark, hot_third):
