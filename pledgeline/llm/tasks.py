@@ -16,8 +16,8 @@ from pledgeline.functions.columns import ColumnOrName, or_blank
 CHUNK_BYTES = 500_000
 # What a row weighs besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 500
-_SLICE_VALUES = 32_768
-_TASKS_PER_BRANCH = 1_024
+_SLICE_VALUES = 8_192
+_TASKS_PER_BRANCH = 512
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
