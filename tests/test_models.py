@@ -264,7 +264,8 @@ def test_calls_of_long_ago_still_count_in_the_forecast(spark):
         return forecast_daily_calls(calls, date(2025, 1, 6), 1).first().forecast_calls
 
     assert mondays(100) == pytest.approx(100)
-    assert 105 < mondays(1_000) < 150
+    # The nine weeks weigh 256, 128, ..., 1.
+    assert mondays(1_000) == pytest.approx(100 + 900 / 511)
 
 
 def test_a_fit_that_runs_out_of_steps_fails(spark):
