@@ -2,8 +2,9 @@
 
 Documents with the same shingles are first reduced to one set, so any number of copies costs one
 row. The chosen-path method then gathers the sets into candidate groups, within which similarities
-are computed exactly. Counting every link takes time quadratic in a group's different sets; removing
-duplicates needs only the classes, and skips the pairs that are known to share one.
+are computed exactly. The links within a mass of close copies are counted in linear time, and only
+its looser fringe is compared with all of the group. Removing duplicates needs only the classes, and
+skips the pairs that are known to share one.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def jaccard_classes(
     texts = docs.select(F.col("doc_id").alias("set_id"), _text_hash(), "text")
     results = [F.coalesce("component", "set_id").alias("class_id")]
     if count_links:
-        links = tiling.count_links(texts, members, is_open=F.lit(True))
+        links = tiling.count_links(texts, members)
         totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
         sets = sets.join(totals, "set_id", "left")
         results.append((or_zero("links") + F.col("copies") - 1).alias("n_links"))

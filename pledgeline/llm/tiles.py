@@ -1,7 +1,8 @@
 """Exact Jaccard links within candidate groups of any size.
 
 A group is cut into blocks, and two blocks meet in one task as a tile. Tiles pass on link counts and
-spanning links, never the pairs.
+spanning links, never the pairs. In a group of many blocks, the sets of its core (see ``cores``)
+need not meet each other.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgeline.llm.frames import broadcast_if_few
+from pledgeline.llm.cores import core_links
+from pledgeline.llm.frames import broadcast_if_few, join_hot_keys
 from pledgeline.llm.shingles import jaccard_block, merge_roots, shingle_sets
 from pledgeline.llm.tasks import map_texts
 from pledgeline.operators.components import connected_components
@@ -22,6 +24,8 @@ from pledgeline.scratch import materialize, materialize_narrow
 
 # What a set weighs in a block besides its shingles, so that the number of sets is bounded too.
 _SET_SHINGLES = 256
+# Up to this many blocks, comparing all sets of a group costs less than finding its core.
+_FEW_BLOCKS = 8
 _TEXT_KEY = ["set_id", "text_hash"]
 
 
@@ -39,6 +43,12 @@ def _count_tile(members: list[dict], low: int, high: int, threshold: float) -> n
     return np.column_stack([ids, ids[roots], links])[links > 0]
 
 
+def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """A stored table of only the members' texts, which spares later steps the whole corpus."""
+    keys = broadcast_if_few(members.select(*_TEXT_KEY), members.count())
+    return materialize(texts.join(keys, _TEXT_KEY, "semi"), "candidate-texts")
+
+
 @dataclass(frozen=True)
 class Tiling:
     """How sets are made and compared, and about how many shingles a block holds.
@@ -67,7 +77,7 @@ class Tiling:
             .select(*_TEXT_KEY, "group", "copies", block.alias("block"), meets.alias("meets"))
         )
 
-    def count_links(self, texts: DataFrame, members: DataFrame, is_open: Column) -> DataFrame:
+    def _compare(self, texts: DataFrame, members: DataFrame, is_open: Column) -> DataFrame:
         """Compare the pairs of each group in which at least one set ``is_open``.
 
         Gives, per tile and linked ``set_id``, a ``root`` that it is connected to and its ``links``.
@@ -96,19 +106,38 @@ class Tiling:
         )
         return materialize(links, "links")
 
+    def count_links(self, texts: DataFrame, members: DataFrame) -> DataFrame:
+        """Rows of ``set_id``, a ``root`` that it is connected to, and a part of its ``links``.
+
+        The parts add up to the number of documents of other sets that the set is linked to.
+        """
+        blocks = self._blocks_for(F.lit(True)).alias("blocks")
+        groups = members.groupBy("group").agg(F.count("*").alias("sets"), blocks)
+        large = materialize_narrow(groups.where(F.col("blocks") > _FEW_BLOCKS), "large-groups")
+        if not (n_large := large.count()):
+            return self._compare(texts, members, is_open=F.lit(True))
+
+        texts = _texts_of(texts, members)
+        crowd = materialize_narrow(join_hot_keys(members, large, "group", n_large), "crowd")
+        masses = texts.join(broadcast_if_few(crowd, crowd.count()), _TEXT_KEY)
+        proven = core_links(materialize(masses, "masses"), self.shingle_words, self.threshold)
+        judged = materialize_narrow(members.join(proven, "set_id", "left"), "judged")
+        is_fringe = F.col("root").isNull()
+        compared = self._compare(texts, judged, is_fringe)
+        return compared.union(judged.where(~is_fringe).select(*compared.columns))
+
     def span_classes(self, texts: DataFrame, members: DataFrame) -> DataFrame:
         """Links (``set_id``, ``root``) that give the same classes as all links would.
 
         One block of each group is compared with the rest first, which connects most of a mass of
         near copies. Sets of that class need not meet each other, so only the strays remain open.
         """
-        keys = broadcast_if_few(members.select(*_TEXT_KEY), members.count())
-        texts = materialize(texts.join(keys, _TEXT_KEY, "semi"), "candidate-texts")
+        texts = _texts_of(texts, members)
         blocks = [self._blocks_for(F.lit(True)).alias("blocks")]
         sized = join_aggregate(members, members, ["group"], blocks, salt_from=members)
         sized = materialize_narrow(sized, "sized-groups")
         goes_first = F.pmod(F.xxhash64("set_id"), "blocks") == 0
-        first = self.count_links(texts, sized, goes_first).drop("links")
+        first = self._compare(texts, sized, goes_first).drop("links")
         if (others := sized.where(~goes_first)).isEmpty():
             return first
 
@@ -118,5 +147,5 @@ class Tiling:
         largest = [F.max(F.struct("count", "root"))["root"].alias("largest")]
         judged = join_aggregate(rooted, classes, ["group"], largest, salt_from=rooted)
         is_stray = ~F.coalesce("root", "set_id").eqNullSafe(F.col("largest"))
-        second = self.count_links(texts, materialize_narrow(judged, "strays"), is_stray)
+        second = self._compare(texts, materialize_narrow(judged, "strays"), is_stray)
         return roots.union(second.drop("links"))

@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 
 from pledgeline.llm.chosen_path import RecallPlan
+from pledgeline.llm.cores import core_links
 from pledgeline.llm.frames import BROADCAST_ROWS_SETTING
 from pledgeline.llm.near_duplicates import drop_near_duplicates, jaccard_classes
 from pledgeline.llm.shingles import min_hashes, shingle_sets
 from pledgeline.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.llm.corpus import ODD_TEXTS, Writer, documents
-from tests.support import assert_same_rows, configured, tuples
+from tests.support import assert_same_rows, configured, frame, tuples
 
 
 def all_pairs(texts: list[str | None]) -> list[tuple]:
@@ -63,6 +64,28 @@ def test_classes_are_the_same_when_connected_sets_are_not_compared(spark):
     assert tuples(result) == [row[:2] for row in all_pairs(texts)]
 
 
+def test_a_mass_with_a_core_a_fringe_and_repeated_rows_has_the_links_of_all_pairs(spark):
+    write = Writer(2)
+    original = write.prose(200)
+    texts = [write.reworded(original, write.randrange(6)) for _ in range(150)]
+    texts += texts[:20]
+    docs = documents(spark, [*enumerate(texts), *enumerate(texts[:30])])
+    assert tuples(jaccard_classes(docs, block_shingles=4_000)) == all_pairs(texts)
+
+
+def test_a_core_holds_the_close_copies_of_each_group_and_no_other_set(spark):
+    write = Writer(3)
+    rows = []
+    for group in (0, 1_000):
+        original = write.prose(120)
+        texts = [write.reworded(original, 1) for _ in range(200)]
+        texts += [write.reworded(original, 12), write.prose(120), f"{original} {write.prose(60)}"]
+        rows += [(group + n, text, 2, group, len(texts)) for n, text in enumerate(texts)]
+    schema = "set_id bigint, text string, copies bigint, group bigint, sets bigint"
+    found = core_links(frame(spark, schema, rows), shingle_words=5, threshold=0.8)
+    assert tuples(found) == [(group + n, group, 398) for group in (0, 1_000) for n in range(200)]
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     rows = []
     for pair in range(1_000):
