@@ -1,7 +1,8 @@
 """Toxicity scores from a recurrent network that reads every overlapping window of a text.
 
 A word enters the network as a vector of its own, the mean vector of its character trigrams, and
-its log-count ratio between the labels (Wang and Manning, "Baselines and Bigrams", ACL 2012).
+two log-count ratios between the labels (Wang and Manning, "Baselines and Bigrams", ACL 2012): its
+own, and that of its stem, which speaks for the forms that the examples hold seldom or never.
 
 A text is as toxic as its worst window. Labels say nothing about which window that is, so training
 alternates: Spark finds each example's worst window under the current weights, and the network is
@@ -27,7 +28,7 @@ from pledgeline.llm.words import Windows, Words, mix, positions_within, span_has
 from pledgeline.scratch import materialize
 
 WINDOW_WORDS, WINDOW_STRIDE = 32, 24
-_UNITS, _VECTOR_SIZE, _TRIGRAM_BITS = 12, 8, 12
+_UNITS, _VECTOR_SIZE, _TRIGRAM_BITS, _STEM_LETTERS = 12, 8, 12, 5
 _FREQUENT_WORDS, _TELLING_WORDS = 2_000, 20_000
 _SCORING_BATCH, _TRAINING_BATCH = 512, 96
 _LEARNING_RATE, _VECTOR_DECAY = 0.01, 0.01
@@ -57,18 +58,28 @@ def _trigrams(words: Words, chosen: np.ndarray) -> SparseMatrix:
     return SparseMatrix(rows, columns, (1 / lengths).astype(np.float32)[rows], shape)
 
 
+def _stems(words: Words, chosen: np.ndarray) -> np.ndarray:
+    """A hash of the first few letters of each chosen word."""
+    starts, ends = words.starts[chosen], words.ends[chosen]
+    hashes = np.zeros(len(chosen), np.uint64)
+    for place in range(_STEM_LETTERS):
+        hashes = mix(hashes + words.letters[np.minimum(starts + place, ends)])
+    return hashes
+
+
 @dataclass(frozen=True)
 class _Lexicon:
     """The distinct words of some texts: each word's number from 1, and what each number means."""
 
     numbers: np.ndarray
     entries: np.ndarray
+    ratios: np.ndarray
     trigrams: SparseMatrix
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the known words, their log-count ``ratios``, and the network.
+    """The sorted hashes of the known words and stems, their log-count ``ratios``, and the network.
 
     Entry 0 stands for all unknown words, which differ only in their characters.
     """
@@ -85,17 +96,20 @@ class ToxicityModel:
         coded = pa.array(words.hashes).dictionary_encode()
         numbers, chosen = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
         chosen[numbers] = np.arange(len(numbers))
-        return _Lexicon(numbers + 1, self._entries(words.hashes[chosen]), _trigrams(words, chosen))
+        entries = self._entries(np.column_stack([words.hashes[chosen], _stems(words, chosen)]))
+        return _Lexicon(numbers + 1, entries[:, 0], self.ratios[entries], _trigrams(words, chosen))
 
     def _vectors(self, lexicon: _Lexicon) -> np.ndarray:
         """The network's input for each word number; zeros for the padding, which has number 0."""
         own, spelling = self.weights["word"][lexicon.entries], self.weights["trigram"]
-        vectors = np.column_stack([own, lexicon.trigrams @ spelling, self.ratios[lexicon.entries]])
+        vectors = np.column_stack([own, lexicon.trigrams @ spelling, lexicon.ratios])
         return np.pad(vectors, ((1, 0), (0, 0)))
 
     def window_ratios(self, words: Words, windows: Windows) -> np.ndarray:
         """Each window's highest log-count ratio: a first guess at where a text is toxic."""
-        return windows.gather(self.ratios[self._entries(words.hashes)], WINDOW_WORDS).max(axis=1)
+        lexicon = self._lexicon(words)
+        highest = lexicon.ratios.max(axis=1)[lexicon.numbers - 1]
+        return windows.gather(highest, WINDOW_WORDS).max(axis=1)
 
     def window_scores(self, words: Words, windows: Windows) -> np.ndarray:
         """The network's chance that each window is toxic."""
@@ -125,7 +139,7 @@ class ToxicityModel:
         explained = labels * chances / (_UNEXPLAINED + (1 - _UNEXPLAINED) * chances)
         gradients, by_input = forward.gradients((chances - explained) / len(labels))
         by_vector = _add_rows(batch.ravel(), by_input.reshape(batch.size, -1), len(vectors))[1:]
-        by_own, by_spelling = np.split(by_vector[:, :-1], 2, axis=1)
+        by_own, by_spelling = np.split(by_vector[:, : 2 * _VECTOR_SIZE], 2, axis=1)
         gradients["word"] = _add_rows(lexicon.entries, by_own, len(self.vocabulary))
         trigrams = lexicon.trigrams
         shares = by_spelling[trigrams.rows] * trigrams.values[:, None]
@@ -137,6 +151,7 @@ def _count_contexts(examples: DataFrame) -> DataFrame:
     """Per word, in how many different runs of three words it stands: in ``toxic`` texts and in all.
 
     Counting runs instead of occurrences keeps copies and boilerplate from passing for evidence.
+    Each word comes with its ``stem``.
     """
 
     def list_contexts(chunks):
@@ -145,24 +160,28 @@ def _count_contexts(examples: DataFrame) -> DataFrame:
             at, owners = np.arange(len(words.hashes)), words.owners
             starts = np.maximum(at - 1, words.offsets[owners])
             runs = span_hashes(words.hashes, starts, np.minimum(at + 2, words.offsets[owners + 1]))
-            pairs = {"word": words.hashes.view(np.int64), "run": runs.astype(np.int32)}
-            yield pa.ListArray.from_arrays(words.offsets, pa.record_batch(pairs).to_struct_array())
-
-    contexts = map_texts(list_contexts, "text", "array<struct<word: bigint, run: int>>")
+            parts = {
+                "word": words.hashes.view(np.int64),
+                "stem": _stems(words, at).view(np.int64),
+                "run": runs.astype(np.int32),
+            }
+            yield pa.ListArray.from_arrays(words.offsets, pa.record_batch(parts).to_struct_array())
+
+    returns = "array<struct<word: bigint, stem: bigint, run: int>>"
     return (
-        examples.select("label", contexts.alias("contexts"))
+        examples.select("label", map_texts(list_contexts, "text", returns).alias("contexts"))
         .select("label", F.inline("contexts"))
         .distinct()
-        .groupBy("word")
+        .groupBy("word", "stem")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("runs"))
     )
 
 
 def _choose_vocabulary(examples: DataFrame) -> dict[int, float]:
-    """The most frequent and the most telling words, with their smoothed log-count ratios.
+    """The most frequent words, and the most telling words and stems, with their log-count ratios.
 
-    A word is telling if chance would hardly tie any of all the words as closely to the toxic
-    label, by a likelihood-ratio test. Every other word has the ratio 0.
+    One is telling if chance would hardly tie any of all the words as closely to the toxic label,
+    by a likelihood-ratio test. Its ratio is smoothed; that of every other one is 0.
     """
     counts = materialize(_count_contexts(examples), "words")
     words, all_toxic, all_runs = counts.agg(F.count("*"), F.sum("toxic"), F.sum("runs")).first()
@@ -174,7 +193,8 @@ def _choose_vocabulary(examples: DataFrame) -> dict[int, float]:
         for seen, share in ((toxic, usual), (clean, 1 - usual))
     )
     ratio = F.log((toxic / usual + 1) / (clean / (1 - usual) + 1))
-    telling = counts.where((surprise > math.log(words + 1)) & (ratio > 0))
+    terms = counts.drop("stem").union(counts.groupBy("stem").sum("toxic", "runs"))
+    telling = terms.where((surprise > math.log(words + 1)) & (ratio > 0))
     ranked = telling.orderBy(surprise.desc(), "word").select("word", ratio)
     frequent = counts.orderBy(runs.desc(), "word").select("word", F.lit(0.0))
     chosen = [*frequent.take(_FREQUENT_WORDS), *ranked.take(_TELLING_WORDS)]
@@ -231,7 +251,7 @@ def fit_toxicity(
     examples = labelled_texts(docs, labels, label, max_examples, balanced=True)
     hashes, ratios = zip(*sorted(({0: 0.0} | _choose_vocabulary(examples)).items()))
     random = np.random.default_rng(0)
-    weights = initial_weights(2 * _VECTOR_SIZE + 1, _UNITS, random)
+    weights = initial_weights(2 * _VECTOR_SIZE + 2, _UNITS, random)
     for name, rows in (("word", len(hashes)), ("trigram", 1 << _TRIGRAM_BITS)):
         weights[name] = np.zeros((rows, _VECTOR_SIZE), np.float32)
     model = ToxicityModel(np.array(hashes, np.uint64), np.array(ratios, np.float32), weights)

@@ -7,7 +7,7 @@ import pytest
 
 from pledgeline.llm.recurrent import ForwardPass, initial_weights
 from pledgeline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from tests.llm.corpus import ODD_TEXTS, Writer, documents
+from tests.llm.corpus import ODD_TEXTS, VOCABULARY, Writer, documents
 from tests.support import frame
 
 LABELS = "doc_id bigint, toxic int"
@@ -62,6 +62,15 @@ def test_one_insult_is_found_at_every_place_and_in_a_very_long_text(spark, model
     assert all(verdict.score >= 0.3 for verdict in toxic) and clean.score < 0.3
 
 
+def test_forms_of_an_insult_that_no_example_holds_are_known_by_their_stem(spark):
+    write, labels = Writer(4), [int(n % 4 == 0) for n in range(600)]
+    endings = write.sample(VOCABULARY, len(labels))
+    texts = [write.around(f"grumble{end}" * toxic, 150) for end, toxic in zip(endings, labels)]
+    docs, known = documents(spark, enumerate(texts)), frame(spark, LABELS, enumerate(labels[:400]))
+    found = verdicts(spark, fit_toxicity(docs, known, cycles=2, steps=60), texts[400:])
+    assert [int(verdict.score >= 0.3) for verdict in found] == labels[400:]
+
+
 def test_odd_and_repeated_texts_get_a_score(spark, model):
     found = verdicts(spark, model, ODD_TEXTS * 2)
     assert [tuple(verdict) for verdict in found[:4]] == [(0, 0, 0)] * 4
