@@ -35,6 +35,8 @@ _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n
 _BLANK_LINE = b"\r\n\r\n"
 # Control characters and spaces would break a header line, so an address has them percent-encoded.
 _URI_ESCAPES = {code: f"%{code:02X}" for code in range(0x21)}
+# Hadoop's schemes for stores that Arrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _INDEX = pa.schema(
     {
@@ -147,15 +149,20 @@ def _frames(pages: Iterable[dict], date: str, limit: int) -> Iterator[tuple[byte
         yield bytes(content), entries
 
 
+def _bundle_folder(archive: str) -> tuple[fs.FileSystem, str]:
+    scheme, separator, rest = archive.partition("://")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}{separator}{rest}/bundles")
+
+
 def _create_bundle(archive: str, name: str) -> BinaryIO:
-    file_system, folder = fs.FileSystem.from_uri(f"{archive}/bundles")
+    file_system, folder = _bundle_folder(archive)
     file_system.create_dir(folder)
     return file_system.open_output_stream(f"{folder}/{name}", compression=None)
 
 
 def _open_bundle(archive: str, name: str) -> BinaryIO:
-    file_system, path = fs.FileSystem.from_uri(f"{archive}/bundles/{name}")
-    return file_system.open_input_file(path)
+    file_system, folder = _bundle_folder(archive)
+    return file_system.open_input_file(f"{folder}/{name}")
 
 
 def write_archive(

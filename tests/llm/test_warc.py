@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 import zstandard
@@ -87,3 +88,14 @@ def test_leftovers_of_a_lost_task_are_ignored_and_damage_is_not(spark, tmp_path)
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert warc.write_archive(frame(spark, SCHEMA, []), str(tmp_path)).collect() == []
     assert warc.describe_payloads(warc.read_archive(spark, str(tmp_path))).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("archive", "address"),
+    [("s3a://crawl/a", "s3://crawl/a"), ("hdfs://node/a", "hdfs://node/a"), ("/s3a/a", "/s3a/a")],
+)
+def test_bundles_are_sought_under_the_scheme_that_arrow_knows(archive, address):
+    # These addresses are made up for the test.
+    with patch.object(warc, "fs") as arrow:
+        warc._bundle_folder(archive)
+    arrow.FileSystem.from_uri.assert_called_once_with(f"{address}/bundles")
