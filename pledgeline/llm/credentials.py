@@ -89,7 +89,7 @@ def _text_key() -> Column:
 
 
 def _matches(detector: Detector, order: int) -> Column:
-    """Per match, how far it ends after the one before, and the length of its part."""
+    """Per match, how far it ends after the one before, its length and that of its part."""
     text, pattern = F.col("text"), F.lit(detector.pattern)
     pieces = F.arrays_zip(
         F.split(text, detector.pattern).alias("before"),
@@ -102,6 +102,7 @@ def _matches(detector: Detector, order: int) -> Column:
             F.lit(order).alias("order"),
             number.alias("number"),
             (F.length(piece.before) + F.length(piece.whole)).alias("advance"),
+            F.length(piece.whole).alias("match_length"),
             F.length(piece.part).alias("length"),
         ),
     )
@@ -129,9 +130,10 @@ def _candidates(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         .withColumns({"end": end, **traits})
         .where(F.col("length") >= F.col("min_length"))
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .withColumn("scope", scope)
         .where(~is_break)
-        .select("key", "scope", "start", "end", "order", "kind", "role", "strong")
+        .select("key", "scope", "start", "end", "order", "kind", "role", "strong", "match_start")
     )
 
 
@@ -173,7 +175,9 @@ def _with_findings(
     if reach < 1:
         raise ValueError("The reach of a link must be positive")
     parts = materialize(_candidates(docs, detectors), "parts")
-    finding = F.struct("start", "order", "end", "kind", "role", "partner_kind", "partner_start")
+    finding = F.struct(
+        "start", "order", "end", "kind", "role", "partner_kind", "partner_start", "match_start"
+    )
     listed = F.sort_array(F.collect_list(finding)).alias("findings")
     found = materialize(_link_parts(parts, reach).groupBy("key").agg(listed), "findings")
     joined = docs.join(broadcast_if_few(found, parts.count()), _text_key() == found.key, "left")
@@ -189,6 +193,7 @@ def scan_credentials(
     from 0, and the ``partner_kind`` and ``partner_start`` of its nearest complement. A secret
     complements an identifier or an endpoint that is at most ``reach`` characters away in its scope;
     of two equally near ones the earlier is named. A weak part inside a strong one is left out.
+    ``match_start`` is where the whole match begins, such as the name that a secret is assigned to.
 
     Texts are scanned whole. Null and empty ones have no findings. Rows with null or repeated ids
     each get the findings of their own text. Other columns are ignored; no rows give no rows.

@@ -23,16 +23,16 @@ FRAGMENTS = [
 ]
 
 
-def plain_scan(text: str, reach: int = 200) -> list[tuple]:
+def plain_scan(text: str, reach: int = 200, whole_matches: bool = False) -> list[tuple]:
     breaks = [m.start() for m in re.finditer(r"\n[ \t\r]*+(?=\n|\[[^\]\n]+\][ \t\r]*\n)", text)]
-    parts = [
-        (match.start(detector.group), order, match.end(), detector)
+    parts = {
+        (match.start(detector.group), order, match.end(), detector): match.start()
         for order, detector in enumerate(DETECTORS)
         for match in re.finditer(detector.pattern, text, re.ASCII)
         if len(match[detector.group]) >= detector.min_length
-    ]
+    }
     found = []
-    for start, _, end, detector in sorted(parts):
+    for (start, order, end, detector), match_start in parts.items():
         near = [part for part in parts if bisect(breaks, part[0]) == bisect(breaks, start)]
         linked = any(
             (other.role == SECRET) != (detector.role == SECRET)
@@ -41,8 +41,8 @@ def plain_scan(text: str, reach: int = 200) -> list[tuple]:
         )
         covered = any(d.strong and first <= start and end <= last for first, _, last, d in near)
         if detector.strong or (linked and not covered):
-            found.append((detector.kind, start, end))
-    return found
+            found.append((match_start if whole_matches and detector.strong else start, order, end))
+    return [(DETECTORS[order].kind, start, end) for start, order, end in sorted(found)]
 
 
 def spans(findings) -> list[tuple]:

@@ -9,7 +9,8 @@ import duckdb
 import pytest
 
 from pledgeline.llm import queries, queries_sql
-from tests.llm.test_credentials import plain_scan
+from tests.llm.corpus import documents
+from tests.llm.test_credentials import ACCESS, HEX, plain_scan
 from tests.support import assert_same_rows
 
 
@@ -33,13 +34,23 @@ def test_the_nearest_embeddings_equal_a_full_sort(spark, sample):
 def test_credential_counts_and_digests_follow_from_the_spans(spark, sample):
     strong, expected = ("assign", "access", "hex"), []
     for doc_id, text in run_sql(sample, "SELECT doc_id, coalesce(text, '') FROM documents"):
-        spans = [":".join(map(str, span)) for span in plain_scan(text)]
+        spans = [":".join(map(str, span)) for span in plain_scan(text, whole_matches=True)]
         digest = hashlib.sha256(",".join(s for s in spans if s.startswith(strong)).encode())
         counts = (sum(span.startswith(kind) for span in spans) for kind in strong)
         expected.append((doc_id, *counts, digest.hexdigest(), ",".join(spans)))
     assert_same_rows(queries.credential_findings(spark, sample).collect(), expected)
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, tmp_path):
+    # The keys and the password are made up for this test.
+    text = f'é Token = "{HEX}" passwd=elevenchars {ACCESS}'
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    base = "assign:2:27,hex:11:27,access:48:68"
+    spans = "assign:2:27,hex:11:27,password:36:47,access:48:68"
+    expected = (1, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), spans)
+    assert_same_rows(queries.credential_findings(spark, str(tmp_path)).collect(), [expected])
+
+
 def test_every_verbatim_benchmark_item_is_found(spark, sample):
     sql = "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     verbatim = {doc_id for (doc_id,) in run_sql(sample, sql)}
