@@ -114,19 +114,25 @@ def worksheet_consolidation(
 
 
 def refresh_grids(grids: DataFrame, report: DataFrame, settings: RunSettings) -> DataFrame:
-    """Write a rendered report's values into the recent worksheet rows that carry its ids."""
+    """Write a rendered report's values into the recent worksheet rows that carry its ids.
+
+    The report is never broadcast. Its texts compress so well that its stored size says little
+    about the memory which they take.
+    """
     rows = _with_layout(grids, grids).withColumns({n: _cell(n) for n in (KEY, "recruited_on")})
     is_recent = _is_data() & sheet_window(settings.first_window_day) & F.col(KEY).isNotNull()
-    texts = report.select(KEY, F.array(*REPORT_COLUMNS).alias("texts"))
+    updates = report.select(KEY, F.struct(*REPORT_COLUMNS).alias("update")).hint("merge")
+    texts = F.array(*(F.col("update")[name] for name in REPORT_COLUMNS))
 
     def new_text(old_text: Column, place: Column) -> Column:
         report_column = F.array_position("places", place).cast("int") - 1
         return F.coalesce(F.get("texts", report_column), old_text)
 
     padded = F.concat("cells", F.array_repeat(F.lit(""), F.col("width") - F.size("cells")))
-    refreshed = F.col("texts").isNotNull()
+    refreshed = F.col("update").isNotNull()
     window_rows = rows.where(is_recent)
-    recent = enrich_left(window_rows, texts, [KEY], salt_from=window_rows).select(
+    paired = enrich_left(window_rows, updates, [KEY], salt_from=window_rows)
+    recent = paired.withColumn("texts", texts).select(
         "sheet_name",
         "line_no",
         F.when(refreshed, F.transform(padded, new_text)).otherwise(F.col("cells")).alias("cells"),
