@@ -31,3 +31,9 @@ def test_a_refresh_does_not_broadcast_the_report(spark, awkward, tmp_path, monke
     grids = worksheets.worksheet_refresh(spark, awkward, output_path=str(tmp_path))
     assert not grids.where("refreshed").isEmpty()
     assert not broadcasts_report(plans[str(tmp_path)])
+
+
+def test_a_sync_does_not_broadcast_the_report(spark, awkward, monkeypatch):
+    plans = record_plans(monkeypatch, "materialize")
+    assert not worksheets.worksheet_sync(spark, awkward).where("sync_action = 'updated'").isEmpty()
+    assert not broadcasts_report(plans["refreshed"])
