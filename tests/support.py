@@ -140,7 +140,7 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def counted_work(spark: SparkSession) -> Iterator[Counter]:
-    """After the block: the ``jobs`` that it ran, and the rows it ``read`` and had ``written``."""
+    """After the block: its ``jobs``, and the rows ``read``, ``shuffled`` and ``written``."""
     context = spark.sparkContext._jsc.sc()
     scheduler, store = context.dagScheduler(), context.statusStore()
     work, first_job = Counter(), scheduler.numTotalJobs()
@@ -150,8 +150,12 @@ def counted_work(spark: SparkSession) -> Iterator[Counter]:
     tracker = spark.sparkContext.statusTracker()
     work["jobs"] = len(jobs)
     for stage_id in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # A long session forgets skipped stages at once. They have read and written nothing.
+        if tracker.getStageInfo(stage_id) is None:
+            continue
         stage = store.lastStageAttempt(stage_id)
         work.update(read=stage.inputRecords(), written=stage.outputRecords())
+        work["shuffled"] += stage.shuffleWriteRecords()
 
 
 def load_database(rows: DataFrame, database: str, table: str, names: Mapping[str, str]) -> None:
