@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pledgeline.functions.columns import column, holds
 from pledgeline.operators.ordering import assign_row_positions, number_within_groups
+from pledgeline.operators.placement import split_by_number
+from pledgeline.operators.skew import split_hot_groups
 from pledgeline.operators.upsert import (
     ACTION,
     KEPT,
@@ -50,14 +52,25 @@ def _of_side(side: str, name: str) -> Column:
 
 
 def _pair_in_order(rows: DataFrame, by: str) -> DataFrame:
-    """The addresses of the k-th old and the k-th new row of each value; null for a missing one."""
-    grouped = rows.withColumn("group", F.struct("side", by))
-    return (
-        number_within_groups(grouped, "group", [POSITION], "nth")
-        .groupBy(*sorted({by, KEY}), "nth")
-        .agg(*(_of_side(side, POSITION) for side in _SIDES))
-        .select(KEY, *_ADDRESSES)
-    )
+    """The addresses of the k-th old and the k-th new row of each value; null for a missing one.
+
+    Unless a value is hot, its rows are numbered and paired after one and the same shuffle.
+    """
+
+    def paired(numbered: DataFrame) -> DataFrame:
+        return (
+            numbered.groupBy(*sorted({by, KEY}), "nth")
+            .agg(*(_of_side(side, POSITION) for side in _SIDES))
+            .select(KEY, *_ADDRESSES)
+        )
+
+    ordinary, hot = split_hot_groups(rows, by)
+    nth = F.row_number().over(Window.partitionBy(by, "side").orderBy(POSITION))
+    pairs = paired(ordinary.repartition(by).withColumn("nth", nth))
+    if hot is None:
+        return pairs
+    grouped = hot.withColumn("group", F.struct("side", by))
+    return pairs.union(paired(number_within_groups(grouped, "group", [POSITION], "nth")))
 
 
 def changed_rows(old: DataFrame, new: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -66,11 +79,12 @@ def changed_rows(old: DataFrame, new: DataFrame, names: Sequence[str]) -> DataFr
     Rows that are equal in all cells are paired first and left out, even if they have moved. The
     others are paired by id, unless it is blank. Among equals, rows pair up in order of address.
     """
-    versions = [
-        rows.select(F.lit(side).alias("side"), POSITION, KEY, _cells(rows, names).alias("cells"))
-        for side, rows in zip(_SIDES, (old, new))
-    ]
-    both = DataFrame.union(*versions)
+
+    def packed(side: str, rows: DataFrame) -> DataFrame:
+        cells = _cells(rows, names).alias("cells")
+        return rows.select(F.lit(side).alias("side"), POSITION, KEY, cells)
+
+    both = DataFrame.union(*map(packed, _SIDES, (old, new)))
     digest = F.unhex(F.sha2(F.to_json("cells"), 256))
     digests = materialize(both.withColumn("digest", digest).drop("cells"), "row-digests")
 
@@ -89,11 +103,18 @@ def changed_rows(old: DataFrame, new: DataFrame, names: Sequence[str]) -> DataFr
     pairs = _pair_in_order(unequal.where(F.col(KEY) != ""), KEY).union(
         unequal.where(F.col(KEY) == "").select(KEY, *alone)
     )
+
+    def unequal_cells(side: str, rows: DataFrame) -> DataFrame:
+        differing, _ = split_by_number(rows, unequal.where(F.col("side") == side), POSITION)
+        return packed(side, differing)
+
+    # Spark sizes a list of cells as one cell, and would broadcast far too many rows.
+    cells = DataFrame.union(*map(unequal_cells, _SIDES, (old, new))).hint("merge")
     ends = F.create_map(F.lit("old"), old_address, F.lit("new"), new_address)
     kind = F.when(old_address.isNull(), ADDED).when(new_address.isNull(), REMOVED)
     return (
         pairs.select(*_ADDRESSES, F.explode(ends).alias("side", POSITION))
-        .join(both, ["side", POSITION])
+        .join(cells, ["side", POSITION])
         .groupBy(*_ADDRESSES, KEY)
         .agg(*(_of_side(side, "cells") for side in _SIDES))
         .withColumn("change_kind", kind.otherwise(CHANGED))
@@ -145,13 +166,18 @@ def merge_edits(
 
     Gives the merged sheet with each row's ``merge_action``, and the conflicting cells. An edit
     conflicts if the sync gave the cell yet another text, and a removal if the sync altered the row
-    at all; the synced text then stays. Added rows are appended, and no address changes.
+    at all; the synced text then stays. Added rows are appended, and no address changes. Rows that
+    nobody edited bypass the join with the edits.
     """
     names = _cell_names(synced, original, edited)
     changes = materialize(changed_rows(original, edited, names), "edits")
     is_added, is_removed = (holds(F.col("change_kind") == kind) for kind in (ADDED, REMOVED))
     edits = changes.where(~is_added).withColumnRenamed("old_row_pos", POSITION)
-    rows = synced.select(POSITION, _cells(synced, names).alias("synced_cells"))
+    touched, untouched = split_by_number(synced, edits, POSITION)
+    synced_cells = _cells(synced, names).alias("synced_cells")
+    rows = materialize(
+        touched.select(POSITION, synced_cells).join(edits.hint("merge"), POSITION), "edited-rows"
+    )
 
     def clashes(old: Column, new: Column, current: Column) -> Column:
         return (current != old) & (is_removed | ((new != old) & (new != current)))
@@ -165,11 +191,11 @@ def merge_edits(
     has_conflict = F.exists(triples, lambda c: clashes(c.old_cells, c.new_cells, c.synced_cells))
     action = F.when(has_conflict, CONFLICT).when(F.col("cells") != F.col("synced_cells"), EDITED)
     merged = (
-        rows.join(edits, POSITION, "left")
-        .withColumns(unedited)
+        rows.withColumns(unedited)
         .where(~is_removed | has_conflict)
         .withColumn("cells", F.transform(triples, resolve))
         .select(POSITION, "cells", action.otherwise(KEPT).alias(ACTION))
+        .union(untouched.select(POSITION, synced_cells, F.lit(KEPT)))
     )
     added = assign_row_positions(changes.where(is_added), ["new_row_pos"], next_position(synced))
     sheet = merged.union(added.select(POSITION, "new_cells", F.lit(ADDED))).select(
@@ -177,7 +203,7 @@ def merge_edits(
     )
     texts = ("old_text", "new_text", "synced_text")
     conflicts = (
-        _single_cells(rows.join(edits, POSITION), names, (*_SIDES, "synced"))
+        _single_cells(rows, names, (*_SIDES, "synced"))
         .where(clashes(*map(F.col, texts)))
         .select(POSITION, KEY, "change_kind", "column_name", *texts)
     )

@@ -21,6 +21,8 @@ from pledgeline.sources.tables import Tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    configured,
+    counted_work,
     frame,
     stopping_at_commit,
     tuples,
@@ -79,6 +81,17 @@ def test_edits_stand_unless_the_sync_changed_the_same_cell(spark):
     ]
 
 
+def test_of_unedited_rows_only_the_digests_are_shuffled_and_only_once(spark):
+    rows = [(str(n), "old", "") for n in range(2_000)]
+    original, edited = sheet(spark, *rows), sheet(spark, ("0", "mine", ""), *rows[1:])
+    no_broadcast = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with no_broadcast, counted_work(spark) as work:
+        merged, conflicts = map(tuples, merge_edits(original, edited, original))
+    kept = [(position, *row, "kept") for position, row in enumerate(rows[1:], 3)]
+    assert (merged, conflicts) == ([(2, "0", "mine", "", "edited"), *kept], [])
+    assert work["shuffled"] < 2.1 * len(rows)
+
+
 def test_a_merge_that_stops_before_or_after_publishing(spark, awkward, tmp_path):
     paths = {"sheet_path": f"{tmp_path}/sheet", "output_path": f"{tmp_path}/conflicts"}
     for after in (False, True):
