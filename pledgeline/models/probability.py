@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pledgeline.models.solver import NotConvergedError
 from pledgeline.operators.joins import enrich_left
+from pledgeline.operators.placement import narrow_lookup
 from pledgeline.scratch import materialize
 from pledgeline.settings import RunSettings
 
@@ -52,21 +53,22 @@ def _with_group_odds(rows: DataFrame, stored: DataFrame, group: str, prior: floa
     """Replace a column of many values, such as the recruiter, by that group's log odds ratio.
 
     A row's odds come from the other folds only. Its own label would otherwise leak into them, and
-    the model would trust them too much.
+    the model would trust them too much. The lookup has one row per group, with every fold's odds.
     """
-    rate = (F.sum("hits") + prior * _PRIOR_ROWS) / (F.sum("rows") + _PRIOR_ROWS)
+
+    def odds_without(fold: int) -> Column:
+        label = F.when(F.col("fold") != fold, F.col("label"))
+        rate = (F.sum(label) + prior * _PRIOR_ROWS) / (F.count(label) + _PRIOR_ROWS)
+        return F.log(rate / (1 - rate)) - math.log(prior / (1 - prior))
+
     odds = (
         stored.where(F.col("fold") != _SCORING_FOLD)
-        .groupBy(group, F.col("fold").alias("own_fold"))
-        .agg(F.count("*").alias("rows"), F.sum("label").alias("hits"))
-        .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(_SCORING_FOLD))))
-        .where(F.col("fold") != F.col("own_fold"))
-        .groupBy(group, "fold")
-        .agg((F.log(rate / (1 - rate)) - math.log(prior / (1 - prior))).alias("odds"))
+        .groupBy(group)
+        .agg(F.array(*map(odds_without, range(_SCORING_FOLD + 1))).alias("odds"))
     )
     return (
-        enrich_left(rows, odds, [group, "fold"], salt_from=stored)
-        .withColumn(group, F.coalesce("odds", F.lit(0.0)))
+        enrich_left(rows, narrow_lookup(odds, "odds"), [group], salt_from=stored)
+        .withColumn(group, F.coalesce(F.get("odds", "fold"), F.lit(0.0)))
         .drop("odds")
     )
 
@@ -92,7 +94,7 @@ def predict_probability(
             "label",
             fold.alias("fold"),
             *groups,
-            *(value.cast("string").alias(feature) for feature, value in categories.items()),
+            *(value.alias(feature) for feature, value in categories.items()),
         ),
         "features",
     )
@@ -103,10 +105,13 @@ def predict_probability(
     if hits in (0, size):
         return prepared.where(~is_example).select(key, "label", F.lit(prior).alias(name))
 
-    encoded = prepared.fillna("unknown", list(categories))
+    encoded = prepared
     for group in groups:
         encoded = _with_group_odds(encoded, prepared, group, prior)
-    encoded = materialize(encoded, "encoded-features")
+    # Categories become text only after the joins, as numbers take less room in a shuffle.
+    encoded = materialize(encoded, "encoded-features").withColumns(
+        {name: F.coalesce(F.col(name).cast("string"), F.lit("unknown")) for name in categories}
+    )
     hasher = FeatureHasher(
         inputCols=[*groups, *categories], outputCol="features", numFeatures=_COEFFICIENTS
     )
