@@ -131,7 +131,8 @@ def upsert_windowed(
     inside = target if window is None else target.where(window)
     source = source.drop(POSITION)
     start = next_position(target) if append_from is None else append_from
-    appended = assign_row_positions(new_rows(source, inside, [key]), [column(key)], start, POSITION)
+    unmatched = new_rows(source, inside, [key], salt_from=source)
+    appended = assign_row_positions(unmatched, [column(key)], start, POSITION)
     return append_aligned(
         update_matched(target, source, key, window), appended.withColumn(ACTION, F.lit(APPENDED))
     )

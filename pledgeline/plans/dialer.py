@@ -221,9 +221,9 @@ def lead_details(
     if call_counts is None:
         call_counts = repeat_call_counts(tables)
     coded = join_splittable(eligible, distinct_codes, ["last_result_code"])
-    called = join_last_call(coded, last_calls, salt_from=leads)
+    counted = coded.join(call_counts, "lead_pk", "left")
     copies = F.col("code_copies") * F.coalesce("recording_copies", F.lit(1))
-    return called.join(call_counts, "lead_pk", "left").select(
+    return join_last_call(counted, last_calls, salt_from=leads).select(
         *EXTRACT_GRAIN,
         "recruited_on",
         "imported_at",

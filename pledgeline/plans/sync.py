@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pledgeline.functions.dates import local_time
 from pledgeline.operators.joins import join_splittable
 from pledgeline.operators.ordering import assign_row_positions
+from pledgeline.operators.placement import kept_by_key
 from pledgeline.operators.projection import unpivot_cells
+from pledgeline.operators.skew import split_hot_groups
 from pledgeline.operators.upsert import POSITION, changed_cells, locate_updates, sync_summary
 from pledgeline.plans.dialer import lead_details, within_run
 from pledgeline.plans.orders import order_summary
@@ -64,7 +66,8 @@ def merge_report(
     if report.isEmpty():
         logger.warning("The report of run '%s' is empty; the sheet stays as it is", run_id)
         return None
-    commit = sheet.upsert(run_id, report, settings.first_window_day)
+    with kept_by_key(report, KEY) as by_id:
+        commit = sheet.upsert(run_id, by_id, settings.first_window_day)
     logger.info(
         "Run '%s' updated %d cells and appended %d rows",
         run_id,
@@ -157,7 +160,8 @@ def catch_up(tables: Tables, sheet: StoredSheet, backlog: Sequence[RunSettings])
 
     The runs are entered as part of their backlog. A regular sync that has overtaken them does not
     count, since they would overwrite its rows with older ones. Calls and recordings, the bulk of
-    the data, are read once for the span of all open runs.
+    the data, are read once for the span of all open runs, and the leads are brought together by
+    id once for all of their reports.
     """
     in_order = sorted(backlog, key=lambda run: run.as_of)
 
@@ -171,13 +175,18 @@ def catch_up(tables: Tables, sheet: StoredSheet, backlog: Sequence[RunSettings])
     if span.days_back is not None:
         span = replace(span, days_back=span.days_back + (span.as_of - pending[0].as_of).days + 1)
     details = materialize(lead_details(tables["leads"], tables, span), "details")
-
-    def build_report(run: RunSettings) -> DataFrame:
-        return report_from_details(within_run(details, run), order_summary(tables, run), run)
-
-    for run in pending:
-        if merge_report(sheet, partial(build_report, run), run, run_id(run)) is None:
-            sheet.table.append(run_id(run), None, write_counts(0, 0))
+    ordinary, hot = split_hot_groups(details, KEY)
+    with kept_by_key(ordinary, KEY) as by_id:
+        parts = [by_id] if hot is None else [by_id, hot]
+
+        def build_report(run: RunSettings) -> DataFrame:
+            orders = order_summary(tables, run)
+            reports = (report_from_details(within_run(part, run), orders, run) for part in parts)
+            return reduce(DataFrame.union, reports)
+
+        for run in pending:
+            if merge_report(sheet, partial(build_report, run), run, run_id(run)) is None:
+                sheet.table.append(run_id(run), None, write_counts(0, 0))
 
 
 def report_sync_catch_up(
