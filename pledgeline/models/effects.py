@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from pledgeline.functions.outcomes import was_decided, was_dropped
 from pledgeline.models.solver import conjugate_gradients
 from pledgeline.operators.filters import filter_required
 from pledgeline.operators.joins import join_aggregate, join_splittable
+from pledgeline.operators.placement import kept_by_key
+from pledgeline.operators.skew import split_hot_groups
 from pledgeline.plans.dialer import join_last_call
 from pledgeline.plans.recruitment import recruited_leads
 from pledgeline.scratch import materialize
@@ -19,6 +24,21 @@ from pledgeline.sources.tables import Source, open_tables
 PRECISION = 1e-10
 
 
+@contextmanager
+def _joining_on(pairs: DataFrame, person: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A join of the pairs to values per ``person`` that moves only the values and hot pairs."""
+    ordinary, hot = split_hot_groups(pairs, person)
+    with kept_by_key(ordinary, person) as kept:
+
+        def join(values: DataFrame) -> DataFrame:
+            joined = kept.join(values, person)
+            if hot is None:
+                return joined
+            return joined.unionByName(join_splittable(hot, values, [person], salt_from=pairs))
+
+        yield join
+
+
 def two_way_effects(outcomes: DataFrame, penalty: float) -> DataFrame:
     """Ridge regression of ``y`` on one effect per ``recruiter`` and one per ``agent_pk``.
 
@@ -26,7 +46,8 @@ def two_way_effects(outcomes: DataFrame, penalty: float) -> DataFrame:
     recruiters' effects, an agent's is a shrunken mean of what they leave unexplained. Putting that
     into the recruiters' equations leaves a system in their effects alone, which is solved
     iteratively. Each equation's own term outweighs the others by ``penalty``, so an error in the
-    equations bounds the error in the effects.
+    equations bounds the error in the effects. The pairs are shuffled once by recruiter and once by
+    agent for all of the solver's steps.
     """
     pairs = materialize(
         outcomes.groupBy("recruiter", "agent_pk").agg(
@@ -42,22 +63,26 @@ def two_way_effects(outcomes: DataFrame, penalty: float) -> DataFrame:
         effect = (F.sum(unexplained) / (F.sum(leads) + penalty)).alias("effect")
         return rows.groupBy("agent_pk").agg(F.sum(leads).alias("lead_count"), effect)
 
-    def absorbed_by_agents(vector: DataFrame) -> DataFrame:
-        spread = join_splittable(pairs, vector, ["recruiter"])
-        response = agent_effects(spread, -leads * F.col("value"))
-        return join_splittable(pairs, response, ["agent_pk"]).select(
-            "recruiter", (leads * F.col("effect")).alias("value")
-        )
+    with (
+        _joining_on(pairs, "recruiter") as by_recruiter,
+        _joining_on(pairs, "agent_pk") as by_agent,
+    ):
 
-    equations = (
-        join_splittable(pairs, agent_effects(pairs, excess), ["agent_pk"])
-        .groupBy("recruiter")
-        .agg(
-            (F.sum(leads) + float(penalty)).alias("diagonal"),
-            F.sum(excess - leads * F.col("effect")).alias("target"),
+        def absorbed_by_agents(vector: DataFrame) -> DataFrame:
+            response = agent_effects(by_recruiter(vector), -leads * F.col("value"))
+            return by_agent(response).select("recruiter", (leads * F.col("effect")).alias("value"))
+
+        equations = materialize(
+            by_agent(agent_effects(pairs, excess))
+            .groupBy("recruiter")
+            .agg(
+                (F.sum(leads) + float(penalty)).alias("diagonal"),
+                F.sum(excess - leads * F.col("effect")).alias("target"),
+            ),
+            "equations",
         )
-    )
-    solved = conjugate_gradients(equations, "recruiter", absorbed_by_agents, PRECISION * penalty)
+        tolerance = PRECISION * penalty
+        solved = conjugate_gradients(equations, "recruiter", absorbed_by_agents, tolerance)
     recruiters = join_aggregate(solved, pairs, ["recruiter"], [F.sum(leads).alias("lead_count")])
     agents = agent_effects(
         join_splittable(pairs, solved, ["recruiter"]), excess - leads * F.col("solution")
