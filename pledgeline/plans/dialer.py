@@ -176,6 +176,21 @@ def _reportable_takes(takes: DataFrame) -> DataFrame:
     return takes.join(beaten.select(*take), take, "anti")
 
 
+def last_takes(
+    tables: Tables, named_calls: DataFrame | None = None, every_take: bool = False
+) -> DataFrame:
+    """The ``file_name`` and ``recording_copies`` of the last recordings of all or named calls."""
+    takes = _latest_takes(tables["recordings"], named_calls)
+    kept = takes if every_take else _reportable_takes(takes)
+    return kept.select(*RECORDING_KEY, "file_name", "recording_copies")
+
+
+def describe_calls(calls: DataFrame, takes: DataFrame, tables: Tables) -> DataFrame:
+    """Any of the source's calls, with their ``last_takes`` and their agents."""
+    recorded = calls.join(takes, list(RECORDING_KEY), "left")
+    return enrich_left(recorded, tables["agents"], ["agent_pk"], salt_from=tables["calls"])
+
+
 def call_details(
     tables: Tables, leads: DataFrame | None = None, every_take: bool = False
 ) -> DataFrame:
@@ -188,10 +203,7 @@ def call_details(
     if leads is not None:
         named = distinct_keys(leads.withColumnRenamed("last_call_pk", "call_pk"), ["call_pk"])
         calls = calls.join(named, "call_pk", "semi")
-    takes = _latest_takes(tables["recordings"], named)
-    kept = takes if every_take else _reportable_takes(takes)
-    recorded = calls.join(kept.drop("recency", "tied"), list(RECORDING_KEY), "left")
-    return enrich_left(recorded, tables["agents"], ["agent_pk"], salt_from=tables["calls"])
+    return describe_calls(calls, last_takes(tables, named, every_take), tables)
 
 
 def lead_details(
@@ -208,7 +220,7 @@ def lead_details(
     This is the costly half of the report. Its rows serve the report on any part of the leads, so
     several runs can share them. With ``every_take`` all tied recordings are kept, as the extract
     needs. The rows of separate batches of leads may be put together if their ``last_calls`` come
-    from the ``call_details`` of all calls.
+    from the ``last_takes`` of all calls.
 
     A repeated result code or recording row counts a lead's calls once more. Repeats are not
     joined one by one, but carried as factors of ``call_count``.

@@ -7,10 +7,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgeline.operators.aggregates import distinct_keys
 from pledgeline.operators.filters import filter_lookback_instant, filter_required
 from pledgeline.operators.joins import existing_rows
+from pledgeline.operators.placement import narrow_lookup
 from pledgeline.operators.upsert import POSITION, next_position
-from pledgeline.plans.dialer import call_details, eligible_leads, lead_details, repeat_call_counts
+from pledgeline.plans.dialer import (
+    describe_calls,
+    eligible_leads,
+    last_takes,
+    lead_details,
+    repeat_call_counts,
+)
 from pledgeline.plans.orders import order_summary
 from pledgeline.plans.report import lead_report, one_row_per_id, report_from_details
 from pledgeline.plans.sync import merge_report
@@ -67,14 +75,20 @@ class LeadSync(IncrementalSync):
     What those tables say about each call, lead and id is worked out once per start and stored in
     shards, of which a batch reads those that its leads point at. Leads that share an id may arrive
     in different batches, so each is kept with its call data, filed by id, and a batch reports
-    afresh on just the ids that it brings.
+    afresh on just the ids that it brings. Only the calls that a batch names are joined to their
+    recordings and agents.
     """
 
     _details: BatchTable | None = None
 
     @cached_property
     def _calls(self) -> ShardedLookup:
-        return ShardedLookup(call_details(self._tables), key_shard(self.spark, "call_pk"), "calls")
+        calls = self._tables["calls"].drop("lead_pk")
+        return ShardedLookup(calls, key_shard(self.spark, "call_pk"), "calls")
+
+    @cached_property
+    def _takes(self) -> ShardedLookup:
+        return ShardedLookup(last_takes(self._tables), key_shard(self.spark, "call_pk"), "takes")
 
     @cached_property
     def _call_counts(self) -> ShardedLookup:
@@ -89,13 +103,22 @@ class LeadSync(IncrementalSync):
     def prepare(self, leads: DataFrame) -> DataFrame:
         return leads
 
+    def _last_calls(self, leads: DataFrame) -> DataFrame:
+        pointers = distinct_keys(leads.withColumnRenamed("last_call_pk", "call_pk"), ["call_pk"])
+        named = narrow_lookup(pointers, "named-calls")
+        calls, takes = (
+            stored.around(named).join(named, "call_pk", "semi")
+            for stored in (self._calls, self._takes)
+        )
+        return describe_calls(calls, takes, self._tables)
+
     def report_for(self, batch: DataFrame, batch_id: int) -> DataFrame:
         leads = eligible_leads(batch, self._settings)
         arrived = lead_details(
             batch,
             self._tables,
             self._settings,
-            last_calls=self._calls.around(leads.select(F.col("last_call_pk").alias("call_pk"))),
+            last_calls=self._last_calls(leads),
             call_counts=self._call_counts.around(leads),
         )
         if self._details is None:
