@@ -56,10 +56,13 @@ def join_splittable(
     keys: Sequence[str],
     how: str = "inner",
     salt_from: DataFrame | None = None,
+    *,
+    shuffled: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join that can split a hot key of ``rows`` over many tasks.
 
-    The keys have the same names and types on both sides.
+    The keys have the same names and types on both sides. A ``shuffled`` join broadcasts neither
+    side, however small it looks, and so always looks for hot keys in ``salt_from``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join cannot be split, as it keeps unmatched lookup rows")
@@ -67,7 +70,11 @@ def join_splittable(
         left, right = (side.schema[key].dataType.simpleString() for side in (rows, lookup))
         if left != right:
             raise TypeError(f"Join key {key} is {left} on one side and {right} on the other")
-    needs_salt = salt_from is not None and not is_small(salt_from) and not is_small(lookup)
+    if shuffled:
+        lookup = lookup.hint("merge")
+    needs_salt = salt_from is not None and (
+        shuffled or not (is_small(salt_from) or is_small(lookup))
+    )
     hot = hot_key_hashes(salt_from, keys) if needs_salt else []
     if hot or salt_from is None:
         row_salt, lookup_salt = _salts(rows, keys, hot)
@@ -80,10 +87,15 @@ def join_splittable(
 
 
 def enrich_left(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_from: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_from: DataFrame | None = None,
+    *,
+    shuffled: bool = False,
 ) -> DataFrame:
     """Add the lookup's other columns. No match gives nulls; several matches give several rows."""
-    return join_splittable(rows, lookup, keys, "left", salt_from)
+    return join_splittable(rows, lookup, keys, "left", salt_from, shuffled=shuffled)
 
 
 def enrich_replace(

@@ -2,6 +2,9 @@
 
 A header is worked out once per worksheet and joined to the rows as a list of cell positions. One
 worksheet may hold a large share of all rows, so no step gathers a worksheet in one task.
+
+Lines and headers are never broadcast. Spark sizes stored lines by their files, in which repeated
+cells take next to no room, and would otherwise collect all of them as the smaller side of a join.
 """
 
 from __future__ import annotations
@@ -47,7 +50,7 @@ def _with_layout(rows: DataFrame, grids: DataFrame) -> DataFrame:
     layouts = _headers(grids).select(
         "sheet_name", "header_line", F.size("header").alias("width"), places.alias("places")
     )
-    return join_splittable(rows, layouts, ["sheet_name"], salt_from=grids)
+    return join_splittable(rows, layouts, ["sheet_name"], salt_from=grids, shuffled=True)
 
 
 def _cell(name: str) -> Column:
@@ -84,7 +87,8 @@ def worksheet_unique_headers(spark: SparkSession, source: Source) -> DataFrame:
         )
 
     named = name_header_cells(single_cells(headers, "header", "header_text"), "sheet_name")
-    lines = join_splittable(grids, headers.drop("header"), ["sheet_name"], salt_from=grids)
+    bounds = headers.drop("header")
+    lines = join_splittable(grids, bounds, ["sheet_name"], salt_from=grids, shuffled=True)
     filled = single_cells(lines.where(_is_data()), "cells", "text").where(F.col("text") != "")
     counts = count_having(filled, position, name="filled_cells")
     return named.join(counts, position, "left").fillna(0)
@@ -169,15 +173,18 @@ def _place_new_leads(refreshed: DataFrame, report: DataFrame) -> DataFrame:
     )
     owners = dedupe_by_key(tallies, ["spelling"], [F.desc("count"), "sheet_name"]).drop("count")
     leads = report.withColumn("spelling", spelling("recruiter"))
-    unseen = new_rows(leads, rows.where("refreshed").select(_cell(KEY).alias(KEY)), [KEY])
-    return enrich_left(unseen, owners, ["spelling"], salt_from=leads).drop("spelling")
+    seen = rows.where("refreshed").select(_cell(KEY).alias(KEY))
+    unseen = new_rows(leads, seen.hint("merge"), [KEY])
+    placed = enrich_left(unseen, owners, ["spelling"], salt_from=leads, shuffled=True)
+    return placed.drop("spelling")
 
 
 def _appended_lines(placed: DataFrame, headers: DataFrame) -> DataFrame:
     """Report rows as lines below their worksheet's last, with a cell for each of its headings."""
     texts = F.map_from_arrays(F.lit(list(REPORT_COLUMNS)), F.array(*REPORT_COLUMNS))
     numbered = number_within_groups(placed, "sheet_name", [KEY], "nth")
-    return join_splittable(numbered, headers, ["sheet_name"], salt_from=placed).select(
+    headed = join_splittable(numbered, headers, ["sheet_name"], salt_from=placed, shuffled=True)
+    return headed.select(
         "sheet_name",
         (F.col("last_line") + F.col("nth")).alias("line_no"),
         F.transform("header", lambda name: or_blank(F.try_element_at(texts, name))).alias("cells"),
@@ -191,7 +198,7 @@ def _counts_per_worksheet(synced: DataFrame, headers: DataFrame) -> DataFrame:
     return (
         synced.groupBy("sheet_name")
         .agg(*rows)
-        .join(headers, "sheet_name")
+        .join(headers.hint("merge"), "sheet_name")
         .withColumn("updated_cells", F.col("updated_rows") * named)
         .select("sheet_name", "updated_rows", "updated_cells", "appended_rows")
     )

@@ -140,7 +140,10 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def counted_work(spark: SparkSession) -> Iterator[Counter]:
-    """After the block: its ``jobs``, and the rows ``read``, ``shuffled`` and ``written``."""
+    """After the block: its ``jobs``, and the rows ``read``, ``shuffled`` and ``written``.
+
+    ``collected`` holds the bytes that its tasks sent back, those for broadcasts included.
+    """
     context = spark.sparkContext._jsc.sc()
     scheduler, store = context.dagScheduler(), context.statusStore()
     work, first_job = Counter(), scheduler.numTotalJobs()
@@ -156,6 +159,7 @@ def counted_work(spark: SparkSession) -> Iterator[Counter]:
         stage = store.lastStageAttempt(stage_id)
         work.update(read=stage.inputRecords(), written=stage.outputRecords())
         work["shuffled"] += stage.shuffleWriteRecords()
+        work["collected"] += stage.resultSize()
 
 
 def load_database(rows: DataFrame, database: str, table: str, names: Mapping[str, str]) -> None:

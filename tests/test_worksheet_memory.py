@@ -1,13 +1,20 @@
-"""Worksheets are refreshed without a broadcast of the report, however small it is on disk."""
+"""Neither the report nor the worksheets are broadcast, however small they are on disk."""
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 
+from pledgeline.operators.joins import enrich_left
+from pledgeline.operators.skew import HOT_KEY_ROWS_SETTING
 from pledgeline.plans import worksheets
-from tests.support import plan_of
+from pledgeline.sources.schemas import SHEET_CELLS
+from tests.support import configured, counted_work, frame, plan_of, tuples, write_tables
+from tests.test_report import TABLES as ONE_DONOR
+
+SHEETS, NOTES, NOTE_BYTES = 5_000, 500, 40_000
 
 
 def broadcasts_report(plan: str) -> bool:
@@ -37,3 +44,40 @@ def test_a_sync_does_not_broadcast_the_report(spark, awkward, monkeypatch):
     plans = record_plans(monkeypatch, "materialize")
     assert not worksheets.worksheet_sync(spark, awkward).where("sync_action = 'updated'").isEmpty()
     assert not broadcasts_report(plans["refreshed"])
+
+
+@pytest.fixture(scope="module")
+def copied_sheets(tmp_path_factory) -> str:
+    """Copies of one worksheet, some with the same long note, which is made up for the test."""
+    note = random.Random(0).randbytes(NOTE_BYTES // 2).hex()
+    texts = {"result_id": "old", "recruiter": "Ann", "manual_note": note}
+    lines = [(n, 1, list(SHEET_CELLS)) for n in range(SHEETS)]
+    lines += [(n, 2, [texts.get(name, "") for name in SHEET_CELLS]) for n in range(NOTES)]
+    grids = [{"sheet_name": str(n), "line_no": line, "cells": cells} for n, line, cells in lines]
+    return write_tables(tmp_path_factory.mktemp("copies"), ONE_DONOR | {"sheet_grids": grids})
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        worksheets.worksheet_import,
+        worksheets.worksheet_unique_headers,
+        worksheets.worksheet_consolidation,
+        worksheets.worksheet_refresh,
+        worksheets.worksheet_sync,
+    ],
+)
+def test_lines_that_compress_well_stay_on_the_executors(spark, copied_sheets, job):
+    with counted_work(spark) as work:
+        job(spark, copied_sheets).write.format("noop").mode("append").save()
+    assert work["collected"] < NOTES * NOTE_BYTES / 5
+
+
+def test_a_shuffled_join_spreads_a_hot_key_even_if_its_sides_look_small(spark):
+    rows = frame(spark, "key string", [("hot",)] * 30 + [("lone",)])
+    lookup = frame(spark, "key string, value int", [("hot", 1)])
+    with configured(spark, {HOT_KEY_ROWS_SETTING: 12}):
+        joined = enrich_left(rows, lookup, ["key"], salt_from=rows, shuffled=True)
+    assert "Broadcast" not in plan_of(joined)
+    assert "_salt" in plan_of(joined)
+    assert tuples(joined) == [("hot", 1)] * 30 + [("lone", None)]
