@@ -50,20 +50,27 @@ def locate_updates(updates: DataFrame, target: DataFrame, key: str) -> DataFrame
 
 
 def update_matched(
-    target: DataFrame, updates: DataFrame, key: str, window: Column | None = None
+    target: DataFrame,
+    updates: DataFrame,
+    key: str,
+    window: Column | None = None,
+    salt_from: DataFrame | None = None,
 ) -> DataFrame:
     """Overwrite the target rows that have an update, and add ``merge_action``.
 
     ``updates`` holds at most one row per key. Blanks and nulls overwrite like any other value.
     Columns that the updates lack are left alone, and updates that match no row are ignored. Rows
     outside ``window`` are kept as they are; they bypass the join and are never shuffled.
+
+    Hot keys are looked for in ``salt_from``, by default in the target itself.
     """
     names = [name for name in target.columns if name in updates.columns]
     values = F.struct(*map(column, names))
     update = F.col("_update")
     packed = updates.select(column(key), values.alias("_update"))
     in_window = F.lit(True) if window is None else holds(window)
-    joined = enrich_left(target.where(in_window), packed, [key], salt_from=target)
+    probed = target if salt_from is None else salt_from
+    joined = enrich_left(target.where(in_window), packed, [key], salt_from=probed)
 
     def merged(name: str) -> Column:
         if name not in names:
@@ -118,6 +125,7 @@ def upsert_windowed(
     key: str,
     window: Column | None = None,
     append_from: int | None = None,
+    salt_from: DataFrame | None = None,
 ) -> DataFrame:
     """The target after an upsert of ``source``, with ``merge_action`` on every row.
 
@@ -126,16 +134,17 @@ def upsert_windowed(
     after the last one. Nothing is deleted.
 
     ``source`` holds at most one row per key. It is read more than once, so materialize it first
-    if it is costly to compute.
+    if it is costly to compute. As an upsert adds at most one row to a key, a series of them may
+    share one search for hot keys by giving their first target as ``salt_from``.
     """
     inside = target if window is None else target.where(window)
     source = source.drop(POSITION)
     start = next_position(target) if append_from is None else append_from
-    unmatched = new_rows(source, inside, [key], salt_from=source)
+    # Unique keys cannot be hot: no row needs a probe, and the join keeps the source's partitioning.
+    unmatched = new_rows(source, inside, [key], salt_from=source.limit(0))
     appended = assign_row_positions(unmatched, [column(key)], start, POSITION)
-    return append_aligned(
-        update_matched(target, source, key, window), appended.withColumn(ACTION, F.lit(APPENDED))
-    )
+    updated = update_matched(target, source, key, window, salt_from)
+    return append_aligned(updated, appended.withColumn(ACTION, F.lit(APPENDED)))
 
 
 def sync_summary(merged: DataFrame, key: str, window: Column, cells_per_row: int) -> DataFrame:

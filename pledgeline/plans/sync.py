@@ -53,7 +53,11 @@ def sync_run_id(settings: RunSettings) -> str:
 
 
 def merge_report(
-    sheet: StoredSheet, build_report: Callable[[], DataFrame], settings: RunSettings, run_id: str
+    sheet: StoredSheet,
+    build_report: Callable[[], DataFrame],
+    settings: RunSettings,
+    run_id: str,
+    salt_from: DataFrame | None = None,
 ) -> Commit | None:
     """Merge a typed report into the sheet, once per ``run_id``.
 
@@ -67,7 +71,7 @@ def merge_report(
         logger.warning("The report of run '%s' is empty; the sheet stays as it is", run_id)
         return None
     with kept_by_key(report, KEY) as by_id:
-        commit = sheet.upsert(run_id, by_id, settings.first_window_day)
+        commit = sheet.upsert(run_id, by_id, settings.first_window_day, salt_from)
     logger.info(
         "Run '%s' updated %d cells and appended %d rows",
         run_id,
@@ -161,7 +165,7 @@ def catch_up(tables: Tables, sheet: StoredSheet, backlog: Sequence[RunSettings])
     The runs are entered as part of their backlog. A regular sync that has overtaken them does not
     count, since they would overwrite its rows with older ones. Calls and recordings, the bulk of
     the data, are read once for the span of all open runs, and the leads are brought together by
-    id once for all of their reports.
+    id once for all of their reports. The sheet is searched for hot ids once as well.
     """
     in_order = sorted(backlog, key=lambda run: run.as_of)
 
@@ -176,6 +180,7 @@ def catch_up(tables: Tables, sheet: StoredSheet, backlog: Sequence[RunSettings])
         span = replace(span, days_back=span.days_back + (span.as_of - pending[0].as_of).days + 1)
     details = materialize(lead_details(tables["leads"], tables, span), "details")
     ordinary, hot = split_hot_groups(details, KEY)
+    at_start = sheet.read()
     with kept_by_key(ordinary, KEY) as by_id:
         parts = [by_id] if hot is None else [by_id, hot]
 
@@ -185,7 +190,7 @@ def catch_up(tables: Tables, sheet: StoredSheet, backlog: Sequence[RunSettings])
             return reduce(DataFrame.union, reports)
 
         for run in pending:
-            if merge_report(sheet, partial(build_report, run), run, run_id(run)) is None:
+            if merge_report(sheet, partial(build_report, run), run, run_id(run), at_start) is None:
                 sheet.table.append(run_id(run), None, write_counts(0, 0))
 
 

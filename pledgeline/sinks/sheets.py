@@ -121,13 +121,20 @@ class StoredSheet:
         if self.table.last_write() is None:
             self.replace("import", self._tables["report_sheet"])
 
-    def upsert(self, run_id: str, report: DataFrame, first_day: date | None) -> Commit:
+    def upsert(
+        self,
+        run_id: str,
+        report: DataFrame,
+        first_day: date | None,
+        salt_from: DataFrame | None = None,
+    ) -> Commit:
         """Merge a rendered report into the rows recruited from ``first_day`` on, or into all.
 
         Updates and appends are published together, and their numbers go into the ledger.
+        ``salt_from`` is an earlier state of the sheet, whose hot ids stand for the present ones.
         """
-        start = self.next_position()
-        merged = upsert_windowed(self.read(), report, KEY, sheet_window(first_day), start)
+        start, window = self.next_position(), sheet_window(first_day)
+        merged = upsert_windowed(self.read(), report, KEY, window, start, salt_from)
         write = self._stage(merged, (ACTION,))
         # An Observation would spare this scan of one column, but in Spark 4.1 it leaves the
         # session unserializable, which fails every later MLlib job.
@@ -152,14 +159,20 @@ class MonthlySheet(StoredSheet):
         recent = [month for month in months if month >= first_day.isoformat()[:7]]
         return self.table.read(recent).drop(MONTH).where(sheet_window(first_day))
 
-    def upsert(self, run_id: str, report: DataFrame, first_day: date | None) -> Commit:
+    def upsert(
+        self,
+        run_id: str,
+        report: DataFrame,
+        first_day: date | None,
+        salt_from: DataFrame | None = None,
+    ) -> Commit:
         self.import_if_new()
         by_month = _moves_by_month(self.read_window(first_day), report)
         moves = [row.asDict() for row in by_month.collect()]
         touched = [move[MONTH] for move in moves]
         start = self.next_position()
         stored = self.table.read(touched).drop(MONTH)
-        merged = upsert_windowed(stored, report, KEY, sheet_window(first_day), append_from=start)
+        merged = upsert_windowed(stored, report, KEY, sheet_window(first_day), start, salt_from)
         appended = sum(move["rows_appended"] for move in moves)
         facts = write_counts(sum(move["rows_updated"] for move in moves), appended)
         facts.update(months=moves, next_position=start + appended)
