@@ -45,6 +45,22 @@ def split_by_number(rows: DataFrame, listed: DataFrame, name: str) -> tuple[Data
     return tuple(marked.where(part).drop("_word", "_bits") for part in (is_listed, ~is_listed))
 
 
+@contextmanager
+def cached_by_key(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Rows computed once and cached, in memory or on disk, in the session's partitions by ``key``.
+
+    Rows that are computed in those partitions are not shuffled again. No key may be hot.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = rows.repartition(partitions, column(key)).persist()
+    try:
+        # Spark knows the partitioning and the size of a cache only once it is filled.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 @contextmanager
 def kept_by_key(stored: DataFrame, key: str) -> Iterator[DataFrame]:
     """A stored table, shuffled once for all the joins and groupings on ``key`` within the block.
@@ -56,11 +72,5 @@ def kept_by_key(stored: DataFrame, key: str) -> Iterator[DataFrame]:
     if stored.count() <= int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))):
         yield stored
         return
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    kept = stored.repartition(partitions, column(key)).persist()
-    try:
-        # Spark knows the partitioning and the size of a cache only once it is filled.
-        kept.count()
+    with cached_by_key(stored, key) as kept:
         yield kept
-    finally:
-        kept.unpersist()

@@ -20,6 +20,7 @@ from pledgeline.functions.outcomes import (
     decode_codes,
 )
 from pledgeline.functions.text import trim_text
+from pledgeline.operators.aggregates import max_per_group
 from pledgeline.operators.filters import filter_lookback_days, filter_scope
 from pledgeline.operators.joins import enrich_left, join_dimensions
 from pledgeline.operators.projection import project_rename
@@ -91,22 +92,40 @@ def crm_branch_lookup(
     return project_rename(orders, {"result_id": "result_id", "name": "branch"})
 
 
-def order_summary(tables: Tables, settings: RunSettings) -> DataFrame:
+def _labelled_orders(tables: Tables, settings: RunSettings) -> DataFrame:
+    branches = branch_names(tables).withColumn("branch", trim_text("branch", "whitespace"))
+    statuses = project_rename(tables["order_statuses"], {"id": "order_status_id"}).withColumn(
+        "crm_status", order_status_label()
+    )
+    orders = enrich_left(orders_of_run(tables, settings), branches, ["branch_id"])
+    return enrich_left(orders, statuses, ["order_status_id"])
+
+
+def order_labels(tables: Tables, settings: RunSettings) -> DataFrame:
+    """Each id's distinct ``branch`` and ``crm_status``, and when they were last ``ordered_at``.
+
+    These rows serve the ``order_summary`` of this run and of any whose lookback starts later.
+    """
+    labelled = _labelled_orders(tables, settings)
+    return max_per_group(labelled, ["result_id", "branch", "crm_status"], "ordered_at")
+
+
+def order_summary(
+    tables: Tables, settings: RunSettings, labels: DataFrame | None = None
+) -> DataFrame:
     """Per id, the ``branch`` and ``crm_status`` that the report shows.
 
     The report is defined by pairing a lead with every status and, independently, every branch of
     its id, and keeping the smallest pair. That is the smallest branch with the smallest status,
     so one aggregating pass over the orders replaces both lookups, and no pair is ever formed.
+    Given the ``order_labels`` of an earlier run, the orders are not read at all.
     """
-    branches = branch_names(tables).withColumn("branch", trim_text("branch", "whitespace"))
-    statuses = project_rename(tables["order_statuses"], {"id": "order_status_id"}).withColumn(
-        "crm_status", order_status_label()
-    )
-    orders = enrich_left(orders_of_run(tables, settings), branches, ["branch_id"])
-    return (
-        enrich_left(orders, statuses, ["order_status_id"])
-        .groupBy("result_id")
-        .agg(F.min("branch").alias("branch"), F.min("crm_status").alias("crm_status"))
+    if labels is None:
+        recent = _labelled_orders(tables, settings)
+    else:
+        recent = filter_lookback_days(labels, "ordered_at", settings.as_of, settings.days_back)
+    return recent.groupBy("result_id").agg(
+        F.min("branch").alias("branch"), F.min("crm_status").alias("crm_status")
     )
 
 

@@ -15,15 +15,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgeline.functions.columns import or_blank
 from pledgeline.functions.dates import local_time
 from pledgeline.operators.joins import join_splittable
 from pledgeline.operators.ordering import assign_row_positions
-from pledgeline.operators.placement import kept_by_key
+from pledgeline.operators.placement import cached_by_key, kept_by_key
 from pledgeline.operators.projection import unpivot_cells
 from pledgeline.operators.skew import split_hot_groups
 from pledgeline.operators.upsert import POSITION, changed_cells, locate_updates, sync_summary
 from pledgeline.plans.dialer import lead_details, within_run
-from pledgeline.plans.orders import order_summary
+from pledgeline.plans.orders import order_labels, order_summary
 from pledgeline.plans.report import lead_report, render_report, report_from_details
 from pledgeline.scratch import materialize, scratch_path
 from pledgeline.settings import DEFAULT_RUN, RunSettings
@@ -58,20 +59,25 @@ def merge_report(
     settings: RunSettings,
     run_id: str,
     salt_from: DataFrame | None = None,
+    *,
+    large: bool = False,
 ) -> Commit | None:
     """Merge a typed report into the sheet, once per ``run_id``.
 
     Returns the run's ledger entry, or ``None`` if the report was empty and nothing was written.
+    The report is stored to see its size, unless it is known to be too ``large`` for one task. Such
+    a report is only cached, so it should be built from stored tables.
     """
     if sheet.has_finished(run_id):
         logger.info("Run '%s' has finished before; the sheet stays as it is", run_id)
         return sheet.table.find(run_id)
-    report = materialize(render_report(build_report()), "report")
-    if report.isEmpty():
-        logger.warning("The report of run '%s' is empty; the sheet stays as it is", run_id)
-        return None
-    with kept_by_key(report, KEY) as by_id:
-        commit = sheet.upsert(run_id, by_id, settings.first_window_day, salt_from)
+    rows = render_report(build_report())
+    kept = cached_by_key(rows, KEY) if large else kept_by_key(materialize(rows, "report"), KEY)
+    with kept as report:
+        if report.isEmpty():
+            logger.warning("The report of run '%s' is empty; the sheet stays as it is", run_id)
+            return None
+        commit = sheet.upsert(run_id, report, settings.first_window_day, salt_from)
     logger.info(
         "Run '%s' updated %d cells and appended %d rows",
         run_id,
@@ -163,9 +169,10 @@ def catch_up(tables: Tables, sheet: StoredSheet, backlog: Sequence[RunSettings])
     """Work off runs that differ only in ``as_of``, oldest first, skipping those in the ledger.
 
     The runs are entered as part of their backlog. A regular sync that has overtaken them does not
-    count, since they would overwrite its rows with older ones. Calls and recordings, the bulk of
-    the data, are read once for the span of all open runs, and the leads are brought together by
-    id once for all of their reports. The sheet is searched for hot ids once as well.
+    count, since they would overwrite its rows with older ones. The sources are read for the
+    span of all open runs at once, and leads and orders are brought together by id once for all of
+    their reports. Only the first window is searched for hot ids, and a row that has left the
+    window is not read or written again.
     """
     in_order = sorted(backlog, key=lambda run: run.as_of)
 
@@ -179,18 +186,25 @@ def catch_up(tables: Tables, sheet: StoredSheet, backlog: Sequence[RunSettings])
     if span.days_back is not None:
         span = replace(span, days_back=span.days_back + (span.as_of - pending[0].as_of).days + 1)
     details = materialize(lead_details(tables["leads"], tables, span), "details")
-    ordinary, hot = split_hot_groups(details, KEY)
-    at_start = sheet.read()
-    with kept_by_key(ordinary, KEY) as by_id:
+    # No id is null. Once Spark knows, it sees that rendering keeps the partitioning by id.
+    ordinary, hot = split_hot_groups(details.withColumn(KEY, or_blank(KEY)), KEY)
+    at_start = sheet.read_window(pending[0].first_window_day)
+    with (
+        kept_by_key(ordinary, KEY) as by_id,
+        kept_by_key(materialize(order_labels(tables, pending[0]), "orders"), KEY) as labels,
+        sheet.advancing_window(),
+    ):
         parts = [by_id] if hot is None else [by_id, hot]
 
         def build_report(run: RunSettings) -> DataFrame:
-            orders = order_summary(tables, run)
+            orders = order_summary(tables, run, labels)
             reports = (report_from_details(within_run(part, run), orders, run) for part in parts)
             return reduce(DataFrame.union, reports)
 
         for run in pending:
-            if merge_report(sheet, partial(build_report, run), run, run_id(run), at_start) is None:
+            build = partial(build_report, run)
+            commit = merge_report(sheet, build, run, run_id(run), at_start, large=by_id.is_cached)
+            if commit is None:
                 sheet.table.append(run_id(run), None, write_counts(0, 0))
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +66,7 @@ class StoredSheet:
 
     def __init__(self, tables: Tables, path: str | None = None) -> None:
         self._tables = tables
+        self._closed_folders: list[str] | None = None
         self.table = VersionedTable(tables.spark, path or scratch_path(tables.spark, "sheet"))
         write = self.table.last_write()
         if write is not None and tuple(write.partition_by) != self.partition_by:
@@ -121,6 +125,32 @@ class StoredSheet:
         if self.table.last_write() is None:
             self.replace("import", self._tables["report_sheet"])
 
+    @contextmanager
+    def advancing_window(self) -> Iterator[None]:
+        """A block of nothing but upserts, none with a window that starts before the previous one.
+
+        A row that has left such a window cannot change again. It is written once, to a folder
+        that the block's later versions share, and the later upserts do not read it.
+        """
+        self._closed_folders = []
+        try:
+            yield
+        finally:
+            self._closed_folders = None
+
+    def _close_rows(self, window: Column) -> DataFrame:
+        """Stage the rows that have left the window since the last upsert, and return the others."""
+        if self._closed_folders:
+            rows = self.table.read_folders(self._open_folders())
+        else:
+            rows = self.read()
+        closed = rows.where(~window).withColumn(ACTION, F.lit(KEPT))
+        self._closed_folders += self._stage(closed, (ACTION,)).folders
+        return rows.where(window)
+
+    def _open_folders(self) -> list[str]:
+        return sorted(set(self.table.folders()).difference(self._closed_folders or []))
+
     def upsert(
         self,
         run_id: str,
@@ -134,14 +164,18 @@ class StoredSheet:
         ``salt_from`` is an earlier state of the sheet, whose hot ids stand for the present ones.
         """
         start, window = self.next_position(), sheet_window(first_day)
-        merged = upsert_windowed(self.read(), report, KEY, window, start, salt_from)
+        if self._closed_folders is None or first_day is None:
+            merged = upsert_windowed(self.read(), report, KEY, window, start, salt_from)
+        else:
+            merged = upsert_windowed(self._close_rows(window), report, KEY, None, start, salt_from)
         write = self._stage(merged, (ACTION,))
         # An Observation would spare this scan of one column, but in Spark 4.1 it leaves the
         # session unserializable, which fails every later MLlib job.
         counts = map(F.count_if, (was_overwritten(), was_appended()))
         updated, appended = self.table.read_write(write).agg(*counts).first()
         facts = {**write_counts(updated, appended), "next_position": start + appended}
-        return self.table.replace(run_id, write, facts)
+        whole = replace(write, folders=[*(self._closed_folders or []), *write.folders])
+        return self.table.commit(run_id, whole, self._open_folders(), facts)
 
 
 class MonthlySheet(StoredSheet):

@@ -1,12 +1,19 @@
-"""The runs of a backlog share the shuffle of their leads."""
+"""The runs of a backlog share their leads, their orders and the sheet's older rows."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from dataclasses import replace
+from datetime import datetime, timedelta
+
+import pytest
 
 from pledgeline.operators.skew import HOT_KEY_ROWS_SETTING
-from pledgeline.plans.sync import report_sync_catch_up
-from tests.support import AS_IF_LARGE, configured, counted_work, write_tables
+from pledgeline.plans.sync import report_sync_catch_up, sync_sheet
+from pledgeline.settings import DEFAULT_RUN
+from pledgeline.sinks.sheets import open_sheet
+from pledgeline.sources.tables import Tables
+from tests.support import AS_IF_LARGE, configured, counted_work, tuples, write_tables
+from tests.test_report import LEAD, ORDER
 from tests.test_report import TABLES as ONE_DONOR
 
 LEADS = 1_000
@@ -22,3 +29,58 @@ def test_a_further_run_shuffles_only_its_report_and_the_sheets_rows_and_ids(spar
             assert sheet.count() == LEADS
             shuffled.append(work["shuffled"])
     assert shuffled[1] - shuffled[0] < 3.5 * LEADS
+
+
+def test_a_further_run_reads_and_writes_only_the_rows_of_its_window(spark, tmp_path):
+    leads = [LEAD | {"lead_pk": n, "result_id": str(n)} for n in range(LEADS)]
+    orders = [ORDER | {"external_id": str(n)} for n in range(10 * LEADS)]
+    old_rows = [{"row_pos": n + 2, "recruited_on": "1-1-2020"} for n in range(10 * LEADS)]
+    sources = ONE_DONOR | {"leads": leads, "crm_orders": orders, "report_sheet": old_rows}
+    folder, costs = write_tables(tmp_path, sources), []
+    with configured(spark, AS_IF_LARGE | {HOT_KEY_ROWS_SETTING: 100}):
+        for runs in (1, 2):
+            with counted_work(spark) as work:
+                sheet = report_sync_catch_up(spark, folder, runs=runs, every=timedelta(hours=1))
+            assert sheet.count() == len(leads) + len(old_rows)
+            costs.append(work)
+    further = costs[1] - costs[0]
+    assert further["read"] < 4.5 * LEADS
+    assert further["written"] == LEADS
+    assert further["shuffled"] < 2.5 * LEADS
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_each_version_is_that_of_single_syncs_on_odd_rows(spark, tmp_path, settings):
+    # These donors are made up for the test. Nobody has been imported by the first run.
+    ids = [None, "", *["hot"] * 20, *map(str, range(20))]
+    days = ["20-12-2024", "30-12-2024", "12-12-2024", None, "soon"]
+    recent = {"imported_at": datetime(2025, 1, 10)}
+    sources = ONE_DONOR | {
+        "leads": [
+            LEAD | recent | {"lead_pk": n, "result_id": key, "recruited_on_raw": days[n % 2]}
+            for n, key in enumerate(ids)
+        ],
+        "crm_orders": [
+            ORDER | {"external_id": key, "branch_id": branch, "ordered_at": moment}
+            for key in ids
+            for branch, moment in [(1, datetime(2024, 12, 22)), (2, ORDER["ordered_at"]), (1, None)]
+        ],
+        "report_sheet": [
+            {"row_pos": n + 2, "result_id": key, "recruited_on": days[n % 5]}
+            for n, key in enumerate(ids)
+        ],
+    }
+    tables = Tables.from_folder(spark, write_tables(tmp_path / "in", sources))
+    with configured(spark, settings):
+        report_sync_catch_up(spark, tables, runs=3, sheet_path=f"{tmp_path}/sheet")
+    caught_up, single = open_sheet(tables, f"{tmp_path}/sheet"), open_sheet(tables)
+    idle, *commits = caught_up.table.history
+    assert idle.write is None
+    for commit, weeks in zip(commits, (1, 0), strict=True):
+        run = replace(DEFAULT_RUN, as_of=DEFAULT_RUN.as_of - timedelta(weeks=weeks))
+        expected = sync_sheet(tables, single, run)
+        assert commit.facts == expected.facts
+        assert tuples(caught_up.read(commit.version)) == tuples(single.read())
+        actions = caught_up.after_merge(commit.run_id)
+        assert tuples(actions) == tuples(single.after_merge(expected.run_id))
+    assert not set(caught_up.table.paths()) & set(caught_up.table.retired_paths())
