@@ -73,10 +73,10 @@ class LeadSync(IncrementalSync):
     """Keeps the sheet showing the report of all leads that have arrived; other tables stand still.
 
     What those tables say about each call, lead and id is worked out once per start and stored in
-    shards, of which a batch reads those that its leads point at. Leads that share an id may arrive
-    in different batches, so each is kept with its call data, filed by id, and a batch reports
-    afresh on just the ids that it brings. Only the calls that a batch names are joined to their
-    recordings and agents.
+    shards, of which a batch reads the parts that its leads point at. Leads that share an id may
+    arrive in different batches, so each is kept with its call data, filed by id, and a batch
+    reports afresh on just the ids that it brings. Only the calls that a batch names are joined to
+    their recordings and agents.
     """
 
     _details: BatchTable | None = None
@@ -84,38 +84,39 @@ class LeadSync(IncrementalSync):
     @cached_property
     def _calls(self) -> ShardedLookup:
         calls = self._tables["calls"].drop("lead_pk")
-        return ShardedLookup(calls, key_shard(self.spark, "call_pk"), "calls")
+        return ShardedLookup(calls, "call_pk", key_shard(self.spark, "call_pk"), "calls")
 
     @cached_property
     def _takes(self) -> ShardedLookup:
-        return ShardedLookup(last_takes(self._tables), key_shard(self.spark, "call_pk"), "takes")
+        takes = last_takes(self._tables)
+        return ShardedLookup(takes, "call_pk", key_shard(self.spark, "call_pk"), "takes")
 
     @cached_property
     def _call_counts(self) -> ShardedLookup:
         counts = repeat_call_counts(self._tables)
-        return ShardedLookup(counts, key_shard(self.spark, "lead_pk"), "call-counts")
+        return ShardedLookup(counts, "lead_pk", key_shard(self.spark, "lead_pk"), "call-counts")
 
     @cached_property
     def _orders(self) -> ShardedLookup:
         orders = order_summary(self._tables, self._settings)
-        return ShardedLookup(orders, id_shard(self.spark, KEY), "order-summary")
+        return ShardedLookup(orders, KEY, id_shard(self.spark, KEY), "order-summary")
 
     def prepare(self, leads: DataFrame) -> DataFrame:
         return leads
 
     def _last_calls(self, leads: DataFrame) -> DataFrame:
-        pointers = distinct_keys(leads.withColumnRenamed("last_call_pk", "call_pk"), ["call_pk"])
-        named = narrow_lookup(pointers, "named-calls")
+        pointers = leads.withColumnRenamed("last_call_pk", "call_pk")
+        named = narrow_lookup(distinct_keys(pointers, ["call_pk"]), "named-calls")
+        ranges = self._calls.ranges_of(pointers)
         calls, takes = (
-            stored.around(named).join(named, "call_pk", "semi")
+            stored.within(ranges).join(named, "call_pk", "semi")
             for stored in (self._calls, self._takes)
         )
         return describe_calls(calls, takes, self._tables)
 
-    def report_for(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        leads = eligible_leads(batch, self._settings)
+    def _store_details(self, leads: DataFrame, batch_id: int) -> None:
         arrived = lead_details(
-            batch,
+            leads,
             self._tables,
             self._settings,
             last_calls=self._last_calls(leads),
@@ -125,10 +126,19 @@ class LeadSync(IncrementalSync):
             schema, shard = arrived.schema.toDDL(), id_shard(self.spark, KEY)
             self._details = BatchTable(self.spark, f"{self.path}/details", schema, shard)
         self._details.append(arrived, batch_id)
+
+    def report_for(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        # Each use of a batch would read all columns of its files again.
+        leads = eligible_leads(batch, self._settings).persist()
+        try:
+            self._store_details(leads, batch_id)
+        finally:
+            leads.unpersist()
         added = self._details.read_batch(batch_id)
-        nearby = self._details.read(self._details.shards_of(added), before=batch_id + 1)
+        shards = self._details.shards_of(added)
+        nearby = self._details.read(shards, before=batch_id + 1)
         affected = existing_rows(nearby, added, [KEY], salt_from=nearby)
-        return report_from_details(affected, self._orders.around(added), self._settings)
+        return report_from_details(affected, self._orders.read(shards), self._settings)
 
 
 def stream_report_sync(
@@ -146,8 +156,12 @@ def stream_report_sync(
     """
     tables = open_tables(spark, source)
     job = LeadSync(tables, output_path, settings, sheet_path)
+    is_new = job.sheet.table.last_write() is None
     sheet = job.catch_up(job.replay(tables, "leads"))
-    was_stored = F.col(POSITION) < next_position(tables["report_sheet"])
+    # If this run has imported the source's sheet, the ledger says where that ends.
+    imported = job.sheet.table.find("import") if is_new else None
+    end = imported.facts["next_position"] if imported else next_position(tables["report_sheet"])
+    was_stored = F.col(POSITION) < end
     return sheet.withColumn(POSITION, F.when(was_stored, F.col(POSITION))).withColumnRenamed(
         POSITION, "original_pos"
     )

@@ -6,11 +6,15 @@ then reads those shards alone, however many others the history has filled.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgeline.functions.columns import ColumnOrName, column
-from pledgeline.scratch import materialize
+from pledgeline.scratch import grouped_for_writing, scratch_path
 
 SHARDS = 1_024
 SHARD = "shard"
@@ -19,6 +23,11 @@ SHARD = "shard"
 KEYS_PER_SHARD_SETTING = "spark.pledgeline.keysPerShard"
 DEFAULT_KEYS_PER_SHARD = 250_000
 
+# The smallest and the greatest of some keys in each shard that they fall in.
+KeyRanges = dict[int, tuple[int, int]]
+# Every row that is read is compared with every range, so their number is bounded.
+_MAX_RANGES = 32
+
 
 def keys_per_shard(spark: SparkSession) -> int:
     """How many consecutive keys share a shard in this session."""
@@ -52,12 +61,35 @@ def shards_of(rows: DataFrame, shard: Column) -> list[int]:
 
 
 class ShardedLookup:
-    """A table that stands still, worked out once and stored in shards."""
-
-    def __init__(self, rows: DataFrame, shard: Column, purpose: str) -> None:
-        self._shard = shard
-        self._stored = materialize(rows.withColumn(SHARD, shard), purpose, [SHARD])
+    """A table that stands still, worked out once and stored in shards, in order of its ``key``.
+
+    That order lets Parquet skip the pages of a shard that lie outside a range of keys.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, shard: Column, purpose: str) -> None:
+        self._key, self._shard = key, shard
+        filed, path = rows.withColumn(SHARD, shard), scratch_path(rows.sparkSession, purpose)
+        in_order = grouped_for_writing(filed, [SHARD]).sortWithinPartitions(SHARD, key)
+        in_order.write.partitionBy(SHARD).parquet(path)
+        self._stored = rows.sparkSession.read.schema(filed.schema).parquet(path)
+
+    def read(self, shards: Collection[int]) -> DataFrame:
+        """All rows of some shards."""
+        return self._stored.where(F.col(SHARD).isin(list(shards))).drop(SHARD)
+
+    def ranges_of(self, keys: DataFrame) -> KeyRanges:
+        """The ranges that hold ``keys``, which has the key column under the table's name for it."""
+        ends = keys.groupBy(self._shard).agg(F.min(self._key), F.max(self._key)).collect()
+        return {shard: (low, high) for shard, low, high in ends if shard is not None}
+
+    def within(self, ranges: KeyRanges) -> DataFrame:
+        """The rows in ``ranges``; if those are many, all rows of their shards."""
+        rows = self.read(ranges)
+        if len(ranges) > _MAX_RANGES:
+            return rows
+        tests = (column(self._key).between(*ends) for ends in ranges.values())
+        return rows.where(reduce(or_, tests, F.lit(False)))
 
     def around(self, keys: DataFrame) -> DataFrame:
-        """The shards that hold ``keys``, which has the key column under the table's name for it."""
-        return self._stored.where(F.col(SHARD).isin(shards_of(keys, self._shard))).drop(SHARD)
+        """The rows that have one of the whole numbers in ``keys``, and some that lie near them."""
+        return self.within(self.ranges_of(keys))

@@ -1,10 +1,14 @@
-"""A batch of leads shuffles the calls that it names, not all that lie in their shards."""
+"""A batch of leads is read once, and touches the calls it names rather than their whole shards."""
 
 from __future__ import annotations
 
+import pytest
+
 from pledgeline.sources.tables import Tables
 from pledgeline.streaming.report import LeadSync
-from tests.support import configured, counted_work, write_tables
+from pledgeline.streaming.shards import KEYS_PER_SHARD_SETTING, SHARDS, ShardedLookup, key_shard
+from tests.support import configured, counted_work, frame, tuples, write_tables
+from tests.test_report import LEAD
 from tests.test_report import TABLES as ONE_DONOR
 
 CALLS = 5_000
@@ -20,3 +24,29 @@ def test_a_batch_leaves_the_calls_of_other_leads_where_they_are(spark, tmp_path)
             (second,) = job.report_for(tables["leads"], 1).collect()
     assert first.agent_name and second.agent_name == first.agent_name
     assert work["shuffled"] < CALLS / 10
+
+
+def test_a_batch_reads_its_leads_once_and_only_part_of_a_shard(spark, tmp_path):
+    calls = [*({"call_pk": n} for n in range(200_000, 10, -1)), *ONE_DONOR["calls"]]
+    leads = [LEAD, *({"lead_pk": -n} for n in range(30_000))]
+    folder = write_tables(tmp_path / "in", ONE_DONOR | {"calls": calls, "leads": leads})
+    tables = Tables.from_folder(spark, folder)
+    job = LeadSync(tables, str(tmp_path / "stream"))
+    job.report_for(tables["leads"], 0)
+    with counted_work(spark) as work:
+        (row,) = job.report_for(tables["leads"], 1).collect()
+    assert row.agent_name
+    assert work["read"] < 2 * len(leads)
+
+
+@pytest.mark.parametrize(
+    "wanted",
+    [[], [None], [None, -1, 3, 3, 7, 10 * SHARDS + 5, 2**63 - 1], range(0, 500, 7)],
+    ids=["empty", "null", "odd", "many shards"],
+)
+def test_a_lookup_loses_no_row_of_the_wanted_keys(spark, wanted):
+    stored = [None, 3, 10 * SHARDS + 5, 2**63 - 1, *range(-20, 400)]
+    rows, keys = (frame(spark, "key bigint", zip(values)) for values in (stored, wanted))
+    with configured(spark, {KEYS_PER_SHARD_SETTING: 10}):
+        lookup = ShardedLookup(rows, "key", key_shard(spark, "key"), "keys")
+    assert tuples(lookup.around(keys).join(keys, "key")) == tuples(rows.join(keys, "key"))
