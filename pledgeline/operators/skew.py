Stop copying unchanged rows and digests in sheet_edit_merge

Symptom: The merge stored a digest of every row and read it twice, and stored the whole synced sheet and read it three times.
Evidence: On a sheet of 500,000 rows it read 22,695,135 rows in 54 scans and 100 stages, wrote 144 MB of files and peaked at 0.38 GB of disk.
Fix: Digests go straight to their shuffle unless their id is hot, only the window's synced rows are stored, and the next address follows from the count of appended rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1475 -> 1322 s, shuffle 4.20 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.42 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 360 -> 360 MB; at 6 GB of input CPU 4542 -> 4525 s, shuffle 28.84 -> 28.84 GB, spill 0.00 -> 0.00 GB, read 36.82 -> 21.91 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1816 -> 1499 s, shuffle 7.16 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 6.09 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -80,3 +80,16 @@ def split_hot_groups(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame |
         return rows.limit(0), rows
     is_hot = key_hash([key]).isin(hot)
     return rows.where(~is_hot), rows.where(is_hot)
+
+
+def hot_in_any(tables: Sequence[DataFrame], key: str) -> Column | None:
+    """Whether a row's key is hot in one of the tables; ``None`` if they have no hot key.
+
+    If a table has too many hot keys to list, every key counts as hot.
+    """
+    listed = [hot_key_hashes(rows, [key]) for rows in tables]
+    if not any(listed):
+        return None
+    if MAX_LISTED_KEYS in map(len, listed):
+        return F.lit(True)
+    return key_hash([key]).isin(sorted(set().union(*listed)))

@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 from pledgeline.functions.columns import column, holds
 from pledgeline.operators.ordering import assign_row_positions, number_within_groups
 from pledgeline.operators.placement import split_by_number
-from pledgeline.operators.skew import split_hot_groups
+from pledgeline.operators.skew import hot_in_any, split_hot_groups
 from pledgeline.operators.upsert import (
     ACTION,
     KEPT,
     POSITION,
     next_position,
     upsert_windowed,
+    was_appended,
 )
 from pledgeline.plans.report import lead_report, render_report
 from pledgeline.scratch import materialize, scratch_path
 from pledgeline.settings import DEFAULT_RUN, RunSettings
-from pledgeline.sinks.sheets import KEY, open_sheet, sheet_window
+from pledgeline.sinks.sheets import KEY, StoredSheet, open_sheet, sheet_window
 from pledgeline.sinks.versioned import publish
 from pledgeline.sources.tables import Source, open_tables
 
@@ -51,10 +52,11 @@ def _of_side(side: str, name: str) -> Column:
     return F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
 
 
-def _pair_in_order(rows: DataFrame, by: str) -> DataFrame:
+def _pair_in_order(ordinary: DataFrame, hot: DataFrame | None, by: str) -> DataFrame:
     """The addresses of the k-th old and the k-th new row of each value; null for a missing one.
 
-    Unless a value is hot, its rows are numbered and paired after one and the same shuffle.
+    All rows of a value are in one of the two parts. The ``ordinary`` ones are numbered and paired
+    after one and the same shuffle.
     """
 
     def paired(numbered: DataFrame) -> DataFrame:
@@ -64,7 +66,6 @@ def _pair_in_order(rows: DataFrame, by: str) -> DataFrame:
             .select(KEY, *_ADDRESSES)
         )
 
-    ordinary, hot = split_hot_groups(rows, by)
     nth = F.row_number().over(Window.partitionBy(by, "side").orderBy(POSITION))
     pairs = paired(ordinary.repartition(by).withColumn("nth", nth))
     if hot is None:
@@ -86,11 +87,16 @@ def changed_rows(old: DataFrame, new: DataFrame, names: Sequence[str]) -> DataFr
 
     both = DataFrame.union(*map(packed, _SIDES, (old, new)))
     digest = F.unhex(F.sha2(F.to_json("cells"), 256))
-    digests = materialize(both.withColumn("digest", digest).drop("cells"), "row-digests")
+    digests = both.withColumn("digest", digest).drop("cells")
+    # Equal rows have equal ids, so only the rows of a hot id can have a hot digest.
+    if (is_hot := hot_in_any((old, new), KEY)) is None:
+        ordinary, hot = digests, None
+    else:
+        ordinary, hot = digests.where(~is_hot), materialize(digests.where(is_hot), "row-digests")
 
     old_address, new_address = map(F.col, _ADDRESSES)
     unequal = materialize(
-        _pair_in_order(digests, "digest")
+        _pair_in_order(ordinary, hot, "digest")
         .where(old_address.isNull() | new_address.isNull())
         .select(
             KEY,
@@ -100,7 +106,7 @@ def changed_rows(old: DataFrame, new: DataFrame, names: Sequence[str]) -> DataFr
         "unequal-rows",
     )
     alone = (F.when(F.col("side") == side, F.col(POSITION)) for side in _SIDES)
-    pairs = _pair_in_order(unequal.where(F.col(KEY) != ""), KEY).union(
+    pairs = _pair_in_order(*split_hot_groups(unequal.where(F.col(KEY) != ""), KEY), KEY).union(
         unequal.where(F.col(KEY) == "").select(KEY, *alone)
     )
 
@@ -160,14 +166,15 @@ def sheet_version_diff(
 
 
 def merge_edits(
-    original: DataFrame, edited: DataFrame, synced: DataFrame
+    original: DataFrame, edited: DataFrame, synced: DataFrame, append_from: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Apply the edits that led from ``original`` to ``edited`` to the stored table ``synced``.
 
     Gives the merged sheet with each row's ``merge_action``, and the conflicting cells. An edit
     conflicts if the sync gave the cell yet another text, and a removal if the sync altered the row
-    at all; the synced text then stays. Added rows are appended, and no address changes. Rows that
-    nobody edited bypass the join with the edits.
+    at all; the synced text then stays. Added rows are appended, from the address ``append_from``
+    or else after the last one, and no address changes. Rows that nobody edited bypass the join
+    with the edits.
     """
     names = _cell_names(synced, original, edited)
     changes = materialize(changed_rows(original, edited, names), "edits")
@@ -197,7 +204,8 @@ def merge_edits(
         .select(POSITION, "cells", action.otherwise(KEPT).alias(ACTION))
         .union(untouched.select(POSITION, synced_cells, F.lit(KEPT)))
     )
-    added = assign_row_positions(changes.where(is_added), ["new_row_pos"], next_position(synced))
+    start = next_position(synced) if append_from is None else append_from
+    added = assign_row_positions(changes.where(is_added), ["new_row_pos"], start)
     sheet = merged.union(added.select(POSITION, "new_cells", F.lit(ADDED))).select(
         POSITION, *(F.col("cells")[n].alias(name) for n, name in enumerate(names)), ACTION
     )
@@ -210,6 +218,20 @@ def merge_edits(
     return sheet, conflicts.withColumnRenamed("new_text", "readers_text")
 
 
+def _sync_unpublished(
+    sheet: StoredSheet, report: DataFrame, window: Column
+) -> tuple[DataFrame, int]:
+    """The sheet as a sync would leave it, and the address after its last row.
+
+    Rows outside the window cannot change, so they are read where they lie instead of being copied.
+    """
+    stored, start = sheet.read(), sheet.next_position()
+    merged = upsert_windowed(stored.where(window), report, KEY, append_from=start, salt_from=stored)
+    recent = materialize(merged, "synced")
+    appended = recent.where(was_appended()).count()
+    return stored.where(~window).union(recent.drop(ACTION)), start + appended
+
+
 def sheet_edit_merge(
     spark: SparkSession,
     source: Source,
@@ -230,10 +252,9 @@ def sheet_edit_merge(
     run_id = f"sync with edits {settings.run_id}"
     if not sheet.has_finished(run_id):
         report = materialize(render_report(lead_report(spark, tables, settings)), "report")
-        window = sheet_window(settings.first_window_day)
-        synced = upsert_windowed(sheet.read(), report, KEY, window, sheet.next_position())
+        synced, end = _sync_unpublished(sheet, report, sheet_window(settings.first_window_day))
         versions = (tables["report_sheet"], tables["report_sheet_edited"])
-        merged, conflicts = merge_edits(*versions, materialize(synced.drop(ACTION), "synced"))
+        merged, conflicts = merge_edits(*versions, synced, end)
         publish(conflicts, output_path or scratch_path(spark, "conflicts"), run_id)
         sheet.replace(run_id, merged, notes=(ACTION,))
     return sheet.written_by(run_id)
